@@ -109,10 +109,13 @@ def _merge(tables: Tables, output_dir: str | None, screened: DataFrame, order: s
         incoming, _ = output.write_screened("incoming", screened)
         matched = match_stored(incoming, stored, "repos_pid", "doc_id", order, **before)
         changes = matched.selectExpr(
-            *["repos_pid", order, "action", "old_id AS old_doc_id"],
+            "repos_pid",
+            order,
+            "action",
             "old_label != repo_label AS moved",
             "had_xml AND xcontent IS NULL AS lost_xml",
         )
         written = output.write_all(docs=replace_rows(stored, incoming, matched, "repos_pid"), changes=changes)
     merged = written["docs"].join(written["changes"], "repos_pid", "left")
-    return merged.fillna({"action": "kept", "moved": False, "lost_xml": False})
+    merged = merged.fillna({"action": "kept", "moved": False, "lost_xml": False})
+    return merged.withColumn("old_doc_id", F.expr("CASE WHEN action != 'inserted' THEN doc_id END"))

@@ -85,17 +85,18 @@ keyed AS (
     WHERE label IS NOT NULL
 ),
 law_origins AS (
-    SELECT law_key, line_id, l.repo_label,
+    SELECT law_key, line_id, l.repo_label, license, dft_license,
            CASE WHEN license IN (SELECT spelling FROM keyed)
                 THEN CASE WHEN lower(trim(licensemode, ' ')) = 'explicit' THEN 'explicit' ELSE 'inferred' END
                 WHEN dft_license IN (SELECT spelling FROM keyed) THEN 'repository'
-                WHEN lower(trim(berne_conv, ' ')) = 'yes' THEN 'berne' ELSE 'unknown' END AS origin,
-           CASE origin WHEN 'repository' THEN dft_license WHEN 'berne' THEN 'berne/1971' ELSE license END AS spelling
+                WHEN lower(trim(berne_conv, ' ')) = 'yes' THEN 'berne' ELSE 'unknown' END AS origin
     FROM (
         SELECT *, {LAW_KEY} AS law_key, concat('lex:', country) AS repo_label FROM law_docs
         QUALIFY line_id = max(line_id) OVER (PARTITION BY law_key)
     ) l LEFT JOIN repositories USING (repo_label)
 ),
 licensed_laws AS (
-    SELECT law_key, line_id, repo_label, origin, license_key, degree FROM law_origins LEFT JOIN keyed USING (spelling)
+    SELECT law_key, line_id, repo_label, origin, license_key, degree
+    FROM law_origins LEFT JOIN keyed
+      ON spelling = CASE origin WHEN 'repository' THEN dft_license WHEN 'berne' THEN 'berne/1971' ELSE license END
 )"""
