@@ -13,9 +13,6 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
-# Serialising recurses once per level of nesting.
-_MAX_NESTING = 1_000_000
-
 
 class Probe(NamedTuple):
     """What to report about each document.
@@ -34,16 +31,12 @@ class Probe(NamedTuple):
 
 def read_documents(texts: list[bytes | None], probes: list[Probe], with_copy: bool) -> list[tuple]:
     """For each text: its root tag, its problem, its prefixed copy if wanted, and one value per probe."""
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), _MAX_NESTING))
     rows = []
     for text in texts:
         try:
-            document = _parse(text or b"")
+            rows.append(_read(text or b"", probes, with_copy))
         except (ElementTree.ParseError, expat.ExpatError) as problem:
             rows.append((None, str(problem), None, *[None] * len(probes)))
-            continue
-        values = [_OUTPUTS[probe.output](_find(document, probe), probe) for probe in probes]
-        rows.append((document[0].tag, None, _prefixed_copy(document[0]) if with_copy else None, *values))
     return rows
 
 
@@ -52,20 +45,34 @@ def fixed_prefix(namespace: str) -> str:
     return "n" + namespace.encode().hex()
 
 
-def _parse(text: bytes) -> Element:
-    """A holder above the root, from which absolute paths start. Nothing outside the text is fetched."""
+def _read(text: bytes, probes: list[Probe], with_copy: bool) -> tuple:
+    if not probes and not with_copy:
+        return _checked_root(text), None, None
     if b"<!DOCTYPE" in text:
-        guard = expat.ParserCreate("utf-8")
-        guard.StartDoctypeDeclHandler = _refuse_doctype
-        guard.Parse(text, True)
+        _checked_root(text)
     builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
+    root = ElementTree.XML(text, ElementTree.XMLParser(target=builder, encoding="utf-8"))
+    # Absolute paths start from a holder above the root.
     document = Element(None)
-    document.append(ElementTree.XML(text, ElementTree.XMLParser(target=builder, encoding="utf-8")))
-    return document
+    document.append(root)
+    values = [_OUTPUTS[probe.output](_find(document, probe), probe) for probe in probes]
+    return root.tag, None, _prefixed_copy(root) if with_copy else None, *values
+
+
+def _checked_root(text: bytes) -> str:
+    """The root's tag, without building a tree. A DOCTYPE is refused before it can define or fetch anything."""
+    parser, tags = expat.ParserCreate("utf-8", "}"), []
+
+    def note_root(name: str, _attributes: dict) -> None:
+        tags.append("{" + name if "}" in name else name)
+        parser.StartElementHandler = None
 
+    def refuse_doctype(*_declaration) -> None:
+        raise expat.ExpatError("a DOCTYPE is left in the text")
 
-def _refuse_doctype(*_declaration) -> None:
-    raise expat.ExpatError("a DOCTYPE is left in the text")
+    parser.StartElementHandler, parser.StartDoctypeDeclHandler = note_root, refuse_doctype
+    parser.Parse(text, True)
+    return tags[0]
 
 
 def _find(document: Element, probe: Probe) -> list[Element]:
@@ -151,8 +158,14 @@ def _outline(elements: list[Element], _probe: Probe) -> list[tuple[str, int]]:
 def _markup(element: Element) -> str:
     alone = copy.copy(element)
     alone.tail = None
-    # A raw carriage return would be read back as a line feed.
-    return ElementTree.tostring(alone, encoding="unicode").replace("\r", "&#13;")
+    # Serialising recurses once per level, and there are no more levels than elements.
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + len(list(alone.iter())))
+    try:
+        # A raw carriage return would be read back as a line feed.
+        return ElementTree.tostring(alone, encoding="unicode").replace("\r", "&#13;")
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def _prefixed_copy(root: Element) -> str:

@@ -89,7 +89,7 @@ def select_xml(frame: DataFrame, column: str, selections: Mapping[str, Selection
     ``xml_problem`` is null exactly if the text is well-formed: one root, declared prefixes and no
     DOCTYPE. Otherwise the other new columns are null.
     """
-    probes = {name: probe for name, selection in selections.items() if (probe := _probe(selection))}
+    probes = {name: probe for name, selection in selections.items() if (probe := plain_probe(selection))}
     general = {
         name: _general_matches(frame.sparkSession, selection, "xml_copy")
         for name, selection in selections.items()
@@ -104,7 +104,7 @@ def select_xml(frame: DataFrame, column: str, selections: Mapping[str, Selection
 def is_valid(spark: SparkSession, selection: Selection) -> bool:
     """Whether ``select_xml`` accepts the selection."""
     try:
-        if _probe(selection) is None:
+        if plain_probe(selection) is None:
             _general_matches(spark, selection, "xml_copy")
     except InvalidPath:
         return False
@@ -123,7 +123,7 @@ def _reader(probes: Mapping[str, Probe], with_copy: bool):
     return read_xml
 
 
-def _probe(selection: Selection) -> Probe | None:
+def plain_probe(selection: Selection) -> Probe | None:
     """The probe that answers a plain path; None for any other path."""
     plain = _PLAIN_PATH.fullmatch(selection.path)
     if not selection.path or not plain:
@@ -165,8 +165,8 @@ def _evaluates(spark: SparkSession, constant: Column) -> bool:
 
 def _with_fixed_prefixes(selection: Selection) -> str:
     """The path with every name test spelled as a test of ``name()``, since Spark matches local names."""
-    if "$" in re.sub(_LITERAL, "", selection.path):
-        raise InvalidPath(f"{selection.path!r} uses a variable")
+    if not selection.path.strip() or "$" in re.sub(_LITERAL, "", selection.path):
+        raise InvalidPath(f"{selection.path!r} is empty or uses a variable")
 
     def rewrite(token: re.Match) -> str:
         local = token["local"]

@@ -1,12 +1,12 @@
 """Classifiers that fill in what curators left out: licences, article types and citation rules.
 
-All are naive Bayes models over hashed terms. Training is one pass of counting, so it needs no cached
+All are naive Bayes models over common terms. Training only counts, so it needs no cached
 data and gives the same model however the rows are partitioned.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,13 @@ from clearshelf.operators.notices import read_notices
 
 # One labelled row in so many is held out, by its id, to measure accuracy.
 HOLD_OUT_EVERY = 5
-HASHED_TERMS = 1 << 16
+
+# A model knows the terms that this share of some label's rows have.
+COMMON_SHARE = 0.02
+# Every task holds a copy of the model, so it keeps only the most frequent labels and terms.
+MAX_LABELS = 500
+MAX_TERMS = 20_000
+SMOOTHING = 0.05
 
 
 def split(id_column: str, label: str = "label") -> Column:
@@ -70,32 +76,41 @@ def rule_examples(citations: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model to rows of ``terms`` and ``label``; None if there are no rows."""
-    if examples.isEmpty():
+    """Fit a model to rows of ``terms`` and ``label``; None if there are no rows.
+
+    Only terms that are common within some label are used. Names and numbers that a few rows happen
+    to share would otherwise outweigh the wording that matters.
+    """
+    # Every row gets the empty term, so its count is the number of rows of the label.
+    counts = examples.selectExpr("label", "explode(array_append(terms, '')) AS term").groupBy("label", "term").count()
+    rows = counts.groupBy("label").agg(F.expr("max(count) AS rows")).sort(F.desc("rows"), "label").limit(MAX_LABELS)
+    common = counts.join(rows, "label").where(F.col("count") >= F.col("rows") * COMMON_SHARE)
+    kept = common.sort(F.expr("term != ''"), F.desc("count"), "label", "term").limit(MAX_TERMS).collect()
+    if not kept:
         return None
-    labels = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc").fit(examples)
     stages = [
-        labels,
-        HashingTF(inputCol="terms", outputCol="_features", numFeatures=HASHED_TERMS),
-        NaiveBayes(featuresCol="_features", labelCol="_class", smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+        StringIndexerModel.from_labels(sorted({row.label for row in kept}), "label", "_class"),
+        CountVectorizerModel.from_vocabulary(sorted({row.term for row in kept}), "terms", "_features"),
+        NaiveBayes(featuresCol="_features", labelCol="_class", rawPredictionCol="_scores", smoothing=SMOOTHING),
     ]
     return Pipeline(stages=stages).fit(examples)
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``predicted``, its ``confidence``, and ``chances``, a map over all labels. Null without a model."""
+    """Add the ``predicted`` label and its ``confidence``, both null without a model.
+
+    Naive Bayes counts terms that always come together as separate evidence and is far too sure of
+    itself. Its scores are therefore divided by the square root of the number of terms.
+    """
     if model is None:
-        return rows.selectExpr(
-            "*", "string(NULL) AS predicted", "double(NULL) AS confidence", "NULL::map<string, double> AS chances"
-        )
-    # Without its label column a row passes the indexer untouched, and the label cannot inform the model.
-    scored = model.transform(rows.withColumnRenamed("label", "_label")).withColumnRenamed("_label", "label")
-    return scored.withColumn("_chances", vector_to_array("probability")).select(
+        return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+    indexer, *scorers = model.stages
+    scored = PipelineModel(scorers).transform(rows).withColumn("_scores", vector_to_array("_scores"))
+    odds = "aggregate(_scores, 0D, (total, score) -> total + exp((score - _best) / sqrt(greatest(size(terms), 1))))"
+    return scored.withColumn("_best", F.array_max("_scores")).select(
         *rows.columns,
-        "predicted",
-        F.array_max("_chances").alias("confidence"),
-        F.map_from_arrays(F.lit(model.stages[0].labels), "_chances").alias("chances"),
+        F.lit(indexer.labels)[F.expr("array_position(_scores, _best) - 1")].alias("predicted"),
+        (1 / F.expr(odds)).alias("confidence"),
     )
 
 

@@ -4,18 +4,22 @@ Each takes its columns by position. None has a depth limit, none gathers the nei
 and each cuts its lineage with checkpoints in the shared folder.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearshelf.sources.storage import checkpoint
+from clearshelf.sources.storage import checkpoint, quick_checkpoint
 
 # A node takes over its successors' edges only while that leaves it with at most so many.
 _SHORTCUT_DEGREE = 16
 
 _STEPS_PER_CHECKPOINT = 5
 
+# Stated up front, this is not inferred for only some uses of a step, so all of them share its shuffle.
+_BOTH_ENDS = "node IS NOT NULL AND target IS NOT NULL"
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """From rows of a node and its one target or null: each node, the root it leads to, and the hops.
@@ -80,29 +84,40 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     0, 1, 2, ... steps. Those flows do not depend on the weights, and after the first step they touch
     only nodes with an incoming edge.
     """
-    edges = checkpoint(edges.toDF("node", "target"))
+    edges = quick_checkpoint(edges.toDF("node", "target").where(_BOTH_ENDS))
     nodes = checkpoint(
         edges.selectExpr("stack(2, node, true, target, false) AS (node, outgoing)")
         .groupBy("node")
         .agg(F.expr("count_if(NOT outgoing) AS edges_in"), F.expr("count_if(outgoing) AS edges_out"))
     )
     shares = edges.join(nodes, "node").withColumn("share", damping / F.col("edges_out"))
-    onward = checkpoint(shares.where("edges_in > 0").select("node", "target", "share"))
-    flows = [nodes.selectExpr("node", "1D AS flow")]
-    for step in range(iterations):
-        moved = onward.join(flows[-1], "node") if step else shares.withColumn("flow", F.lit(1.0))
-        flows.append(checkpoint(moved.groupBy(F.expr("target AS node")).agg(F.expr("sum(flow * share) AS flow"))))
-    steps = reduce(DataFrame.union, [flow.withColumn("step", F.lit(step)) for step, flow in enumerate(flows)])
-    totals = dict(steps.groupBy("step").sum("flow").collect())
+    flows = reduce(DataFrame.union, _flows(shares, iterations), nodes.selectExpr("node", "1D AS flow", "0 AS step"))
+    totals = dict(flows.groupBy("step").sum("flow").collect())
     # What each iteration adds to every node so that scores sum to 1, the latest first.
     weights: list[float] = []
-    for _ in flows:
+    for _ in range(iterations + 1):
         carried = sum(weight * totals.get(age, 0.0) for age, weight in enumerate(weights, 1))
         weights.insert(0, (1 - carried) / totals.get(0, 1.0))
-    scores = steps.groupBy("node").agg(F.sum(F.col("flow") * F.lit(weights)[F.col("step")]).alias("score"))
+    scores = flows.groupBy("node").agg(F.sum(F.col("flow") * F.lit(weights)[F.col("step")]).alias("score"))
     return scores.join(nodes, "node")
 
 
+def _flows(shares: DataFrame, steps: int) -> Iterator[DataFrame]:
+    """What arrives at each node in each ``step`` if all start with one unit, a few steps per frame."""
+    onward = checkpoint(shares.where("edges_in > 0").select("node", "target", "share"))
+    onward = quick_checkpoint(onward.where(_BOTH_ENDS))
+    moving = shares.withColumn("flow", F.lit(1.0))
+    for first in range(1, steps + 1, _STEPS_PER_CHECKPOINT):
+        last, arrivals = min(first + _STEPS_PER_CHECKPOINT - 1, steps), []
+        for step in range(first, last + 1):
+            arrived = moving.groupBy(F.expr("target AS node")).agg(F.expr("sum(flow * share) AS flow"))
+            arrivals.append(arrived.withColumn("step", F.lit(step)))
+            moving = onward.join(arrived, "node")
+        saved = quick_checkpoint(reduce(DataFrame.union, arrivals))
+        moving = onward.join(saved.where(F.col("step") == last), "node")
+        yield saved
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.expr("min(low) AS parent"))
 

@@ -1,11 +1,9 @@
 """Join helpers: size-checked broadcasts, and tiling for keys that are frequent on both sides."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearshelf.sources.storage import Location
+from clearshelf.sources.storage import input_files
 
 BROADCAST_BYTES = 4 << 20
 TILE_ROWS = 512
@@ -17,12 +15,12 @@ def registry(frame: DataFrame) -> DataFrame:
     The frame must not have many more rows than those files. If they are large, or it comes from no
     files, the join is left to Spark, which shuffles it and splits hot keys.
     """
-    budget, files = BROADCAST_BYTES, frame.inputFiles()
-    for uri in files:
-        budget -= Location(frame.sparkSession, unquote(uri)).size()
-        if budget < 0:
+    size = 0
+    for file in input_files(frame):
+        size += file.size()
+        if size > BROADCAST_BYTES:
             return frame
-    return F.broadcast(frame) if files else frame
+    return F.broadcast(frame) if size else frame
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

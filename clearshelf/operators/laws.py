@@ -11,9 +11,7 @@ from clearshelf.operators.joins import registry
 DEFAULT_LICENSE_MODE = "implicit"
 
 # What follows the first 'urn:lex:' of an address: COUNTRY[;place]:TYPE:YYYY-MM-DD;CODE.
-_LEX_URN = (
-    r"(?s)\A(?>.*?urn:lex:)(?!:)([^:;\s]*+)[^:\s]*+:(\S+):([0-9]{4})-[0-9]{2}-[0-9]{2};([^:;\s]*+)\z"
-)
+_LEX_URN = r"(?>.*?urn:lex:)(?!:)([^:;\s]*+)[^:\s]*+:(\S+):([0-9]{4})-[0-9]{2}-[0-9]{2};([^:;\s]*+)\z"
 _URN_PARTS = {"country": "url_country", "doc_type": "url_type", "doc_year": "url_year", "doc_code": "url_code"}
 
 
@@ -56,20 +54,14 @@ def shared_public_ids(law_docs: DataFrame) -> DataFrame:
 
 def compare_with_address(law_docs: DataFrame) -> DataFrame:
     """Hold each record's country, type, year and code against the identifier in its own ``url_html``."""
-    address = F.trim("url_html")
-    parts = {
-        part: F.when(F.col("has_urn"), F.regexp_extract(address, _LEX_URN, group))
-        for group, part in enumerate(_URN_PARTS.values(), 1)
-    }
+    # No part holds a space, so one match can return all four. Without an identifier all are empty.
+    found = F.split(F.regexp_replace(F.trim("url_html"), rf"(?s)\A(?:{_LEX_URN}|.*)", "$1 $2 $3 $4"), " ")
+    parts = {part: F.expr(f"CASE WHEN urn[2] != '' THEN urn[{at}] END") for at, part in enumerate(_URN_PARTS.values())}
     differing = [F.when(or_empty(cell) != F.col(part), cell) for cell, part in _URN_PARTS.items()]
+    status = "CASE WHEN mismatches = '' THEN 'consistent' WHEN mismatches != '' THEN 'mismatch' ELSE 'no_urn' END"
     return (
-        law_docs.withColumn("has_urn", address.rlike(_LEX_URN))
+        law_docs.withColumn("urn", found)
         .withColumns(parts)
-        .withColumn("mismatches", F.when(F.col("has_urn"), F.concat_ws(",", *differing)))
-        .selectExpr(
-            "line_id",
-            "CASE WHEN mismatches = '' THEN 'consistent' WHEN has_urn THEN 'mismatch' ELSE 'no_urn' END AS status",
-            *_URN_PARTS.values(),
-            "mismatches",
-        )
+        .withColumn("mismatches", F.when(F.isnotnull("url_year"), F.concat_ws(",", *differing)))
+        .selectExpr("line_id", f"{status} AS status", *parts, "mismatches")
     )

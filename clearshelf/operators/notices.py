@@ -12,7 +12,7 @@ from clearshelf.sources.storage import checkpoint
 # The parts of a notice that change from article to article: an address with the words that only
 # point to it, a copyright line with its year and holder, and any other year.
 _ADDRESS = r"(?i)(?:\b(?:full\s+)?terms:\s*)?(?:https?://|www\.)\S++|(?<=\.)\s*+full\s+terms\s*\z"
-_COPYRIGHT_LINE = r"(?i:copyright\s*+©?|©|\(c\))\s*+[0-9]{4}(?:[-–][0-9]{4})?,?(?:\s++\p{Lu}[\p{L}\p{N}&'-]*+)*+"
+_COPYRIGHT_LINE = r"(?i:copyright\s*+©?|©|\(c\))\s*+[0-9]{4}(?:[-–][0-9]{4})?,?(?:\s++[\p{Lu}&][\p{L}\p{N}&'-]*+)*+"
 _YEAR = r"\b(?:1[5-9]|20)[0-9]{2}\b"
 
 

@@ -1,7 +1,8 @@
-"""Jobs that learn from curated rows to fill in the others. Each writes its held-out ``accuracy``."""
+"""Jobs that learn from curated rows to fill in the others. Each writes its ``predictions`` and ``accuracy``."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clearshelf.operators import classifiers
 from clearshelf.operators.themes import suggest_themes
@@ -29,20 +30,16 @@ def citation_rule_classifier(spark: SparkSession, data_dir: str, output_dir: str
     """Predict from its wording whether a citation is obligatory, where curators left the rule out."""
     tables = Tables(spark, data_dir)
     predictions = _learn(tables, output_dir, classifiers.rule_examples(tables.spread("citations")))
-    return predictions.selectExpr(
-        "*", "CASE WHEN chances IS NOT NULL THEN coalesce(chances.obligation, 0D) END AS p_obligation"
-    ).selectExpr(
-        *["citation_id", "label", "split"],
-        "CASE WHEN p_obligation >= 0.5 THEN 'obligation' WHEN p_obligation < 0.5 THEN 'voluntary' END AS predicted",
-        "p_obligation",
-    )
+    chances = predictions.withColumn("p_obligation", F.expr("if(predicted = 'obligation', confidence, 1 - confidence)"))
+    rule = "CASE WHEN p_obligation >= 0.5 THEN 'obligation' WHEN p_obligation < 0.5 THEN 'voluntary' END AS predicted"
+    return chances.selectExpr("citation_id", "label", "split", rule, "p_obligation")
 
 
 def citation_theme_linker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest the cited theme for citations that have a passage but no usable theme id."""
     tables = Tables(spark, data_dir)
     with publish(tables, output_dir) as output:
-        suggestions = output.write("suggestions", suggest_themes(tables.spread("citations"), tables["themes"]))
+        suggestions = output.write("predictions", suggest_themes(tables.spread("citations"), tables["themes"]))
         scores = ["count(*) AS test_rows", "avg(int(suggested_theme_id <=> true_theme_id)) AS accuracy"]
         output.write("accuracy", suggestions.where("split = 'test'").selectExpr(*scores))
     return suggestions
@@ -56,6 +53,6 @@ def _learn(tables: Tables, output_dir: str | None, examples: DataFrame) -> DataF
         if model is not None:
             model.save(f"{output.folder}/model")
             model = PipelineModel.load(f"{output.folder}/model")
-        predictions = classifiers.predict(model, examples)
+        predictions = output.write("predictions", classifiers.predict(model, examples).drop("terms"))
         output.write("accuracy", classifiers.accuracy(predictions))
     return predictions

@@ -11,6 +11,8 @@ from clearshelf.sources.schemas import ORDER_COLUMNS
 DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset this is NUL, which the reader would then drop next to a quote. U+FFFF is no character.
+    "charToEscapeQuoteEscaping": "\uffff",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -19,7 +19,7 @@ def write_package(frame: DataFrame, folder: str, name: str, masters: Sequence[st
     """
     spark = frame.sparkSession
     frame.fillna("").write.options(**DIALECT, quoteAll="true", lineSep="\n").csv(f"{folder}/data")
-    files = [file for file in Location(spark, f"{folder}/data").names() if file.endswith(".csv")]
+    files = Location(spark, f"{folder}/data").names("*.csv")
     fields = [
         {"name": column, "type": "string"} | ({"role": "master"} if column in masters else {})
         for column in frame.columns

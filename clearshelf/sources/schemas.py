@@ -33,6 +33,9 @@ SCHEMAS = {
     for table, names in _COLUMNS.items()
 }
 
+# The tables that do not grow with the corpus.
+REGISTRIES = {"repositories", "dtds", "journals", "xpath_rules", "license_families", "license_feed"}
+
 # The file in which a data package declares its resources.
 DESCRIPTOR_PATH = "datapackage.json"
 

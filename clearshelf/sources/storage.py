@@ -1,10 +1,17 @@
 """Paths on the cluster's shared file system: sizes, small control files, work folders, checkpoints."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
+_VERSION_NAME = re.compile(r"v([0-9]+)-[0-9a-f]+")
+
 
 class Location:
     """A file or folder on any file system that Hadoop can reach."""
@@ -25,26 +32,28 @@ class Location:
         """The bytes in the file, or in all files beneath the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, none if it does not exist."""
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file, which is the most tasks that can share its scan."""
+        parquet = "org.apache.parquet.hadoop"
+        file = getattr(self._jvm, f"{parquet}.util.HadoopInputFile").fromPath(self._path, self._files.getConf())
+        with closing(getattr(self._jvm, f"{parquet}.ParquetFileReader").open(file)) as reader:
+            return reader.getRowGroups().size()
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in the folder that match a glob; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path, matching))
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create(self, text: str = "") -> None:
         """Write a small new file; an existing one is an error."""
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -57,6 +66,23 @@ class Location:
         """Remove a folder that the running job has made itself."""
         self._files.delete(self._path, True)
 
+    def discard_at_exit(self) -> None:
+        """Remove a folder that the running job has made itself, once the application ends."""
+        self._files.deleteOnExit(self._path)
+
+
+def committed_folders(spark: SparkSession, root: str) -> Iterator[tuple[int, str]]:
+    """The number and path of each complete version under an output folder, the newest first."""
+    names = filter(None, map(_VERSION_NAME.fullmatch, Location(spark, root).names("v*")))
+    for number, name in sorted(((int(name[1]), name[0]) for name in names), reverse=True):
+        if Location(spark, f"{root}/{name}/{COMMIT_MARKER}").exists():
+            yield number, f"{root}/{name}"
+
+
+def input_files(frame: DataFrame) -> Iterator[Location]:
+    """The files that a frame reads."""
+    return (Location(frame.sparkSession, unquote(uri)) for uri in frame.inputFiles())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -77,6 +103,19 @@ def work_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor.
+
+    They are kept as Parquet. Unlike ``DataFrame.checkpoint`` that lets later steps prune columns, and
+    tells the planner the real size: an estimate would multiply with every pass of a loop.
+    """
+    spark = frame.sparkSession
+    folder = work_folder(spark)
+    frame.write.parquet(folder)
+    Location(spark, folder).discard_at_exit()
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def quick_checkpoint(frame: DataFrame) -> DataFrame:
+    """Spark's own checkpoint in the shared folder, which is cheaper to start scanning many times over."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import accumulate
 from math import ceil
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from clearshelf.sources.csv_files import read_feed
 from clearshelf.sources.folders import read_package_tree, read_xml_tree
-from clearshelf.sources.schemas import COLUMN_DEFAULTS, SCHEMAS
-from clearshelf.sources.storage import Location
+from clearshelf.sources.schemas import COLUMN_DEFAULTS, REGISTRIES, SCHEMAS
+from clearshelf.sources.storage import Location, committed_folders, input_files
 
 _TREE_READERS = {"xml_files": read_xml_tree, "package_files": read_package_tree}
 
@@ -22,7 +23,7 @@ _SPLIT_BYTES = 128 << 20
 
 
 class Tables:
-    """The tables in one folder.
+    """The tables in one folder or, if it is the output folder of a job, in its current version.
 
     The table ``name`` is the first that exists of ``name.parquet``, ``table=name`` (Parquet, as the
     jobs write it), ``name.csv`` and, for ``xml_files`` and ``package_files``, a folder tree ``name``.
@@ -30,7 +31,9 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        folder = str(folder).rstrip("/")
+        self.folder = next((version for _, version in committed_folders(spark, folder)), folder)
+        self._paths: dict[str, str] = {}
         self._frames: dict[str, DataFrame] = {}
         self._ragged: list[DataFrame] = []
 
@@ -54,16 +57,16 @@ class Tables:
     def spread(self, name: str) -> DataFrame:
         """An input table for work that is heavy per row.
 
-        A table too small for its scan to keep every core busy is dealt out first. A large one is
+        A small table with too few row groups to keep the cores busy is dealt out first. Any other is
         never shuffled for this.
         """
-        frame = self[name]
-        if self.is_tree(name):
-            return frame
-        cores, size = self.spark.sparkContext.defaultParallelism, self.size(name)
-        if not _MIN_TASK_BYTES < size < cores * _SPLIT_BYTES or len(frame.inputFiles()) >= cores:
+        frame, size = self[name], self.size(name)
+        cores = self.spark.sparkContext.defaultParallelism
+        if not self._is_parquet(name) or not _MIN_TASK_BYTES < size < cores * _SPLIT_BYTES:
             return frame
-        return frame.repartition(min(cores, ceil(size / _MIN_TASK_BYTES)), SCHEMAS[name].names[0])
+        tasks = min(cores, ceil(size / _MIN_TASK_BYTES))
+        enough = any(2 * groups > tasks for groups in accumulate(file.row_groups() for file in input_files(frame)))
+        return frame if enough else frame.repartition(tasks, SCHEMAS[name].names[0])
 
     def ragged_records(self) -> DataFrame | None:
         """The records with too few or too many cells in the CSV inputs read so far; None without CSV."""
@@ -121,25 +124,35 @@ class Tables:
         return next((path for path in candidates if Location(self.spark, path).exists()), None)
 
     def _locate(self, name: str) -> str:
-        if (path := self._find(name)) is None:
-            raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
-        return path
+        if name not in self._paths:
+            if (path := self._find(name)) is None:
+                raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
+            self._paths[name] = path
+        return self._paths[name]
+
+    def _is_parquet(self, name: str) -> bool:
+        return not self.is_tree(name) and not self._locate(name).endswith(".csv")
 
     def _read(self, name: str) -> DataFrame:
         path = self._locate(name)
-        if path == f"{self.folder}/{name}":
+        if self.is_tree(name):
             return _TREE_READERS[name](self.spark, path)
-        if path.endswith(".csv"):
+        if not self._is_parquet(name):
             whole, ragged = read_feed(self.spark, path, SCHEMAS[name])
             self._ragged.append(ragged.select(F.lit(name).alias("source"), "*"))
             return conform(whole, name)
         if name in COLUMN_DEFAULTS:
-            return conform(self.spark.read.parquet(path), name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            frame = conform(self.spark.read.parquet(path), name)
+        else:
+            frame = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        # One task reads a tiny registry anyway. Saying so spares every grouping of it a shuffle.
+        return frame.coalesce(1) if name in REGISTRIES and self.size(name) <= _MIN_TASK_BYTES else frame
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give a feed the declared columns and types. An omitted column gets its default, or null."""
+    if frame.schema == SCHEMAS[table]:
+        return frame
     present, defaults = set(frame.columns), COLUMN_DEFAULTS.get(table, {})
     columns = [
         (F.col(field.name) if field.name in present else F.lit(defaults.get(field.name)))

@@ -4,19 +4,16 @@ No job overwrites anything. It writes a new folder and marks it last, so a stopp
 earlier version readable and can simply be started again.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from clearshelf.sources.storage import Location, work_folder
+from clearshelf.sources.storage import COMMIT_MARKER, Location, committed_folders, work_folder
 from clearshelf.sources.tables import Tables
 
-_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v([0-9]+)-[0-9a-f]+")
-
 
 class Versions:
     """The versions under one root folder. A root takes one writer at a time."""
@@ -27,16 +24,18 @@ class Versions:
 
     def newest_first(self) -> Iterator[tuple[int, Tables]]:
         """The number and tables of each committed version."""
-        names = filter(None, map(_VERSION_NAME.fullmatch, Location(self.spark, self.root).names()))
-        for number, name in sorted(((int(name[1]), name[0]) for name in names), reverse=True):
-            if Location(self.spark, f"{self.root}/{name}/{_MARKER}").exists():
-                yield number, Tables(self.spark, f"{self.root}/{name}")
+        return ((number, Tables(self.spark, folder)) for number, folder in committed_folders(self.spark, self.root))
 
     def latest(self) -> Tables | None:
         """The tables of the current version, or None before the first commit."""
         return next((tables for _, tables in self.newest_first()), None)
 
+    def read_all(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of a table of which every committed version holds a part."""
+        return self.spark.read.schema(schema).parquet(*[tables.path(name) for _, tables in self.newest_first()])
+
     def next_number(self) -> int:
+        """The number after the highest committed one."""
         return next((number + 1 for number, _ in self.newest_first()), 0)
 
     @contextmanager
@@ -49,7 +48,7 @@ class Versions:
         except BaseException:
             Location(self.spark, folder).discard()
             raise
-        Location(self.spark, f"{folder}/{_MARKER}").create()
+        Location(self.spark, f"{folder}/{COMMIT_MARKER}").create()
 
 
 @contextmanager

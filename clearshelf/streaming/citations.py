@@ -1,15 +1,16 @@
 """Streams of recorded citations and received law records, laid out like the streams of deliveries."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearshelf.functions.keys import law_key
 from clearshelf.operators.citations import interpret
 from clearshelf.sources.tables import Tables
 from clearshelf.streaming.landing import Backfill
-from clearshelf.streaming.sinks import StreamTable, UpdatedTable
+from clearshelf.streaming.sinks import MatchedTable, UpdatedTable
 
 MATCH_WINDOW = timedelta(days=7)
 
@@ -32,35 +33,18 @@ def keep_blocked_laws(citations: DataFrame, output_dir: str) -> UpdatedTable:
 
 
 def keep_law_matches(
-    citations: DataFrame, law_docs: DataFrame, output_dir: str, window: timedelta = MATCH_WINDOW, salts: int = 2
-) -> StreamTable:
+    citations: DataFrame, law_docs: DataFrame, output_dir: str, window: timedelta = MATCH_WINDOW
+) -> MatchedTable:
     """Each citation with every record of its law that was received within ``window`` before or after it.
 
-    The join key adds a time slot two windows wide, so a row is compared only with its neighbours in
-    time, and a salt, which spreads a law that is cited very often. A law record is entered under
-    every salt of the two slots it can reach; a citation has one key, so no match comes twice.
+    A match is written by the batch in which the later of its two rows arrives, and by no other.
     """
     reach = window // timedelta(microseconds=1)
-
-    def slot(time: str, shift: int = 0):
-        return F.floor((F.unix_micros(time) + shift).cast("decimal(19,0)") / (2 * reach)).cast("bigint")
-
-    cited = (
-        interpret(citations.where("recorded_at IS NOT NULL"))
-        .selectExpr("citation_id", "law_key", "recorded_at AS cited_at")
-        .dropDuplicates(["citation_id"])
-        .withColumns({"slot": slot("cited_at"), "salt": F.pmod(F.hash("citation_id"), F.lit(salts))})
-    )
-    received = (
-        law_docs.where("recorded_at IS NOT NULL")
-        .select("line_id", law_key().alias("law_key"), "license", F.expr("recorded_at AS received_at"))
-        .withColumn("slot", F.explode(F.array(slot("received_at", -reach), slot("received_at", reach))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    matches = cited.join(received, ["law_key", "slot", "salt"]).where(
-        F.expr("abs(unix_micros(cited_at) - unix_micros(received_at))") <= reach
-    )
-    return StreamTable(matches.select("citation_id", "line_id", "law_key", "license", "cited_at", "received_at"), output_dir)
+    cited = interpret(citations).select("citation_id", "law_key", "recorded_at")
+    received = law_docs.select("line_id", law_key().alias("law_key"), "license", "recorded_at")
+    rows = cited.unionByName(received, allowMissingColumns=True).where("recorded_at IS NOT NULL")
+    timed = rows.selectExpr("* EXCEPT (recorded_at)", "unix_micros(recorded_at) AS micros")
+    return MatchedTable(timed, output_dir, reach, _unseen, partial(_new_matches, reach=reach))
 
 
 def stream_citation_coherence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,3 +58,39 @@ def stream_citation_law_match(spark: SparkSession, data_dir: str, output_dir: st
     backfill = Backfill(Tables(spark, data_dir), output_dir)
     streams = backfill.stream("citations"), backfill.stream("law_docs")
     return backfill.run(keep_law_matches(*streams, backfill.output_dir))
+
+
+def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    citations = batch.where("citation_id IS NOT NULL").join(earlier.select("citation_id"), "citation_id", "left_anti")
+    return citations.distinct().unionByName(batch.where("line_id IS NOT NULL"))
+
+
+def _new_matches(new: DataFrame, earlier: DataFrame, reach: int) -> DataFrame:
+    return _close_in_time(new, new.union(earlier), reach).union(_close_in_time(earlier, new, reach))
+
+
+def _close_in_time(citations: DataFrame, records: DataFrame, reach: int) -> DataFrame:
+    """Join on the law and a time slot two windows wide, so that a row meets only its neighbours in time."""
+
+    def slot(shift: int) -> Column:
+        time = F.col("micros") + shift
+        return time - F.pmod(time, F.lit(2 * reach))
+
+    cited = citations.where("citation_id IS NOT NULL").select(
+        "citation_id", "law_key", slot(0).alias("slot"), F.expr("micros AS cited")
+    )
+    received = records.where("line_id IS NOT NULL").select(
+        "line_id", "law_key", F.explode(F.array(slot(-reach), slot(reach))).alias("slot"), "license", "micros"
+    )
+    return (
+        cited.join(received, ["law_key", "slot"])
+        .where(F.expr("abs(cited - micros)") <= reach)
+        .selectExpr(
+            "citation_id",
+            "line_id",
+            "law_key",
+            "license",
+            "timestamp_micros(cited) AS cited_at",
+            "timestamp_micros(micros) AS received_at",
+        )
+    )

@@ -9,9 +9,6 @@ from clearshelf.sources.tables import Tables
 from clearshelf.sources.versions import Versions
 from clearshelf.streaming.sinks import StreamTable
 
-# About so many stored bytes of input go to one partition of a stream's state.
-_BYTES_PER_STATE_PARTITION = 1 << 20
-
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int = 10_000) -> DataFrame:
     """The Parquet files that arrive in or beneath a folder, as a stream in the table's declared layout."""
@@ -40,17 +37,19 @@ class Backfill:
         Location(self.spark, self._landing(name)).make_folder()
         return read_arrivals(self.spark, self._landing(name), name)
 
-    def run(self, table: StreamTable) -> DataFrame:
-        """Take all waves through the stream of a table, and return that table."""
+    def run(self, table: StreamTable, more_to_come: bool = False) -> DataFrame:
+        """Take all waves through the stream of a table, and return that table.
+
+        Its state is laid out for the stored input alone, unless there is much ``more_to_come``.
+        """
         staged = self._stage()
-        wanted = sum(map(self.tables.size, self.names)) // _BYTES_PER_STATE_PARTITION + 2
-        partitions = min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        input_bytes = None if more_to_come else sum(map(self.tables.size, self.names))
         for wave in range(self.waves):
             for name in self.names:
                 files = Location(self.spark, f"{staged.path(name)}/wave={wave}")
                 if files.exists():
                     files.move_to(Location(self.spark, f"{self._landing(name)}/backfill-{wave}"))
-            table.start(state_partitions=partitions).awaitTermination()
+            table.start(input_bytes=input_bytes).awaitTermination()
         return table.read()
 
     def _landing(self, name: str) -> str:

@@ -6,17 +6,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from clearshelf.operators.ordering import first_per_key
 from clearshelf.sources.versions import Versions
 
-# State is never dropped, so it belongs on the executors' disks rather than in their heaps.
-STATE_SETTINGS = {
+# State is never dropped, so unless it is known to stay small it belongs on disk rather than in the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SMALL_INPUT_BYTES = 128 << 20
+_BYTES_PER_SMALL_PARTITION = 512 << 10
+
+Comparison = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class StreamTable:
@@ -27,12 +33,15 @@ class StreamTable:
         self.spark = rows.sparkSession
         self.output_dir = output_dir
 
-    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
-        """Go on from the saved progress: at an interval such as '1 minute', or until all input is read."""
+    def start(self, every: str | None = None, input_bytes: int | None = None) -> StreamingQuery:
+        """Go on from the saved progress: at an interval such as '1 minute', or until all input is read.
+
+        ``input_bytes`` is the stored size of all input that will ever arrive, if that is known. The
+        first start lays out the state for it, and the layout then stays.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress")
-        with _settings(self.spark, STATE_SETTINGS | partitions):
+        with _settings(self.spark, _state_layout(self.spark, input_bytes)):
             return writer.start()
 
     def read(self) -> DataFrame:
@@ -67,15 +76,15 @@ class MergedTable(StreamTable):
 
     def quarantine(self) -> DataFrame:
         """The rows that all committed batches have set aside."""
-        return self._load([batch.path("quarantine") for _, batch in self.batches.newest_first()])
+        return self.batches.read_all("quarantine", self._schema())
 
     def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
+        return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.commit_batch)
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self.merge(batch)
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id < self.batches.next_number():
             # The stop came after the commit. The batch is still run, for Spark to save its state.
             batch.write.format("noop").mode("append").save()
@@ -93,11 +102,11 @@ class MergedTable(StreamTable):
                 paths.append(batch.path("whole"))
                 break
             paths.append(batch.path("changes"))
-        return self._load(paths) if len(paths) == 1 else self.merge(self._load(paths))
+        rows = self.spark.read.schema(self._schema()).parquet(*paths)
+        return self.merge(rows) if len(paths) > 1 else rows
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        nothing = self._changes(self.spark.read.schema(self.rows.schema).parquet(), 0)
-        return self.spark.read.schema(nothing.schema).parquet(*paths)
+    def _schema(self) -> StructType:
+        return self._changes(self.spark.read.schema(self.rows.schema).parquet(), 0).schema
 
 
 class UpdatedTable(MergedTable):
@@ -115,6 +124,47 @@ class UpdatedTable(MergedTable):
         return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+class MatchedTable(StreamTable):
+    """Rows that arise from holding each batch against the earlier rows that are near it in time.
+
+    A join of two streams that may lose no late row would keep every row in the executors' state for
+    good. Here earlier rows rest in Parquet, and a batch reads back only those whose ``micros`` are
+    within ``reach`` of its own. ``unseen`` picks the rows of a batch that are new, given the earlier
+    ones, and ``match`` gives what those add to the table.
+    """
+
+    def __init__(self, rows: DataFrame, output_dir: str, reach: int, unseen: Comparison, match: Comparison):
+        super().__init__(rows, output_dir)
+        self.reach = reach
+        self.unseen = unseen
+        self.match = match
+        self.batches = Versions(self.spark, f"{output_dir}/batches")
+
+    def read(self) -> DataFrame:
+        nothing = self.spark.read.schema(self.rows.schema).parquet()
+        return self.batches.read_all("matches", self.match(nothing, nothing).schema)
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self.commit_batch)
+
+    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("micros"), F.max("micros")).first()
+        if first is None or batch_id < self.batches.next_number():
+            return
+        nearby = F.col("micros").between(first - self.reach, last + self.reach)
+        earlier = self.batches.read_all("seen", self.rows.schema).where(nearby)
+        with self.batches.commit(batch_id) as output:
+            output.write("matches", self.match(output.write("seen", self.unseen(batch, earlier)), earlier))
+
+
+def _state_layout(spark: SparkSession, input_bytes: int | None) -> dict[str, str]:
+    if input_bytes is None or input_bytes > SMALL_INPUT_BYTES:
+        return STATE_ON_DISK
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(min(most, cores, 2 + input_bytes // _BYTES_PER_SMALL_PARTITION))}
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for a moment. A starting query copies those of its session and keeps them."""
