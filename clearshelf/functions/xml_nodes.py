@@ -8,6 +8,7 @@ import copy
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -31,18 +32,18 @@ class Probe(NamedTuple):
 
 def read_documents(texts: list[bytes | None], probes: list[Probe], with_copy: bool) -> list[tuple]:
     """For each text: its root tag, its problem, its prefixed copy if wanted, and one value per probe."""
-    rows = []
+    rows, unread = [], [None] * (1 + len(probes))
     for text in texts:
         try:
-            rows.append(_read(text or b"", probes, with_copy))
+            rows.append(_read(text, probes, with_copy) if text else (None, "no text", *unread))
         except (ElementTree.ParseError, expat.ExpatError) as problem:
-            rows.append((None, str(problem), None, *[None] * len(probes)))
+            rows.append((None, str(problem), *unread))
     return rows
 
 
 def fixed_prefix(namespace: str) -> str:
     """The prefix that stands for a namespace in every prefixed copy."""
-    return "n" + namespace.encode().hex()
+    return "n" + blake2b(namespace.encode(), digest_size=12).hexdigest()
 
 
 def _read(text: bytes, probes: list[Probe], with_copy: bool) -> tuple:

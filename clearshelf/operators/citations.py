@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clearshelf.functions.keys import jurisdiction_country, law_key
 from clearshelf.functions.text import folded, is_blank
 from clearshelf.operators.graphs import distances_to, page_rank
+from clearshelf.operators.joins import lookup
 from clearshelf.operators.ordering import top_per_group
 from clearshelf.operators.similarity import frequent_pairs
 from clearshelf.sources.storage import checkpoint
@@ -97,8 +98,7 @@ def most_binding_themes(citations: DataFrame, themes: DataFrame, limit: int) ->
         F.expr("count(theme_id) = count(*) AND min(theme_id) = max(theme_id) AS one_cause")
     )
     counts = (
-        blocking.where(F.isnotnull("theme_id") & ~is_blank("country"))
-        .join(causes, "law_key")
+        lookup(blocking.where(F.isnotnull("theme_id") & ~is_blank("country")), causes, "law_key")
         .groupBy("country", "theme_id")
         .agg(F.expr("count(*) AS blocked_laws"), F.expr("count_if(one_cause) AS freed_laws"))
     )
@@ -146,7 +146,7 @@ def inherited_blocks(citations: DataFrame, themes: DataFrame) -> DataFrame:
     # Only a law that others need can lie along a chain; all the rest take a single step at the end.
     needed = needs.selectExpr("cited_law AS law_key").distinct()
     distances = distances_to(
-        needs.join(needed, "law_key", "left_semi"),
+        lookup(needs, needed, "law_key", "left_semi"),
         laws.where("blocked").join(needed, "law_key", "left_semi").select("law_key"),
     )
     nearest = (

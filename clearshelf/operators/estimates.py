@@ -89,10 +89,14 @@ def draw_documents(docs: DataFrame, size: int, seed: int) -> DataFrame:
 
 def linked_shares(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """Per repository, the share of sampled documents with a licence link. Only the sample is parsed."""
-    with_xml = docs.where("xcontent IS NOT NULL")
-    shares = (
-        with_facts(with_xml.join(sample, "doc_id", "left_semi"), "link")
+    marked = docs.where("xcontent IS NOT NULL").join(sample.selectExpr("doc_id", "true AS drawn"), "doc_id", "left")
+    texts = marked.selectExpr("repo_label", "drawn", "CASE WHEN drawn THEN xcontent END AS xcontent")
+    return (
+        with_facts(texts, "link")
         .groupBy("repo_label")
-        .agg(F.expr("count(*) AS sampled"), F.expr("count(link) / count(*) AS linked_share"))
+        .agg(
+            F.expr("count(*) AS documents"),
+            F.expr("count(drawn) AS sampled"),
+            F.expr("count(link) / count(drawn) AS linked_share"),
+        )
     )
-    return with_xml.groupBy("repo_label").agg(F.expr("count(*) AS documents")).join(shares, "repo_label")

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearshelf.operators.joins import lookup
 from clearshelf.sources.storage import checkpoint, quick_checkpoint
 
 # A node takes over its successors' edges only while that leaves it with at most so many.
@@ -49,9 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        lifted = edges.join(_smallest_neighbours(edges).toDF("low", "parent"), "low", "left")
+        lifted = lookup(edges, _smallest_neighbours(edges).toDF("low", "parent"), "low", "left")
         edges = lifted.selectExpr("high", "coalesce(parent, low) AS low").distinct()
-        gathered = edges.join(_smallest_neighbours(edges), "high")
+        gathered = lookup(edges, _smallest_neighbours(edges), "high")
         edges = checkpoint(gathered.selectExpr("if(low = parent, high, low) AS high", "parent AS low").distinct())
         roles = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)").groupBy("node")
         if roles.agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty():
@@ -112,7 +113,7 @@ def _flows(shares: DataFrame, steps: int) -> Iterator[DataFrame]:
         for step in range(first, last + 1):
             arrived = moving.groupBy(F.expr("target AS node")).agg(F.expr("sum(flow * share) AS flow"))
             arrivals.append(arrived.withColumn("step", F.lit(step)))
-            moving = onward.join(arrived, "node")
+            moving = lookup(onward, arrived, "node")
         saved = quick_checkpoint(reduce(DataFrame.union, arrivals))
         moving = onward.join(saved.where(F.col("step") == last), "node")
         yield saved
@@ -124,7 +125,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _relax(state: DataFrame) -> DataFrame:
     degrees = state.groupBy("node").agg(F.expr("count(target) AS degree"))
-    sized = state.join(degrees, "node")
+    sized = lookup(state, degrees, "node")
     # A successor offers its distance, its edges if they are few, and an edge of no length to itself.
     offers = (
         sized.where(F.isnull("target") | (F.col("degree") <= _SHORTCUT_DEGREE))

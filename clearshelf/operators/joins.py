@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, and tiling for keys that are frequent on both sides."""
+"""Joins that hold up at scale: size-checked broadcasts, and keys that are hot on one or both sides."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,15 @@ def registry(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if size else frame
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, a large share of which may have one key, to a table that was grouped by that key.
+
+    Spark splits a hot key over many tasks only if both sides come to the join straight from a
+    shuffle, and it would not shuffle such a table again. A generator hides how it is partitioned.
+    """
+    return rows.join(table.withColumn(key, F.explode(F.array(key))), key, how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join on ``key`` whose tasks stay even when a key has many rows on both sides.
 
@@ -42,7 +51,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         band = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
         facing = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
-        tiled = side.join(hot, key, "left").select(*side.columns, band.alias(own), facing.alias(other))
+        tiled = lookup(side, hot, key, "left").select(*side.columns, band.alias(own), facing.alias(other))
         # A fixed number of partitions keeps small inputs with large outputs from being merged.
         tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return tiled.repartition(tasks, key, "_rows", "_columns")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clearshelf.functions.licenses import license_key
 from clearshelf.operators.articles import read_articles
 from clearshelf.operators.graphs import connected_components
-from clearshelf.operators.joins import registry
+from clearshelf.operators.joins import lookup, registry
 from clearshelf.operators.licensing import with_journal
 from clearshelf.sources.storage import checkpoint
 
@@ -69,7 +69,7 @@ def group_issns(docs: DataFrame, journals: DataFrame) -> DataFrame:
         .groupBy("journal_key")
         .agg(F.expr("count(*) AS group_size"), F.expr("min(jou_id) AS listed_jou_id"))
     )
-    return issns.join(groups, "journal_key").select("issn", "journal_key", "group_size", "articles", "listed_jou_id")
+    return lookup(issns, groups, "journal_key").select("issn", "journal_key", "group_size", "articles", "listed_jou_id")
 
 
 def _linked_articles(docs: DataFrame, journals: DataFrame, *facts: str) -> DataFrame:

@@ -8,7 +8,7 @@ from clearshelf.functions.xpath import Selection, select_xml
 from clearshelf.operators.articles import namespaces
 from clearshelf.operators.citations import MECHANISMS, RULES
 from clearshelf.operators.classifiers import passages, predict, train, with_text_terms
-from clearshelf.operators.joins import registry
+from clearshelf.operators.joins import lookup, registry
 from clearshelf.operators.licensing import repository_defaults
 from clearshelf.operators.themes import label_phrases, label_sized_phrases
 from clearshelf.sources.storage import checkpoint
@@ -87,7 +87,7 @@ def extract_citations(docs: DataFrame, themes: DataFrame, citations: DataFrame)
     curated = checkpoint(with_text_terms(passages(citations, "rule", "mechanism"), "citation_text"))
     place = ["doc_id", "paragraph", "sentence"]
     labels = label_phrases(themes).groupBy("phrase").agg(F.expr("min((theme_id, theme_label)) AS theme"))
-    named = label_sized_phrases(texts.select(*place, "words"), label_phrases(themes)).join(labels, "phrase")
+    named = lookup(label_sized_phrases(texts.select(*place, "words"), label_phrases(themes)), labels, "phrase")
     formulaic = (
         texts.select(*place, _formula_runs())
         .join(_citing_formulas(curated), "formula")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clearshelf.functions.licenses import license_key, mentioned_key
 from clearshelf.functions.text import or_empty, phrase, words
 from clearshelf.operators.articles import read_articles
+from clearshelf.operators.joins import lookup
 from clearshelf.operators.similarity import nearest_sets
 from clearshelf.sources.storage import checkpoint
 
@@ -83,7 +84,7 @@ def group_into_templates(docs: DataFrame) -> DataFrame:
         )
         .where("template_articles > 0")
     )
-    return notices.where("unlinked").join(templates, "template").selectExpr(
+    return lookup(notices.where("unlinked"), templates, "template").selectExpr(
         "doc_id", "repo_label", "md5(template) AS template_id", *templates.columns, "mentioned_key"
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clearshelf.operators.joins import lookup
 from clearshelf.sources.storage import checkpoint
 
 
@@ -57,7 +58,7 @@ def cited_work_openness(articles: DataFrame, threshold: int) -> DataFrame:
     works = articles.where("doi IS NOT NULL").groupBy("doi").agg(F.expr("bool_or(open) AS open"))
     cited = articles.where("open").selectExpr("doc_id", "explode_outer(array_except(cited_dois, array(doi))) AS doi")
     return (
-        cited.join(works, "doi", "left")
+        lookup(cited, works, "doi", "left")
         .groupBy("doc_id")
         .agg(
             F.expr("count(doi) AS reference_count"),

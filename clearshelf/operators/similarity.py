@@ -7,7 +7,7 @@ overlap enough must share one of their first few elements, so the commonest elem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearshelf.operators.joins import tiled_join
+from clearshelf.operators.joins import lookup, tiled_join
 from clearshelf.operators.ordering import top_per_group
 from clearshelf.sources.storage import checkpoint
 
@@ -25,7 +25,7 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     members = checkpoint(members.toDF("basket", "item").distinct())
     items = members.groupBy("item").agg(F.expr("count(*) AS baskets")).where(F.col("baskets") >= min_shared)
     sizes = members.groupBy("basket").agg(F.expr("count(*) AS size")).where("size > 1")
-    useful = members.join(items, "item", "left_semi").join(sizes, "basket")
+    useful = lookup(lookup(members, items, "item", "left_semi"), sizes, "basket")
     largest = top_per_group(useful, ["item"], [F.desc("size"), F.desc("basket")], min_shared)
     # An item pairs up in the baskets up to its ``limit`` and holds back the few above it.
     limits = checkpoint(
@@ -78,7 +78,7 @@ def nearest_sets(sets: DataFrame, threshold: float) -> DataFrame:
         .where("offered BETWEEN 1 AND uses - 1")
     )
     ordered = (
-        tokens.join(shared, "token")
+        lookup(tokens, shared, "token")
         .groupBy("set_id", "is_candidate", "size")
         .agg(F.expr("sort_array(collect_list((uses, token))).token AS tokens"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clearshelf.functions.text import phrase, word_runs, words
 from clearshelf.operators.classifiers import passages, split
+from clearshelf.operators.joins import lookup
 from clearshelf.sources.storage import checkpoint
 
 # A word in a theme's label counts like so many passages, and so many are added for the unseen.
@@ -49,27 +50,33 @@ def suggest_themes(citations: DataFrame, themes: DataFrame) -> DataFrame:
     labels = checkpoint(
         label_phrases(themes).join(uses, "theme_id", "left").select("theme_id", "phrase", weight.alias("weight"))
     )
+    passage_words = asked.select("citation_id", "words")
+    by_label = checkpoint(_best_guess(label_sized_phrases(passage_words, labels), labels, doubt=0))
     label_words = labels.selectExpr("theme_id", "explode(array_distinct(split(phrase, ' '))) AS phrase", "weight")
-    passage_words = training.where("NOT coalesce(contains(array_join(words, ' '), nullif(label, '')), false)")
-    clues = label_words.union(passage_words.selectExpr("theme_id", "explode(array_distinct(words))", "1L"))
-    by_label = label_sized_phrases(asked.select("citation_id", "words"), labels).join(_likeliest(labels, 0), "phrase")
-    by_word = asked.selectExpr("citation_id", "0 AS length", "explode(array_distinct(words)) AS phrase").join(
-        _likeliest(clues, _DOUBT), "phrase"
+    indirect = training.where("NOT coalesce(contains(array_join(words, ' '), nullif(label, '')), false)")
+    clues = label_words.union(indirect.selectExpr("theme_id", "explode(array_distinct(words))", "1L"))
+    single_words = passage_words.join(by_label, "citation_id", "left_anti").selectExpr(
+        "citation_id", "1 AS length", "explode(array_distinct(words)) AS phrase"
     )
-    best = (
-        by_label.unionByName(by_word)
-        .groupBy("citation_id")
-        .agg(F.expr("max_by((theme_id, confidence), (length, confidence, -theme_id)) AS best"))
-    )
-    return asked.join(best, "citation_id", "left").selectExpr(
+    guesses = by_label.union(_best_guess(single_words, clues, _DOUBT))
+    return asked.join(guesses, "citation_id", "left").selectExpr(
         "citation_id", "split", "true_theme_id", "best.theme_id AS suggested_theme_id", "best.confidence"
     )
 
 
-def _likeliest(clues: DataFrame, doubt: int) -> DataFrame:
-    """Per phrase, the theme with the most weight and its share of all weight as ``confidence``."""
-    weights = clues.groupBy("phrase", "theme_id").agg(F.expr("sum(weight) AS weight"))
-    return weights.groupBy("phrase").agg(
-        F.expr("min_by(theme_id, (-weight, theme_id)) AS theme_id"),
-        (F.max("weight") / (F.sum("weight") + doubt)).alias("confidence"),
+def _best_guess(phrases: DataFrame, clues: DataFrame, doubt: int) -> DataFrame:
+    """Per citation, the theme that its longest and then clearest phrase points to.
+
+    A phrase points to the theme with the most weight among its clues, as surely as that theme's share.
+    """
+    likeliest = (
+        clues.groupBy("phrase", "theme_id")
+        .agg(F.expr("sum(weight) AS weight"))
+        .groupBy("phrase")
+        .agg(
+            F.expr("min_by(theme_id, (-weight, theme_id)) AS theme_id"),
+            (F.max("weight") / (F.sum("weight") + doubt)).alias("confidence"),
+        )
     )
+    best = F.expr("min_by((theme_id, confidence), (-length, -confidence, theme_id)) AS best")
+    return lookup(phrases, likeliest, "phrase").groupBy("citation_id").agg(best)

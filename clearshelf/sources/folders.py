@@ -83,13 +83,16 @@ def _list(spark: SparkSession, root: str, levels: int, then_all: bool) -> DataFr
 
 
 def _read(root: str, files: DataFrame) -> DataFrame:
-    """Deal listed files out evenly, whatever their folder, and add ``file_text``."""
+    """Deal listed files out evenly, whatever their folder, and add ``file_text``, which is read only if used."""
     spark = files.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
-    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    read = partial(_read_files, Location(spark, root).qualified())
-    contents = files.repartition(tasks, "path").mapInArrow(read, schema)
-    return contents.withColumn("file_text", F.col("content").cast("string"))
+    uri = Location(spark, root).qualified()
+
+    @F.arrow_udf("binary")
+    def read_files(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _contents(uri, paths)
+
+    return files.repartition(tasks, "path").withColumn("file_text", read_files("path").cast("string"))
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -112,16 +115,16 @@ def _list_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch])
             yield from pa.table(columns, schema=_ENTRY_TYPES).to_batches(_FILES_PER_TASK)
 
 
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contents(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     files, root = _file_system(uri)
-    for batch in batches:
+    for paths in batches:
         contents, size = [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), 1):
+        for count, path in enumerate(paths.to_pylist(), 1):
             with files.open_input_file(f"{root}/{path}") as stream:
                 contents.append(stream.read())
             size += len(contents[-1])
-            if size >= _BATCH_BYTES or end == len(batch):
-                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+            if size >= _BATCH_BYTES or count == len(paths):
+                yield pa.array(contents, pa.binary())
                 contents, size = [], 0
 
 
