@@ -44,8 +44,8 @@ def sentences(text: Column | str) -> Column:
     return F.split(text, r"(?<=[.!?])\s++(?=[\p{Lu}\p{Lo}])")
 
 
-def word_runs(text_words: str, length: int | str) -> Column:
-    """Every run of ``length`` successive words in a column of words, each joined by spaces."""
-    size = F.lit(length) if isinstance(length, int) else F.col(length)
-    starts = F.slice(text_words, size, F.size(text_words))
-    return F.transform(starts, lambda _, at: F.array_join(F.slice(text_words, at + 1, size), " "))
+def word_runs(wording: Column | str, length: int | Column) -> Column:
+    """Every run of ``length`` successive words in a result of ``phrase``, overlapping ones included."""
+    further_words = (F.lit(length) - 1).cast("string")
+    pattern = F.concat(F.lit(r"\G(?=(\S++(?: \S++){"), further_words, F.lit(r"}+))\S++ ?"))
+    return F.regexp_extract_all(wording, pattern, 1)

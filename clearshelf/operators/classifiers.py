@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearshelf.functions.licenses import license_key
-from clearshelf.functions.text import empty_to_null, folded, is_blank, word_runs, words
+from clearshelf.functions.text import empty_to_null, folded, is_blank, phrase, word_runs, words
 from clearshelf.operators.articles import read_articles
 from clearshelf.operators.citations import RULES, once_each
 from clearshelf.operators.notices import read_notices
@@ -34,16 +34,21 @@ def split(id_column: str, label: str = "label") -> Column:
     return F.when(F.isnull(label), "predict").when(held_out, "test").otherwise("train").alias("split")
 
 
-def with_text_terms(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``terms``: the distinct words and word pairs of a text."""
-    terms = F.array_union("_words", word_runs("_words", 2))
-    return rows.withColumn("_words", words(text)).withColumn("terms", terms).drop("_words")
+def wording_terms() -> Column:
+    """The terms of a quoted passage: the distinct words of its ``wording``."""
+    return F.array_distinct(F.array_remove(F.split("wording", " "), ""))
+
+
+def with_notice_terms(rows: DataFrame) -> DataFrame:
+    """Add ``terms``: the distinct words and word pairs of ``notice``."""
+    terms = F.array_union(wording_terms(), word_runs("wording", 2))
+    return rows.withColumn("wording", phrase("notice")).withColumn("terms", terms).drop("wording")
 
 
 def notice_examples(docs: DataFrame) -> DataFrame:
     """Licence notices, labelled by their article's link without its version. House licences are one label."""
     label = F.regexp_replace(F.substring_index(license_key("link"), "/", 1), r"(?s)\Ahouse-.*", "house")
-    labelled = with_text_terms(read_notices(docs), "notice").withColumn("label", label)
+    labelled = with_notice_terms(read_notices(docs)).withColumn("label", label)
     return labelled.select("doc_id", "label", split("doc_id"), "terms")
 
 
@@ -65,14 +70,15 @@ def article_examples(docs: DataFrame) -> DataFrame:
 
 
 def passages(citations: DataFrame, *columns: str) -> DataFrame:
-    """Each citation that quotes a passage, once, with ``citation_text`` and the named interpreted columns."""
-    return once_each(citations.where(~is_blank("citation_text")), "citation_text", *columns)
+    """Each citation that quotes a passage, once, with its ``wording`` and the named interpreted columns."""
+    quoting = once_each(citations.where(~is_blank("citation_text")), "citation_text", *columns)
+    return quoting.withColumn("wording", phrase("citation_text")).drop("citation_text")
 
 
 def rule_examples(citations: DataFrame) -> DataFrame:
     """Quoted passages, labelled as obligatory or voluntary where a curator has said which."""
     labelled = passages(citations, "rule").withColumn("label", F.when(F.col("rule").isin(RULES), F.col("rule")))
-    return with_text_terms(labelled, "citation_text").select("citation_id", "label", split("citation_id"), "terms")
+    return labelled.select("citation_id", "label", split("citation_id"), wording_terms().alias("terms"))
 
 
 def train(examples: DataFrame) -> PipelineModel | None:

@@ -90,13 +90,18 @@ def screen_files(
     resolved = with_dtd(with_repository(split_doctype(_with_text_problem(files)), repositories), dtds)
     parsed = _with_verdict(with_metadata(resolved.withColumnRenamed("body", "xcontent"), rules))
     return parsed.select(
-        *["repo_label", "dtd_id"],
+        "repo_label",
+        "dtd_id",
         file_public_id().alias("repos_pid"),
         "xcontent",
         F.expr("cast(NULL AS string) AS info"),
         F.expr("to_json(metadata) AS kx"),
         F.lit(run_time).alias("info_modified"),
-        *["file_id", "domain_dir", "file_name", "doctype", "problem"],
+        "file_id",
+        "domain_dir",
+        "file_name",
+        "doctype",
+        "problem",
         F.coalesce("reason", lookup_fault()).alias("reason"),
     )
 
@@ -111,7 +116,8 @@ def screen_laws(law_docs: DataFrame, repositories: DataFrame, run_time: datetime
     reason = F.when(~F.col("repo_known"), "unknown_repo").when(
         F.length("repos_pid") > MAX_PUBLIC_ID_LENGTH, "too_long"
     )
-    return with_repository(with_law_keys(law_docs), repositories).fillna("", LAW_INFO_KEYS).select(
+    resolved = with_repository(with_law_keys(law_docs), repositories).fillna("", LAW_INFO_KEYS)
+    return resolved.select(
         "repo_label",
         F.expr("cast(NULL AS bigint) AS dtd_id"),
         "repos_pid",
@@ -138,11 +144,10 @@ def first_bad_files(screened: DataFrame) -> DataFrame:
 
 def files_before_stops(files: DataFrame, stops: DataFrame) -> DataFrame:
     """The files that come before their folder's first bad file. No folder has to be sorted for this."""
-    placed = files.join(stops.where("stop_file_id IS NOT NULL"), FOLDER, "left")
-    before = "stop_file_id IS NULL OR file_name < stop_file_name"
-    return placed.where(f"{before} OR (file_name = stop_file_name AND file_id < stop_file_id)").select(
-        *files.columns
-    )
+    placed = files.join(registry(stops.where("stop_file_id IS NOT NULL")), FOLDER, "left")
+    before = """stop_file_id IS NULL OR file_name < stop_file_name
+                OR (file_name = stop_file_name AND file_id < stop_file_id)"""
+    return placed.where(before).select(*files.columns)
 
 
 def listable_files(files: DataFrame) -> DataFrame:
@@ -165,8 +170,9 @@ def inventory(files: DataFrame) -> DataFrame:
 
 
 def _with_text_problem(files: DataFrame) -> DataFrame:
-    problem = "CASE WHEN coalesce(file_text, '') = '' THEN 'no text' WHEN NOT is_valid_utf8(file_text)"
-    return files.withColumn("text_problem", F.expr(f"{problem} THEN 'not UTF-8' END"))
+    problem = """CASE WHEN coalesce(file_text, '') = '' THEN 'no text'
+                      WHEN NOT is_valid_utf8(file_text) THEN 'not UTF-8' END"""
+    return files.withColumn("text_problem", F.expr(problem))
 
 
 def _with_verdict(parsed: DataFrame) -> DataFrame:

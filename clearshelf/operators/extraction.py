@@ -72,9 +72,9 @@ def covered_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def metadata_values(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per document, rule group and key that has a value."""
-    return apply_rules(covered_documents(docs, rules), rules).selectExpr("doc_id", "inline_outer(entries)").where(
-        "value IS NOT NULL"
-    )
+    extracted = apply_rules(covered_documents(docs, rules), rules)
+    # With a plain inline, Spark would work out the entries a second time just to test that there are some.
+    return extracted.selectExpr("doc_id", "inline_outer(entries)").where("value IS NOT NULL")
 
 
 def compare_groups(docs: DataFrame, rules: Sequence[Rule], old_group: int, new_group: int) -> DataFrame:

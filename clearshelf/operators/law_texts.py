@@ -1,48 +1,23 @@
-"""What the full texts of laws say: which themes they name, what they cite, and how they may be reused."""
+"""What the full texts of laws say: which themes they name, and what they cite and how."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearshelf.functions.text import phrase, sentences, word_runs, words
+from clearshelf.functions.text import phrase, sentences, word_runs
 from clearshelf.functions.xpath import Selection, select_xml
 from clearshelf.operators.articles import namespaces
 from clearshelf.operators.citations import MECHANISMS, RULES
-from clearshelf.operators.classifiers import passages, predict, train, with_text_terms
-from clearshelf.operators.joins import lookup, registry
-from clearshelf.operators.licensing import repository_defaults
+from clearshelf.operators.classifiers import passages, predict, train, wording_terms
+from clearshelf.operators.joins import lookup
 from clearshelf.operators.themes import label_phrases, label_sized_phrases
 from clearshelf.sources.storage import checkpoint
 
-# Three words are a citing formula if this share of curated passages has them, and this many at least.
+# Three words are a citing formula if they occur once per so many curated passages, and a few times at least.
 FORMULA_WORDS = 3
-FORMULA_SHARE = 0.01
-FORMULA_MIN_PASSAGES = 3
-
-# English wording, over lower-cased words, by which a sentence speaks of official texts and their reuse.
-_OFFICIAL_TEXTS = (
-    r"\b(?:official (?:texts?|documents?|acts|enactments|publications?|works)|public sector information"
-    r"|texts? of (?:\w+ ){0,4}(?:laws|treaties|statutes|decrees|regulations)|legislative texts?"
-    r"|(?:edicts?|works?) of (?:the )?government|government works|judicial decisions)\b"
-)
-_FORBIDDEN = r"(?:not|no|nor|never|prohibited|forbidden|barred|only with)"
-REUSE_CLAUSES = {
-    "unprotected": (
-        r"\b(?:(?:excluded|exempt|free) from (?:\w+ )?(?:copyright|protection)|in the public domain|no copyright"
-        r"|not (?:be )?(?:protected by|subject to|eligible for|enjoy|the object of) (?:copyright|protection))\b"
-    ),
-    "permitted": (
-        r"(?<!\bnot |\bnobody |\bno one |\bno person )\b(?:may|can|allowed to|permitted to|free to)"
-        r" (?:be )?(?:freely )?(?:re ?use|reproduce|cop[yi]|distribute|republish)"
-    ),
-    "reserved": (
-        r"\b(?:all rights (?:\w+ ){0,6}reserved|(?:may|shall|must) not be (?:re ?used|reproduced|copied)"
-        r"|(?:is|are) (?:protected by|subject to) (?:\w+ )?copyright)\b"
-    ),
-    "by": r"\b(?:attribut\w+|(?:source|author) (?:\w+ ){0,6}(?:acknowledged|indicated|cited|named|credited))\b",
-    "nc": rf"\b(?:non ?commercial|{_FORBIDDEN} (?:\w+ ){{0,5}}(?:commercial\w*|for profit|sold))\b",
-    "nd": rf"\b(?:unaltered|unchanged|(?:{_FORBIDDEN}|without) (?:\w+ ){{0,3}}(?:alter|modif|adapt)\w*)\b",
-    "sa": r"\b(?:under the same (?:terms|licen[cs]e|conditions)|share ?alike)\b",
-}
+FORMULA_ONCE_PER = 100
+FORMULA_MIN_USES = 3
+
+_PLACE = ["doc_id", "paragraph", "sentence"]
 
 
 def read_paragraphs(docs: DataFrame) -> DataFrame:
@@ -59,15 +34,16 @@ def read_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def read_sentences(docs: DataFrame) -> DataFrame:
-    """One row per sentence of each law paragraph, with its ``text`` and ``sentence`` number from 1."""
+    """One row per sentence of each paragraph: its ``sentence`` number from 1, its ``text`` and its ``wording``."""
     cut = read_paragraphs(docs).select("*", F.posexplode(sentences("text")).alias("at", "piece"))
-    return cut.selectExpr("* EXCEPT (text, at, piece)", "at + 1 AS sentence", "trim(piece) AS text")
+    numbered = cut.selectExpr("* EXCEPT (text, at, piece)", "at + 1 AS sentence", "trim(piece) AS text")
+    return numbered.withColumn("wording", phrase("text"))
 
 
 def theme_mentions(docs: DataFrame, themes: DataFrame) -> DataFrame:
     """Per law text and theme, how often the label's words stand in a paragraph, and in which first."""
     labels = label_phrases(themes).select("theme_id", "phrase")
-    paragraphs = read_paragraphs(docs).select("doc_id", "paragraph", words("text").alias("words"))
+    paragraphs = read_paragraphs(docs).select("doc_id", "paragraph", phrase("text").alias("wording"))
     return (
         label_sized_phrases(paragraphs, labels)
         .join(labels, "phrase")
@@ -83,97 +59,40 @@ def extract_citations(docs: DataFrame, themes: DataFrame, citations: DataFrame)
     uses two of the formulas that are common in curated passages. Mechanism and rule are predicted by
     models trained on those passages, so no wording of any language is built in.
     """
-    texts = checkpoint(read_sentences(docs).withColumn("words", words("text")))
-    curated = checkpoint(with_text_terms(passages(citations, "rule", "mechanism"), "citation_text"))
-    place = ["doc_id", "paragraph", "sentence"]
-    labels = label_phrases(themes).groupBy("phrase").agg(F.expr("min((theme_id, theme_label)) AS theme"))
-    named = lookup(label_sized_phrases(texts.select(*place, "words"), label_phrases(themes)), labels, "phrase")
-    formulaic = (
-        texts.select(*place, _formula_runs())
-        .join(_citing_formulas(curated), "formula")
-        .groupBy(*place)
-        .agg(F.expr("count(*) AS formulas"))
-    )
-    found = with_text_terms(
-        texts.join(named.select(*place, "theme.*").distinct(), place, "left")
-        .join(formulaic, place, "left")
-        .where("theme_id IS NOT NULL OR formulas >= 2"),
-        "text",
-    )
+    curated = checkpoint(passages(citations, "rule", "mechanism")).withColumn("terms", wording_terms())
+    found = _citing_sentences(checkpoint(read_sentences(docs)), themes, curated).withColumn("terms", wording_terms())
     for column, codes in {"mechanism": MECHANISMS, "rule": RULES}.items():
         model = train(curated.where(F.col(column).isin(codes)).select("terms", F.col(column).alias("label")))
-        guessed = predict(model, found).drop("chances")
-        found = guessed.withColumnsRenamed({"predicted": column, "confidence": f"{column}_confidence"})
-    mechanism = """CASE WHEN theme_id IS NULL THEN if(mechanism = 'cite-class', mechanism, 'vague')
-                        WHEN mechanism IN ('cite-label', 'copy-attach') THEN mechanism
-                        ELSE 'cite' END AS citation_mechanism"""
+        found = predict(model, found).withColumnsRenamed({"predicted": column, "confidence": f"{column}_confidence"})
     return found.selectExpr(
-        *["doc_id", "repo_label", "repos_pid", "paragraph", "sentence", "text AS citation_text"],
-        *["theme_id", "theme_label", mechanism, "rule AS citation_rule", "rule_confidence"],
+        *_PLACE,
+        "repo_label",
+        "repos_pid",
+        "text AS citation_text",
+        "theme_id",
+        "theme_label",
+        """CASE WHEN theme_id IS NULL THEN if(mechanism = 'cite-class', mechanism, 'vague')
+                WHEN mechanism IN ('cite-label', 'copy-attach') THEN mechanism
+                ELSE 'cite' END AS citation_mechanism""",
+        "rule AS citation_rule",
+        "rule_confidence",
     )
 
 
-def infer_implied_licenses(docs: DataFrame, repositories: DataFrame, feed: DataFrame) -> DataFrame:
-    """For each law repository, the public licence that its country's laws put official texts under.
-
-    Every sentence on the reuse of official texts implies a licence family. The family that most laws
-    imply wins, and each of its sentences gives one row. A country whose laws are silent gets one row
-    without a passage, and ``basis`` tells whether its repository's default or the treaty stands in.
-    """
-    evidence = checkpoint(_reuse_passages(docs))
-    inferred = (
-        evidence.groupBy("repo_label", "fam_name")
-        .agg(F.expr("count(DISTINCT doc_id) AS laws"))
-        .groupBy("repo_label")
-        .agg(F.expr("min_by(fam_name, (-laws, fam_name)) AS implied"), F.expr("max(laws) / sum(laws) AS agreement"))
-    )
-    listed = feed.where("id_label IS NOT NULL").groupBy("id_label", F.expr("nullif(id_version, '') AS version")).agg(
-        F.expr("max_by(fam_name, line_id) AS fam_name"), F.expr("max_by(lic_name, line_id) AS lic_name")
-    ).selectExpr("*", "concat_ws('/', id_label, version) AS license_key")
-    # A family's public licence is the latest version of the licence that bears its name.
-    public = listed.where("id_label = fam_name").groupBy("fam_name").agg(F.expr("max((license_key, lic_name)) AS best"))
-    defaults = repository_defaults(repositories.where("startswith(repo_label, 'lex:')"))
-    verdicts = (
-        defaults.selectExpr("*", "coalesce(repository_key, berne_key) AS license_key")
-        .join(registry(listed.selectExpr("license_key", "fam_name AS default_family")), "license_key", "left")
-        .join(inferred, "repo_label", "full")
-        .selectExpr(
-            "repo_label",
-            "regexp_replace(repo_label, '^lex:', '') AS country",
-            """CASE WHEN implied IS NOT NULL THEN 'law_text' WHEN repository_key IS NOT NULL THEN 'repository'
-                    WHEN berne_key IS NOT NULL THEN 'berne' ELSE 'unknown' END AS basis""",
-            "coalesce(implied, default_family) AS fam_name",
-            "agreement",
-            "CASE WHEN repository_key IS NOT NULL THEN implied != default_family END AS contradicts_default",
-        )
-    )
+def _citing_sentences(texts: DataFrame, themes: DataFrame, curated: DataFrame) -> DataFrame:
+    """Sentences that name a theme or use citing formulas. Of themes with one label, the first stands for all."""
+    labels = label_phrases(themes)
+    first_themes = labels.groupBy("phrase").agg(F.expr("min((theme_id, theme_label)) AS theme"))
+    named = lookup(label_sized_phrases(texts.select(*_PLACE, "wording"), labels), first_themes, "phrase")
+    least_uses = F.greatest(curated.agg(F.count("*") / FORMULA_ONCE_PER).scalar(), F.lit(FORMULA_MIN_USES))
+    formulas = curated.select(_formulas()).groupBy("formula").count().where(F.col("count") >= least_uses)
+    formulaic = lookup(texts.select(*_PLACE, _formulas()), formulas, "formula", "left_semi").groupBy(*_PLACE).count()
     return (
-        verdicts.join(registry(public), "fam_name", "left")
-        .join(evidence, ["repo_label", "fam_name"], "left")
-        .select(*verdicts.columns, "best.*", "doc_id", "paragraph", "sentence", "passage")
+        texts.join(named.select(*_PLACE, "theme.*").distinct(), _PLACE, "left")
+        .join(formulaic, _PLACE, "left")
+        .where("theme_id IS NOT NULL OR count >= 2")
     )
 
 
-def _formula_runs() -> Column:
-    return F.explode(F.array_distinct(word_runs("words", FORMULA_WORDS))).alias("formula")
-
-
-def _citing_formulas(curated: DataFrame) -> DataFrame:
-    least = F.greatest(curated.agg(F.count("*") * FORMULA_SHARE).scalar(), F.lit(FORMULA_MIN_PASSAGES))
-    counted = curated.select(words("citation_text").alias("words")).select(_formula_runs()).groupBy("formula").count()
-    return counted.where(F.col("count") >= least).select("formula")
-
-
-def _reuse_passages(docs: DataFrame) -> DataFrame:
-    """The sentences that rule on the reuse of official texts, each with the family that it implies."""
-    family = """CASE WHEN NOT (unprotected OR permitted) THEN if(reserved, 'berne', NULL)
-                     WHEN NOT (by OR nc OR nd OR sa) THEN 'zero'
-                     ELSE 'by' || if(nc, '-nc', '') || if(nd, '-nd', if(sa, '-sa', '')) END AS fam_name"""
-    return (
-        read_sentences(docs)
-        .withColumn("phrase", phrase("text"))
-        .where(F.col("phrase").rlike(_OFFICIAL_TEXTS))
-        .withColumns({clause: F.col("phrase").rlike(wording) for clause, wording in REUSE_CLAUSES.items()})
-        .selectExpr("repo_label", family, "doc_id", "paragraph", "sentence", "text AS passage")
-        .where("fam_name IS NOT NULL")
-    )
+def _formulas() -> Column:
+    return F.explode(word_runs("wording", FORMULA_WORDS)).alias("formula")

@@ -118,20 +118,23 @@ def license_roots(licenses: DataFrame) -> DataFrame:
     )
 
 
-def license_degrees(feed: DataFrame, families: DataFrame, position: int = 1) -> DataFrame:
-    """``license_key``, ``fam_name`` and ``degree`` of every licence that a spelling can name.
+def keyed_licenses(feed: DataFrame) -> DataFrame:
+    """``license_key``, ``fam_name`` and ``lic_name`` from the latest feed row of each label and version.
 
-    The family is that of the latest feed row with the label and version, and the degree is the
-    family's value at ``position``, counted from 1.
+    A label or version that holds '/' is left out, because no spelling can name it.
     """
+    nameable = feed.where("NOT contains(concat_ws('', id_label, id_version), '/') AND id_label != ''")
+    return nameable.groupBy(F.expr("concat_ws('/', id_label, nullif(id_version, '')) AS license_key")).agg(
+        F.expr("max_by(fam_name, line_id) AS fam_name"), F.expr("max_by(lic_name, line_id) AS lic_name")
+    )
+
+
+def license_degrees(feed: DataFrame, families: DataFrame, position: int = 1) -> DataFrame:
+    """Each ``license_key`` of a known family, with its ``degree``: the family's value at ``position``, from 1."""
     if position < 1:
         raise ValueError("degree positions count from 1")
-    keyed = feed.where("NOT contains(concat_ws('', id_label, id_version), '/') AND id_label != ''")
-    latest = keyed.groupBy(F.expr("concat_ws('/', id_label, nullif(id_version, '')) AS license_key")).agg(
-        F.expr("max_by(fam_name, line_id) AS fam_name")
-    )
     degrees = screen_families(families).select("fam_name", F.get("degrees", position - 1).alias("degree"))
-    return latest.join(registry(degrees), "fam_name").select("license_key", "fam_name", "degree")
+    return keyed_licenses(feed).join(registry(degrees), "fam_name").select("license_key", "fam_name", "degree")
 
 
 def screen_repositories(records: DataFrame) -> DataFrame:

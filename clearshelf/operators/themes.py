@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearshelf.functions.text import phrase, word_runs, words
-from clearshelf.operators.classifiers import passages, split
+from clearshelf.functions.text import phrase, word_runs
+from clearshelf.operators.classifiers import passages, split, wording_terms
 from clearshelf.operators.joins import lookup
 from clearshelf.sources.storage import checkpoint
 
@@ -19,13 +19,13 @@ def label_phrases(themes: DataFrame) -> DataFrame:
 
 
 def label_sized_phrases(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace ``words`` by one row per run of words, as ``phrase``, that is as long as some label.
+    """Replace ``wording`` by one row per run of its words, as ``phrase``, that is as long as some label.
 
     An equi-join on the phrase then finds every mention, however many labels there are.
     """
     lengths = labels.agg(F.expr("collect_set(size(split(phrase, ' ')))")).scalar()
-    sized = texts.select("*", lengths.alias("lengths")).selectExpr("* EXCEPT (lengths)", "explode(lengths) AS length")
-    return sized.select("*", F.explode(word_runs("words", "length")).alias("phrase")).drop("words")
+    sized = texts.withColumn("length", lengths).withColumn("length", F.explode("length"))
+    return sized.withColumn("phrase", F.explode(word_runs("wording", F.col("length")))).drop("wording")
 
 
 def suggest_themes(citations: DataFrame, themes: DataFrame) -> DataFrame:
@@ -39,31 +39,29 @@ def suggest_themes(citations: DataFrame, themes: DataFrame) -> DataFrame:
     rows = checkpoint(
         passages(citations, "theme_id")
         .join(known, "theme_id", "left")
-        .select("citation_id", split("citation_id", "true_theme_id"), "true_theme_id", "label", "citation_text")
-        .withColumn("words", words("citation_text"))
-        .drop("citation_text")
+        .withColumn("spells_label", F.expr("coalesce(contains(wording, nullif(label, '')), false)"))
+        .select("citation_id", split("citation_id", "true_theme_id"), "true_theme_id", "spells_label", "wording")
     )
     training = rows.where("split = 'train'").withColumnRenamed("true_theme_id", "theme_id")
     asked = rows.where("split != 'train'")
-    uses = training.groupBy("theme_id").agg(F.expr("count(*) AS uses"))
-    weight = F.coalesce("uses", F.lit(0)) + _LABEL_WEIGHT
-    labels = checkpoint(
-        label_phrases(themes).join(uses, "theme_id", "left").select("theme_id", "phrase", weight.alias("weight"))
-    )
-    passage_words = asked.select("citation_id", "words")
-    by_label = checkpoint(_best_guess(label_sized_phrases(passage_words, labels), labels, doubt=0))
-    label_words = labels.selectExpr("theme_id", "explode(array_distinct(split(phrase, ' '))) AS phrase", "weight")
-    indirect = training.where("NOT coalesce(contains(array_join(words, ' '), nullif(label, '')), false)")
-    clues = label_words.union(indirect.selectExpr("theme_id", "explode(array_distinct(words))", "1L"))
-    single_words = passage_words.join(by_label, "citation_id", "left_anti").selectExpr(
-        "citation_id", "1 AS length", "explode(array_distinct(words)) AS phrase"
-    )
-    guesses = by_label.union(_best_guess(single_words, clues, _DOUBT))
+    guesses = _guess_themes(asked.select("citation_id", "wording"), training, themes)
     return asked.join(guesses, "citation_id", "left").selectExpr(
         "citation_id", "split", "true_theme_id", "best.theme_id AS suggested_theme_id", "best.confidence"
     )
 
 
+def _guess_themes(asked: DataFrame, training: DataFrame, themes: DataFrame) -> DataFrame:
+    uses = training.groupBy("theme_id").agg(F.expr("count(*) AS uses"))
+    weight = (F.coalesce("uses", F.lit(0)) + _LABEL_WEIGHT).alias("weight")
+    labels = checkpoint(label_phrases(themes).join(uses, "theme_id", "left").select("theme_id", "phrase", weight))
+    by_label = checkpoint(_best_guess(label_sized_phrases(asked, labels), labels, doubt=0))
+    indirect = training.where("NOT spells_label").selectExpr("theme_id", "wording", "1L AS weight")
+    word = F.explode(wording_terms()).alias("phrase")
+    clues = indirect.union(labels).select("theme_id", word, "weight")
+    unsettled = asked.join(by_label, "citation_id", "left_anti").select("citation_id", word, F.expr("1 AS length"))
+    return by_label.union(_best_guess(unsettled, clues, _DOUBT))
+
+
 def _best_guess(phrases: DataFrame, clues: DataFrame, doubt: int) -> DataFrame:
     """Per citation, the theme that its longest and then clearest phrase points to.
 

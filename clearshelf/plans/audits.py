@@ -11,6 +11,8 @@ from clearshelf.plans.inputs import cache_rules, screened_files
 from clearshelf.sources.tables import Tables
 from clearshelf.sources.versions import publish
 
+_IDENTITY = ["doc_id", "repo_label", "repos_pid"]
+
 
 def doc_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the id, public id, type and title of every stored document that has XML."""
@@ -23,17 +25,13 @@ def doc_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the first abstract of every research article, with its markup and as text."""
     found = _first_element(Tables(spark, data_dir), "article_type", "research-article", "//front//abstract[1]")
-    return found.selectExpr(
-        "doc_id", "repo_label", "repos_pid", "first.xml AS abstract_xml", "first.text AS abstract_text", "first.elements"
-    )
+    return found.selectExpr(*_IDENTITY, "first.xml AS abstract_xml", "first.text AS abstract_text", "first.elements")
 
 
 def missing_license_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored articles without a machine-readable licence, with their licence element for a curator."""
     found = _first_element(Tables(spark, data_dir), "license_url", "", "//front//permissions[1]/license[1]")
-    return found.selectExpr(
-        "doc_id", "repo_label", "repos_pid", "xcontent", "first.xml AS license_xml", "first.text AS license_text"
-    )
+    return found.selectExpr(*_IDENTITY, "xcontent", "first.xml AS license_xml", "first.text AS license_text")
 
 
 def harvest_license_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,5 +64,6 @@ def article_type_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_element(tables: Tables, key: str, value: str, path: str) -> DataFrame:
     """The documents whose metadata has the value under the key, with the path's ``first`` element."""
     rules = cache_rules(tables, [key])
-    docs = with_metadata(covered_documents(tables.spread("docs"), rules), rules, found=Selection(path, output="fragments"))
+    covered = covered_documents(tables.spread("docs"), rules)
+    docs = with_metadata(covered, rules, found=Selection(path, output="fragments"))
     return docs.where(F.col("metadata")[key] == value).withColumn("first", F.get("found", 0))

@@ -11,12 +11,20 @@ from clearshelf.operators.deliveries import screen_files, screen_laws
 from clearshelf.operators.merging import drop_replaced, ids_above
 from clearshelf.operators.rules import CACHE_GROUP, Rule, check_rules, collect_rules
 from clearshelf.plans.inputs import stacked
+from clearshelf.session import run_together
 from clearshelf.sources.schemas import SCHEMAS
+from clearshelf.sources.standard_dtds import standard_dtds
 from clearshelf.sources.tables import Tables
 from clearshelf.sources.versions import Versions, publish
 
-# The input tables of a reload, in load order.
-RELOAD_STEPS = ["license_families", "license_feed", "xpath_rules", "repositories", "law_docs", "xml_files"]
+# The registry feeds of a reload with the tables they fill, then all its inputs in load order.
+_REGISTRY_TABLES = {
+    "license_families": "license_families",
+    "license_feed": "licenses",
+    "xpath_rules": "rules",
+    "repositories": "repositories",
+}
+RELOAD_STEPS = [*_REGISTRY_TABLES, "law_docs", "xml_files"]
 
 REGISTRY_USE = """
     WITH used AS (
@@ -53,12 +61,11 @@ def catalog_reload(
     """Rebuild the whole catalogue as a new version, and account for every input row.
 
     Writes ``license_families``, ``licenses``, ``rules``, ``repositories``, ``dtds`` and ``docs``, with
-    rejected documents in ``quarantine`` and rejected registry rows in ``registry_quarantine``. Only
-    the DTDs can come from the previous version, which they do if the inputs have none.
+    rejected documents in ``quarantine`` and rejected registry rows in ``registry_quarantine``. Nothing
+    is taken over from the previous version but its DTDs, and those only if the inputs have none.
     """
     tables = Tables(spark, data_dir)
-    previous = Versions(spark, output_dir).latest() if output_dir else None
-    dtds = previous["dtds"] if previous and "dtds" not in tables else tables["dtds"]
+    dtds = _kept_dtds(tables, output_dir)
     screened = {
         "license_families": registries.screen_families(tables["license_families"]),
         "license_feed": registries.screen_licenses(tables["license_feed"], tables["license_families"]),
@@ -69,23 +76,29 @@ def catalog_reload(
         source: rows.where("reason IS NOT NULL").selectExpr("reason", "to_json(struct(* EXCEPT (reason))) AS record")
         for source, rows in screened.items()
     }
-    in_use = [rule for rule in collect_rules(rules) if rule.group == CACHE_GROUP]
+    documents = _documents(tables, dtds, [rule for rule in collect_rules(rules) if rule.group == CACHE_GROUP], run_time)
+    small_tables = {
+        "license_families": families,
+        "licenses": registries.upsert_licenses(licenses),
+        "rules": rules,
+        "repositories": tables["repositories"],
+        "dtds": dtds,
+        "registry_quarantine": stacked("source", refused),
+    }
     with publish(tables, output_dir) as output:
-        docs, quarantine = output.write_screened("docs", _documents(tables, dtds, in_use, run_time))
-        written = output.write_all(
-            license_families=families,
-            licenses=registries.upsert_licenses(licenses),
-            rules=rules,
-            repositories=tables["repositories"],
-            dtds=dtds,
-            registry_quarantine=stacked("source", refused),
+        (docs, quarantine), written = run_together(
+            spark, lambda: output.write_screened("docs", documents), lambda: output.write_all(**small_tables)
         )
-    stored = dict(zip(RELOAD_STEPS[:4], written.values()))
-    return _account(
-        tables,
-        rejected=written["registry_quarantine"].select("source").union(quarantine.select("source")),
-        stored=stacked("source", {name: rows.select() for name, rows in stored.items()}).union(docs.select("source")),
-    )
+    stored = stacked("source", {source: written[name].select() for source, name in _REGISTRY_TABLES.items()})
+    rejected = written["registry_quarantine"].select("source").union(quarantine.select("source"))
+    return _account(tables, rejected, stored.union(docs.select("source")))
+
+
+def _kept_dtds(tables: Tables, output_dir: str | None) -> DataFrame:
+    if "dtds" in tables:
+        return tables["dtds"]
+    previous = Versions(tables.spark, output_dir).latest() if output_dir else None
+    return previous["dtds"] if previous else standard_dtds(tables.spark)
 
 
 def _documents(tables: Tables, dtds: DataFrame, rules: list[Rule], run_time: datetime) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearshelf.functions.licenses import OPEN_DEGREE
 from clearshelf.operators import citations, law_texts
+from clearshelf.operators.implied_licenses import infer_implied_licenses
 from clearshelf.operators.licensing import with_degree
 from clearshelf.plans.inputs import degrees, licensed_laws
 from clearshelf.sources.tables import Tables
@@ -13,18 +14,18 @@ def citation_coherence(spark: SparkSession, data_dir: str, threshold: int = OPEN
     """Find the open laws that oblige their readers to use something closed."""
     tables = Tables(spark, data_dir)
     laws = with_degree(licensed_laws(tables), degrees(tables))
-    return citations.law_coherence(laws, tables["citations"], threshold)
+    return citations.law_coherence(laws, tables.spread("citations"), threshold)
 
 
 def theme_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the laws that cite each theme, by rule and mechanism, keeping uncited themes."""
     tables = Tables(spark, data_dir)
-    return citations.usage_by_theme(tables["themes"], tables["citations"])
+    return citations.usage_by_theme(tables["themes"], tables.spread("citations"))
 
 
 def jurisdiction_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll dependence on closed themes up from towns to regions and countries."""
-    return citations.roll_up_jurisdictions(Tables(spark, data_dir)["citations"])
+    return citations.roll_up_jurisdictions(Tables(spark, data_dir).spread("citations"))
 
 
 def top_closed_themes(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -35,7 +36,7 @@ def top_closed_themes(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
 
 def theme_openness_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the themes that some citations record as open and others as closed."""
-    return citations.disputed_themes(Tables(spark, data_dir)["citations"])
+    return citations.disputed_themes(Tables(spark, data_dir).spread("citations"))
 
 
 def theme_cocitation(spark: SparkSession, data_dir: str, min_laws: int = 3) -> DataFrame:
@@ -72,4 +73,4 @@ def law_citation_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def implied_license_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer from each country's laws the public licence of its official texts, with the passages for it."""
     tables = Tables(spark, data_dir)
-    return law_texts.infer_implied_licenses(tables.spread("docs"), tables["repositories"], tables["license_feed"])
+    return infer_implied_licenses(tables.spread("docs"), tables["repositories"], tables["license_feed"])

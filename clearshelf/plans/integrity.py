@@ -18,7 +18,7 @@ from clearshelf.sources.tables import Tables
 def array_fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each law's list of cited themes holds only known ids, each once."""
     tables = Tables(spark, data_dir)
-    elements = once_each(tables["citations"], "law_key", "theme_id")
+    elements = once_each(tables.spread("citations"), "law_key", "theme_id")
     return constraints.check_id_lists(elements, "law_key", "theme_id", tables["themes"])
 
 

@@ -1,7 +1,6 @@
 """Which licences apply, how open they are, and where they contradict each other."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clearshelf.functions.licenses import OPEN_DEGREE, license_key
 from clearshelf.functions.times import DEFAULT_RUN_TIME
@@ -54,11 +53,12 @@ def license_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the articles and laws of each repository, and all journals, by licence and origin."""
     tables = Tables(spark, data_dir)
     columns = ["repo_label AS group_label", "license_key", "origin"]
-    defaults = tables["journals"].select(F.expr("'all' AS group_label"), license_key("jou_dft_license").alias("license_key"))
+    defaults = tables["journals"].select(license_key("jou_dft_license").alias("license_key"))
+    origin = "if(license_key IS NULL, 'unknown', 'journal') AS origin"
     scopes = {
         "article": licensed_articles(tables).selectExpr(*columns),
         "law": licensed_laws(tables).selectExpr(*columns),
-        "journal": defaults.selectExpr("*", "if(license_key IS NULL, 'unknown', 'journal') AS origin"),
+        "journal": defaults.selectExpr("'all' AS group_label", "license_key", origin),
     }
     return openness.distribution(stacked("scope", scopes), ["scope", "group_label"])
 

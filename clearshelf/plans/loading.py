@@ -56,10 +56,8 @@ def doc_upsert(
     tables = Tables(spark, data_dir)
     merged = _merge(tables, output_dir, _latest_files(tables, run_time), "file_id")
     license_url = "CASE WHEN action != 'kept' THEN get_json_object(kx, '$.license_url') END AS license_url"
-    return merged.selectExpr(
-        *["repos_pid", "doc_id", "old_doc_id", "action", "repo_label", "dtd_id"],
-        *[_BODY_CHARS, "info", license_url, "info_modified"],
-    )
+    columns = ["repos_pid", "doc_id", "old_doc_id", "action", "repo_label", "dtd_id"]
+    return merged.selectExpr(*columns, _BODY_CHARS, "info", license_url, "info_modified")
 
 
 def law_docs_upsert(
@@ -70,7 +68,7 @@ def law_docs_upsert(
     Writes the same tables as ``doc_upsert``.
     """
     tables = Tables(spark, data_dir)
-    merged = _merge(tables, output_dir, _latest_laws(tables, run_time), "line_id")
+    merged = _merge(tables, output_dir, _latest_laws(tables, run_time), "line_id", lost_xml=F.isnotnull("xcontent"))
     return merged.select(
         "repos_pid", "old_doc_id", "line_id", "action", "repo_label", "dtd_id", "info_modified", "moved", "lost_xml"
     )
@@ -101,21 +99,16 @@ def _latest_laws(tables: Tables, run_time: datetime) -> DataFrame:
     return drop_replaced(screened, "repos_pid", "line_id")
 
 
-def _merge(tables: Tables, output_dir: str | None, screened: DataFrame, order: str) -> DataFrame:
-    """Upsert screened rows into ``docs``; return the written documents with what happened to each."""
+def _merge(tables: Tables, output_dir: str | None, screened: DataFrame, order: str, **flags: Column) -> DataFrame:
+    """Upsert screened rows into ``docs``; return the written documents with what happened to each.
+
+    ``flags`` are conditions on a stored document, recorded among the changes if it is overwritten.
+    """
     stored = tables["docs"]
-    before: dict[str, Column] = {"old_label": F.col("repo_label"), "had_xml": F.isnotnull("xcontent")}
     with publish(tables, output_dir) as output:
         incoming, _ = output.write_screened("incoming", screened)
-        matched = match_stored(incoming, stored, "repos_pid", "doc_id", order, **before)
-        changes = matched.selectExpr(
-            "repos_pid",
-            order,
-            "action",
-            "old_label != repo_label AS moved",
-            "had_xml AND xcontent IS NULL AS lost_xml",
-        )
+        matched = match_stored(incoming, stored, "repos_pid", "doc_id", order, old_label=F.col("repo_label"), **flags)
+        changes = matched.selectExpr("repos_pid", order, "action", "old_label != repo_label AS moved", *flags)
         written = output.write_all(docs=replace_rows(stored, incoming, matched, "repos_pid"), changes=changes)
-    merged = written["docs"].join(written["changes"], "repos_pid", "left")
-    merged = merged.fillna({"action": "kept", "moved": False, "lost_xml": False})
+    merged = written["docs"].join(written["changes"], "repos_pid", "left").fillna({"action": "kept"}).fillna(False)
     return merged.withColumn("old_doc_id", F.expr("CASE WHEN action != 'inserted' THEN doc_id END"))

@@ -1,7 +1,9 @@
 """A Spark session tuned for the catalogue jobs. The jobs give the same results in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +23,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, leaving the master to ``spark-submit`` unless one is given."""
     builder = SparkSession.builder.appName("clearshelf").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, wait for all, and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clearshelf.operators.ordering import number_rows
-from clearshelf.sources.schemas import ORDER_COLUMNS
+from clearshelf.sources.schemas import HEADER_ALIASES, ORDER_COLUMNS, SCHEMAS
 
 # Quotes are doubled, quoted cells may hold line breaks, and outer spaces belong to the cell.
 DIALECT = {
@@ -26,14 +26,16 @@ def text_schema(names: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """Read a CSV file, or a folder of files with one header, into its whole and its ragged records.
+def read_feed(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Read a table from a CSV file, or a folder of files with one header: its whole and its ragged records.
 
     Header cells name the columns, in any case and with '-' for '_'. Empty cells are empty strings.
-    If the header leaves out the load order, records are numbered by file name and position.
+    If the header leaves out the load order, records are numbered by file name and position. A sheet
+    of licence families may give one column per degree in place of ``fam_info``.
     """
     header = spark.read.options(**DIALECT).csv(path).columns
-    names = [name.lower().replace("-", "_") for name in header]
+    normalised = [name.lower().replace("-", "_") for name in header]
+    names = [HEADER_ALIASES.get(table, {}).get(name, name) for name in normalised]
     records = (
         spark.read.options(**DIALECT, enforceSchema="false", columnPruning="false")
         .csv(path, schema=text_schema([*header, _RAGGED]))
@@ -43,8 +45,10 @@ def read_feed(spark: SparkSession, path: str, schema: StructType) -> tuple[DataF
     # A file is read by one task from start to end, so positions grow within it.
     records = number_rows(records, ["_file", "_position"], "_number")
     whole = records.where("_record IS NULL").fillna("")
-    order = schema.names[0]
+    order = SCHEMAS[table].names[0]
     if order in ORDER_COLUMNS and order not in names:
         whole = whole.withColumn(order, F.col("_number"))
+    if table == "license_families" and "fam_info" not in names:
+        whole = whole.withColumn("fam_info", F.to_json(F.struct(*[name for name in names if name != "fam_name"])))
     ragged = records.where("_record IS NOT NULL").selectExpr("_file AS file_path", "_record AS record")
     return whole, ragged

@@ -37,8 +37,8 @@ def read_xml_tree(spark: SparkSession, root: str, numbered: bool = True) -> Data
     entries = _list(spark, root, levels=3, then_all=False).where("is_file")
     named = entries.withColumns({name: F.split("path", "/")[level] for level, name in enumerate(XML_PATH_PARTS)})
     files = _read(root, number_rows(named, XML_PATH_PARTS, "file_id") if numbered else checkpoint(named))
-    modified = F.timestamp_micros("modified_micros").alias("modified_at")
-    return files.select(*["file_id"] * numbered, *XML_PATH_PARTS, "file_text", modified)
+    columns = [*XML_PATH_PARTS, "file_text", F.timestamp_micros("modified_micros").alias("modified_at")]
+    return files.select("file_id", *columns) if numbered else files.select(*columns)
 
 
 def read_package_tree(spark: SparkSession, root: str) -> DataFrame:

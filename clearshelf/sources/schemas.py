@@ -42,5 +42,22 @@ DESCRIPTOR_PATH = "datapackage.json"
 # What a column holds when a feed leaves it out altogether. A null cell is not replaced.
 COLUMN_DEFAULTS = {"xpath_rules": {"jkey_group": "1"}, "license_feed": {"id_version": ""}}
 
+# Other headers, once normalised, under which curated sheets hold a column.
+HEADER_ALIASES = {
+    "repositories": {
+        "label": "repo_label",
+        "name": "repo_name",
+        "url": "repo_url",
+        "repo_refid": "repo_ref_id",
+        "repo_wikidataid": "repo_ref_id",
+        "legalsys": "legal_sys",
+        "berneconv": "berne_conv",
+    },
+    "journals": {"jou_dftlicense": "jou_dft_license"},
+    "license_families": {"name": "fam_name"},
+    "license_feed": {"name": "lic_name", "family": "fam_name", "url": "lic_url"},
+    "citations": {"local": "jurisdiction", "isopen": "is_open", "citation_texts": "citation_text"},
+}
+
 # Columns that a CSV file may leave out, to have its records numbered in the order they stand in.
 ORDER_COLUMNS = ("line_id", "file_id", "citation_id")

@@ -1,25 +1,30 @@
 """A folder of named tables, to read inputs from or to write results to."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 from math import ceil
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clearshelf.session import run_together
 from clearshelf.sources.csv_files import read_feed
 from clearshelf.sources.folders import read_package_tree, read_xml_tree
 from clearshelf.sources.schemas import COLUMN_DEFAULTS, REGISTRIES, SCHEMAS
 from clearshelf.sources.storage import Location, committed_folders, input_files
 
+# Spark escapes a partition value once more, which can triple it, and a name may have 255 bytes.
+_MAX_FOLDER_NAME = 80
+
 _TREE_READERS = {"xml_files": read_xml_tree, "package_files": read_package_tree}
 
-# Less stored text than this is not worth a task of its own; more than a split is spread by the scan.
+# Less stored text than this is not worth a task of its own.
 _MIN_TASK_BYTES = 256 << 10
-_SPLIT_BYTES = 128 << 20
+
+# The sizes between which Spark cuts a file into splits by default.
+_MIN_SPLIT_BYTES = 4 << 20
+_MAX_SPLIT_BYTES = 128 << 20
 
 
 class Tables:
@@ -57,16 +62,17 @@ class Tables:
     def spread(self, name: str) -> DataFrame:
         """An input table for work that is heavy per row.
 
-        A small table with too few row groups to keep the cores busy is dealt out first. Any other is
+        A small table whose scan has too few splits to keep the cores busy is dealt out first. Any other is
         never shuffled for this.
         """
-        frame, size = self[name], self.size(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if not self._is_parquet(name) or not _MIN_TASK_BYTES < size < cores * _SPLIT_BYTES:
+        frame, cores = self[name], self.spark.sparkContext.defaultParallelism
+        if self.is_tree(name) or not _MIN_TASK_BYTES < (size := self.size(name)) < cores * _MAX_SPLIT_BYTES:
             return frame
         tasks = min(cores, ceil(size / _MIN_TASK_BYTES))
-        enough = any(2 * groups > tasks for groups in accumulate(file.row_groups() for file in input_files(frame)))
-        return frame if enough else frame.repartition(tasks, SCHEMAS[name].names[0])
+        splits = (min(file.row_groups(), ceil(file.size() / _MIN_SPLIT_BYTES)) for file in input_files(frame))
+        if any(2 * count > tasks for count in accumulate(splits)):
+            return frame
+        return frame.repartition(tasks, SCHEMAS[name].names[0])
 
     def ragged_records(self) -> DataFrame | None:
         """The records with too few or too many cells in the CSV inputs read so far; None without CSV."""
@@ -91,15 +97,16 @@ class Tables:
         Folder names are escaped, so the column also stays in the files. Rebalancing gives a rare value
         one file and shares a frequent one among many tasks.
         """
-        folders = frame.withColumn(label, F.url_encode(column)).hint("rebalance", label)
+        escaped = F.url_encode(column)
+        folder = F.when(F.length(escaped) <= _MAX_FOLDER_NAME, escaped).otherwise(F.sha2(column, 256))
+        folders = frame.withColumn(label, folder).hint("rebalance", label)
         folders.write.partitionBy(label).parquet(self.path(name))
         return self.written(name, folders.schema).drop(label)
 
     def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables at the same time and return them as read back."""
-        write = inheritable_thread_target(self.spark)(self.write)
-        with ThreadPoolExecutor(len(frames)) as pool:
-            return dict(zip(frames, pool.map(write, frames, frames.values())))
+        writes = [partial(self.write, name, frame) for name, frame in frames.items()]
+        return dict(zip(frames, run_together(self.spark, *writes)))
 
     def write_screened(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Write the rows without a ``reason`` as ``name`` and the others as ``quarantine``; return both.
@@ -110,17 +117,17 @@ class Tables:
             raise FileExistsError(f"{self.folder} already holds {name} or a quarantine")
         table = F.when(F.isnull("reason"), name).otherwise("quarantine")
         rows.withColumn("table", table).write.partitionBy("table").mode("append").parquet(self.folder)
-        accepted, rejected = [
-            self.written(side, rows.schema)
-            if Location(self.spark, self.path(side)).exists()
-            else self.write(side, rows.limit(0))
+        accepted, rejected = (
+            self.written(side, rows.schema) if side in self else self.write(side, rows.limit(0))
             for side in (name, "quarantine")
-        ]
+        )
         return accepted.drop("reason"), rejected
 
     def _find(self, name: str) -> str | None:
         base = f"{self.folder}/{name}"
-        candidates = [f"{base}.parquet", self.path(name), f"{base}.csv", *[base] * (name in _TREE_READERS)]
+        candidates = [f"{base}.parquet", self.path(name), f"{base}.csv"]
+        if name in _TREE_READERS:
+            candidates.append(base)
         return next((path for path in candidates if Location(self.spark, path).exists()), None)
 
     def _locate(self, name: str) -> str:
@@ -138,7 +145,7 @@ class Tables:
         if self.is_tree(name):
             return _TREE_READERS[name](self.spark, path)
         if not self._is_parquet(name):
-            whole, ragged = read_feed(self.spark, path, SCHEMAS[name])
+            whole, ragged = read_feed(self.spark, path, name)
             self._ragged.append(ragged.select(F.lit(name).alias("source"), "*"))
             return conform(whole, name)
         if name in COLUMN_DEFAULTS:

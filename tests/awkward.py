@@ -108,19 +108,70 @@ LICENSES = [
     ("x", "3", "n" * 65, "by", None),
 ]
 SPELLINGS = [
-    *["http://c.example/licenses/by/4.0/", " HTTPS://c.example/LICENSES/BY/3.0/legalcode ", "by-sa/4.0", "zero/1.0"],
-    *["by-nc/4.0", "by/4.0", "house-a/1", "house-b//x", "inferring-xa", "x/licenses/by/licenses/zero/1.0"],
-    *["http://c.example/licenses//4.0", "http://c.example/terms", "#n/a", "", " ", "unheard/9"],
+    "http://c.example/licenses/by/4.0/",
+    " HTTPS://c.example/LICENSES/BY/3.0/legalcode ",
+    "by-sa/4.0",
+    "zero/1.0",
+    "by-nc/4.0",
+    "by/4.0",
+    "house-a/1",
+    "house-b//x",
+    "inferring-xa",
+    "x/licenses/by/licenses/zero/1.0",
+    "http://c.example/licenses//4.0",
+    "http://c.example/terms",
+    "#n/a",
+    "",
+    " ",
+    "unheard/9",
 ]
-TIMES = [None, START, START + timedelta(seconds=1), START + timedelta(days=7), START - timedelta(days=7, microseconds=1)]
 MALFORMED = [
-    *["", " \n", "Not found", "<article><front>", "<article/>tail", "<article/><article/>"],
-    *["<article>&nbsp;</article>", "<article><x:y/></article>", '<article a="1" a="2"/>', "<article>\x01</article>"],
+    "",
+    " \n",
+    "Not found",
+    "<article><front>",
+    "<article/>tail",
+    "<article/><article/>",
+    "<article>&nbsp;</article>",
+    "<article><x:y/></article>",
+    '<article a="1" a="2"/>',
+    "<article>\x01</article>",
     '<!DOCTYPE article [<!ENTITY e "x">]><article>&e;</article>',
     "<!doctype article><article/>",
     "<!DOC<!DOCTYPE x>TYPE article><article/>",
 ]
-LABELS = ["Road Code", "road-code", "code", "la la", "Straße 𝛼 7", "İz ΟΔΟΣ", "", " - ", None, "the whole Road Code of 1999"]
+NOTICES = [
+    "",
+    "...",
+    "Free to <b>copy</b> &amp; share, with credit to the writers.",
+    "FREE to copy, share with credit to the writers",
+    "Free to copy &amp; share, with credit to the first writers.",
+    "a<!-- c -->b<![CDATA[<c>]]>&#13;d<?pi e?>",
+    '<a href="x/LICENSES/By-SA/2.5.1" xl:href="/licenses/by/1">x</a>',
+    "see /licenses/x_y/1 or /licenses/zero/1.",
+    "one<permissions><license xl:href='zero/1.0'>two</license></permissions>three",
+]
+URNS = [
+    "xa;north:act:2020-01-02;1",
+    "xa:act:2020:2020-01-02;",
+    ";x:act:2020-01-02;01",
+    ":act:2020-01-02;1",
+    "xa::2020-01-02;1",
+    "xa:a ct:2020-01-02;1",
+    "xa:act:2020-01-02;1;2",
+    "x urn:lex:xa:act:2020-01-02;1",
+]
+WEEK = timedelta(days=7)
+TIMES = [None, START, START + timedelta(seconds=1), START + WEEK, START - WEEK - timedelta(microseconds=1)]
+LABELS = ["Road Code", "road-code", "code", "la la", "Straße 𝛼 7", "İz ΟΔΟΣ", "", " - ", None, "the Road Code of 1999"]
+PARAGRAPHS = ["See the <ref>ROAD</ref>, code of 1999.", "la la la", "Road codes", "<p>code</p> straße 𝛼 7", "İZ οδος"]
+FOLDERS = ["shelf", "shelf", "dépôt one", "closed", "lex:xa", "SHELF", "x"]
+FILE_NAMES = ["doc1.xml"] * 12 + ["doc2.XML", "doc2", "d.xml.Xmloc3", "a:b é.xml", "_x", ".x.gz", "..", "a/b", "a\tb"]
+PLACES = ["xa", "xa;north", "xa;north;port", "xb;;x", "xb", " xa", ";x", " ", None, "xa:act"]
+LAW_TYPES = ["act", "act:2020", "", None]
+DOIS = ["10.1/a", " 10.1/A ", "10.1/b", "10.1/c", " "] + [f"10.2/{number}" for number in range(25)]
+ISSNS = ["1111-111x", " 2222-2222 ", "3333-3333"] * 20 + ['0"\\\t𝛼', "", "1111-<b>111X</b>", *map(str, range(60))]
+CSV_CELLS = ["", "", " b ", '"c,d"', '"e\r\nf"', '"say ""g"""', '""', '""""', "h\ri", "x" * 17, "𝛼" * 32, *"jklmnopq"]
 
 
 def article(meta: str = "", journal: str = "", rest: str = "", kind: str | None = "research-article") -> str:
@@ -148,93 +199,112 @@ def registries() -> dict[str, list]:
         "journals": [("1111-111X", "by/4.0"), ("2222-2222", "#N/A"), ("3333-3333", " BY-NC/4.0"), ("9999", None)],
         "xpath_rules": [(line, *rule) for line, rule in enumerate(RULES, 1)][::-1],
         "license_families": list(FAMILIES.items()),
-        "license_feed": [(line, "explicit", *row, f"u{line}" if line % 2 else None) for line, row in enumerate(LICENSES, 1)],
+        "license_feed": [(line, "", *row, "url" if line % 2 else None) for line, row in enumerate(LICENSES, 1)],
     }
 
 
 def tables(seed: int = 1) -> dict[str, list]:
     """All input tables. Cells are drawn from short lists, so keys repeat and collide often."""
     draw = random.Random(seed)
-    pick = draw.choice
-    labels = ["shelf", "shelf", "dépôt one", "closed", "lex:xa", "SHELF", "x"]
-    kinds, years, codes = ["act", "act:2020", "", None], ["2020", " 2020", "20x0", None], ["1", "01", "", "c" * 252]
     pids = [f"doc{number}" for number in range(150)] + ["act:2020:1", "act:2020:01", "::"]
-    names = ["doc1.xml"] * 12 + ["doc2.XML", "doc2", "d.xml.Xmloc3", "a:b é.xml", "_x.xml", ".x.gz", "..", "a/b", "a\tb"]
-    places = ["xa", "xa;north", "xa;north;port", "xb;;x", "xb", " xa", ";x", " ", None, "xa:act"]
-    citations = [
-        (
-            *(number * 3 - 50, pick(places), pick(kinds), pick(years[:2]), pick(codes[:3]), pick([*range(13), None])),
-            *(pick(["yes", " YES", "yes", "yes", "yes", "No ", "", None]), pick(["cite", " Vague", "cite-label", "x", None])),
-            *(pick(["obligation", " Obligation", "voluntary", "", None]), pick(["must use Road Code", "may", " ", None])),
-            *(None, None, pick(TIMES)),
-        )
-        for number in range(700)
-    ]
+    citations = [_citation(draw, number * 3 - 50) for number in range(700)]
+    cited_laws = [None, "", "xa:act:2020:1", "xa:act:2020:01", "xb:act:2020:", "xa::2020:1"]
     return registries() | {
-        "docs": [
-            (
-                *(number * 7 - 20, pick(labels), pick([1, 1, 1, 2, 3, 4, 5, None]), pid, _document(draw)),
-                *(pick([None, '{"a": "b,\\"c"}', ' x\r\n"y" ', "\\"]), pick([None, '{"doi": "old"}', "{"]), pick(TIMES)),
-            )
-            for number, pid in enumerate(pids)
-        ],
-        "xml_files": [
-            (
-                *(number * 9001, pick(["sci", "sci", "law"]), pick(labels)),
-                *(pick(names + [f"new{number % 40}.xml"] * 20), _file(draw), pick(TIMES)),
-            )
-            for number in draw.sample(range(-5, 215), 220)
-        ],
-        "law_docs": [
-            (
-                *(line, pick(["xa", "xa", "xb", "XA", " ", None]), pick(kinds), pick(years), pick(codes)),
-                *(pick([*SPELLINGS, None]), pick([" Explicit", "implicit", "", None]), _address(draw)),
-                *(pick(["", " ", None, "https://pdf.example/"]), pick(TIMES)),
-            )
-            for line in draw.sample(range(300), 200)
-        ],
+        "docs": [_stored_document(draw, number * 7 - 20, pid) for number, pid in enumerate(pids)],
+        "xml_files": [_delivery(draw, number * 9001) for number in draw.sample(range(-5, 215), 220)],
+        "law_docs": [_law_record(draw, line) for line in draw.sample(range(300), 200)],
         "citations": citations + draw.sample(citations, 40),
-        "themes": [
-            (number, label, None, pick([None, "", "xa:act:2020:1", "xa:act:2020:01", "xb:act:2020:", "xa::2020:1"]))
-            for number, label in enumerate(LABELS)
-        ],
+        "themes": [(number, label, None, draw.choice(cited_laws)) for number, label in enumerate(LABELS)],
         "package_files": [(number, *file) for number, file in enumerate(_package_files(draw))],
     }
 
 
-def _document(draw: random.Random) -> str | None:
-    pick = draw.choice
+def _stored_document(draw: random.Random, doc_id: int, pid: str) -> dict:
+    return {
+        "doc_id": doc_id,
+        "repo_label": draw.choice(FOLDERS),
+        "dtd_id": draw.choice([1, 1, 1, 2, 3, 4, 5, None]),
+        "repos_pid": pid,
+        "xcontent": _document(draw),
+        "info": draw.choice([None, '{"a": "b,\\"c"}', ' x\r\n"y" ', "\\"]),
+        "kx": draw.choice([None, '{"doi": "old"}', "{"]),
+        "info_modified": draw.choice(TIMES),
+    }
+
+
+def _delivery(draw: random.Random, file_id: int) -> dict:
+    return {
+        "file_id": file_id,
+        "domain_dir": draw.choice(["sci", "sci", "law"]),
+        "repo_label": draw.choice(FOLDERS),
+        "file_name": draw.choice([draw.choice(FILE_NAMES), f"new{draw.randrange(40)}.xml"]),
+        "file_text": _file(draw),
+        "modified_at": draw.choice(TIMES),
+    }
+
+
+def _law_record(draw: random.Random, line_id: int) -> dict:
+    address = f" https://x.example/urn:lex:{draw.choice(URNS)}" + draw.choice([" ", "", "\n"])
+    return {
+        "line_id": line_id,
+        "country": draw.choice(["xa", "xa", "xb", "XA", " ", None]),
+        "doc_type": draw.choice(LAW_TYPES),
+        "doc_year": draw.choice(["2020", " 2020", "20x0", None]),
+        "doc_code": draw.choice(["1", "01", "", "c" * 252]),
+        "license": draw.choice([*SPELLINGS, None]),
+        "licensemode": draw.choice([" Explicit", "implicit", "", None]),
+        "url_html": draw.choice([None, "", address, address]),
+        "url_pdf": draw.choice(["", " ", None, "https://pdf.example/"]),
+        "recorded_at": draw.choice(TIMES),
+    }
 
-    def some(make, most: int = 2) -> str:
-        return "".join(make() for _ in range(draw.randint(0, most)))
 
+def _citation(draw: random.Random, citation_id: int) -> dict:
+    return {
+        "citation_id": citation_id,
+        "jurisdiction": draw.choice(PLACES),
+        "doc_type": draw.choice(LAW_TYPES),
+        "doc_year": draw.choice(["2020", " 2020"]),
+        "doc_code": draw.choice(["1", "01", ""]),
+        "theme_id": draw.choice([*range(13), None]),
+        "is_open": draw.choice(["yes", " YES", "yes", "yes", "yes", "No ", "", None]),
+        "citation_mechanism": draw.choice(["cite", " Vague", "cite-label", "x", None]),
+        "citation_rule": draw.choice(["obligation", " Obligation", "voluntary", "", None]),
+        "citation_text": draw.choice(["must use Road Code", "may", "?", " ", None]),
+        "recorded_at": draw.choice(TIMES),
+    }
+
+
+def _document(draw: random.Random) -> str | None:
     if draw.random() < 0.12:
-        return pick([*MALFORMED, None, None, '<article xmlns="urn:other"/>', "<act><p>Road Code</p></act>"])
+        return draw.choice([*MALFORMED, None, None, '<article xmlns="urn:other"/>', "<act><p>Road Code</p></act>"])
     if draw.random() < 0.15:
-        texts = ["See the <ref>ROAD</ref>, code.", "la la la", "Road codes", "<p>code</p> straße 𝛼 7", "İZ οδος", ""]
-        text = law_text(*draw.choices([*texts, LABELS[-1]], k=4))
-        return pick([text, text.replace("<", "<l:").replace("<l:/", "</l:").replace("xmlns=", "xmlns:l=")])
-    dois = ["10.1/a", " 10.1/A ", "10.1/b", "10.1/c", " ", *[f"10.2/{number}" for number in range(25)]]
-    notices = [
-        *["", "Free to <b>copy</b> &amp; share, with credit to the writers.", "FREE to copy, share with credit to the writers"],
-        *["Free to copy &amp; share, with credit to the first writers.", "a<!-- c -->b<![CDATA[<c>]]>&#13;d<?pi e?>", "..."],
-        *['<a href="x/LICENSES/By-SA/2.5.1" xl:href="/licenses/by/1">x</a>', "see /licenses/x_y/1 or /licenses/zero/1."],
-        "one<permissions><license xl:href='zero/1.0'>two</license></permissions>three",
-    ]
-    issns = ["1111-111x", " 2222-2222 ", "3333-3333", '0"\\\t𝛼', "", "1111-<b>111X</b>", *map(str, range(60))]
+        text = law_text(*draw.choices([*PARAGRAPHS, ""], k=4))
+        return draw.choice([text, text.replace("<", "<l:").replace("<l:/", "</l:").replace("xmlns=", "xmlns:l=")])
+    return _article(draw)
+
+
+def _article(draw: random.Random) -> str:
+    pick = draw.choice
+
+    def some(template: str, *choices: list[str], most: int = 2) -> str:
+        return "".join(template.format(*map(pick, choices)) for _ in range(draw.randint(0, most)))
+
+    links = [None, None, pick(SPELLINGS), pick(SPELLINGS[:6])]
     meta = [
-        some(lambda: f'<article-id pub-id-type="{pick(["doi", "doi", "other"])}">{pick(dois)}</article-id>'),
-        some(lambda: f"<article-title>{pick(['', ' A, <i>b</i> &quot;c&quot;&#13;&#10;', 'Reply', '#'])}</article-title>"),
-        some(lambda: f"<pub-date><year>{pick(['1973', ' 1974 ', '2020', '2021', '0999', '20201', '٢٠٢٠'])}</year></pub-date>"),
-        f"<fpage>{pick(['1', ' +2 ', 'e1'])}</fpage><lpage>{pick(['2', '2', '9', ''])}</lpage>",
-        some(lambda: permissions(pick([None, None, pick(SPELLINGS), pick(SPELLINGS[:6])]), pick(notices))),
+        some('<article-id pub-id-type="{}">{}</article-id>', ["doi", "doi", "other"], DOIS),
+        some("<article-title>{}</article-title>", ["", " A, <i>b</i> &quot;c&quot;&#13;&#10;", "Reply", "null"]),
+        some("<pub-date><year>{}</year></pub-date>", ["1973", " 1974 ", "2020", "2021", "0999", "20201", "٢٠٢٠"]),
+        some("<fpage>{}</fpage><lpage>{}</lpage>", ["1", " +2 ", "e1"], ["2", "2", "9", ""]),
+        some("{}", [permissions(link, pick(NOTICES)) for link in links]),
         pick(["", "", "", '<permissions><license href="/licenses/by/2.0" xlink:href="x"/>after</permissions>']),
         pick(["", "", "<abstract/>", '<abstract xml:lang="en"><p xl:a="b">x &lt; y</p></abstract>z<abstract/>']),
     ]
-    journal = some(lambda: f"<issn>{pick(pick([issns, issns[:3]]))}</issn>")
+    journal = some("<issn>{}</issn>", ISSNS)
     journal += pick(["", '<journal-id journal-id-type="publisher-id">j<![CDATA[&]]>k</journal-id>'])
-    cited = some(lambda: f'<ref><x><pub-id pub-id-type="doi">{pick(dois)}</pub-id></x></ref>', 5)
-    return article("".join(meta), journal, f"<back>{cited}</back>", pick(["research-article"] * 3 + [" Letter", "", None]))
+    cited = some('<ref><x><pub-id pub-id-type="doi">{}</pub-id></x></ref>', DOIS, most=5)
+    kind = pick(["research-article"] * 3 + [" Letter", "", None])
+    return article("".join(meta), journal, f"<back>{cited}</back>", kind)
 
 
 def _file(draw: random.Random) -> str | None:
@@ -245,31 +315,32 @@ def _file(draw: random.Random) -> str | None:
     return text and declaration + text + draw.choice(["", "\n", "", "<!-- \t<!DOCTYPE article-v1> --> "])
 
 
-def _address(draw: random.Random) -> str | None:
-    tails = ["xa;north:act:2020-01-02;1", "xa:act:2020:2020-01-02;", ";x:act:2020-01-02;01", ":act:2020-01-02;1"]
-    tails += ["xa::2020-01-02;1", "xa:a ct:2020-01-02;1", "xa:act:2020-01-02;1;2", "x urn:lex:xa:act:2020-01-02;1"]
-    return draw.choice([None, "", f" https://x.example/urn:lex:{draw.choice(tails)}" + draw.choice([" ", "", "\n"])])
-
-
 def _package_files(draw: random.Random) -> list[tuple]:
-    pick = draw.choice
     paths = ["data/laws.csv", "data/sci_repos.csv", "data/law_repos.csv", "data/journals.csv"]
-    cells = ["", "", "a", " b ", '"c,d"', '"e\r\nf"', '"say ""g"""', '""', '""""', "h\ri", "x" * 17, "𝛼" * 32, *"jklmnopq"]
     files = []
-    for number in range(40):
+    for package in [f"p{number}" for number in range(40)]:
         resources = []
         for path in paths:
-            masters = ["Label", "name", "repo-refID", "url", "more"][: pick([4, 4, 4, 4, 0, 1, 5])]
-            others = pick([[], ["Country", "url-dft-license"], ["country"]])
-            fields = [{"name": name, "role": "master"} for name in masters] + [{"name": name} for name in others]
-            resources += pick([[], *[[{"path": path, "schema": {"fields": fields}}]] * 6])
-            header = pick([masters[:-1], [" label"], *[[f'"{name.upper()}"' for name in masters] + ["any"]] * 8])
-            widths = [len(fields)] * 5 + [0, 1, len(fields) + 1]
-            records = [header, *[draw.choices(cells, k=pick(widths)) for _ in range(draw.randint(0, 6))]]
-            end = pick(["\n", "\r\n"])
-            text = end.join(map(",".join, records)) + end * draw.randint(0, 2)
-            files += pick([[], *[[(f"p{number}", path, pick([None, "", *[text] * 12]))]] * 8])
-        text = json.dumps({"resources": [*resources, {"path": None}, {"path": pick(paths)}, {"path": "extra.csv"}]})
-        descriptor = pick([text[:-1], text + "}", f"[{text}]", None, *[text] * 20])
-        files += pick([[], *[[(f"p{number}", "datapackage.json", descriptor)]] * 12])
+            fields, text = _sheet(draw)
+            if draw.random() < 0.85:
+                resources.append({"path": path, "schema": {"fields": fields}})
+            if draw.random() < 0.9:
+                files.append((package, path, draw.choice([None, ""] + [text] * 12)))
+        resources += [{"path": None}, {"path": draw.choice(paths)}, {"path": "extra.csv"}]
+        text = json.dumps({"resources": resources})
+        if draw.random() < 0.9:
+            descriptor = draw.choice([text[:-1], text + "}", f"[{text}]", None] + [text] * 20)
+            files.append((package, "datapackage.json", descriptor))
     return draw.sample(files, len(files))
+
+
+def _sheet(draw: random.Random) -> tuple[list[dict], str]:
+    masters = ["Label", "name", "repo-refID", "url", "more"][: draw.choice([4, 4, 4, 4, 0, 1, 5])]
+    others = draw.choice([[], ["Country", "url-dft-license"], ["country", "COUNTRY"]])
+    fields = [{"name": name, "role": "master"} for name in masters] + [{"name": name} for name in others]
+    sound_header = [f'"{name.upper()}"' for name in masters] + ["any"]
+    header = draw.choice([masters[:-1], [" label"]] + [sound_header] * 8)
+    widths = [len(fields)] * 5 + [0, 1, len(fields) + 1]
+    records = [header] + [draw.choices(CSV_CELLS, k=draw.choice(widths)) for _ in range(draw.randint(0, 6))]
+    end = draw.choice(["\n", "\r\n"])
+    return fields, end.join(map(",".join, records)) + end * draw.randint(0, 2)

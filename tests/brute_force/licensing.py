@@ -167,8 +167,8 @@ def berne_term_expiry(data):
 def open_corpus_export(data):
     for row in articles(data):
         if is_open(degree := degree_of(data, row.link_key)):
-            content = row.xcontent.encode()
-            yield row.doc_id, row.repo_label, row.repos_pid, row.link_key, degree, len(content), sha256(content).hexdigest()
+            size, checksum = len(row.xcontent.encode()), sha256(row.xcontent.encode()).hexdigest()
+            yield row.doc_id, row.repo_label, row.repos_pid, row.link_key, degree, size, checksum
 
 
 def package_export(data):
@@ -204,7 +204,8 @@ def multi_license_conflicts(data):
 def mirror_license_conflicts(data):
     for doi, copies in grouped(articles(data), lambda row: row.doi).items():
         if doi and len(copies) > 1:
-            keys, unlicensed = sorted({row.link_key for row in copies} - {None}), sum(not row.link_key for row in copies)
+            keys = sorted({row.link_key for row in copies} - {None})
+            unlicensed = sum(not row.link_key for row in copies)
             verdict = "conflict" if len(keys) > 1 else "none" if not keys else "incomplete" if unlicensed else "agree"
             yield doi, len(copies), len({row.repo_label for row in copies}), keys, unlicensed, verdict
 
@@ -239,8 +240,9 @@ def journal_identity(data):
         groups = [group for group in groups if not group & issns] + [issns.union(*touching)]
     listed = {journal.jou_id for journal in data.journals}
     for group in groups:
+        jou_id = min(group & listed, default=None)
         for issn in group:
-            yield issn, min(group), len(group), sum(issn in issns for issns in carried), min(group & listed, default=None)
+            yield issn, min(group), len(group), sum(issn in issns for issns in carried), jou_id
 
 
 def reference_openness(data):
@@ -257,7 +259,8 @@ def article_type_suspects(data):
     for row in articles(data):
         start, end = (integer(first(texts(row.xml, f"//article-meta/{name}"))) for name in ("fpage", "lpage"))
         is_research = texts(row.xml, "/*/@article-type") == ["research-article"]
-        if is_research and not select(row.xml, "//front//abstract") and None not in (start, end) and 0 <= end - start < 2:
+        is_short = None not in (start, end) and 0 <= end - start < 2
+        if is_research and is_short and not select(row.xml, "//front//abstract"):
             title = first(texts(row.xml, "//front//article-title"))
             yield row.doc_id, row.repos_pid, title, end - start + 1, len(select(row.xml, "//ref"))
 
@@ -285,7 +288,9 @@ def stream_license_changes(data):
 def stream_missing_license_alerts(data):
     return {
         (
-            *(file.repo_label, file.file_name, sha256(file.file_text.encode()).hexdigest()),
+            file.repo_label,
+            file.file_name,
+            sha256(file.file_text.encode()).hexdigest(),
             first(texts(parse(file.body), "//front//article-title")),
         )
         for file in delivered_articles(data)

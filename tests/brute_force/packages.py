@@ -105,7 +105,8 @@ def repository_load(data):
         else:
             status = "duplicate" if claims & seen else "loaded"
             seen |= claims
-        yield file_id, number, label, name, ref_id, url, *map(json.loads(info).get, ["country", "url_dft_license"]), status
+        extras = json.loads(info)
+        yield file_id, number, label, name, ref_id, url, extras.get("country"), extras.get("url_dft_license"), status
 
 
 def resource_reconcile(data):

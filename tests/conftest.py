@@ -1,11 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
 
 from clearshelf import build_session
+from clearshelf.jobs import JOBS
 from tests import awkward
-from tests.support import Dataset, write_tables
+from tests.support import Dataset, JobResult, physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +41,32 @@ def odd(tmp_path_factory) -> Dataset:
 @pytest.fixture(scope="session", params=["sample", "odd"])
 def data(request) -> Dataset:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def run_ahead(spark):
+    """A function that starts a job in the background, once per folder, and gives its future result.
+
+    On small tables a job mostly waits for Spark to plan and schedule, so a few can run side by side.
+    """
+
+    def run(name: str, folder: str) -> JobResult:
+        frame = JOBS[name](spark.newSession(), folder)
+        return JobResult(physical_plan(frame), frame.toArrow())
+
+    pool = ThreadPoolExecutor(4)
+    yield cache(partial(pool.submit, run))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_of(request, run_ahead):
+    """A function from a job's name and a dataset to its result. The test's other jobs start right away."""
+    siblings = [item for item in request.session.items if item.function is request.function]
+
+    def result(name: str, dataset: Dataset) -> JobResult:
+        for item in siblings:
+            run_ahead(item.callspec.params["name"], dataset.folder)
+        return run_ahead(name, dataset.folder).result()
+
+    return result

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from clearshelf.sources.schemas import SCHEMAS
 
 
+class JobResult(NamedTuple):
+    plan: str
+    table: pa.Table
+
+
 class Dataset:
     """A folder of input tables. Each table is an attribute that holds its rows as plain objects."""
 

@@ -33,8 +33,8 @@ def test_links_are_followed_to_any_depth_and_cycles_left_out(spark, passes):
 
 def test_components_of_long_chains_hubs_and_tangles(spark, passes):
     shuffled = random.Random(1).sample(range(1000, 1500), 500)
-    edges = {*random_edges(2, 300, 200), *zip(shuffled, shuffled[1:]), *[(node, node + 1) for node in range(2000, 2500)]}
-    edges |= {(3999, node) for node in range(3000, 3300)}
+    edges = {*random_edges(2, 300, 200), *zip(shuffled, shuffled[1:])}
+    edges |= {(node, node + 1) for node in range(2000, 2500)} | {(3999, node) for node in range(3000, 3300)}
     both_ways, expected, done = edges | {edge[::-1] for edge in edges}, [], set()
     for node in sorted({node for edge in edges for node in edge}):
         if node not in done:
@@ -60,4 +60,5 @@ def test_distances_along_long_chains_take_few_passes(spark, passes, hops):
 @pytest.mark.parametrize(("iterations", "damping"), [(0, 0.85), (7, 0.5)])
 def test_page_rank_equals_the_power_method(spark, iterations, damping):
     edges = {(a, b) for a, b in random_edges(4, 60, 120) if a != b}
-    assert_same_rows(graphs.page_rank(frame(spark, edges), iterations, damping), laws.page_rank(edges, iterations, damping))
+    ranked = graphs.page_rank(frame(spark, edges), iterations, damping)
+    assert_same_rows(ranked, laws.page_rank(edges, iterations, damping))

@@ -4,7 +4,7 @@ import pytest
 
 from clearshelf import Tables, cli
 from clearshelf.jobs import JOBS
-from tests.support import assert_same_rows, physical_plan, write_tables
+from tests.support import assert_same_rows, write_tables
 
 # Reports with a fixed set of rows.
 ROWS_WITHOUT_INPUT = {"catalog_reload": 6, "column_check": 18}
@@ -16,10 +16,10 @@ def empty(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_are_no_error(spark, empty, name):
-    result = JOBS[name](spark, empty.folder)
-    assert not any(node in physical_plan(result) for node in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_are_no_error(result_of, empty, name):
+    plan, table = result_of(name, empty)
+    assert not any(node in plan for node in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
+    assert table.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_the_command_line_passes_options_and_chains_jobs(spark, odd, tmp_path, capsys, monkeypatch):
@@ -28,7 +28,8 @@ def test_the_command_line_passes_options_and_chains_jobs(spark, odd, tmp_path, c
     assert "repos_pid" in capsys.readouterr().out
     docs = Tables(spark, f"{tmp_path}/out")["docs"]
     assert_same_rows(docs.selectExpr("unix_seconds(info_modified)").distinct(), [(1_893_456_000,)])
-    cli.main(["xpath_all", f"{tmp_path}/out", "--path", "/x:a", "--bindings", '{"x": "u"}', "--result", f"{tmp_path}/r"])
+    options = ["--path", "/x:a", "--bindings", '{"x": "u"}', "--result", f"{tmp_path}/r"]
+    cli.main(["xpath_all", f"{tmp_path}/out", *options])
     assert spark.read.parquet(f"{tmp_path}/r").where("value = ''").count() == docs.count()
 
 

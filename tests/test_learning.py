@@ -82,8 +82,8 @@ def test_a_saved_model_reads_new_notices(spark, tmp_path):
     docs = [(at, "r", 1, str(at), article(permissions(*notice))) for at, notice in enumerate(notices, 1)]
     JOBS["license_prose_classifier"](spark, write_tables(tmp_path / "in", docs=docs).folder, f"{tmp_path}/out")
     model = PipelineModel.load(f"{Tables(spark, f'{tmp_path}/out').folder}/model")
-    new = classifiers.with_text_terms(spark.createDataFrame([("ASK first",), ("copy it",)], "text string"), "text")
-    predictions = classifiers.predict(model, new).select("text", "predicted")
+    new = classifiers.with_notice_terms(spark.createDataFrame([("ASK first",), ("copy it",)], "notice string"))
+    predictions = classifiers.predict(model, new).select("notice", "predicted")
     assert_same_rows(predictions, [("ASK first", "house"), ("copy it", "by")])
 
 
@@ -98,11 +98,12 @@ def test_no_train_rows_or_only_one_label(spark, tmp_path, training, expected):
 
 def test_most_held_out_citations_get_their_theme(spark, sample, tmp_path):
     known = {theme.theme_id for theme in sample.themes}
-    themes = {c.citation_id: c.theme_id if c.theme_id in known else None for c in sample.citations if fold(c.citation_text)}
+    quoting = [row for row in sample.citations if fold(row.citation_text)]
+    themes = {row.citation_id: row.theme_id if row.theme_id in known else None for row in quoting}
     expected = [(at, split_of(at, theme), theme) for at, theme in themes.items() if split_of(at, theme) != "train"]
     rows = JOBS["citation_theme_linker"](spark, sample.folder, str(tmp_path)).collect()
     assert_same_rows([row[:3] for row in rows], expected)
-    assert all(row[3:] == (None, None) or (row.suggested_theme_id in known and 0 <= row.confidence <= 1) for row in rows)
+    assert all((theme, sure) == (None, None) or (theme in known and 0 <= sure <= 1) for *_, theme, sure in rows)
     right = [row.true_theme_id == row.suggested_theme_id for row in rows if row.split == "test"]
     assert sum(right) / len(right) >= 0.85
     assert_same_rows(Tables(spark, str(tmp_path)).written("accuracy"), [(len(right), sum(right) / len(right))])
@@ -112,5 +113,6 @@ def test_the_linker_prefers_labels_and_never_sees_the_true_theme(spark, tmp_path
     themes = [(1, "Road Code"), (2, "road code"), (3, "Road Code 2"), (4, None)]
     training = [passage(1, "see the Road Code", 2), passage(2, "the blue book", 4)]
     asked = [passage(5, "ROAD-CODE applies", 1), passage(6, "road code 2", 99), passage(7, "blue"), passage(10, "x", 3)]
-    result = JOBS["citation_theme_linker"](spark, write_tables(tmp_path, themes=themes, citations=training + asked).folder)
+    data = write_tables(tmp_path, themes=themes, citations=training + asked)
+    result = JOBS["citation_theme_linker"](spark, data.folder)
     assert_same_rows(result.select("citation_id", "suggested_theme_id"), [(5, 2), (6, 3), (7, 4), (10, None)])

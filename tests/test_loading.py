@@ -79,7 +79,8 @@ def test_rejected_files_are_quarantined_with_their_reason(spark, odd, tmp_path):
 @pytest.mark.parametrize("job", ["doc_upsert", "law_docs_upsert"])
 def test_a_merge_keeps_ids_and_changes_nothing_the_second_time(spark, odd, tmp_path, job):
     merged = published(spark, job, odd.folder, tmp_path / "out")["docs"]
-    before, after = {doc.repos_pid: doc.doc_id for doc in odd.docs}, dict(merged.select("repos_pid", "doc_id").collect())
+    before = {doc.repos_pid: doc.doc_id for doc in odd.docs}
+    after = dict(merged.select("repos_pid", "doc_id").collect())
     assert len(set(after.values())) == merged.count() > len(before)
     assert all(at == before[pid] if pid in before else at > max(before.values()) for pid, at in after.items())
     again = write_tables(tmp_path / "in", **awkward.tables() | {"docs": rows_of(merged)})
@@ -187,12 +188,14 @@ def test_an_export_has_a_folder_per_repository_and_replaces_the_one_before(spark
 
 
 def test_any_text_survives_a_package_export(spark, tmp_path):
-    pieces = ["", '"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "\x00", "﻿", "𝛼", "null"]
+    pieces = ["", '"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "\x00", "\ufeff", "𝛼", "null"]
     cells = [left + right for left in pieces for right in pieces] + ["x" * 3_000_000]
-    data = write_tables(tmp_path / "in", docs=[(at, cell, None, f"{cell}{at}", None, cell) for at, cell in enumerate(cells)])
+    docs = [(at, cell, None, f"{cell}{at}", None, cell) for at, cell in enumerate(cells)]
+    data = write_tables(tmp_path / "in", docs=docs)
     back = JOBS["package_export"](spark, data.folder, str(tmp_path / "out"))
     assert_same_rows(back, [(f"{cell}{at}", cell, "", "", cell) for at, cell in enumerate(cells)])
     [package] = (tmp_path / "out").iterdir()
     resources = json.loads((package / "datapackage.json").read_text())["resources"]
     assert sorted(package / resource["path"] for resource in resources) == sorted(package.glob("data/*.csv"))
-    assert [field["name"] for field in resources[0]["schema"]["fields"] if "role" in field] == ["repo_label", "repos_pid"]
+    masters = [field["name"] for field in resources[0]["schema"]["fields"] if "role" in field]
+    assert masters == ["repo_label", "repos_pid"]

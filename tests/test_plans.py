@@ -27,7 +27,8 @@ def test_each_document_is_parsed_once(spark, odd, name):
 
 @pytest.mark.parametrize("name", [*WITH_REGISTRIES, "rule_dispatch", "resolve_repository_and_dtd", "fill_blanks"])
 def test_registry_lookups_are_broadcast_hash_joins(spark, odd, name):
-    assert set(re.findall(r"\w+Join|CartesianProduct", physical_plan(JOBS[name](spark, odd.folder)))) == {"BroadcastHashJoin"}
+    plan = physical_plan(JOBS[name](spark, odd.folder))
+    assert set(re.findall(r"\w+Join|CartesianProduct", plan)) == {"BroadcastHashJoin"}
 
 
 def test_screening_files_shuffles_no_text(spark, odd):
@@ -51,3 +52,14 @@ def test_a_registry_that_has_grown_large_is_not_broadcast(spark, odd, monkeypatc
     assert joins.registry(journals) is not journals
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
     assert joins.registry(journals) is journals
+
+
+def test_a_hot_key_is_split_in_a_lookup_against_its_own_totals(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 50_000, numPartitions=8).selectExpr("least(id, 100) AS key", "id")
+    joined = joins.lookup(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in physical_plan(joined)

@@ -42,14 +42,14 @@ FREE_COLUMNS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_sql(spark, data, name):
-    result, expected = JOBS[name](spark, data.folder), data.sql(STATEMENTS[name])
-    assert expected.num_rows and result.columns == expected.column_names
-    assert_same_rows(result, rows_of(expected))
+def test_job_agrees_with_sql(result_of, data, name):
+    found, expected = result_of(name, data).table, data.sql(STATEMENTS[name])
+    assert expected.num_rows and found.column_names == expected.column_names
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_agrees_with_brute_force(spark, data, name):
-    expected = list(BRUTE_FORCE[name](data))
+def test_job_agrees_with_brute_force(result_of, data, name):
+    found, expected = result_of(name, data).table, list(BRUTE_FORCE[name](data))
     assert expected
-    assert_same_rows(JOBS[name](spark, data.folder).drop(*FREE_COLUMNS.get(name, [])), expected)
+    assert_same_rows(rows_of(found.drop_columns(FREE_COLUMNS.get(name, []))), expected)

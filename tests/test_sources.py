@@ -11,8 +11,10 @@ from pyspark.errors import PySparkException
 
 from clearshelf import Tables, Versions
 from clearshelf.jobs import JOBS
+from clearshelf.plans.catalog import register_views
 from clearshelf.plans.files_sql import XML_CORPUS_SCAN_SQL
 from clearshelf.sources.folders import read_xml_tree, write_xml_tree
+from clearshelf.sources.standard_dtds import STANDARD_DTDS
 from clearshelf.sources.storage import shared_folder
 from tests import awkward
 from tests.brute_force import packages
@@ -101,6 +103,24 @@ def test_the_catalogue_reloads_from_csv_files_and_folders(spark, tmp_path):
     assert_same_rows(cached, [("same", '{"kind":"research-article"}')])
 
 
+def test_curated_sheets_are_read_under_their_own_headers(spark, tmp_path):
+    put(tmp_path / "license_families.csv", "name,reuse,access\nby,4,9\n")
+    put(tmp_path / "repositories.csv", "label,name,url,BerneConv,dft-license\nlex:xa,Laws,u,yes,PGL\n")
+    assert_same_rows(JOBS["family_degrees"](spark, str(tmp_path)), [("by", "ok", [4, 9])])
+    repositories = Tables(spark, str(tmp_path))["repositories"]
+    assert_same_rows(repositories, [("lex:xa", "Laws", "u", None, None, None, "yes", "PGL", None)])
+
+
+def test_a_first_catalogue_without_dtds_knows_the_standard_ones(spark, tmp_path):
+    files = [(1, "sci", "shelf", "a.xml", f"<!DOCTYPE {STANDARD_DTDS[0][5]}>{awkward.article()}")]
+    data = write_tables(tmp_path / "in", **awkward.registries() | {"dtds": None}, xml_files=files)
+    JOBS["catalog_reload"](spark, data.folder, f"{tmp_path}/out")
+    register_views(Tables(spark, f"{tmp_path}/out"), "docs", "dtds", "licenses")
+    listing = spark.sql("SELECT dtd_label, get_json_object(kx, '$.article_type') FROM docs JOIN dtds USING (dtd_id)")
+    assert_same_rows(listing, [("jats-v1.0", "research-article")])
+    assert spark.sql("SELECT * FROM licenses").count()
+
+
 def test_omitted_columns_get_their_defaults(spark, tmp_path):
     write_tables(tmp_path, **awkward.registries())
     for name, column, default in [("xpath_rules", "jkey_group", "1"), ("license_feed", "id_version", "")]:

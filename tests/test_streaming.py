@@ -71,7 +71,8 @@ def test_documents_survive_reversed_arrival_a_repeated_batch_and_compaction(spar
         inbox.receive(*wave)
         catch_up(table)
     assert ["whole" in batch for _, batch in table.batches.newest_first()] == [False, True, False]
-    expected = [(row[0], row[1], row[-1], metadata.winners(odd)[row[0]].body) for row in metadata.stream_doc_upsert(odd)]
+    winners = metadata.winners(odd)
+    expected = [(pid, file_id, count, winners[pid].body) for pid, file_id, *_, count in metadata.stream_doc_upsert(odd)]
     assert_same_rows(table.read().select("repos_pid", "file_id", "versions", "xcontent"), expected)
     rejected = [(file.file_id, file.reason) for file in metadata.screened(odd) if file.reason]
     assert_same_rows(table.quarantine().select("file_id", "reason"), rejected)

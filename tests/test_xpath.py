@@ -70,7 +70,7 @@ def element(content):
 
 
 TREES = st.recursive(st.sampled_from(["x", "y&lt;", "<![CDATA[z]]>", "<!--c-->", "<?p i?>"]), element, max_leaves=25)
-STEPS = st.builds(str.__add__, st.sampled_from(["/", "//"]), st.sampled_from(["a", "b", "*", "k:a", "a[2]", "*[@c='1']"]))
+STEPS = st.sampled_from([axis + test for axis in ("/", "//") for test in ("a", "b", "*", "k:a", "a[2]", "*[@c='1']")])
 ENDS = st.sampled_from(["", "/text()", "//text()", "/@c", "//@k:c"])
 
 
@@ -121,7 +121,8 @@ def test_mode_names():
 def test_a_session_can_name_another_xlink_namespace(spark, tmp_path):
     standard = "http://www.w3.org/1999/xlink"
     text = awkward.article(awkward.permissions("by/4.0"))
-    data = write_tables(tmp_path, docs=[(1, "r", 1, "a", text), (2, "r", 1, "b", text.replace(awkward.XLINK, standard))])
+    docs = [(1, "r", 1, "a", text), (2, "r", 1, "b", text.replace(awkward.XLINK, standard))]
+    data = write_tables(tmp_path, docs=docs)
     spark.conf.set("spark.clearshelf.namespace.xlink", standard)
     try:
         result = JOBS["xpath_namespaced"](spark, data.folder)
