@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from clearshelf.functions import xml_nodes
+from clearshelf.functions.planning import opaque
 from clearshelf.functions.xml_nodes import Probe, fixed_prefix, read_documents
 
 # The helper travels with the plan, so executors do not need this package installed.
@@ -96,8 +97,7 @@ def select_xml(frame: DataFrame, column: str, selections: Mapping[str, Selection
         if name not in probes
     }
     parsed = _reader(probes, with_copy=bool(general))(F.col(column).cast("binary"))
-    # Behind a generator, a later filter cannot copy the call and parse each document twice.
-    frame = frame.select("*", F.inline(F.array(parsed)))
+    frame = frame.withColumn("_parsed", opaque(parsed)).selectExpr("* EXCEPT (_parsed)", "_parsed.*")
     return (frame.withColumns(general) if general else frame).drop("xml_copy")
 
 

@@ -28,16 +28,23 @@ def split_doctype(files: DataFrame) -> DataFrame:
     white space before a declaration goes with it. An internal subset is cut at its first '>', which
     leaves a malformed body, so no entity is ever defined or expanded.
     """
+    # Declarations that are never closed stay out of the search, where each would be followed to the end.
+    guarded = files.selectExpr(
+        "*",
+        "substring_index(file_text, '>', -1) AS _end",
+        "if(contains(_end, '<!DOCTYPE'), _end, '') AS _unclosed",
+        "if(_unclosed = '', file_text, left(file_text, length(file_text) - length(_unclosed))) AS _text",
+    )
     last = F.size("_pieces") - 1
     trimmed = F.transform(
         "_pieces", lambda piece, at: F.when(at < last, F.rtrim(piece, F.lit(_WHITE_SPACE))).otherwise(piece)
     )
-    columns = {
-        "doctype": or_empty(F.regexp_replace(F.regexp_extract("file_text", _DOCTYPE, 1), r"\s+", " ")),
-        "declarations": F.greatest(last, F.lit(0)),
-        "body": F.array_join(trimmed, ""),
-    }
-    return files.withColumn("_pieces", F.split("file_text", _DOCTYPE)).withColumns(columns).drop("_pieces")
+    return guarded.withColumn("_pieces", F.split("_text", _DOCTYPE)).select(
+        *files.columns,
+        or_empty(F.regexp_replace(F.regexp_extract("_text", _DOCTYPE, 1), r"\s+", " ")).alias("doctype"),
+        F.greatest(last, F.lit(0)).alias("declarations"),
+        F.concat(F.array_join(trimmed, ""), "_unclosed").alias("body"),
+    )
 
 
 def validate_files(files: DataFrame) -> DataFrame:

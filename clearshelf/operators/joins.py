@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearshelf.functions.planning import opaque
 from clearshelf.sources.storage import input_files
 
 BROADCAST_BYTES = 4 << 20
@@ -23,13 +24,14 @@ def registry(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if size else frame
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, a large share of which may have one key, to a table that was grouped by that key.
 
     Spark splits a hot key over many tasks only if both sides come to the join straight from a
-    shuffle, and it would not shuffle such a table again. A generator hides how it is partitioned.
+    shuffle, and it would not shuffle such a table again if it knew how it is partitioned.
     """
-    return rows.join(table.withColumn(key, F.explode(F.array(key))), key, how)
+    key = on if isinstance(on, str) else on[0]
+    return rows.join(table.withColumn(key, opaque(key)), on, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

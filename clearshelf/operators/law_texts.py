@@ -9,7 +9,7 @@ from clearshelf.operators.articles import namespaces
 from clearshelf.operators.citations import MECHANISMS, RULES
 from clearshelf.operators.classifiers import passages, predict, train, wording_terms
 from clearshelf.operators.joins import lookup
-from clearshelf.operators.themes import label_phrases, label_sized_phrases
+from clearshelf.operators.themes import label_candidates, label_phrases
 from clearshelf.sources.storage import checkpoint
 
 # Three words are a citing formula if they occur once per so many curated passages, and a few times at least.
@@ -45,7 +45,7 @@ def theme_mentions(docs: DataFrame, themes: DataFrame) -> DataFrame:
     labels = label_phrases(themes).select("theme_id", "phrase")
     paragraphs = read_paragraphs(docs).select("doc_id", "paragraph", phrase("text").alias("wording"))
     return (
-        label_sized_phrases(paragraphs, labels)
+        label_candidates(checkpoint(paragraphs), ["doc_id", "paragraph"], labels)
         .join(labels, "phrase")
         .groupBy("doc_id", "theme_id")
         .agg(F.expr("count(*) AS mentions"), F.expr("min(paragraph) AS first_paragraph"))
@@ -83,7 +83,7 @@ def _citing_sentences(texts: DataFrame, themes: DataFrame, curated: DataFrame) -
     """Sentences that name a theme or use citing formulas. Of themes with one label, the first stands for all."""
     labels = label_phrases(themes)
     first_themes = labels.groupBy("phrase").agg(F.expr("min((theme_id, theme_label)) AS theme"))
-    named = lookup(label_sized_phrases(texts.select(*_PLACE, "wording"), labels), first_themes, "phrase")
+    named = lookup(label_candidates(texts, _PLACE, labels), first_themes, "phrase")
     least_uses = F.greatest(curated.agg(F.count("*") / FORMULA_ONCE_PER).scalar(), F.lit(FORMULA_MIN_USES))
     formulas = curated.select(_formulas()).groupBy("formula").count().where(F.col("count") >= least_uses)
     formulaic = lookup(texts.select(*_PLACE, _formulas()), formulas, "formula", "left_semi").groupBy(*_PLACE).count()

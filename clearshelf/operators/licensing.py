@@ -22,12 +22,20 @@ def with_degree(rows: DataFrame, degrees: DataFrame, key: str = "license_key", n
 
 def with_journal(articles: DataFrame, journals: DataFrame) -> DataFrame:
     """Replace ``issns`` with ``jou_id``, the first of them that is listed, and that journal's ``journal_key``."""
-    listed = journals.select(
-        F.col("jou_id").alias("issn"), "jou_id", license_key("jou_dft_license").alias("journal_key")
+    journal = F.struct("jou_id", license_key("jou_dft_license").alias("journal_key"))
+    listed = journals.select(F.col("jou_id").alias("issn"), journal.alias("journal"))
+    return (
+        articles.selectExpr("*", "posexplode_outer(issns) AS (place, issn)")
+        # Only an article's first row carries its other columns, however many ISSNs it has.
+        .selectExpr("doc_id", "place", "issn", "if(place > 0, NULL, struct(* EXCEPT (issns, place, issn))) AS article")
+        .join(registry(listed), "issn", "left")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("any_value(article, true) AS article"),
+            F.expr("min_by(journal, place) FILTER (WHERE journal IS NOT NULL) AS journal"),
+        )
+        .select("article.*", "journal.*")
     )
-    tried = articles.selectExpr("* EXCEPT (issns)", "posexplode_outer(issns) AS (place, issn)")
-    found = tried.join(registry(listed), "issn", "left").drop("issn")
-    return first_per_key(found, ["doc_id"], F.isnull("jou_id"), "place").drop("place")
 
 
 def article_licenses(docs: DataFrame, journals: DataFrame, repositories: DataFrame, *facts: str) -> DataFrame:

@@ -14,6 +14,9 @@ from clearshelf.sources.storage import checkpoint
 # Keeps a product such as 0.7 * 10 from landing just above the whole number that it equals.
 _SLACK = 1e-9
 
+_SIMILARITY = "overlap / (size + match_size - overlap) AS similarity"
+_BEST = "min_by((match_id, similarity), (-similarity, match_id)) AS best"
+
 
 def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """From rows of a basket and an item: the pairs of items that share at least ``min_shared`` baskets.
@@ -61,51 +64,75 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def nearest_sets(sets: DataFrame, threshold: float) -> DataFrame:
+def nearest_sets(sets: DataFrame, threshold: float, long_set: int = 256) -> DataFrame:
     """For each set that is not ``is_candidate``, the candidate most like it by Jaccard similarity.
 
     ``sets`` has a unique ``set_id`` and ``tokens`` without repeats. The result has ``set_id``,
     ``match_id`` and ``similarity``, and leaves out sets whose best candidate is below the threshold.
-
-    With tokens ordered from rare to common, two sets overlap only in their tails from the first
-    token they share. Of all candidates with the same tail the smallest is at least as good as any
-    other, so it stands for them all. Boilerplate that differs in rare words is thus compared once.
     """
     tokens = sets.selectExpr("set_id", "is_candidate", "size(tokens) AS size", "explode(tokens) AS token")
-    shared = (
+    on_both_sides = (
         tokens.groupBy("token")
         .agg(F.expr("count(*) AS uses"), F.expr("count_if(is_candidate) AS offered"))
         .where("offered BETWEEN 1 AND uses - 1")
     )
-    ordered = (
-        lookup(tokens, shared, "token")
+    # With tokens ordered from rare to common, a match must share one of the first ``prefix`` of them.
+    prefix = F.size("tokens") - F.ceil(F.col("size") * threshold - _SLACK) + 1
+    ordered = checkpoint(
+        lookup(tokens, on_both_sides, "token")
         .groupBy("set_id", "is_candidate", "size")
         .agg(F.expr("sort_array(collect_list((uses, token))).token AS tokens"))
+        .withColumn("prefix", prefix)
+        .where("prefix > 0")
     )
-    # A tail must be long enough to hold the overlap that the threshold asks of this set.
-    starts = F.size("tokens") - F.ceil(F.col("size") * threshold - _SLACK) + 1
-    tails = checkpoint(
-        ordered.select("*", F.posexplode(F.slice("tokens", 1, F.greatest(starts, F.lit(0)))).alias("at", "token"))
-        .selectExpr("set_id", "is_candidate", "size", "slice(tokens, at + 1, size(tokens)) AS tail")
-    )
+    seeking, offered, size = ordered.where("NOT is_candidate"), ordered.where("is_candidate"), F.col("size")
+    short, long = seeking.where(size <= long_set), seeking.where(size > long_set)
+    matches = _match_by_tails(short, offered.where(size * threshold < long_set + 1), threshold)
+    if not long.isEmpty():
+        matches = matches.union(_match_by_pairs(long, offered.where(size >= long_set * threshold)))
+    best = matches.where(F.col("similarity") >= threshold).groupBy("set_id").agg(F.expr(_BEST))
+    return best.select("set_id", "best.*")
+
+
+def _match_by_tails(seeking: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
+    """Matches that include each set's best one, found so that boilerplate is compared only once.
+
+    Two sets overlap only in their tails from the first token they share. Of all candidates with the
+    same tail the smallest is at least as good as any other, so it stands for them all.
+    """
+
+    def tails(sets: DataFrame) -> DataFrame:
+        starts = sets.selectExpr("*", "explode(sequence(1, prefix)) AS start")
+        return starts.selectExpr("set_id", "size", "slice(tokens, start, size) AS tail")
+
     offers = (
-        tails.where("is_candidate")
+        tails(offered)
         .groupBy("tail")
         .agg(F.expr("min((size, set_id)) AS best"))
         .selectExpr("tail[0] AS token", "tail AS offered", "best.size AS match_size", "best.set_id AS match_id")
     )
-    seeking = tails.where("NOT is_candidate")
-    wanted = seeking.select("tail", "size").distinct().selectExpr("tail[0] AS token", "*")
+    wanted = tails(seeking).select("tail", "size").distinct().selectExpr("tail[0] AS token", "*")
     at_most = F.least(F.size("tail"), F.size("offered"))
-    best = F.expr("max_by((match_id, similarity), (similarity, -match_id)) AS best")
     by_tail = (
         tiled_join(wanted, offers, "token")
         .where(at_most * (1 + threshold) >= F.expr("size + match_size") * threshold - _SLACK)
         .withColumn("overlap", F.expr("size(array_intersect(tail, offered))"))
-        .withColumn("similarity", F.expr("overlap / (size + match_size - overlap)"))
+        .selectExpr("*", _SIMILARITY)
         .groupBy("tail", "size")
-        .agg(best)
-        .where(F.col("best.similarity") >= threshold)
+        .agg(F.expr(_BEST))
+    )
+    return lookup(tails(seeking), by_tail, ["tail", "size"]).select("set_id", "best.*")
+
+
+def _match_by_pairs(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """The same for long sets, whose tails would take too much room: pairs with a shared prefix token, in full."""
+    token = "explode(slice(tokens, 1, prefix)) AS token"
+    pairs = tiled_join(seeking.selectExpr("set_id", token), offered.selectExpr("set_id AS match_id", token), "token")
+    return (
+        pairs.select("set_id", "match_id")
+        .distinct()
+        .join(seeking, "set_id")
+        .join(offered.selectExpr("set_id AS match_id", "size AS match_size", "tokens AS offered"), "match_id")
+        .withColumn("overlap", F.expr("size(array_intersect(tokens, offered))"))
+        .selectExpr("set_id", "match_id", _SIMILARITY)
     )
-    matches = seeking.join(by_tail, ["tail", "size"]).select("set_id", "best.*")
-    return matches.groupBy("set_id").agg(best).select("set_id", "best.*")

@@ -18,14 +18,29 @@ def label_phrases(themes: DataFrame) -> DataFrame:
     return themes.withColumn("phrase", phrase("theme_label")).where("phrase != ''")
 
 
-def label_sized_phrases(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace ``wording`` by one row per run of its words, as ``phrase``, that is as long as some label.
+def label_candidates(texts: DataFrame, keys: list[str], labels: DataFrame) -> DataFrame:
+    """The runs of words in each text's ``wording`` that start like some label and are as long as it.
 
-    An equi-join on the phrase then finds every mention, however many labels there are.
+    Gives the texts' ``keys`` with ``phrase`` and its ``length``, so that an equi-join on the phrase
+    finds every mention. Only pairs of words are looked up at every position, so neither the number
+    nor the length of the labels multiplies the work. The texts are read twice.
     """
-    lengths = labels.agg(F.expr("collect_set(size(split(phrase, ' ')))")).scalar()
-    sized = texts.withColumn("length", lengths).withColumn("length", F.explode("length"))
-    return sized.withColumn("phrase", F.explode(word_runs("wording", F.col("length")))).drop("wording")
+    openings = labels.selectExpr("substring_index(phrase, ' ', 2) AS opening", "size(split(phrase, ' ')) AS length")
+    has_single_words = openings.agg(F.expr("min(length) = 1")).scalar()
+    pairs = word_runs("wording", 2)
+    runs = F.when(has_single_words, F.array(pairs, F.split("wording", " "))).otherwise(F.array(pairs))
+    places = texts.select(*keys, runs.alias("runs")).selectExpr(*keys, "explode_outer(runs) AS run")
+    spans = (
+        lookup(places.selectExpr(*keys, "posexplode(run) AS (at, opening)"), openings.distinct(), "opening")
+        .groupBy(*keys)
+        .agg(F.expr("collect_list((at, length)) AS spans"))
+    )
+    return (
+        texts.join(spans, keys)
+        .selectExpr(*keys, "split(wording, ' ') AS words", "spans")
+        .selectExpr(*keys, "words", "inline(spans)")
+        .selectExpr(*keys, "length", "array_join(slice(words, at + 1, length), ' ') AS phrase")
+    )
 
 
 def suggest_themes(citations: DataFrame, themes: DataFrame) -> DataFrame:
@@ -54,7 +69,7 @@ def _guess_themes(asked: DataFrame, training: DataFrame, themes: DataFrame) -> D
     uses = training.groupBy("theme_id").agg(F.expr("count(*) AS uses"))
     weight = (F.coalesce("uses", F.lit(0)) + _LABEL_WEIGHT).alias("weight")
     labels = checkpoint(label_phrases(themes).join(uses, "theme_id", "left").select("theme_id", "phrase", weight))
-    by_label = checkpoint(_best_guess(label_sized_phrases(asked, labels), labels, doubt=0))
+    by_label = checkpoint(_best_guess(label_candidates(asked, ["citation_id"], labels), labels, doubt=0))
     indirect = training.where("NOT spells_label").selectExpr("theme_id", "wording", "1L AS weight")
     word = F.explode(wording_terms()).alias("phrase")
     clues = indirect.union(labels).select("theme_id", word, "weight")

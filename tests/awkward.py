@@ -138,6 +138,7 @@ MALFORMED = [
     "<article>\x01</article>",
     '<!DOCTYPE article [<!ENTITY e "x">]><article>&e;</article>',
     "<!doctype article><article/>",
+    "<article>𝛼</article> <!DOCTYPE 𝛼 <!DOCTYPE y",
     "<!DOC<!DOCTYPE x>TYPE article><article/>",
 ]
 NOTICES = [

@@ -32,14 +32,14 @@ def test_giant_baskets_count_without_being_paired_up(spark):
     assert_same_rows(similarity.frequent_pairs(members, 3), [(a, a + 1, 3, 3, 3) for a in range(0, 100_000, 2)])
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.7])
-def test_nearest_sets_finds_the_very_best(spark, threshold):
+@pytest.mark.parametrize(("threshold", "long_set"), [(0.3, 256), (0.7, 256), (0.5, 6)])
+def test_nearest_sets_finds_the_very_best(spark, threshold, long_set):
     draw = random.Random(6)
     sets = [{f"w{int(40 * draw.random() ** 3)}" for _ in range(draw.randint(1, 14))} for _ in range(300)]
     sets += [set("abcdefg"), set("abcdefghij")]
     rows = [(at, at % 2 == 0, sorted(tokens)) for at, tokens in enumerate(sets)]
     frame = spark.createDataFrame(rows, "set_id bigint, is_candidate boolean, tokens array<string>")
-    found = similarity.nearest_sets(frame, threshold).collect()
+    found = similarity.nearest_sets(frame, threshold, long_set).collect()
     best = {at: max(jaccard(sets[at], other) for other in sets[::2]) for at in range(1, len(sets), 2)}
     assert {row.set_id: row.similarity for row in found} == {at: s for at, s in best.items() if s >= threshold}
     assert all(row.match_id % 2 == 0 and row.similarity == jaccard(sets[row[0]], sets[row[1]]) for row in found)
