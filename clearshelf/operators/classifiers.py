@@ -53,15 +53,15 @@ def notice_examples(docs: DataFrame) -> DataFrame:
 
 
 def article_examples(docs: DataFrame) -> DataFrame:
-    """Articles labelled by their type, described by the opening of the title and by their build."""
-    facts = ["article_type", "title", "first_page", "last_page", "abstract_count", "reference_count"]
-    terms = """array(
-        concat_ws(' ', 'title', slice(title, 1, 1)),
-        concat_ws(' ', 'title', slice(title, 1, 2)),
-        concat_ws(' ', 'pages', floor(2 * log2(last_page - first_page + 1))),
-        concat_ws(' ', 'references', floor(2 * log2(reference_count + 1))),
-        concat_ws(' ', 'abstract', abstract_count > 0)
-    ) AS terms"""
+    """Articles labelled by their type, described by the words of the title and by their build."""
+    facts = ["article_type", "title", "first_page", "last_page", "abstract_count", "section_count", "reference_count"]
+    terms = """array_union(coalesce(title, array()), array(
+        concat_ws(' ', 'opens with', get(title, 0)),
+        concat_ws(' ', 'page band', floor(2 * log2(last_page - first_page + 1))),
+        concat_ws(' ', 'reference band', floor(2 * log2(reference_count + 1))),
+        concat_ws(' ', 'has abstract', abstract_count > 0),
+        concat_ws(' ', 'has sections', section_count > 0)
+    )) AS terms"""
     return (
         read_articles(docs, *facts)
         .withColumns({"label": empty_to_null(folded("article_type")), "title": words("title")})

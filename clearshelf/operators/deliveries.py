@@ -157,6 +157,28 @@ def files_before_stops(files: DataFrame, stops: DataFrame) -> DataFrame:
     return placed.where(before).select(*files.columns)
 
 
+def contested_public_ids(files: DataFrame, docs: DataFrame) -> DataFrame:
+    """Public ids that deliveries and stored documents place in several repositories.
+
+    ``texts`` counts the different texts delivered under the id: one means a mirror or a plain move.
+    """
+    delivered = files.select(
+        file_public_id().alias("repos_pid"), "repo_label", "file_id", F.expr("unhex(md5(file_text)) AS checksum")
+    )
+    return (
+        delivered.unionByName(docs.select("repos_pid", "repo_label"), allowMissingColumns=True)
+        .groupBy("repos_pid")
+        .agg(
+            F.expr("sort_array(collect_set(repo_label)) AS repositories"),
+            F.expr("min(repo_label) FILTER (WHERE file_id IS NULL) AS stored_in"),
+            F.expr("max_by(repo_label, file_id) AS last_delivered_by"),
+            F.expr("count(file_id) AS deliveries"),
+            F.expr("count(DISTINCT checksum) AS texts"),
+        )
+        .where("size(repositories) > 1")
+    )
+
+
 def listable_files(files: DataFrame) -> DataFrame:
     """The files whose three names each have 3 to 255 bytes, and neither '/' nor a control character."""
     names = F.array(*FOLDER, "file_name")

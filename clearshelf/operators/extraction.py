@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearshelf.functions.json_text import parse_object
 from clearshelf.functions.modes import formatted_value, plain_value
 from clearshelf.functions.xpath import Selection, select_xml
 from clearshelf.operators.rules import Rule
@@ -85,7 +86,7 @@ def compare_groups(docs: DataFrame, rules: Sequence[Rule], old_group: int, new_g
         entries = F.filter("entries", lambda entry: entry["jkey_group"] == group)
         return F.map_from_entries(F.transform(entries, lambda entry: entry.dropFields("jkey_group")))
 
-    both = F.map_zip_with(values_of(old_group), values_of(new_group), lambda _, old, new: F.array(old, new))
+    both = F.map_zip_with(values_of(old_group), values_of(new_group), _both_values)
     return (
         apply_rules(covered_documents(docs, rules), rules)
         .select("doc_id", "repo_label", F.explode(both).alias("jkey", "pair"))
@@ -99,6 +100,26 @@ def compare_groups(docs: DataFrame, rules: Sequence[Rule], old_group: int, new_g
     )
 
 
+def cache_drift(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per repository and key, how the stored cache ``kx`` differs from what the rules give now.
+
+    A cache that is no JSON object holds nothing.
+    """
+    stored = F.coalesce(parse_object("kx", "map<string, string>"), F.create_map())
+    fresh = F.coalesce("metadata", F.create_map())
+    return (
+        with_metadata(docs, rules)
+        .select("repo_label", F.explode(F.map_zip_with(stored, fresh, _both_values)).alias("jkey", "pair"))
+        .groupBy("repo_label", "jkey")
+        .agg(
+            F.expr("count_if(pair[0] = pair[1]) AS current"),
+            F.expr("count_if(pair[0] != pair[1]) AS stale"),
+            F.expr("count_if(pair[0] IS NULL AND pair[1] IS NOT NULL) AS missing"),
+            F.expr("count_if(pair[1] IS NULL) AS obsolete"),
+        )
+    )
+
+
 def count_matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per rule and repository, the covered documents in which the path finds no, one or many nodes."""
     selections, columns = _distinct_selections(rules)
@@ -173,6 +194,10 @@ def profile_paths(docs: DataFrame) -> DataFrame:
     return paths.join(totals, "repo_label").selectExpr(*paths.columns, "documents / total AS document_share")
 
 
+def _both_values(_key: Column, old: Column, new: Column) -> Column:
+    return F.array(old, new)
+
+
 def _distinct_selections(rules: Sequence[Rule]) -> tuple[dict[str, Selection], dict[int, str]]:
     """The valid paths of the rules under column names, each path once, and the column of each rule."""
     selections: dict[str, Selection] = {}

@@ -9,8 +9,9 @@ from clearshelf.functions.keys import law_key, law_repository
 from clearshelf.functions.licenses import BERNE_KEY, license_key, mentioned_key
 from clearshelf.functions.text import folded
 from clearshelf.operators.articles import read_articles, read_delivered_articles
-from clearshelf.operators.joins import registry
+from clearshelf.operators.joins import lookup, registry
 from clearshelf.operators.ordering import first_per_key, runs
+from clearshelf.sources.storage import checkpoint
 
 BERNE_TERM_YEARS = 50
 
@@ -110,13 +111,8 @@ def compare_with_journal(docs: DataFrame, journals: DataFrame, degrees: DataFram
 
 def recover_from_prose(docs: DataFrame) -> DataFrame:
     """For articles without a proper link, the first licence address in a stray href or else in the notice."""
-    per_element = F.transform("stray_hrefs", lambda hrefs: F.array_min(F.transform(hrefs, mentioned_key)))
-    mentions = {
-        "in_attribute": F.get(F.array_compact(per_element), 0),
-        "in_text": F.get(F.array_compact(F.transform("notices", mentioned_key)), 0),
-    }
     unlinked = read_articles(docs, "link", "stray_hrefs", "notices").where("link IS NULL")
-    return unlinked.withColumns(mentions).selectExpr(
+    return _with_mentions(unlinked).selectExpr(
         "doc_id",
         "repo_label",
         """CASE WHEN in_attribute IS NOT NULL THEN 'attribute'
@@ -125,6 +121,32 @@ def recover_from_prose(docs: DataFrame) -> DataFrame:
     )
 
 
+def propose_licenses(docs: DataFrame, journals: DataFrame) -> DataFrame:
+    """For articles without a link, the licence that the best evidence points to, and whether any differs.
+
+    An address in the article's own ``notice`` comes first, then the one licence that all linked
+    copies of the same DOI agree on (``mirror``), then the default of its ``journal``.
+    """
+    facts = read_articles(docs, "link", "link_key", "doi", "issns", "stray_hrefs", "notices")
+    notice_key = "coalesce(in_attribute, in_text) AS notice_key"
+    articles = checkpoint(
+        _with_mentions(facts).selectExpr("doc_id", "repo_label", "doi", "issns", "link", "link_key", notice_key)
+    )
+    mirrors = (
+        articles.where("link_key IS NOT NULL")
+        .groupBy("doi")
+        .agg(F.expr("CASE WHEN min(link_key) = max(link_key) THEN min(link_key) END AS mirror_key"))
+    )
+    return lookup(with_journal(articles.where("link IS NULL"), journals), mirrors, "doi", "left").selectExpr(
+        "doc_id",
+        "repo_label",
+        "coalesce(notice_key, mirror_key, journal_key) AS license_key",
+        """CASE WHEN notice_key IS NOT NULL THEN 'notice' WHEN mirror_key IS NOT NULL THEN 'mirror'
+                WHEN journal_key IS NOT NULL THEN 'journal' ELSE 'none' END AS evidence""",
+        "size(array_distinct(array_compact(array(notice_key, mirror_key, journal_key)))) > 1 AS disputed",
+    )
+
+
 def conflicting_links(docs: DataFrame, degrees: DataFrame) -> DataFrame:
     """Articles with several licence links, and whether these differ in licence or even in degree."""
     links = (
@@ -187,6 +209,13 @@ def stated_license_history(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_mentions(articles: DataFrame) -> DataFrame:
+    """Add the first licence address in ``stray_hrefs``, the smallest within an element, and in ``notices``."""
+    per_element = F.transform("stray_hrefs", lambda hrefs: F.array_min(F.transform(hrefs, mentioned_key)))
+    mentions = {"in_attribute": per_element, "in_text": F.transform("notices", mentioned_key)}
+    return articles.withColumns({name: F.get(F.array_compact(keys), 0) for name, keys in mentions.items()})
+
+
 def _first_license(rows: DataFrame, repositories: DataFrame, own: Mapping[str, Column]) -> DataFrame:
     """Try the row's own key columns in order, then its repository's, and name the origin of the first."""
     candidates = {**own, "repository_key": F.lit("repository"), "berne_key": F.lit("berne")}

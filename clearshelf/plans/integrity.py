@@ -8,7 +8,7 @@ from clearshelf.functions.text import is_blank
 from clearshelf.operators import constraints, laws
 from clearshelf.operators.citations import interpret, once_each
 from clearshelf.operators.constraints import integer, max_length, not_null
-from clearshelf.operators.deliveries import MAX_PUBLIC_ID_LENGTH, with_law_keys
+from clearshelf.operators.deliveries import MAX_PUBLIC_ID_LENGTH, contested_public_ids, with_law_keys
 from clearshelf.operators.registries import LICENSE_LIMITS, REPOSITORY_LIMITS
 from clearshelf.operators.rules import MAX_KEY_LENGTH
 from clearshelf.plans.inputs import stacked
@@ -91,6 +91,12 @@ def fill_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     return laws.fill_missing_cells(tables["law_docs"], tables["repositories"])
 
 
+def public_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find public ids that several repositories claim, where a merge would silently move the document."""
+    tables = Tables(spark, data_dir)
+    return contested_public_ids(tables["xml_files"], tables["docs"])
+
+
 def law_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find public ids under which a load would overwrite one country's law with another's."""
     return laws.shared_public_ids(Tables(spark, data_dir)["law_docs"])

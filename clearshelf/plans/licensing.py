@@ -92,6 +92,12 @@ def prose_license_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return licensing.recover_from_prose(Tables(spark, data_dir).spread("docs"))
 
 
+def missing_license_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a licence for each article without a link, from its notice, its mirrors or its journal."""
+    tables = Tables(spark, data_dir)
+    return licensing.propose_licenses(tables.spread("docs"), tables["journals"])
+
+
 def multi_license_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the articles with several licence links and tell whether the links disagree."""
     tables = Tables(spark, data_dir)

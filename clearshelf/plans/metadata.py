@@ -54,6 +54,12 @@ def rule_change_impact(
     return extraction.compare_groups(tables.spread("docs"), all_rules(tables), old_group, new_group)
 
 
+def metadata_cache_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the cached values that are current, stale, missing or obsolete, to tell whether a refresh is due."""
+    tables = Tables(spark, data_dir)
+    return extraction.cache_drift(tables.spread("docs"), cache_rules(tables))
+
+
 def metadata_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the metadata cache of every stored document after a rule change. Writes ``docs``."""
     docs = with_cached_values(_refresh(Tables(spark, data_dir), output_dir, id_range()))

@@ -65,7 +65,8 @@ class BatchedLoad:
 
     @cached_property
     def _screened(self) -> DataFrame:
-        return screened_files(self.tables, cache_rules(self.tables), self.run_time)
+        files = self.tables.spread("xml_files", MIN_BATCHES)
+        return screened_files(self.tables, cache_rules(self.tables), self.run_time, files)
 
     def _cuts(self) -> list[int]:
         """The last ``file_id`` of every batch but the final one, chosen once and then read back."""

@@ -59,8 +59,8 @@ class Tables:
         """Whether a table is held as a folder tree."""
         return self._locate(name) == f"{self.folder}/{name}"
 
-    def spread(self, name: str) -> DataFrame:
-        """An input table for work that is heavy per row.
+    def spread(self, name: str, batches: int = 1) -> DataFrame:
+        """An input table for work that is heavy per row, to be read at once or in so many batches.
 
         A small table whose scan has too few splits to keep the cores busy is dealt out first. Any other is
         never shuffled for this.
@@ -70,7 +70,7 @@ class Tables:
             return frame
         tasks = min(cores, ceil(size / _MIN_TASK_BYTES))
         splits = (min(file.row_groups(), ceil(file.size() / _MIN_SPLIT_BYTES)) for file in input_files(frame))
-        if any(2 * count > tasks for count in accumulate(splits)):
+        if any(2 * count > tasks * batches for count in accumulate(splits)):
             return frame
         return frame.repartition(tasks, SCHEMAS[name].names[0])
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clearshelf.operators.ordering import first_per_key
+from clearshelf.sources.storage import Location
 from clearshelf.sources.versions import Versions
 
 # State is never dropped, so unless it is known to stay small it belongs on disk rather than in the heap.
@@ -51,40 +53,38 @@ class StreamTable:
     def _writer(self) -> DataStreamWriter:
         return self.rows.writeStream.format("parquet").option("path", f"{self.output_dir}/rows")
 
+    def _no_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.rows.schema).parquet()
+
 
 class MergedTable(StreamTable):
     """A table with one row per key, into which ``merge`` folds every batch.
 
-    ``merge`` must give the same result in any grouping of the rows. A batch commits only its own
-    ``changes``, so its cost does not grow with the table; every so many batches the ``whole`` table is
-    written too, and reading merges that with the changes since. If the rows have a ``reason``, those
-    that give one go to the batch's ``quarantine`` instead.
+    ``merge`` must give the same result in any grouping of the rows. Every batch commits its own
+    ``changes``. It also writes the ``whole`` merged table if the changes since the last such write
+    have reached a share of its size, or come from many batches. So a small batch does not rewrite a
+    large table, and reading merges only what is pending. If the rows have a ``reason``, those that
+    give one go to the batch's ``quarantine`` instead.
     """
 
     output_mode = "append"
+    rewrite_share = 0.25
+    max_pending_batches = 200
 
-    def __init__(
-        self, rows: DataFrame, output_dir: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 20
-    ):
+    def __init__(self, rows: DataFrame, output_dir: str, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(rows, output_dir)
         self.merge = merge
-        self.compact_every = compact_every
         self.batches = Versions(self.spark, f"{output_dir}/batches")
 
     def read(self) -> DataFrame:
-        return self._merged([])
+        return self._merged(self._parts())
 
     def quarantine(self) -> DataFrame:
         """The rows that all committed batches have set aside."""
-        return self.batches.read_all("quarantine", self._schema())
-
-    def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.commit_batch)
-
-    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.merge(batch)
+        return self.batches.read_all("quarantine", self._schema)
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one batch to the table, unless it is there already."""
         if batch_id < self.batches.next_number():
             # The stop came after the commit. The batch is still run, for Spark to save its state.
             batch.write.format("noop").mode("append").save()
@@ -92,21 +92,33 @@ class MergedTable(StreamTable):
         with self.batches.commit(batch_id) as output:
             write = output.write_screened if "reason" in batch.columns else output.write
             write("changes", self._changes(batch, batch_id))
-            if (batch_id + 1) % self.compact_every == 0:
-                output.write("whole", self._merged([output.path("changes")]))
+            parts = [output.path("changes"), *self._parts()]
+            *pending, base = [Location(self.spark, path).size() for path in parts]
+            if len(pending) >= self.max_pending_batches or sum(pending) > self.rewrite_share * base:
+                output.write("whole", self._merged(parts))
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.commit_batch)
 
-    def _merged(self, uncommitted: list[str]) -> DataFrame:
-        paths = list(uncommitted)
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.merge(batch)
+
+    def _parts(self) -> list[str]:
+        """The paths that make up the table: the pending changes, newest first, and last what they build on."""
+        paths = []
         for _, batch in self.batches.newest_first():
             if "whole" in batch:
-                paths.append(batch.path("whole"))
-                break
+                return [*paths, batch.path("whole")]
             paths.append(batch.path("changes"))
-        rows = self.spark.read.schema(self._schema()).parquet(*paths)
+        return paths
+
+    def _merged(self, paths: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self._schema).parquet(*paths)
         return self.merge(rows) if len(paths) > 1 else rows
 
+    @cached_property
     def _schema(self) -> StructType:
-        return self._changes(self.spark.read.schema(self.rows.schema).parquet(), 0).schema
+        return self._changes(self._no_rows(), 0).schema
 
 
 class UpdatedTable(MergedTable):
@@ -114,8 +126,8 @@ class UpdatedTable(MergedTable):
 
     output_mode = "update"
 
-    def __init__(self, rows: DataFrame, output_dir: str, keys: list[str], compact_every: int = 20):
-        super().__init__(rows, output_dir, lambda rows: first_per_key(rows, keys, F.desc("batch_id")), compact_every)
+    def __init__(self, rows: DataFrame, output_dir: str, keys: list[str]):
+        super().__init__(rows, output_dir, lambda rows: first_per_key(rows, keys, F.desc("batch_id")))
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")
@@ -141,13 +153,10 @@ class MatchedTable(StreamTable):
         self.batches = Versions(self.spark, f"{output_dir}/batches")
 
     def read(self) -> DataFrame:
-        nothing = self.spark.read.schema(self.rows.schema).parquet()
-        return self.batches.read_all("matches", self.match(nothing, nothing).schema)
-
-    def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.foreachBatch(self.commit_batch)
+        return self.batches.read_all("matches", self.match(self._no_rows(), self._no_rows()).schema)
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the rows and matches of one batch, unless they are there already."""
         first, last = batch.agg(F.min("micros"), F.max("micros")).first()
         if first is None or batch_id < self.batches.next_number():
             return
@@ -156,6 +165,9 @@ class MatchedTable(StreamTable):
         with self.batches.commit(batch_id) as output:
             output.write("matches", self.match(output.write("seen", self.unseen(batch, earlier)), earlier))
 
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self.commit_batch)
+
 
 def _state_layout(spark: SparkSession, input_bytes: int | None) -> dict[str, str]:
     if input_bytes is None or input_bytes > SMALL_INPUT_BYTES:

@@ -192,6 +192,17 @@ def prose_license_recovery(data):
             yield row.doc_id, row.repo_label, *(first(options) or ("none", None))
 
 
+def missing_license_proposals(data):
+    in_notice = {row[0]: row[-1] for row in prose_license_recovery(data)}
+    for row in articles(data):
+        if not row.links:
+            mirrored = {copy.link_key for copy in articles(data) if row.doi and copy.doi == row.doi} - {None}
+            mirror_key = first(mirrored) if len(mirrored) == 1 else None
+            clues = [(in_notice[row.doc_id], "notice"), (mirror_key, "mirror"), (row.journal_key, "journal")]
+            found = [clue for clue in clues if clue[0]]
+            yield row.doc_id, row.repo_label, *(first(found) or (None, "none")), len(dict(found)) > 1
+
+
 def multi_license_conflicts(data):
     for row in articles(data):
         if len(row.links) > 1:

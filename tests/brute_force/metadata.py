@@ -1,9 +1,9 @@
 """Rules, extraction and the loads of XML files."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from functools import cache
-from json import dumps
+from json import dumps, loads
 from types import SimpleNamespace
 
 from clearshelf.plans.registries_sql import RULE_LOAD_SQL
@@ -148,6 +148,28 @@ def extract_metadata(data):
             yield from ((doc.doc_id, group, *item) for item in extracted(data, doc.xcontent, doc.dtd_id, group).items())
 
 
+def public_id_collisions(data):
+    stored = {doc.repos_pid: doc.repo_label for doc in data.docs}
+    for pid, files in grouped(screened(data), public_id).items():
+        labels = sorted({stored.get(pid), *[file.repo_label for file in files]} - {None})
+        if len(labels) > 1:
+            delivered = {file.file_text for file in files} - {None}
+            yield pid, labels, stored.get(pid), files[-1].repo_label, len(files), len(delivered)
+
+
+def metadata_cache_drift(data):
+    states = defaultdict(Counter)
+    for doc in data.docs:
+        stored = loads(doc.kx) if doc.kx and doc.kx.endswith("}") else {}
+        fresh = extracted(data, doc.xcontent, doc.dtd_id)
+        for key in {*stored, *fresh}:
+            compared = "current" if stored.get(key) == fresh.get(key) else "stale"
+            state = "obsolete" if key not in fresh else "missing" if key not in stored else compared
+            states[doc.repo_label, key][state] += 1
+    for group, counts in states.items():
+        yield *group, counts["current"], counts["stale"], counts["missing"], counts["obsolete"]
+
+
 def metadata_refresh(data):
     covered = {dtd_id for rule in rules(data) if rule.jkey_group == 1 for dtd_id in rule.dtd_ids}
     for doc in data.docs:

@@ -62,14 +62,15 @@ def law(line_id, days):
 def test_documents_survive_reversed_arrival_a_repeated_batch_and_compaction(spark, odd, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path, "xml_files")
     table = deliveries.keep_documents(inbox.stream, Tables(spark, odd.folder), f"{tmp_path}/out")
-    table.compact_every = 2
     files = [vars(file) for file in sorted(odd.xml_files, key=lambda file: -file.file_id)]
     assert table.read().isEmpty()
     inbox.receive(*files[:70])
     stop_just_after_a_commit(table, monkeypatch)
-    for wave in (files[70:150], files[150:]):
-        inbox.receive(*wave)
-        catch_up(table)
+    inbox.receive(*files[70:150])
+    catch_up(table)
+    table.rewrite_share = 100
+    inbox.receive(*files[150:])
+    catch_up(table)
     assert ["whole" in batch for _, batch in table.batches.newest_first()] == [False, True, False]
     winners = metadata.winners(odd)
     expected = [(pid, file_id, count, winners[pid].body) for pid, file_id, *_, count in metadata.stream_doc_upsert(odd)]
