@@ -25,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=getdoc(job).partition("\n")[0], description=getdoc(job))
-        command.add_argument("data_dir", help="folder of input tables, or the output folder of an earlier job")
+        command.add_argument("data_dir", nargs="+", help="folders of input tables or of earlier output, in order")
         command.add_argument("--result", help="new folder for the whole result as Parquet, instead of a preview")
         for parameter in list(signature(job).parameters.values())[2:]:
             command.add_argument(

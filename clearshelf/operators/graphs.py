@@ -18,9 +18,6 @@ _SHORTCUT_DEGREE = 16
 
 _STEPS_PER_CHECKPOINT = 5
 
-# Stated up front, this is not inferred for only some uses of a step, so all of them share its shuffle.
-_BOTH_ENDS = "node IS NOT NULL AND target IS NOT NULL"
-
 
 def follow_links(links: DataFrame) -> DataFrame:
     """From rows of a node and its one target or null: each node, the root it leads to, and the hops.
@@ -85,7 +82,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     0, 1, 2, ... steps. Those flows do not depend on the weights, and after the first step they touch
     only nodes with an incoming edge.
     """
-    edges = quick_checkpoint(edges.toDF("node", "target").where(_BOTH_ENDS))
+    edges = checkpoint(edges.toDF("node", "target"))
     nodes = checkpoint(
         edges.selectExpr("stack(2, node, true, target, false) AS (node, outgoing)")
         .groupBy("node")
@@ -105,8 +102,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 def _flows(shares: DataFrame, steps: int) -> Iterator[DataFrame]:
     """What arrives at each node in each ``step`` if all start with one unit, a few steps per frame."""
-    onward = checkpoint(shares.where("edges_in > 0").select("node", "target", "share"))
-    onward = quick_checkpoint(onward.where(_BOTH_ENDS))
+    # The first checkpoint measures these edges for the planner; the second is the one scanned at every step.
+    onward = quick_checkpoint(checkpoint(shares.where("edges_in > 0").select("node", "target", "share")))
     moving = shares.withColumn("flow", F.lit(1.0))
     for first in range(1, steps + 1, _STEPS_PER_CHECKPOINT):
         last, arrivals = min(first + _STEPS_PER_CHECKPOINT - 1, steps), []
@@ -124,6 +121,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _relax(state: DataFrame) -> DataFrame:
+    """One pass over rows of ``node``, ``target`` and ``steps``. Every shortest distance stays as it is."""
     degrees = state.groupBy("node").agg(F.expr("count(target) AS degree"))
     sized = lookup(state, degrees, "node")
     # A successor offers its distance, its edges if they are few, and an edge of no length to itself.
@@ -132,6 +130,7 @@ def _relax(state: DataFrame) -> DataFrame:
         .union(degrees.selectExpr("node", "node", "0L", "degree"))
         .toDF("target", "next", "next_steps", "next_degree")
     )
+    # The distance is always taken. With a shortcut so are its edges, and otherwise the one to itself.
     shortcut = (F.col("next_degree") <= 1) | (F.expr("degree * next_degree") <= _SHORTCUT_DEGREE)
     taken = F.isnull("next") | (F.expr("next != node") & (F.expr("next_steps > 0") == shortcut))
     extended = sized.join(offers, "target").where(taken).selectExpr("node", "next", "steps + next_steps")

@@ -46,9 +46,10 @@ def theme_mentions(docs: DataFrame, themes: DataFrame) -> DataFrame:
     paragraphs = read_paragraphs(docs).select("doc_id", "paragraph", phrase("text").alias("wording"))
     return (
         label_candidates(checkpoint(paragraphs), ["doc_id", "paragraph"], labels)
-        .join(labels, "phrase")
-        .groupBy("doc_id", "theme_id")
+        .groupBy("doc_id", "phrase")
         .agg(F.expr("count(*) AS mentions"), F.expr("min(paragraph) AS first_paragraph"))
+        .join(labels, "phrase")
+        .select("doc_id", "theme_id", "mentions", "first_paragraph")
     )
 
 

@@ -48,16 +48,18 @@ def number_in_groups(frame: DataFrame, keys: list[str], order: list[str]) -> Dat
     return numbered.join(firsts, keys).select(*frame.columns, F.expr("_number - _first + 1 AS position"))
 
 
-def runs(frame: DataFrame, key: str, sequence: str, value: str, block_bits: int = 16) -> DataFrame:
+def runs(frame: DataFrame, key: str, sequence: str, value: str) -> DataFrame:
     """Number, as ``run``, the stretches of rows of each key in which ``value`` stays the same.
 
-    ``sequence`` is a unique integer. Rows are first compared within blocks of successive sequence
-    numbers, and only one summary per block is ordered across the whole key. Null equals null.
+    ``sequence`` is unique, and null equals null. The rows are cut into even ranges of key and sequence
+    and compared within those. Only one summary per range is ordered across a whole key.
     """
     in_block = Window.partitionBy(key, "_block").orderBy(sequence)
     differs = (F.row_number().over(in_block) > 1) & ~F.col(value).eqNullSafe(F.lag(value).over(in_block))
     rows = checkpoint(
-        frame.withColumn("_block", F.shiftright(sequence, block_bits))
+        checkpoint(frame)
+        .repartitionByRange(key, sequence)
+        .withColumn("_block", F.spark_partition_id())
         .withColumn("_differs", differs)
         .withColumn("_changes", F.count_if("_differs").over(in_block))
     )

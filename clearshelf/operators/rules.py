@@ -76,8 +76,7 @@ def check_rules(xpath_rules: DataFrame, dtds: DataFrame) -> DataFrame:
         for column in ("jkey", "xpath_str")
     ]
     reason = F.coalesce("fault", F.when(F.least(*first_alike) < F.col("line_id"), "duplicate"))
-    columns = ["line_id", "jkey_group", "jkey", "transducer", "xpath_str", "dtd_ids", "bindings"]
-    return typed.withColumn("fault", fault).select(*columns, reason.alias("reason"))
+    return typed.withColumn("fault", fault).select(*xpath_rules.columns, "dtd_ids", "bindings", reason.alias("reason"))
 
 
 def collect_rules(loaded: DataFrame) -> list[Rule]:

@@ -1,4 +1,4 @@
-"""Batch jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
+"""Batch jobs. Each takes a session and the folders of input tables, and returns a DataFrame.
 
 Jobs that publish tables also take ``output_dir`` and add one version to it. Without it they write to
 a new folder under ``spark.checkpoint.dir``.

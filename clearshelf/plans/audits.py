@@ -8,13 +8,13 @@ from clearshelf.operators.articles import suspected_letters
 from clearshelf.operators.extraction import covered_documents, with_cached_values, with_metadata
 from clearshelf.operators.merging import drop_replaced
 from clearshelf.plans.inputs import cache_rules, screened_files
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 _IDENTITY = ["doc_id", "repo_label", "repos_pid"]
 
 
-def doc_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def doc_listing(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the id, public id, type and title of every stored document that has XML."""
     tables = Tables(spark, data_dir)
     rules = cache_rules(tables, ["article_type", "article_title"])
@@ -22,19 +22,19 @@ def doc_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "repos_pid", "metadata.article_type", "metadata.article_title")
 
 
-def research_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def research_abstracts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Return the first abstract of every research article, with its markup and as text."""
     found = _first_element(Tables(spark, data_dir), "article_type", "research-article", "//front//abstract[1]")
     return found.selectExpr(*_IDENTITY, "first.xml AS abstract_xml", "first.text AS abstract_text", "first.elements")
 
 
-def missing_license_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_license_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find stored articles without a machine-readable licence, with their licence element for a curator."""
     found = _first_element(Tables(spark, data_dir), "license_url", "", "//front//permissions[1]/license[1]")
     return found.selectExpr(*_IDENTITY, "xcontent", "first.xml AS license_xml", "first.text AS license_text")
 
 
-def harvest_license_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def harvest_license_audit(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Go from raw deliveries to each repository's share of articles without a machine-readable licence.
 
     Writes ``harvested`` (metadata only: no body is shuffled or stored), ``review_list`` and ``quarantine``.
@@ -56,7 +56,7 @@ def harvest_license_audit(spark: SparkSession, data_dir: str, output_dir: str |
     return counts.selectExpr("*", "try_divide(missing, audited) AS missing_share")
 
 
-def article_type_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_type_suspects(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Flag articles labelled as research that look like letters."""
     return suspected_letters(Tables(spark, data_dir).spread("docs"))
 

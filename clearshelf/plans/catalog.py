@@ -14,8 +14,8 @@ from clearshelf.plans.inputs import stacked
 from clearshelf.session import run_together
 from clearshelf.sources.schemas import SCHEMAS
 from clearshelf.sources.standard_dtds import standard_dtds
-from clearshelf.sources.tables import Tables
-from clearshelf.sources.versions import Versions, publish
+from clearshelf.sources.tables import Folders, Tables
+from clearshelf.sources.versions import publish
 
 # The registry feeds of a reload with the tables they fill, then all its inputs in load order.
 _REGISTRY_TABLES = {
@@ -49,14 +49,14 @@ def register_views(tables: Tables, *names: str) -> None:
         (tables[name] if name in SCHEMAS else tables.written(name)).createOrReplaceTempView(name)
 
 
-def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_scan(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Register ``repositories``, ``dtds`` and ``docs`` as views, and list the registries with their use."""
     register_views(Tables(spark, data_dir), "repositories", "dtds", "docs")
     return spark.sql(REGISTRY_USE)
 
 
 def catalog_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Rebuild the whole catalogue as a new version, and account for every input row.
 
@@ -95,10 +95,9 @@ def catalog_reload(
 
 
 def _kept_dtds(tables: Tables, output_dir: str | None) -> DataFrame:
-    if "dtds" in tables:
-        return tables["dtds"]
-    previous = Versions(tables.spark, output_dir).latest() if output_dir else None
-    return previous["dtds"] if previous else standard_dtds(tables.spark)
+    if "dtds" not in tables and output_dir:
+        tables = Tables(tables.spark, output_dir)
+    return tables["dtds"] if "dtds" in tables else standard_dtds(tables.spark)
 
 
 def _documents(tables: Tables, dtds: DataFrame, rules: list[Rule], run_time: datetime) -> DataFrame:
@@ -129,4 +128,5 @@ def _account(tables: Tables, rejected: DataFrame, stored: DataFrame) -> DataFram
             F.expr("count_if(outcome = 'read') - count_if(outcome IN ('rejected', 'stored')) AS rows_replaced"),
             F.expr("count_if(outcome = 'stored') AS rows_stored"),
         )
+        .sort("step")
     )

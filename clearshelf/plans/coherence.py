@@ -7,70 +7,70 @@ from clearshelf.operators import citations, law_texts
 from clearshelf.operators.implied_licenses import infer_implied_licenses
 from clearshelf.operators.licensing import with_degree
 from clearshelf.plans.inputs import degrees, licensed_laws
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 
 
-def citation_coherence(spark: SparkSession, data_dir: str, threshold: int = OPEN_DEGREE) -> DataFrame:
+def citation_coherence(spark: SparkSession, data_dir: Folders, threshold: int = OPEN_DEGREE) -> DataFrame:
     """Find the open laws that oblige their readers to use something closed."""
     tables = Tables(spark, data_dir)
     laws = with_degree(licensed_laws(tables), degrees(tables))
     return citations.law_coherence(laws, tables.spread("citations"), threshold)
 
 
-def theme_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_usage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the laws that cite each theme, by rule and mechanism, keeping uncited themes."""
     tables = Tables(spark, data_dir)
     return citations.usage_by_theme(tables["themes"], tables.spread("citations"))
 
 
-def jurisdiction_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+def jurisdiction_coherence(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Roll dependence on closed themes up from towns to regions and countries."""
     return citations.roll_up_jurisdictions(Tables(spark, data_dir).spread("citations"))
 
 
-def top_closed_themes(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_closed_themes(spark: SparkSession, data_dir: Folders, limit: int = 10) -> DataFrame:
     """Rank each country's closed themes by the laws they bind, and count the laws that opening one frees."""
     tables = Tables(spark, data_dir)
     return citations.most_binding_themes(tables["citations"], tables["themes"], limit)
 
 
-def theme_openness_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_openness_conflicts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the themes that some citations record as open and others as closed."""
     return citations.disputed_themes(Tables(spark, data_dir).spread("citations"))
 
 
-def theme_cocitation(spark: SparkSession, data_dir: str, min_laws: int = 3) -> DataFrame:
+def theme_cocitation(spark: SparkSession, data_dir: Folders, min_laws: int = 3) -> DataFrame:
     """Find the pairs of themes that the same laws require, which would have to be opened together."""
     return citations.themes_required_together(Tables(spark, data_dir)["citations"], min_laws)
 
 
-def transitive_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+def transitive_coherence(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the laws that depend on a closed theme only through a chain of other obligatory laws."""
     tables = Tables(spark, data_dir)
     return citations.inherited_blocks(tables["citations"], tables["themes"])
 
 
 def law_influence_rank(
-    spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
+    spark: SparkSession, data_dir: Folders, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Rank laws by how much other legislation leans on them, to decide whose openness to check first."""
     tables = Tables(spark, data_dir)
     return citations.influence(tables["citations"], tables["themes"], iterations, damping)
 
 
-def law_theme_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def law_theme_mentions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find where the full text of a stored law names a known theme."""
     tables = Tables(spark, data_dir)
     return law_texts.theme_mentions(tables.spread("docs"), tables["themes"])
 
 
-def law_citation_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def law_citation_extraction(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Turn law texts into citation records with passage, theme, mechanism and rule, vague ones included."""
     tables = Tables(spark, data_dir)
     return law_texts.extract_citations(tables.spread("docs"), tables["themes"], tables.spread("citations"))
 
 
-def implied_license_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_license_inference(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Infer from each country's laws the public licence of its official texts, with the passages for it."""
     tables = Tables(spark, data_dir)
     return infer_implied_licenses(tables.spread("docs"), tables["repositories"], tables["license_feed"])

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clearshelf.operators import estimates
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 
-def approx_theme_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_theme_reach(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Estimate how many laws cite each theme, by month and overall. Writes the mergeable ``law_sketches``."""
     tables = Tables(spark, data_dir)
     with publish(tables, output_dir) as output:
@@ -15,18 +15,18 @@ def approx_theme_reach(spark: SparkSession, data_dir: str, output_dir: str | Non
     return estimates.reach_from_sketches(sketches)
 
 
-def approx_repository_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_repository_overlap(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate how many works each pair of repositories has in common."""
     return estimates.repository_overlap(Tables(spark, data_dir).spread("docs"))
 
 
-def file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_size_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate typical and extreme file sizes per repository, to spot stubs and to size a load."""
     return estimates.size_quantiles(Tables(spark, data_dir)["xml_files"])
 
 
 def linked_share_estimate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 400, seed: int = 0
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, size: int = 400, seed: int = 0
 ) -> DataFrame:
     """Estimate each repository's share of linked licences from a random sample. Writes ``sample``."""
     tables = Tables(spark, data_dir)

@@ -9,12 +9,12 @@ from clearshelf.operators.joins import registry
 from clearshelf.operators.licensing import with_degree
 from clearshelf.plans.inputs import degrees
 from clearshelf.sources.data_packages import read_resource, write_package
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 
 def open_corpus_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: int = OPEN_DEGREE
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, threshold: int = OPEN_DEGREE
 ) -> DataFrame:
     """Publish the articles whose own licence link is open; a journal's default is not certain enough.
 
@@ -31,7 +31,7 @@ def open_corpus_export(
         return output.write("manifest", exported.selectExpr(*listed, *checksums))
 
 
-def package_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def package_export(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Publish the catalogue's index as a data package of CSV files, and read it back by its descriptor."""
     tables = Tables(spark, data_dir)
     labels = registry(tables["dtds"].select("dtd_id", "dtd_label"))

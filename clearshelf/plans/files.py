@@ -8,17 +8,17 @@ from clearshelf.operators import deliveries, packages
 from clearshelf.operators.ordering import number_in_groups, top_per_group
 from clearshelf.plans.inputs import screened_files, stacked
 from clearshelf.sources.folders import read_xml_tree, write_xml_tree
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 
-def doctype_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def doctype_split(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Separate each file's DOCTYPE, which names its document type, from the body that gets stored."""
     files = deliveries.split_doctype(Tables(spark, data_dir)["xml_files"])
     return files.select("file_id", "doctype", "declarations", "body")
 
 
-def xml_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def xml_validate(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Tell usable files from empty and malformed ones. Writes ``xml_files`` and ``quarantine``."""
     tables = Tables(spark, data_dir)
     files = tables.spread("xml_files")
@@ -28,7 +28,7 @@ def xml_validate(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return usable.selectExpr("*", "'ok' AS status").union(rejected).select("file_id", "status", "root_name", "problem")
 
 
-def resolve_repository(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_repository(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Look up the repository of every delivered file and law record by its exact label."""
     tables = Tables(spark, data_dir)
     labels = {
@@ -40,7 +40,7 @@ def resolve_repository(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resolve_dtd(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_dtd(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List each doctype that deliveries use, with its DTD, to show which ones the registry still lacks."""
     tables = Tables(spark, data_dir)
     doctypes = deliveries.split_doctype(tables["xml_files"]).groupBy("doctype")
@@ -50,7 +50,7 @@ def resolve_dtd(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resolve_repository_and_dtd(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_repository_and_dtd(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Look up each delivered file's repository and document type, whether or not it is well-formed."""
     tables = Tables(spark, data_dir)
     files = deliveries.with_repository(deliveries.split_doctype(tables["xml_files"]), tables["repositories"])
@@ -58,7 +58,7 @@ def resolve_repository_and_dtd(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.with_dtd(files, tables["dtds"]).select("file_id", "repo_name", "dtd_id", "matched_by", status)
 
 
-def xml_corpus_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def xml_corpus_scan(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Inventory a ``domain/repository/file`` tree: each file's public id, size and checksum.
 
     Deliveries that come as a table are first unpacked into the tree they describe, ``xml_files`` in
@@ -73,7 +73,7 @@ def xml_corpus_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     return deliveries.inventory(read_xml_tree(spark, tree, numbered=False))
 
 
-def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count what each CSV resource and each XML folder offers, how much is blank and how much is usable."""
     tables = Tables(spark, data_dir)
     records = packages.count_records(packages.read_records(packages.check_headers(tables["package_files"])))
@@ -86,7 +86,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("kind", {"csv": records.drop("file_id").toDF(*columns), "xml": files.toDF(*columns)})
 
 
-def sample_per_source(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def sample_per_source(spark: SparkSession, data_dir: Folders, limit: int = 10) -> DataFrame:
     """Take the first records of each repository for a trial load; a limit of 0 takes all."""
     tables = Tables(spark, data_dir)
     files = tables["xml_files"].select("repo_label", "file_id", "file_name", "file_name")

@@ -12,17 +12,17 @@ from clearshelf.operators.deliveries import MAX_PUBLIC_ID_LENGTH, contested_publ
 from clearshelf.operators.registries import LICENSE_LIMITS, REPOSITORY_LIMITS
 from clearshelf.operators.rules import MAX_KEY_LENGTH
 from clearshelf.plans.inputs import stacked
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 
 
-def array_fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def array_fk_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check that each law's list of cited themes holds only known ids, each once."""
     tables = Tables(spark, data_dir)
     elements = once_each(tables.spread("citations"), "law_key", "theme_id")
     return constraints.check_id_lists(elements, "law_key", "theme_id", tables["themes"])
 
 
-def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the values that point to no parent row, across the catalogue and its feeds."""
     tables = Tables(spark, data_dir)
     labels, law_keys = tables["repositories"].select("repo_label"), tables["law_docs"].select(law_key())
@@ -46,7 +46,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("reference", reports)
 
 
-def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_key_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the keys that incoming feeds repeat, before a load lets the last row win."""
     tables = Tables(spark, data_dir)
     keys = {
@@ -61,7 +61,7 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("constraint_name", reports).select("constraint_name", *parts, "row_count", "first_id", "last_id")
 
 
-def column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count not-null, length and integer violations in the incoming feeds, column by column."""
     tables = Tables(spark, data_dir)
     law_checks = [
@@ -85,23 +85,23 @@ def column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("table_name", reports)
 
 
-def fill_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_blanks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Replace the null or empty cells of law records with their defaults."""
     tables = Tables(spark, data_dir)
     return laws.fill_missing_cells(tables["law_docs"], tables["repositories"])
 
 
-def public_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_id_collisions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find public ids that several repositories claim, where a merge would silently move the document."""
     tables = Tables(spark, data_dir)
     return contested_public_ids(tables["xml_files"], tables["docs"])
 
 
-def law_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def law_id_collisions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find public ids under which a load would overwrite one country's law with another's."""
     return laws.shared_public_ids(Tables(spark, data_dir)["law_docs"])
 
 
-def law_url_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def law_url_consistency(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check each law record against the identifier in its own address."""
     return laws.compare_with_address(Tables(spark, data_dir)["law_docs"])

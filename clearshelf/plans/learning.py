@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from clearshelf.operators import classifiers
 from clearshelf.operators.themes import suggest_themes
 from clearshelf.sources.storage import checkpoint
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 
-def license_prose_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def license_prose_classifier(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Predict the licence of articles that state it only in prose, from notices that come with a link."""
     tables = Tables(spark, data_dir)
     predictions = _learn(tables, output_dir, classifiers.notice_examples(tables.spread("docs")))
     return predictions.select("doc_id", "label", "split", "predicted", "confidence")
 
 
-def article_type_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def article_type_classifier(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Predict article types, to fill in missing ones and to dispute letters labelled as research."""
     tables = Tables(spark, data_dir)
     return _learn(tables, output_dir, classifiers.article_examples(tables.spread("docs"))).selectExpr(
@@ -26,7 +26,7 @@ def article_type_classifier(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def citation_rule_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def citation_rule_classifier(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Predict from its wording whether a citation is obligatory, where curators left the rule out."""
     tables = Tables(spark, data_dir)
     predictions = _learn(tables, output_dir, classifiers.rule_examples(tables.spread("citations")))
@@ -35,7 +35,7 @@ def citation_rule_classifier(spark: SparkSession, data_dir: str, output_dir: str
     return chances.selectExpr("citation_id", "label", "split", rule, "p_obligation")
 
 
-def citation_theme_linker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def citation_theme_linker(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Suggest the cited theme for citations that have a passage but no usable theme id."""
     tables = Tables(spark, data_dir)
     with publish(tables, output_dir) as output:

@@ -8,11 +8,11 @@ from clearshelf.operators import journals, licensing, notices, openness
 from clearshelf.operators.articles import read_articles
 from clearshelf.operators.licensing import with_degree
 from clearshelf.plans.inputs import degrees, licensed_articles, licensed_laws, stacked
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 
-def license_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_normalize(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Map every licence spelling in use to its key, family and openness degree."""
     tables = Tables(spark, data_dir)
     spellings = {
@@ -24,14 +24,14 @@ def license_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return licensing.normalize_spellings(stacked("source", spellings), degrees(tables))
 
 
-def effective_license(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_license(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Decide each article's licence: its own, its journal's, its repository's or the treaty's."""
     tables = Tables(spark, data_dir)
     articles = with_degree(licensed_articles(tables), degrees(tables))
     return articles.select("doc_id", "repo_label", "jou_id", "origin", "license_key", "degree")
 
 
-def law_effective_license(spark: SparkSession, data_dir: str) -> DataFrame:
+def law_effective_license(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Decide each law's licence: stated, inferred, its repository's or the treaty's."""
     tables = Tables(spark, data_dir)
     laws = with_degree(licensed_laws(tables), degrees(tables))
@@ -39,7 +39,7 @@ def law_effective_license(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def openness_profile(
-    spark: SparkSession, data_dir: str, position: int = 1, threshold: int = OPEN_DEGREE
+    spark: SparkSession, data_dir: Folders, position: int = 1, threshold: int = OPEN_DEGREE
 ) -> DataFrame:
     """Measure how open each repository is, by the degree at ``position`` of its documents' families."""
     tables = Tables(spark, data_dir)
@@ -49,7 +49,7 @@ def openness_profile(
     return openness.profile(documents, ["area", "repo_label"], threshold)
 
 
-def license_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_distribution(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the articles and laws of each repository, and all journals, by licence and origin."""
     tables = Tables(spark, data_dir)
     columns = ["repo_label AS group_label", "license_key", "origin"]
@@ -63,82 +63,82 @@ def license_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return openness.distribution(stacked("scope", scopes), ["scope", "group_label"])
 
 
-def license_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_coherence(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare each article's own licence with its journal's default."""
     tables = Tables(spark, data_dir)
     return licensing.compare_with_journal(tables.spread("docs"), tables["journals"], degrees(tables))
 
 
-def openness_trend(spark: SparkSession, data_dir: str, threshold: int = OPEN_DEGREE) -> DataFrame:
+def openness_trend(spark: SparkSession, data_dir: Folders, threshold: int = OPEN_DEGREE) -> DataFrame:
     """Follow each repository's share of open articles by year of publication."""
     tables = Tables(spark, data_dir)
     return openness.trend(with_degree(licensed_articles(tables, "pub_year"), degrees(tables)), threshold)
 
 
-def berne_term_expiry(spark: SparkSession, data_dir: str, audit_year: int = DEFAULT_RUN_TIME.year) -> DataFrame:
+def berne_term_expiry(spark: SparkSession, data_dir: Folders, audit_year: int = DEFAULT_RUN_TIME.year) -> DataFrame:
     """Find the articles under the treaty's implied licence whose term since publication has run out."""
     return licensing.berne_terms(licensed_articles(Tables(spark, data_dir), "pub_year"), audit_year)
 
 
-def reference_openness(spark: SparkSession, data_dir: str, threshold: int = OPEN_DEGREE) -> DataFrame:
+def reference_openness(spark: SparkSession, data_dir: Folders, threshold: int = OPEN_DEGREE) -> DataFrame:
     """Measure how far each open article rests on cited works that are not open."""
     tables = Tables(spark, data_dir)
     articles = with_degree(licensed_articles(tables, "doi", "cited_dois"), degrees(tables))
     return openness.cited_work_openness(articles, threshold)
 
 
-def prose_license_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def prose_license_recovery(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Recover licences from addresses in the prose or stray attributes of articles without a proper link."""
     return licensing.recover_from_prose(Tables(spark, data_dir).spread("docs"))
 
 
-def missing_license_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_license_proposals(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Propose a licence for each article without a link, from its notice, its mirrors or its journal."""
     tables = Tables(spark, data_dir)
     return licensing.propose_licenses(tables.spread("docs"), tables["journals"])
 
 
-def multi_license_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_license_conflicts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the articles with several licence links and tell whether the links disagree."""
     tables = Tables(spark, data_dir)
     return licensing.conflicting_links(tables.spread("docs"), degrees(tables))
 
 
-def mirror_license_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_license_conflicts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the works that are stored more than once and tell whether their copies state one licence."""
     return licensing.conflicting_mirrors(Tables(spark, data_dir).spread("docs"))
 
 
-def license_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def license_history(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Build each article's history of stated licences from its deliveries. Writes ``license_history``."""
     tables = Tables(spark, data_dir)
     with publish(tables, output_dir) as output:
         return output.write("license_history", licensing.stated_license_history(tables.spread("xml_files")))
 
 
-def journal_default_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_default_review(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check each journal's listed default against its articles, and propose one where it is missing."""
     tables = Tables(spark, data_dir)
     return journals.review_defaults(tables.spread("docs"), tables["journals"])
 
 
-def journal_license_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_license_switches(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Reconstruct the periods in which each journal mostly used one licence."""
     tables = Tables(spark, data_dir)
     return journals.license_periods(tables.spread("docs"), tables["journals"])
 
 
-def journal_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_identity(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Group print, electronic and former ISSNs into journals, so that an unlisted one finds its default."""
     tables = Tables(spark, data_dir)
     return journals.group_issns(tables.spread("docs"), tables["journals"])
 
 
-def license_notice_match(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+def license_notice_match(spark: SparkSession, data_dir: Folders, threshold: float = 0.7) -> DataFrame:
     """For each article with only a prose notice, find the most similar notice that comes with a link."""
     return notices.match_unlinked(Tables(spark, data_dir).spread("docs"), threshold)
 
 
-def license_notice_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_notice_clusters(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Group the notices of unlinked articles into templates, so that a curator rules once per template."""
     return notices.group_into_templates(Tables(spark, data_dir).spread("docs"))

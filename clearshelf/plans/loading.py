@@ -14,14 +14,14 @@ from clearshelf.operators import deliveries
 from clearshelf.operators.extraction import CACHE_KEYS, with_cached_values
 from clearshelf.operators.merging import drop_replaced, latest_per_key, match_stored, replace_rows
 from clearshelf.plans.inputs import cache_rules, screened_files
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 _BODY_CHARS = "bigint(length(xcontent)) AS body_chars"
 
 
 def xml_corpus_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load XML files into a new ``docs`` table: per public id the latest accepted file, with its metadata."""
     tables = Tables(spark, data_dir)
@@ -31,7 +31,7 @@ def xml_corpus_load(
 
 
 def law_docs_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load law records into a new ``docs`` table: per public id the latest accepted record."""
     tables = Tables(spark, data_dir)
@@ -41,13 +41,13 @@ def law_docs_load(
     return docs.select("repos_pid", "line_id", "repo_label", info, "versions")
 
 
-def law_doc_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def law_doc_keys(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the repository and public id that each law record would be catalogued under."""
     return deliveries.with_law_keys(Tables(spark, data_dir)["law_docs"]).select("line_id", "repo_label", "repos_pid")
 
 
 def doc_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Merge delivered XML files into the stored documents by public id, keeping document ids.
 
@@ -61,7 +61,7 @@ def doc_upsert(
 
 
 def law_docs_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Merge law records into the stored documents, and show which of those move or lose their XML.
 
@@ -75,7 +75,7 @@ def law_docs_upsert(
 
 
 def strict_corpus_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load each folder in name order up to its first bad file. Writes ``docs`` and the folders' ``stops``."""
     tables = Tables(spark, data_dir)

@@ -12,7 +12,7 @@ from clearshelf.operators.articles import LICENSE_PATH, LINK_PATH, TITLE_PATH, n
 from clearshelf.operators.extraction import CACHE_KEYS, id_range, with_cached_values
 from clearshelf.operators.rules import CACHE_GROUP, DRAFT_GROUP, dispatch_rules
 from clearshelf.plans.inputs import all_rules, cache_rules, loaded_rules
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 ISSN_PATH = "//journal-meta/issn/text()"
@@ -28,39 +28,39 @@ EVERY_MODE = {
 Bindings = Mapping[str, str] | None
 
 
-def extract_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_metadata(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Apply the rules of every group to each stored document whose DTD they list."""
     tables = Tables(spark, data_dir)
     return extraction.metadata_values(tables.spread("docs"), all_rules(tables))
 
 
-def rule_dispatch(spark: SparkSession, data_dir: str, group: int = 2) -> DataFrame:
+def rule_dispatch(spark: SparkSession, data_dir: Folders, group: int = 2) -> DataFrame:
     """Pair each stored document with the rules of one group that cover its document type."""
     tables = Tables(spark, data_dir)
     return dispatch_rules(tables["docs"], loaded_rules(tables), group)
 
 
-def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show how often each rule misses, or matches several nodes, in each repository."""
     tables = Tables(spark, data_dir)
     return extraction.count_matches(tables.spread("docs"), all_rules(tables))
 
 
 def rule_change_impact(
-    spark: SparkSession, data_dir: str, old_group: int = CACHE_GROUP, new_group: int = DRAFT_GROUP
+    spark: SparkSession, data_dir: Folders, old_group: int = CACHE_GROUP, new_group: int = DRAFT_GROUP
 ) -> DataFrame:
     """Preview which metadata values would change if the draft rules replaced those in use."""
     tables = Tables(spark, data_dir)
     return extraction.compare_groups(tables.spread("docs"), all_rules(tables), old_group, new_group)
 
 
-def metadata_cache_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_cache_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the cached values that are current, stale, missing or obsolete, to tell whether a refresh is due."""
     tables = Tables(spark, data_dir)
     return extraction.cache_drift(tables.spread("docs"), cache_rules(tables))
 
 
-def metadata_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_refresh(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Recompute the metadata cache of every stored document after a rule change. Writes ``docs``."""
     docs = with_cached_values(_refresh(Tables(spark, data_dir), output_dir, id_range()))
     return docs.selectExpr("doc_id", "repos_pid", "kx IS NOT NULL AS has_kx", *CACHE_KEYS, "info_modified")
@@ -68,7 +68,7 @@ def metadata_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def metadata_refresh_ids(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     output_dir: str | None = None,
     first_id: int | None = None,
     last_id: int | None = None,
@@ -85,19 +85,19 @@ def metadata_refresh_ids(
     return with_cached_values(docs, shown).select("doc_id", "refreshed", "kept_kx", *shown, "info_modified")
 
 
-def metadata_refresh_range(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_refresh_range(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Roll new rules out to the older half of the id range first. Writes ``docs``."""
     low, high = Tables(spark, data_dir)["docs"].selectExpr("min(doc_id)", "max(doc_id)").first()
     return metadata_refresh_ids(spark, data_dir, output_dir, low, None if low is None else (low + high) // 2)
 
 
-def xpath_first(spark: SparkSession, data_dir: str, path: str = ISSN_PATH, bindings: Bindings = None) -> DataFrame:
+def xpath_first(spark: SparkSession, data_dir: Folders, path: str = ISSN_PATH, bindings: Bindings = None) -> DataFrame:
     """The first match of a path in each document; a miss is null in one column and empty in the other."""
     return xpath_modes(spark, data_dir, path, bindings, {"value": "first", "value_or_empty": "first coalesce"})
 
 
 def xpath_all(
-    spark: SparkSession, data_dir: str, path: str = f"{TITLE_PATH}//text()", bindings: Bindings = None
+    spark: SparkSession, data_dir: Folders, path: str = f"{TITLE_PATH}//text()", bindings: Bindings = None
 ) -> DataFrame:
     """All matches of a path in each document run together, which flattens inline markup."""
     return xpath_modes(spark, data_dir, path, bindings, {"value": "all"})
@@ -105,7 +105,7 @@ def xpath_all(
 
 def xpath_modes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     path: str = ISSN_PATH,
     bindings: Bindings = None,
     modes: Mapping[str, int | str] = EVERY_MODE,
@@ -117,7 +117,7 @@ def xpath_modes(
 
 def xpath_namespaced(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     link_path: str = LINK_PATH,
     any_link_path: str = f"{LICENSE_PATH}/@*[local-name()='href']",
     title_path: str = "/law:act/law:meta/law:title",
@@ -135,13 +135,13 @@ def xpath_namespaced(
 
 
 def xpath_fragment(
-    spark: SparkSession, data_dir: str, path: str = LICENSE_PATH, bindings: Bindings = None
+    spark: SparkSession, data_dir: Folders, path: str = LICENSE_PATH, bindings: Bindings = None
 ) -> DataFrame:
     """Cut every element that matches a path out of the corpus as stand-alone XML."""
     return extraction.cut_fragments(Tables(spark, data_dir).spread("docs"), path, bindings or namespaces(spark))
 
 
-def xml_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_path_profile(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the element and attribute paths that each repository uses, as a basis for writing rules."""
     return extraction.profile_paths(Tables(spark, data_dir).spread("docs"))
 

@@ -12,7 +12,7 @@ from clearshelf.functions.times import DEFAULT_RUN_TIME
 from clearshelf.operators.merging import latest_per_key
 from clearshelf.plans.inputs import cache_rules, screened_files, stacked
 from clearshelf.sources.storage import Location, work_folder
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import Versions, publish
 
 BATCH_BYTES = 1 << 40
@@ -85,7 +85,7 @@ class BatchedLoad:
 
 
 def corpus_load_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches_per_run: int = 2
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, batches_per_run: int = 2
 ) -> DataFrame:
     """Load XML files in runs of a few batches, each run resuming from the progress recorded on disk."""
     if batches_per_run < 1:

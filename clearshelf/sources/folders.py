@@ -4,9 +4,11 @@ Spark's ``binaryFile`` source does not fit these trees. It skips zero-byte files
 with '_' or '.', fails on the colons in the names of laws, and keeps the whole listing in one process.
 """
 
+import os
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -104,15 +106,24 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _list_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = _file_system(uri)
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            found = files.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
-            columns = [
-                [entry.path[len(root) + 1 :] for entry in found],
-                [entry.is_file for entry in found],
-                [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found],
-            ]
-            yield from pa.table(columns, schema=_ENTRY_TYPES).to_batches(_FILES_PER_TASK)
+    folders = (f"{root}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
+    entries = (entry for folder in folders for entry in _entries(files, folder, recursive))
+    while some := list(islice(entries, _FILES_PER_TASK)):
+        columns = [
+            [entry.path[len(root) + 1 :] for entry in some],
+            [entry.is_file for entry in some],
+            [entry.mtime_ns and entry.mtime_ns // 1000 for entry in some],
+        ]
+        yield pa.record_batch(columns, schema=_ENTRY_TYPES)
+
+
+def _entries(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    """What a folder holds. pyarrow lists a folder in one piece, so a mounted one is streamed without it."""
+    if recursive or not isinstance(files, fs.LocalFileSystem):
+        yield from files.get_file_info(fs.FileSelector(folder, recursive=recursive))
+        return
+    with os.scandir(folder.encode()) as names:
+        yield from (files.get_file_info(name.path.decode()) for name in names)
 
 
 def _contents(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

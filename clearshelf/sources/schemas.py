@@ -36,6 +36,9 @@ SCHEMAS = {
 # The tables that do not grow with the corpus.
 REGISTRIES = {"repositories", "dtds", "journals", "xpath_rules", "license_families", "license_feed"}
 
+# The names under which a catalogue holds the accepted rows of a feed. They can stand in for the feed.
+LOADED_AS = {"xpath_rules": "rules", "license_feed": "licenses"}
+
 # The file in which a data package declares its resources.
 DESCRIPTOR_PATH = "datapackage.json"
 

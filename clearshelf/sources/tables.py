@@ -1,8 +1,10 @@
-"""A folder of named tables, to read inputs from or to write results to."""
+"""Folders of named tables, to read inputs from or to write results to."""
 
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import accumulate
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,11 @@ from pyspark.sql.types import StructType
 from clearshelf.session import run_together
 from clearshelf.sources.csv_files import read_feed
 from clearshelf.sources.folders import read_package_tree, read_xml_tree
-from clearshelf.sources.schemas import COLUMN_DEFAULTS, REGISTRIES, SCHEMAS
+from clearshelf.sources.schemas import COLUMN_DEFAULTS, LOADED_AS, REGISTRIES, SCHEMAS
 from clearshelf.sources.storage import Location, committed_folders, input_files
 
-# Spark escapes a partition value once more, which can triple it, and a name may have 255 bytes.
-_MAX_FOLDER_NAME = 80
+# One folder, or several to look through in order.
+Folders = str | Sequence[str]
 
 _TREE_READERS = {"xml_files": read_xml_tree, "package_files": read_package_tree}
 
@@ -26,21 +28,30 @@ _MIN_TASK_BYTES = 256 << 10
 _MIN_SPLIT_BYTES = 4 << 20
 _MAX_SPLIT_BYTES = 128 << 20
 
+# Spark escapes a partition value once more, and a name may have 255 bytes.
+_MAX_FOLDER_NAME = 120
+
+
+class _Source(NamedTuple):
+    format: str
+    path: str
+
 
 class Tables:
-    """The tables in one folder or, if it is the output folder of a job, in its current version.
+    """The tables in some folders. The output folder of a job stands for its committed versions, newest first.
 
     The table ``name`` is the first that exists of ``name.parquet``, ``table=name`` (Parquet, as the
     jobs write it), ``name.csv`` and, for ``xml_files`` and ``package_files``, a folder tree ``name``.
+    Tables are written to ``folder``, which is the first place looked in.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folders: Folders):
         self.spark = spark
-        folder = str(folder).rstrip("/")
-        self.folder = next((version for _, version in committed_folders(spark, folder)), folder)
-        self._paths: dict[str, str] = {}
+        self._roots = [str(root).rstrip("/") for root in (folders if isinstance(folders, list | tuple) else [folders])]
+        self._sources: dict[str, _Source] = {}
         self._frames: dict[str, DataFrame] = {}
         self._ragged: list[DataFrame] = []
+        self.folder = next(self._folders())
 
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
@@ -53,17 +64,17 @@ class Tables:
 
     def size(self, name: str) -> int:
         """The stored bytes of a table."""
-        return Location(self.spark, self._locate(name)).size()
+        return Location(self.spark, self._source(name).path).size()
 
     def is_tree(self, name: str) -> bool:
         """Whether a table is held as a folder tree."""
-        return self._locate(name) == f"{self.folder}/{name}"
+        return self._source(name).format == "tree"
 
     def spread(self, name: str, batches: int = 1) -> DataFrame:
         """An input table for work that is heavy per row, to be read at once or in so many batches.
 
-        A small table whose scan has too few splits to keep the cores busy is dealt out first. Any other is
-        never shuffled for this.
+        A small table whose scan has too few splits to keep the cores busy is dealt out first. Any
+        other is never shuffled for this.
         """
         frame, cores = self[name], self.spark.sparkContext.defaultParallelism
         if self.is_tree(name) or not _MIN_TASK_BYTES < (size := self.size(name)) < cores * _MAX_SPLIT_BYTES:
@@ -82,31 +93,31 @@ class Tables:
         """Where a table of this name is written."""
         return f"{self.folder}/table={name}"
 
-    def written(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table that a job has written here, with all its columns."""
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
+    def written(self, name: str) -> DataFrame:
+        """Any table that a job has written, with all its columns."""
+        return self.spark.read.parquet(self._source(name).path)
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a new table and return it as read back."""
         frame.write.parquet(self.path(name))
-        return self.written(name, frame.schema)
+        return self._read_back(name, frame.schema)
+
+    def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
+        """Write independent tables at the same time and return them as read back."""
+        writes = [partial(self.write, name, frame) for name, frame in frames.items()]
+        return dict(zip(frames, run_together(self.spark, *writes)))
 
     def write_in_folders(self, name: str, frame: DataFrame, column: str, label: str) -> DataFrame:
         """Write a table with one folder ``label=...`` per value of a column, and return it as read back.
 
-        Folder names are escaped, so the column also stays in the files. Rebalancing gives a rare value
-        one file and shares a frequent one among many tasks.
+        Folder names are escaped, or hashed if too long, so the column also stays in the files.
+        Rebalancing gives a rare value one file and shares a frequent one among many tasks.
         """
         escaped = F.url_encode(column)
         folder = F.when(F.length(escaped) <= _MAX_FOLDER_NAME, escaped).otherwise(F.sha2(column, 256))
         folders = frame.withColumn(label, folder).hint("rebalance", label)
         folders.write.partitionBy(label).parquet(self.path(name))
-        return self.written(name, folders.schema).drop(label)
-
-    def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
-        """Write independent tables at the same time and return them as read back."""
-        writes = [partial(self.write, name, frame) for name, frame in frames.items()]
-        return dict(zip(frames, run_together(self.spark, *writes)))
+        return self._read_back(name, folders.schema).drop(label)
 
     def write_screened(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Write the rows without a ``reason`` as ``name`` and the others as ``quarantine``; return both.
@@ -118,40 +129,47 @@ class Tables:
         table = F.when(F.isnull("reason"), name).otherwise("quarantine")
         rows.withColumn("table", table).write.partitionBy("table").mode("append").parquet(self.folder)
         accepted, rejected = (
-            self.written(side, rows.schema) if side in self else self.write(side, rows.limit(0))
+            self._read_back(side, rows.schema) if side in self else self.write(side, rows.limit(0))
             for side in (name, "quarantine")
         )
         return accepted.drop("reason"), rejected
 
-    def _find(self, name: str) -> str | None:
-        base = f"{self.folder}/{name}"
-        candidates = [f"{base}.parquet", self.path(name), f"{base}.csv"]
-        if name in _TREE_READERS:
-            candidates.append(base)
-        return next((path for path in candidates if Location(self.spark, path).exists()), None)
+    def _read_back(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def _locate(self, name: str) -> str:
-        if name not in self._paths:
-            if (path := self._find(name)) is None:
-                raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
-            self._paths[name] = path
-        return self._paths[name]
+    def _folders(self) -> Iterator[str]:
+        for root in self._roots:
+            yield from (version for _, version in committed_folders(self.spark, root))
+            yield root
+
+    def _find(self, name: str) -> _Source | None:
+        formats = {f"{name}.parquet": "parquet", f"table={name}": "parquet", f"{name}.csv": "csv"}
+        if name in LOADED_AS:
+            formats[f"table={LOADED_AS[name]}"] = "parquet"
+        if name in _TREE_READERS:
+            formats[name] = "tree"
+        sources = (_Source(formats[entry], f"{folder}/{entry}") for folder in self._folders() for entry in formats)
+        return next((source for source in sources if Location(self.spark, source.path).exists()), None)
 
-    def _is_parquet(self, name: str) -> bool:
-        return not self.is_tree(name) and not self._locate(name).endswith(".csv")
+    def _source(self, name: str) -> _Source:
+        if name not in self._sources:
+            if (source := self._find(name)) is None:
+                raise FileNotFoundError(f"there is no table {name!r} in {' or '.join(self._roots)}")
+            self._sources[name] = source
+        return self._sources[name]
 
     def _read(self, name: str) -> DataFrame:
-        path = self._locate(name)
-        if self.is_tree(name):
-            return _TREE_READERS[name](self.spark, path)
-        if not self._is_parquet(name):
-            whole, ragged = read_feed(self.spark, path, name)
+        source = self._source(name)
+        if source.format == "tree":
+            return _TREE_READERS[name](self.spark, source.path)
+        if source.format == "csv":
+            whole, ragged = read_feed(self.spark, source.path, name)
             self._ragged.append(ragged.select(F.lit(name).alias("source"), "*"))
             return conform(whole, name)
         if name in COLUMN_DEFAULTS:
-            frame = conform(self.spark.read.parquet(path), name)
+            frame = conform(self.spark.read.parquet(source.path), name)
         else:
-            frame = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            frame = self.spark.read.schema(SCHEMAS[name]).parquet(source.path)
         # One task reads a tiny registry anyway. Saying so spares every grouping of it a shuffle.
         return frame.coalesce(1) if name in REGISTRIES and self.size(name) <= _MIN_TASK_BYTES else frame
 

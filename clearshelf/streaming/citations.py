@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clearshelf.functions.keys import law_key
 from clearshelf.operators.citations import interpret
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.streaming.landing import Backfill
 from clearshelf.streaming.sinks import MatchedTable, UpdatedTable
 
@@ -47,13 +47,13 @@ def keep_law_matches(
     return MatchedTable(timed, output_dir, reach, _unseen, partial(_new_matches, reach=reach))
 
 
-def stream_citation_coherence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_citation_coherence(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Keep each law's count of obligatory citations of closed themes current."""
     backfill = Backfill(Tables(spark, data_dir), output_dir)
     return backfill.run(keep_blocked_laws(backfill.stream("citations"), backfill.output_dir))
 
 
-def stream_citation_law_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_citation_law_match(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Match arriving citations with the records of their law that were received at about the same time."""
     backfill = Backfill(Tables(spark, data_dir), output_dir)
     streams = backfill.stream("citations"), backfill.stream("law_docs")

@@ -16,7 +16,7 @@ from clearshelf.operators.extraction import with_cached_values
 from clearshelf.operators.licensing import with_degree
 from clearshelf.operators.merging import drop_replaced
 from clearshelf.plans import inputs
-from clearshelf.sources.tables import Tables
+from clearshelf.sources.tables import Folders, Tables
 from clearshelf.streaming.landing import Backfill
 from clearshelf.streaming.sinks import MergedTable, StreamTable, UpdatedTable
 
@@ -78,7 +78,7 @@ def keep_license_changes(files: DataFrame, degrees: DataFrame, output_dir: str)
     return UpdatedTable(scored.selectExpr(*ends.columns, direction), output_dir, ["repos_pid"])
 
 
-def stream_doc_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_doc_upsert(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Keep the document table and its metadata up to date while XML files arrive."""
     backfill = Backfill(Tables(spark, data_dir), output_dir)
     docs = backfill.run(keep_documents(backfill.stream("xml_files"), backfill.tables, backfill.output_dir))
@@ -88,20 +88,20 @@ def stream_doc_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def stream_missing_license_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_missing_license_alerts(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Raise one alert for each new article text that arrives without a machine-readable licence."""
     backfill = Backfill(Tables(spark, data_dir), output_dir)
     return backfill.run(keep_license_alerts(backfill.stream("xml_files"), backfill.output_dir))
 
 
-def stream_load_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_load_counts(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Monitor each repository's daily volume of delivered, empty and malformed files."""
     backfill = Backfill(Tables(spark, data_dir), output_dir)
     counts = backfill.run(keep_daily_counts(backfill.stream("xml_files"), backfill.output_dir))
     return counts.drop("undated_file", "reason")
 
 
-def stream_license_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_license_changes(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Flag redelivered articles whose stated licence has changed since their first delivery."""
     backfill = Backfill(Tables(spark, data_dir), output_dir)
     table = keep_license_changes(backfill.stream("xml_files"), inputs.degrees(backfill.tables), backfill.output_dir)

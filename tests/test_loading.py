@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from clearshelf import Tables, Versions
 from clearshelf.jobs import JOBS
@@ -13,7 +14,7 @@ from clearshelf.plans.resumable import BatchedLoad
 from tests import awkward
 from tests.brute_force import metadata, packages
 from tests.brute_force.basics import public_id
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, write_table, write_tables
 
 
 def published(spark, job, data_dir, output_dir, **options) -> Tables:
@@ -83,8 +84,20 @@ def test_a_merge_keeps_ids_and_changes_nothing_the_second_time(spark, odd, tmp_p
     after = dict(merged.select("repos_pid", "doc_id").collect())
     assert len(set(after.values())) == merged.count() > len(before)
     assert all(at == before[pid] if pid in before else at > max(before.values()) for pid, at in after.items())
-    again = write_tables(tmp_path / "in", **awkward.tables() | {"docs": rows_of(merged)})
-    assert_same_rows(published(spark, job, again.folder, tmp_path / "out")["docs"], merged)
+    again = JOBS[job](spark, [f"{tmp_path}/out", odd.folder], f"{tmp_path}/out")
+    assert again.where("action = 'inserted'").isEmpty()
+    assert_same_rows(Tables(spark, f"{tmp_path}/out")["docs"], merged)
+
+
+def test_a_catalogue_serves_merges_and_audits_without_its_inputs(spark, odd, tmp_path):
+    catalog = f"{tmp_path}/catalog"
+    JOBS["catalog_reload"](spark, odd.folder, catalog)
+    text = "<!DOCTYPE article-v2>" + awkward.article(awkward.permissions(None, "Ask first."))
+    write_table(tmp_path / "today/xml_files.parquet", "xml_files", [(1, "sci", "shelf", "today.xml", text)])
+    JOBS["doc_upsert"](spark, [f"{tmp_path}/today", catalog], catalog)
+    missing = JOBS["missing_license_audit"](spark, catalog).where("repos_pid = 'today'")
+    assert_same_rows(missing.select("license_text"), [("Ask first.",)])
+    assert_same_rows(JOBS["resolve_equivalent"](spark, catalog), JOBS["resolve_equivalent"](spark, odd.folder))
 
 
 def test_a_stopped_merge_leaves_the_earlier_version_and_nothing_else(spark, odd, tmp_path, monkeypatch):
@@ -100,6 +113,19 @@ def test_a_stopped_merge_leaves_the_earlier_version_and_nothing_else(spark, odd,
     assert_same_rows(published(spark, "law_docs_upsert", odd.folder, tmp_path)["docs"], earlier["docs"])
 
 
+def test_tasks_that_fail_halfway_lose_and_repeat_no_row(spark, tmp_path):
+    def fail_once_after_some_rows(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("stopped by the test")
+
+    rows = spark.range(0, 100_000, numPartitions=2).selectExpr("id", "if(id % 10 = 0, 'bad', NULL) AS reason")
+    failing = rows.mapInArrow(fail_once_after_some_rows, rows.schema)
+    with Versions(spark, str(tmp_path)).commit() as output:
+        accepted, rejected = output.write_screened("numbers", failing)
+    assert (accepted.count(), accepted.distinct().count(), rejected.count()) == (90_000, 90_000, 10_000)
+
+
 def test_a_resumed_load_redoes_no_batch_and_ignores_an_unfinished_one(spark, odd, tmp_path):
     assert not BatchedLoad(Tables(spark, odd.folder), str(tmp_path)).advance(max_batches=1)
     [done] = tmp_path.glob("batches/v000001-*")

@@ -33,9 +33,9 @@ def test_a_limit_of_zero_samples_everything(spark, odd, many_partitions):
     assert_same_rows(JOBS["sample_per_source"](spark, odd.folder, limit=0), rows_of(expected))
 
 
-@pytest.mark.parametrize("block_bits", [0, 3, 16])
-def test_runs_continue_across_blocks(spark, block_bits):
-    draw = random.Random(5)
+@pytest.mark.parametrize("seed", [5, 6, 7])
+def test_runs_continue_across_partitions(spark, many_partitions, seed):
+    draw = random.Random(seed)
     rows = [(draw.choice("hhhhc"), at, draw.choice(["a"] * 4 + [None] * 3 + ["b"])) for at in range(-100, 300)]
     expected = [
         (*row, number)
@@ -44,7 +44,7 @@ def test_runs_continue_across_blocks(spark, block_bits):
         for row in run
     ]
     frame = spark.createDataFrame(rows, "key string, at bigint, value string")
-    assert_same_rows(ordering.runs(frame, "key", "at", "value", block_bits), expected)
+    assert_same_rows(ordering.runs(frame, "key", "at", "value"), expected)
 
 
 def test_tiling_spreads_a_hot_key_and_changes_no_row(spark):
