@@ -87,16 +87,18 @@ def train(examples: DataFrame) -> PipelineModel | None:
     Only terms that are common within some label are used. Names and numbers that a few rows happen
     to share would otherwise outweigh the wording that matters.
     """
-    # Every row gets the empty term, so its count is the number of rows of the label.
-    counts = examples.selectExpr("label", "explode(array_append(terms, '')) AS term").groupBy("label", "term").count()
-    rows = counts.groupBy("label").agg(F.expr("max(count) AS rows")).sort(F.desc("rows"), "label").limit(MAX_LABELS)
-    common = counts.join(rows, "label").where(F.col("count") >= F.col("rows") * COMMON_SHARE)
-    kept = common.sort(F.expr("term != ''"), F.desc("count"), "label", "term").limit(MAX_TERMS).collect()
-    if not kept:
+    sizes = examples.groupBy("label").count().sort(F.desc("count"), "label").limit(MAX_LABELS).collect()
+    if not sizes:
         return None
+    labels, rows = map(list, zip(*sorted(sizes)))
+    least = F.map_from_arrays(F.lit(labels), F.lit(rows))[F.col("label")] * COMMON_SHARE
+    uses = examples.selectExpr("label", "explode_outer(terms) AS term").groupBy("label", "term").count().dropna()
+    common = uses.where(F.col("count") >= least).sort(F.desc("count"), "label", "term").limit(MAX_TERMS)
+    # No text has the empty term. It keeps the vocabulary from being empty.
+    vocabulary = sorted({"", *[row.term for row in common.collect()]})
     stages = [
-        StringIndexerModel.from_labels(sorted({row.label for row in kept}), "label", "_class"),
-        CountVectorizerModel.from_vocabulary(sorted({row.term for row in kept}), "terms", "_features"),
+        StringIndexerModel.from_labels(labels, "label", "_class", handleInvalid="skip"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "_features"),
         NaiveBayes(featuresCol="_features", labelCol="_class", rawPredictionCol="_scores", smoothing=SMOOTHING),
     ]
     return Pipeline(stages=stages).fit(examples)

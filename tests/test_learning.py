@@ -96,6 +96,13 @@ def test_no_train_rows_or_only_one_label(spark, tmp_path, training, expected):
     assert_same_rows(result.select("predicted", "p_obligation").distinct(), [expected])
 
 
+def test_a_model_keeps_its_most_frequent_labels_and_needs_no_terms(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_LABELS", 1)
+    rows = spark.createDataFrame([("b", []), ("b", []), ("a", ["rare"])], "label string, terms array<string>")
+    predictions = classifiers.predict(classifiers.train(rows), rows)
+    assert_same_rows(predictions.select("predicted", "confidence"), [("b", 1.0)] * 3)
+
+
 def test_most_held_out_citations_get_their_theme(spark, sample, tmp_path):
     known = {theme.theme_id for theme in sample.themes}
     quoting = [row for row in sample.citations if fold(row.citation_text)]
