@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from inspect import getdoc, signature
@@ -41,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or preview its result."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = JOBS[options.pop("job")], options.pop("result")
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("clearshelf").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

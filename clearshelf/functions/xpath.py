@@ -39,6 +39,7 @@ OUTPUT_TYPES = {
 _NAME = r"[^\W\d][\w.\-]*+"
 _QNAME = rf"(?:{_NAME}:)?{_NAME}"
 _LITERAL = r"""(?:'[^']*'|"[^"]*")"""
+# The paths that mean the same to ElementTree as in XPath, up to a last step to text or an attribute.
 _PLAIN_PATH = re.compile(
     rf"""(?P<steps>(?: //? (?: {_QNAME} (?:\[[1-9][0-9]*\])? | \* ) (?: \[@{_QNAME} (?:={_LITERAL})? \] )* )*)
     (?: (?P<axis>//?)
@@ -46,6 +47,8 @@ _PLAIN_PATH = re.compile(
     )?""",
     re.VERBOSE,
 )
+# An operand of any expression, with the operator after it, so that "and" or "*" is not taken for a name.
+# The last branch skips the names of functions and axes.
 _NAME_TESTS = re.compile(
     rf"""(?: {_LITERAL}
            | namespace-uri\( (?P<of>\.?) \) \s* (?P<comparison>!?=) \s* (?P<uri>{_LITERAL})

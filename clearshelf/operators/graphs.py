@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearshelf.functions.planning import opaque
 from clearshelf.operators.joins import lookup
 from clearshelf.sources.storage import checkpoint, quick_checkpoint
 
@@ -110,7 +111,8 @@ def _flows(shares: DataFrame, steps: int) -> Iterator[DataFrame]:
         for step in range(first, last + 1):
             arrived = moving.groupBy(F.expr("target AS node")).agg(F.expr("sum(flow * share) AS flow"))
             arrivals.append(arrived.withColumn("step", F.lit(step)))
-            moving = lookup(onward, arrived, "node")
+            # As in ``lookup``, but small edges may be broadcast, since one broadcast then serves every step.
+            moving = onward.join(arrived.withColumn("node", opaque("node")), "node")
         saved = quick_checkpoint(reduce(DataFrame.union, arrivals))
         moving = onward.join(saved.where(F.col("step") == last), "node")
         yield saved

@@ -28,10 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     """Join rows, a large share of which may have one key, to a table that was grouped by that key.
 
     Spark splits a hot key over many tasks only if both sides come to the join straight from a
-    shuffle, and it would not shuffle such a table again if it knew how it is partitioned.
+    shuffle, and it would not shuffle such a table again if it knew how it is partitioned. The rows
+    are never broadcast: if they come from ``explode``, Spark takes them for far fewer than they are.
     """
     key = on if isinstance(on, str) else on[0]
-    return rows.join(table.withColumn(key, opaque(key)), on, how)
+    table = table.withColumn(key, opaque(key))
+    if how != "inner":
+        return rows.join(table, on, how)
+    joined = rows.join(table.withColumn("_found", F.lit(True)), on, "left")
+    return joined.withColumn("_found", opaque("_found")).where("_found").drop("_found")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

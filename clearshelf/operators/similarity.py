@@ -38,9 +38,7 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
         .join(items, "item")
         .selectExpr("item", "baskets", "largest[0] AS limit", "slice(largest.basket, 2, size(largest)) AS held")
     )
-    pairing = checkpoint(
-        useful.join(limits, "item").where("(size, basket) <= limit").select("basket", "item")
-    )
+    pairing = checkpoint(useful.join(limits, "item").where("(size, basket) <= limit").select("basket", "item"))
     candidates = (
         tiled_join(pairing.toDF("basket", "item_a"), pairing.toDF("basket", "item_b"), "basket")
         .where("item_a < item_b")
@@ -69,8 +67,10 @@ def nearest_sets(sets: DataFrame, threshold: float, long_set: int = 256) -> Data
 
     ``sets`` has a unique ``set_id`` and ``tokens`` without repeats. The result has ``set_id``,
     ``match_id`` and ``similarity``, and leaves out sets whose best candidate is below the threshold.
+    Tokens are compared by their 64-bit hashes.
     """
-    tokens = sets.selectExpr("set_id", "is_candidate", "size(tokens) AS size", "explode(tokens) AS token")
+    listed = sets.selectExpr("set_id", "is_candidate", "size(tokens) AS size", "explode(tokens) AS token")
+    tokens = listed.withColumn("token", F.xxhash64("token"))
     on_both_sides = (
         tokens.groupBy("token")
         .agg(F.expr("count(*) AS uses"), F.expr("count_if(is_candidate) AS offered"))

@@ -1,5 +1,7 @@
 """Jobs that learn from curated rows to fill in the others. Each writes its ``predictions`` and ``accuracy``."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from clearshelf.sources.storage import checkpoint
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
+log = logging.getLogger(__name__)
+
 
 def license_prose_classifier(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Predict the licence of articles that state it only in prose, from notices that come with a link."""
@@ -41,7 +45,7 @@ def citation_theme_linker(spark: SparkSession, data_dir: Folders, output_dir: st
     with publish(tables, output_dir) as output:
         suggestions = output.write("predictions", suggest_themes(tables.spread("citations"), tables["themes"]))
         scores = ["count(*) AS test_rows", "avg(int(suggested_theme_id <=> true_theme_id)) AS accuracy"]
-        output.write("accuracy", suggestions.where("split = 'test'").selectExpr(*scores))
+        _report(output, suggestions.where("split = 'test'").selectExpr(*scores))
     return suggestions
 
 
@@ -54,5 +58,9 @@ def _learn(tables: Tables, output_dir: str | None, examples: DataFrame) -> DataF
             model.save(f"{output.folder}/model")
             model = PipelineModel.load(f"{output.folder}/model")
         predictions = output.write("predictions", classifiers.predict(model, examples).drop("terms"))
-        output.write("accuracy", classifiers.accuracy(predictions))
+        _report(output, classifiers.accuracy(predictions))
     return predictions
+
+
+def _report(output: Tables, accuracy: DataFrame) -> None:
+    log.info("on held-out rows: %s", output.write("accuracy", accuracy).first().asDict())

@@ -4,6 +4,7 @@ No job overwrites anything. It writes a new folder and marks it last, so a stopp
 earlier version readable and can simply be started again.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from clearshelf.sources.storage import COMMIT_MARKER, Location, committed_folders, work_folder
 from clearshelf.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 class Versions:
     """The versions under one root folder. A root takes one writer at a time."""
@@ -49,6 +52,7 @@ class Versions:
             Location(self.spark, folder).discard()
             raise
         Location(self.spark, f"{folder}/{COMMIT_MARKER}").create()
+        log.info("committed %s", folder)
 
 
 @contextmanager

@@ -21,7 +21,8 @@ class Backfill:
 
     The rows land unchanged in a few waves. After each wave the stream runs until it has caught up,
     stops, and is started from its saved progress for the next. A backfill that was interrupted goes
-    on where it was, and later files can simply be dropped into ``output_dir/landing/<table>``.
+    on where it was. An output folder is backfilled only once: drop later files into
+    ``output_dir/landing/<table>``.
     """
 
     def __init__(self, tables: Tables, output_dir: str | None, waves: int = 3):
