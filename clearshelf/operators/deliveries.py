@@ -187,11 +187,10 @@ def listable_files(files: DataFrame) -> DataFrame:
     )
 
 
-def inventory(files: DataFrame) -> DataFrame:
-    """The repository, public id, size and checksum of each listable file."""
-    return listable_files(files).select(
-        *FOLDER,
-        "file_name",
+def with_checksums(files: DataFrame) -> DataFrame:
+    """Add each file's ``repos_pid``, ``size_bytes`` and ``sha256``. Null text is a file of no bytes."""
+    return files.select(
+        "*",
         file_public_id().alias("repos_pid"),
         F.expr("bigint(octet_length(coalesce(file_text, ''))) AS size_bytes"),
         F.expr("sha2(coalesce(file_text, ''), 256) AS sha256"),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearshelf.functions.text import phrase, sentences
 from clearshelf.operators.joins import registry
-from clearshelf.operators.law_texts import read_sentences
+from clearshelf.operators.law_texts import read_paragraphs
 from clearshelf.operators.licensing import repository_defaults
 from clearshelf.operators.registries import keyed_licenses
 from clearshelf.sources.storage import checkpoint
@@ -16,9 +17,8 @@ OFFICIAL_TEXTS = (
     r"|(?:edicts?|works?) of (?:the )?government|government works|judicial decisions)\b"
 )
 
-# The wording of the three stances on their reuse, then that of the four usual licence conditions.
-_FORBIDDEN = r"(?:not|no|nor|never|prohibited|forbidden|barred)"
-REUSE_CLAUSES = {
+# The wording of the three stances that such a sentence can take on their reuse.
+STANCES = {
     "unprotected": (
         r"\b(?:(?:excluded|exempt|free) from (?:\w+ )?(?:copyright|protection)|in the public domain|no copyright"
         r"|not (?:be )?(?:protected by|subject to|eligible for|enjoy|the object of) (?:copyright|protection))\b"
@@ -31,6 +31,11 @@ REUSE_CLAUSES = {
         r"\b(?:all rights (?:\w+ ){0,6}reserved|(?:may|shall|must) not be (?:re ?used|reproduced|copied)"
         r"|(?:is|are) (?:protected by|subject to) (?:\w+ )?copyright)\b"
     ),
+}
+
+# The wording of the four usual licence conditions.
+_FORBIDDEN = r"(?:not|no|nor|never|prohibited|forbidden|barred)"
+CONDITIONS = {
     "by": r"\b(?:attribut\w+|(?:source|author) (?:\w+ ){0,6}(?:acknowledged|indicated|cited|named|credited))\b",
     "nc": rf"\b(?:non ?commercial|{_FORBIDDEN} (?:\w+ ){{0,5}}(?:commercial\w*|for profit|sold))\b",
     "nd": rf"\b(?:unaltered|unchanged|(?:{_FORBIDDEN}|without) (?:\w+ ){{0,3}}(?:alter|modif|adapt)\w*)\b",
@@ -39,15 +44,23 @@ REUSE_CLAUSES = {
 
 
 def reuse_passages(docs: DataFrame) -> DataFrame:
-    """The sentences of laws that rule on the reuse of official texts, each with the family that it implies."""
+    """The paragraphs of laws that rule on the reuse of official texts, each with the family that it implies.
+
+    The stance must be taken by a sentence about official texts. Conditions count anywhere in the
+    paragraph, because laws often list them after the permission.
+    """
+    rulings = F.filter(F.transform(sentences("text"), phrase), lambda sentence: sentence.rlike(OFFICIAL_TEXTS))
     family = """CASE WHEN NOT (unprotected OR permitted) THEN if(reserved, 'berne', NULL)
                      WHEN NOT (by OR nc OR nd OR sa) THEN 'zero'
                      ELSE 'by' || if(nc, '-nc', '') || if(nd, '-nd', if(sa, '-sa', '')) END AS fam_name"""
     return (
-        read_sentences(docs)
+        read_paragraphs(docs)
+        .withColumn("wording", phrase("text"))
         .where(F.col("wording").rlike(OFFICIAL_TEXTS))
-        .withColumns({clause: F.col("wording").rlike(pattern) for clause, pattern in REUSE_CLAUSES.items()})
-        .selectExpr("repo_label", family, "doc_id", "paragraph", "sentence", "text AS passage")
+        .withColumn("rulings", F.array_join(rulings, ". "))
+        .withColumns({stance: F.col("rulings").rlike(pattern) for stance, pattern in STANCES.items()})
+        .withColumns({condition: F.col("wording").rlike(pattern) for condition, pattern in CONDITIONS.items()})
+        .selectExpr("repo_label", family, "doc_id", "paragraph", "text AS passage")
         .where("fam_name IS NOT NULL")
     )
 
@@ -70,7 +83,7 @@ def infer_implied_licenses(docs: DataFrame, repositories: DataFrame, feed: DataF
     named = checkpoint(verdicts.join(registry(public), "fam_name", "left"))
     supported = evidence.join(named, ["repo_label", "fam_name"])
     rows = supported.unionByName(named.where("basis != 'law_text'"), allowMissingColumns=True)
-    return rows.select(*verdicts.columns, "license_key", "lic_name", "doc_id", "paragraph", "sentence", "passage")
+    return rows.select(*verdicts.columns, "license_key", "lic_name", "doc_id", "paragraph", "passage")
 
 
 def _verdicts(evidence: DataFrame, repositories: DataFrame, licenses: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clearshelf.functions.keys import law_repository
 from clearshelf.operators import deliveries, packages
-from clearshelf.operators.ordering import number_in_groups, top_per_group
+from clearshelf.operators.ordering import first_per_key, number_in_groups, top_per_group
 from clearshelf.plans.inputs import screened_files, stacked
-from clearshelf.sources.folders import read_xml_tree, write_xml_tree
+from clearshelf.sources.folders import XML_PATH_PARTS, read_xml_tree, write_xml_tree
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
@@ -58,19 +58,27 @@ def resolve_repository_and_dtd(spark: SparkSession, data_dir: Folders) -> DataFr
     return deliveries.with_dtd(files, tables["dtds"]).select("file_id", "repo_name", "dtd_id", "matched_by", status)
 
 
-def xml_corpus_scan(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
+def xml_corpus_scan(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, unpack: bool = True
+) -> DataFrame:
     """Inventory a ``domain/repository/file`` tree: each file's public id, size and checksum.
 
-    Deliveries that come as a table are first unpacked into the tree they describe, ``xml_files`` in
-    the output, so the inventory always vouches for files that really exist.
+    Deliveries that come as a table are unpacked into the tree they describe, ``xml_files`` in the
+    output, and the inventory vouches for those files. ``unpack=False`` gives the same rows from the
+    table alone, which is the choice for more files than a file system should hold.
     """
     tables = Tables(spark, data_dir)
+    files = deliveries.listable_files(tables["xml_files"])
     if tables.is_tree("xml_files"):
-        return deliveries.inventory(tables["xml_files"])
-    with publish(tables, output_dir) as output:
-        tree = f"{output.folder}/xml_files"
-        write_xml_tree(deliveries.listable_files(tables["xml_files"]), tree)
-    return deliveries.inventory(read_xml_tree(spark, tree, numbered=False))
+        listed = deliveries.with_checksums(files)
+    elif unpack:
+        with publish(tables, output_dir) as output:
+            tree = f"{output.folder}/xml_files"
+            write_xml_tree(files, tree)
+        listed = deliveries.with_checksums(read_xml_tree(spark, tree, numbered=False))
+    else:
+        listed = first_per_key(deliveries.with_checksums(files), XML_PATH_PARTS, F.desc("file_id"))
+    return listed.select(*XML_PATH_PARTS, "repos_pid", "size_bytes", "sha256")
 
 
 def load_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -48,6 +48,10 @@ def test_a_folder_tree_gives_the_same_rows_as_the_table(spark, tmp_path):
     assert_same_rows(JOBS["xml_corpus_load"](spark, tree.folder), JOBS["xml_corpus_load"](spark, table.folder))
 
 
+def test_a_table_can_be_inventoried_without_unpacking_it(spark, odd):
+    assert_same_rows(JOBS["xml_corpus_scan"](spark, odd.folder, unpack=False), rows_of(odd.sql(XML_CORPUS_SCAN_SQL)))
+
+
 def test_a_file_that_is_not_utf8_is_rejected_rather_than_garbled(spark, tmp_path):
     put(tmp_path / "xml_files/sci/shelf/old.xml", "<a>é</a>".encode("latin-1"))
     assert_same_rows(JOBS["xml_validate"](spark, str(tmp_path)), [(1, "malformed", None, "not UTF-8")])
