@@ -1,6 +1,8 @@
 """Order within groups, in ways that hold when one group has a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clearshelf.sources.storage import checkpoint
@@ -26,8 +28,10 @@ def top_per_group(frame: DataFrame, keys: list[str], order: list[Column | str],
 
 
 def first_per_key(frame: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
-    """The first row of each key in the given order."""
-    return top_per_group(frame, keys, list(order), 1).drop("position")
+    """The first row of each key in the given order. Each task sends on only its own first row of a key."""
+    number = f"_{uuid.uuid4().hex}"
+    numbered = frame.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(number) == 1).drop(number)
 
 
 def number_rows(frame: DataFrame, order: list[str], name: str) -> DataFrame:
@@ -48,6 +52,27 @@ def number_in_groups(frame: DataFrame, keys: list[str], order: list[str]) -> Dat
     return numbered.join(firsts, keys).select(*frame.columns, F.expr("_number - _first + 1 AS position"))
 
 
+def sum_before(frame: DataFrame, keys: list[str], order: list[str], **values: Column) -> DataFrame:
+    """Add, under each name, the sum of a value over the earlier rows of the group. Null is a key like any other.
+
+    The rows are cut into even ranges and summed within those, so a group may span many partitions. Only
+    one subtotal per range is ordered across a whole group. The frame is read twice.
+    """
+    amounts = {f"_{name}": value for name, value in values.items()}
+    ranged = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    rows = checkpoint(ranged.withColumns(amounts)).withColumn("_group", F.struct(F.lit(0), *keys))
+
+    def before(amount: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    subtotals = rows.groupBy("_group", "_range").agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    in_group = Window.partitionBy("_group").orderBy("_range")
+    starts = subtotals.select("_group", "_range", *[before(f"_{name}", in_group).alias(name) for name in values])
+    in_range = Window.partitionBy("_group", "_range").orderBy(*order)
+    sums = [(F.col(name) + before(f"_{name}", in_range)).alias(name) for name in values]
+    return rows.join(starts, ["_group", "_range"]).select(*frame.columns, *sums)
+
+
 def runs(frame: DataFrame, key: str, sequence: str, value: str) -> DataFrame:
     """Number, as ``run``, the stretches of rows of each key in which ``value`` stays the same.
 

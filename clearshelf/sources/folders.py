@@ -6,7 +6,9 @@ with '_' or '.', fails on the colons in the names of laws, and keeps the whole l
 
 import os
 import sys
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice
 from urllib.parse import quote
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearshelf.operators.ordering import first_per_key, number_rows
-from clearshelf.sources.storage import Location, checkpoint
+from clearshelf.sources.storage import Location, checkpoint, new_folder
 
 # The task functions travel with the plan, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,20 +60,38 @@ def write_xml_tree(xml_files: DataFrame, root: str) -> None:
     A name that no file can have fails the job, so nothing is written outside the folder. A task that
     is tried again writes the same bytes to the same paths.
     """
-    folder = Location(xml_files.sparkSession, root)
-    if folder.exists():
-        raise FileExistsError(root)
-    folder.make_folder()
+    folder = new_folder(xml_files.sparkSession, root)
     path = F.concat_ws("/", *XML_PATH_PARTS)
     unsafe = F.exists(F.array(*XML_PATH_PARTS), lambda name: name.rlike(r"\A\.{0,2}\z|[/\x00]"))
     files = first_per_key(xml_files, XML_PATH_PARTS, F.desc("file_id")).select(
         F.when(unsafe, F.raise_error(F.concat(F.lit("not a file path: "), path))).otherwise(path),
         F.coalesce("file_text", F.lit("")).cast("binary"),
     )
-    written = files.toDF("path", "content").mapInArrow(partial(_write_files, folder.qualified()), "path string")
+    written = files.toDF("path", "content").mapInArrow(partial(_write_files, folder), "path string")
     written.write.format("noop").mode("append").save()
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path under which a task reaches a qualified Hadoop path."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.strip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+
+
+@contextmanager
+def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Let a task write a file that appears under its name only once it is complete.
+
+    Each attempt writes a hidden file of its own, so a lost or repeated task never leaves half a file.
+    """
+    files, folder = file_system(folder_uri)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    with files.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    files.move(draft, f"{folder}/{name}")
+
+
 def _list(spark: SparkSession, root: str, levels: int, then_all: bool) -> DataFrame:
     """The entries so many levels beneath the root, and with ``then_all`` the deeper ones too."""
     uri = Location(spark, root).qualified()
@@ -97,15 +117,8 @@ def _read(root: str, files: DataFrame) -> DataFrame:
     return files.repartition(tasks, "path").withColumn("file_text", read_files("path").cast("string"))
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.strip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
-
-
 def _list_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(uri)
+    files, root = file_system(uri)
     folders = (f"{root}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
     entries = (entry for folder in folders for entry in _entries(files, folder, recursive))
     while some := list(islice(entries, _FILES_PER_TASK)):
@@ -127,7 +140,7 @@ def _entries(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.
 
 
 def _contents(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    files, root = _file_system(uri)
+    files, root = file_system(uri)
     for paths in batches:
         contents, size = [], 0
         for count, path in enumerate(paths.to_pylist(), 1):
@@ -140,7 +153,7 @@ def _contents(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(uri)
+    files, root = file_system(uri)
     for batch in batches:
         paths = batch["path"].to_pylist()
         for folder in {path.rpartition("/")[0] for path in paths}:

@@ -102,6 +102,20 @@ def work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/clearshelf-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession, path: str | None = None) -> str:
+    """Make a folder that must not exist yet, and return its qualified path.
+
+    Without a path it is a work folder, which lasts until the application ends.
+    """
+    folder = Location(spark, path or work_folder(spark))
+    if folder.exists():
+        raise FileExistsError(path)
+    folder.make_folder()
+    if not path:
+        folder.discard_at_exit()
+    return folder.qualified()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor.
 
