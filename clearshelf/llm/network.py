@@ -9,6 +9,9 @@ _STEPS = 4_000
 _LEARNING_RATE = 3e-3
 _WEIGHT_DECAY = 1e-3
 
+# Inputs that vary less than this are mostly noise, which standardising must not blow up.
+_MIN_SCALE = 0.2
+
 # Every so-many-th row is kept from the weights, to calibrate on.
 _CALIBRATE_EVERY = 5
 _TEMPERATURES = np.geomspace(0.5, 20, 200)
@@ -39,8 +42,7 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray, hidden_units: int, seed:
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), layers)
     spare = np.arange(1, len(labels) + 1) % _CALIBRATE_EVERY == 0
-    spread = inputs.std(axis=0)
-    network = Network(inputs.mean(axis=0), np.where(spread > 1e-9, spread, 1), layers)
+    network = Network(inputs.mean(axis=0), np.maximum(inputs.std(axis=0), _MIN_SCALE), layers)
     _descend(layers, (inputs[~spare] - network.centre) / network.scale, labels[~spare], generator)
     return network._replace(temperature=fit_temperature(network.logits(inputs[spare]), labels[spare]))
 

@@ -30,8 +30,9 @@ _NEIGHBOURS = 2
 _SLOTS_PER_SHARD = 1 << 10
 _SAMPLE_TASKS = 8
 
-# The two pooled vectors, the length of the first, the share of distinct words, and the log of their number.
-_POOLED = 2 * _DIMENSIONS + 3
+# The mean vector, its length, the closeness of neighbours, the share of distinct words, and the log of their number.
+_POOLED = _DIMENSIONS + 4
+_POOLED_AT_ONCE = 4_096
 
 # Letters and digits, line breaks, and other signs each form words of their own. Spaces part them.
 _KINDS = bytes(
@@ -128,22 +129,26 @@ def _add_sums(received: pa.Table) -> pa.Table:
 
 
 def _word_vectors(contexts: np.ndarray) -> np.ndarray:
-    """Unit context vectors. A share of each word's own index vector keeps apart words of like company."""
+    """Unit vectors of the contexts. A share of each word's own index vector keeps apart words of like company."""
     vectors = contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
     dimensions, signs = _index_vectors()
     np.add.at(vectors, (np.arange(_SLOTS)[:, None], dimensions), signs / _NONZEROS)
-    return vectors.astype(np.float32)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
 def _pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """For each text, the mean vector of all its words, and that of the words it has used before."""
+    """For each text the mean vector of its words, and what a mean hides: how alike and how many they are."""
     slots, offsets = _word_slots(texts)
     pooled = np.zeros((len(texts), _POOLED))
     for row, (start, stop) in zip(pooled, pairwise(offsets)):
         if length := stop - start:
-            ordered = np.sort(slots[start:stop])
-            runs = run_offsets(ordered)
-            uses = np.diff(runs).astype(np.float32)
-            means = np.stack([uses, uses - 1]) @ vectors.take(ordered[runs[:-1]], axis=0) / length
-            row[:-3], row[-3:] = means.ravel(), (np.linalg.norm(means[0]), len(uses) / length, np.log1p(length))
+            total, closeness = np.zeros(_DIMENSIONS), 0.0
+            for first in range(start, stop, _POOLED_AT_ONCE):
+                words = vectors.take(slots[first : min(first + _POOLED_AT_ONCE + 1, stop)], axis=0)
+                total += words[:_POOLED_AT_ONCE].sum(axis=0)
+                # The power leaves next to nothing of neighbours that are merely similar.
+                closeness += np.sum(np.abs(np.einsum("ij,ij->i", words[:-1], words[1:])) ** 16)
+            variety = (len(run_offsets(np.sort(slots[start:stop]))) - 1) / length
+            mean = row[:_DIMENSIONS] = total / length
+            row[_DIMENSIONS:] = np.linalg.norm(mean), closeness / length, variety, np.log1p(length)
     return pooled
