@@ -1,31 +1,28 @@
 """Classifiers that fill in what curators left out: licences, article types and citation rules.
 
-All are naive Bayes models over common terms. Training only counts, so it needs no cached
-data and gives the same model however the rows are partitioned.
+All are naive Bayes models. A model is a table of counts that keeps every label and every term, and rows
+are scored by a join with it, so nothing is collected and the result does not depend on partitioning.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearshelf.functions.licenses import license_key
 from clearshelf.functions.text import empty_to_null, folded, is_blank, phrase, word_runs, words
 from clearshelf.operators.articles import read_articles
 from clearshelf.operators.citations import RULES, once_each
+from clearshelf.operators.joins import lookup
 from clearshelf.operators.notices import read_notices
 
 # One labelled row in so many is held out, by its id, to measure accuracy.
 HOLD_OUT_EVERY = 5
 
-# A model knows the terms that this share of some label's rows have.
-COMMON_SHARE = 0.02
-# Every task holds a copy of the model, so it keeps only the most frequent labels and terms.
-MAX_LABELS = 500
-MAX_TERMS = 20_000
-SMOOTHING = 0.05
+# Every term is taken to have occurred in so many further rows, labelled like the average row. That mutes the
+# names and numbers which a few rows happen to share, and leaves wording with many examples its full weight.
+DOUBT = 20
+
+# Sums are taken in whole billionths, because those of floating-point numbers depend on the order of the rows.
+_UNITS = 1e9
 
 
 def split(id_column: str, label: str = "label") -> Column:
@@ -81,46 +78,44 @@ def rule_examples(citations: DataFrame) -> DataFrame:
     return labelled.select("citation_id", "label", split("citation_id"), wording_terms().alias("terms"))
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model to rows of ``terms`` and ``label``; None if there are no rows.
+def train(examples: DataFrame) -> DataFrame:
+    """The model of rows of distinct ``terms`` and a ``label``: the ``weight`` of each term for each label it has.
 
-    Only terms that are common within some label are used. Names and numbers that a few rows happen
-    to share would otherwise outweigh the wording that matters.
+    No text has the empty term. It points to the commonest label, which wins where no other term is known.
     """
-    sizes = examples.groupBy("label").count().sort(F.desc("count"), "label").limit(MAX_LABELS).collect()
-    if not sizes:
-        return None
-    labels, rows = map(list, zip(*sorted(sizes)))
-    least = F.map_from_arrays(F.lit(labels), F.lit(rows))[F.col("label")] * COMMON_SHARE
+    labels = examples.groupBy("label").agg(F.expr("count(*) AS rows"))
+    priors = labels.select("label", (F.col("rows") / labels.agg(F.sum("rows")).scalar()).alias("prior"))
     uses = examples.selectExpr("label", "explode_outer(terms) AS term").groupBy("label", "term").count().dropna()
-    common = uses.where(F.col("count") >= least).sort(F.desc("count"), "label", "term").limit(MAX_TERMS)
-    # No text has the empty term. It keeps the vocabulary from being empty.
-    vocabulary = sorted({"", *[row.term for row in common.collect()]})
-    stages = [
-        StringIndexerModel.from_labels(labels, "label", "_class", handleInvalid="skip"),
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "_features"),
-        NaiveBayes(featuresCol="_features", labelCol="_class", rawPredictionCol="_scores", smoothing=SMOOTHING),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add the ``predicted`` label and its ``confidence``, both null without a model.
-
-    Naive Bayes counts terms that always come together as separate evidence and is far too sure of
-    itself. Its scores are therefore divided by the square root of the number of terms.
+    commonest = labels.selectExpr("min_by(label, (-rows, label))", "''", "0L")
+    weight = F.round(F.log1p(F.col("count") / (DOUBT * F.col("prior"))) * _UNITS).cast("bigint")
+    return lookup(uses.union(commonest), priors, "label").select("term", "label", "prior", weight.alias("weight"))
+
+
+def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``predicted`` label and its ``confidence``, both null if the model is empty. The rows are read twice.
+
+    Naive Bayes counts terms that always come together as separate evidence and is far too sure of itself. The
+    evidence is therefore divided by the square root of the number of terms. Equal terms are scored only once.
     """
-    if model is None:
-        return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-    indexer, *scorers = model.stages
-    scored = PipelineModel(scorers).transform(rows).withColumn("_scores", vector_to_array("_scores"))
-    odds = "aggregate(_scores, 0D, (total, score) -> total + exp((score - _best) / sqrt(greatest(size(terms), 1))))"
-    return scored.withColumn("_best", F.array_max("_scores")).select(
-        *rows.columns,
-        F.lit(indexer.labels)[F.expr("array_position(_scores, _best) - 1")].alias("predicted"),
-        (1 / F.expr(odds)).alias("confidence"),
+    keyed = rows.withColumn("_key", F.unhex(F.md5(F.to_json("terms"))))
+    asked = keyed.select("_key", "terms").distinct()
+    terms = asked.selectExpr("_key", "greatest(size(terms), 1) AS size", "explode(array_append(terms, '')) AS term")
+    scores = (
+        lookup(terms, model, "term")
+        .groupBy("_key", "size", "label", "prior")
+        .agg((F.log("prior") + F.sum("weight") / _UNITS / F.sqrt("size")).alias("score"))
+        .withColumn("best", F.max("score").over(Window.partitionBy("_key")))
     )
 
+    def total(value: Column) -> Column:
+        return F.sum(F.round(value * _UNITS).cast("bigint")) / _UNITS
+
+    # The labels that have none of the terms keep their priors.
+    odds = total(F.expr("exp(score - best)")) + F.greatest(1 - total(F.col("prior")), F.lit(0)) * F.exp(-F.max("best"))
+    winner = F.expr("min_by(label, (-score, label)) AS predicted")
+    verdicts = scores.groupBy("_key").agg(winner, (1 / odds).alias("confidence"))
+    return lookup(keyed, verdicts, "_key", "left").drop("_key")
+
 
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the accuracy on the test rows, beside that of always guessing the commonest train label."""

@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +52,7 @@ def _learn(tables: Tables, output_dir: str | None, examples: DataFrame) -> DataF
     """Train on the train rows, save the ``model``, and predict all rows with the model as loaded back."""
     examples = checkpoint(examples)
     with publish(tables, output_dir) as output:
-        model = classifiers.train(examples.where("split = 'train'"))
-        if model is not None:
-            model.save(f"{output.folder}/model")
-            model = PipelineModel.load(f"{output.folder}/model")
+        model = output.write("model", classifiers.train(examples.where("split = 'train'")))
         predictions = output.write("predictions", classifiers.predict(model, examples).drop("terms"))
         _report(output, classifiers.accuracy(predictions))
     return predictions

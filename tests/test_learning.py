@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from clearshelf import Tables
 from clearshelf.jobs import JOBS
@@ -81,7 +80,7 @@ def test_a_saved_model_reads_new_notices(spark, tmp_path):
     notices = [("by/4.0", "Copy freely."), ("house-x/1", "Ask the house first.")] * 2
     docs = [(at, "r", 1, str(at), article(permissions(*notice))) for at, notice in enumerate(notices, 1)]
     JOBS["license_prose_classifier"](spark, write_tables(tmp_path / "in", docs=docs).folder, f"{tmp_path}/out")
-    model = PipelineModel.load(f"{Tables(spark, f'{tmp_path}/out').folder}/model")
+    model = Tables(spark, f"{tmp_path}/out").written("model")
     new = classifiers.with_notice_terms(spark.createDataFrame([("ASK first",), ("copy it",)], "notice string"))
     predictions = classifiers.predict(model, new).select("notice", "predicted")
     assert_same_rows(predictions, [("ASK first", "house"), ("copy it", "by")])
@@ -96,11 +95,19 @@ def test_no_train_rows_or_only_one_label(spark, tmp_path, training, expected):
     assert_same_rows(result.select("predicted", "p_obligation").distinct(), [expected])
 
 
-def test_a_model_keeps_its_most_frequent_labels_and_needs_no_terms(spark, monkeypatch):
-    monkeypatch.setattr(classifiers, "MAX_LABELS", 1)
-    rows = spark.createDataFrame([("b", []), ("b", []), ("a", ["rare"])], "label string, terms array<string>")
-    predictions = classifiers.predict(classifiers.train(rows), rows)
-    assert_same_rows(predictions.select("predicted", "confidence"), [("b", 1.0)] * 3)
+def test_every_label_and_rare_wording_is_learned(spark):
+    separable = [(f"label {at}", ["shared", f"own{at}"]) for at in range(600) for _ in range(2)]
+    usual = [("a", ["shall"])] * 1_400 + [("b", ["may"])] * 600
+    rare = [("a", ["deve", "seguir"])] * 5 + [("b", ["pode", "consultar"])] * 5
+    for examples in (separable, usual + rare):
+        rows = spark.createDataFrame(examples, "label string, terms array<string>")
+        assert classifiers.predict(classifiers.train(rows), rows).where("predicted = label").count() == len(examples)
+
+
+def test_without_known_terms_the_commonest_label_wins_as_surely_as_it_is_common(spark):
+    rows = spark.createDataFrame([("b", [])] * 3 + [("a", ["rare"])], "label string, terms array<string>")
+    predictions = classifiers.predict(classifiers.train(rows), rows.where("label = 'b'"))
+    assert_same_rows(predictions.select("predicted", "confidence"), [("b", 0.75)] * 3)
 
 
 def test_most_held_out_citations_get_their_theme(spark, sample, tmp_path):
