@@ -9,21 +9,28 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import islice
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
+# In a flat copy, what parts a local name from the code of its namespace, and the prefix that declares where an
+# element's text lies. A declaration, unlike an attribute or a child, is hidden from ordinary paths.
+NAMESPACE_MARK = ".in-namespace."
+SPAN_PREFIX = "span"
+
 
 class Probe(NamedTuple):
     """What to report about each document.
 
-    ``steps`` finds elements with ``ElementTree.findall``. ``node`` is None for those elements,
+    ``steps`` finds elements: each is a path for ``ElementTree.findall``, and the position among their
+    siblings that its matches must have, or 0. ``node`` is None for those elements,
     ``text()`` for their text nodes, or the name of an attribute, where ``{*}name`` stands for any or
     no namespace. With ``deep``, text and attributes also come from the elements beneath.
     """
 
-    steps: str
+    steps: list[tuple[str, int]]
     namespaces: dict[str, str]
     deep: bool
     node: str | None
@@ -31,7 +38,7 @@ class Probe(NamedTuple):
 
 
 def read_documents(texts: list[bytes | None], probes: list[Probe], with_copy: bool) -> list[tuple]:
-    """For each text: its root tag, its problem, its prefixed copy if wanted, and one value per probe."""
+    """For each text: its root tag, its problem, its flat copy if wanted, and one value per probe."""
     rows, unread = [], [None] * (1 + len(probes))
     for text in texts:
         try:
@@ -41,9 +48,14 @@ def read_documents(texts: list[bytes | None], probes: list[Probe], with_copy: bo
     return rows
 
 
-def fixed_prefix(namespace: str) -> str:
-    """The prefix that stands for a namespace in every prefixed copy."""
-    return "n" + blake2b(namespace.encode(), digest_size=12).hexdigest()
+def namespace_code(namespace: str) -> str:
+    """What stands for a namespace in flat names; nothing for none."""
+    return namespace and blake2b(namespace.encode(), digest_size=12).hexdigest()
+
+
+def flat_name(namespace: str, local: str) -> str:
+    """A name that tells its namespace even to a reader that ignores namespaces."""
+    return f"{local}{NAMESPACE_MARK}{namespace_code(namespace)}" if namespace else local
 
 
 def _read(text: bytes, probes: list[Probe], with_copy: bool) -> tuple:
@@ -56,8 +68,8 @@ def _read(text: bytes, probes: list[Probe], with_copy: bool) -> tuple:
     # Absolute paths start from a holder above the root.
     document = Element(None)
     document.append(root)
-    values = [_OUTPUTS[probe.output](_find(document, probe), probe) for probe in probes]
-    return root.tag, None, _prefixed_copy(root) if with_copy else None, *values
+    values = [_report(document, probe) for probe in probes]
+    return root.tag, None, _flat_copy(root) if with_copy else None, *values
 
 
 def _checked_root(text: bytes) -> str:
@@ -76,9 +88,19 @@ def _checked_root(text: bytes) -> str:
     return tags[0]
 
 
+def _report(document: Element, probe: Probe) -> object:
+    elements = _find(document, probe)
+    return _parents(document, elements) if probe.output == "parents" else _OUTPUTS[probe.output](elements, probe)
+
+
 def _find(document: Element, probe: Probe) -> list[Element]:
     """The elements that the probe reads, each once and in document order."""
-    found = document.findall(probe.steps, probe.namespaces)
+    found = [document]
+    for path, position in probe.steps:
+        found = [match for element in found for match in element.findall(path, probe.namespaces)]
+        if position and found:
+            matched, parents = set(found).__contains__, filter(len, document.iter())
+            found = [nth for parent in parents for nth in islice(filter(matched, parent), position - 1, position)]
     if probe.deep:
         found = [inner for element in found for inner in element.iter()]
     if len(found) > 1:
@@ -137,6 +159,11 @@ def _values_by_element(elements: list[Element], probe: Probe) -> list[list[str]]
     return [_values([element], probe) for element in elements]
 
 
+def _parents(document: Element, elements: list[Element]) -> list[int]:
+    numbers = {child: number for number, parent in enumerate(document.iter()) for child in parent} if elements else {}
+    return [numbers[element] for element in elements]
+
+
 def _fragments(elements: list[Element], _probe: Probe) -> list[tuple[str, str, int, int]]:
     return [
         (_markup(top), _text(top), sum(isinstance(inner.tag, str) for inner in top.iter()), len(top.attrib))
@@ -169,18 +196,27 @@ def _markup(element: Element) -> str:
         sys.setrecursionlimit(limit)
 
 
-def _prefixed_copy(root: Element) -> str:
-    """The document with CDATA merged into text and one fixed prefix per namespace. Alters the tree."""
+def _flat_copy(root: Element) -> tuple[str, bytes]:
+    """The document with flat names and CDATA merged into text, and all that text in UTF-8. Alters the tree."""
 
-    def prefixed(name: str) -> str:
+    def flat(name: str) -> str:
         namespace, _, local = name.rpartition("}")
-        return f"{fixed_prefix(namespace[1:])}:{local}" if namespace else local
+        return flat_name(namespace[1:], local)
 
-    for element in root.iter():
-        if isinstance(element.tag, str):
-            element.tag = prefixed(element.tag)
-            element.attrib = {prefixed(name): value for name, value in element.items()}
-    return _markup(root)
+    text = bytearray()
+    pending: list[tuple[Element, int | None]] = [(root, None)]
+    while pending:
+        element, start = pending.pop()
+        if isinstance(element.tag, str) and start is None:
+            pending += [(element, len(text)), *[(child, None) for child in reversed(element)]]
+            text += (element.text or "").encode()
+            continue
+        if start is not None:
+            element.tag = flat(element.tag)
+            element.attrib = {flat(name): value for name, value in element.items()}
+            element.set(f"xmlns:{SPAN_PREFIX}", f"{start + 1} {len(text) - start}")
+        text += (element.tail or "").encode()
+    return _markup(root), bytes(text)
 
 
 _OUTPUTS = {

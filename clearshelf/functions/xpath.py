@@ -1,13 +1,15 @@
 """XPath 1.0 over a column of XML texts, with namespaces, and without failing on a malformed text.
 
 All plain paths (child and descendant steps, with position or attribute tests) are answered from a
-single parse of each document. Any other path goes to Spark's ``xpath``, over a copy of the
-well-formed documents in which every namespace has a fixed prefix.
+single parse of each document. Any other path goes to Spark's ``xpath``, which ignores namespaces
+and gives no text for an element. It therefore reads a flat copy of the well-formed documents, in which
+every name spells out its namespace and every element tells where its text lies.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from clearshelf.functions import xml_nodes
 from clearshelf.functions.planning import opaque
-from clearshelf.functions.xml_nodes import Probe, fixed_prefix, read_documents
+from clearshelf.functions.xml_nodes import NAMESPACE_MARK, SPAN_PREFIX, Probe, flat_name, namespace_code, read_documents
 
 # The helper travels with the plan, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xml_nodes)
@@ -29,6 +31,7 @@ XML_NAMESPACE = "http://www.w3.org/XML/1998/namespace"
 OUTPUT_TYPES = {
     "values": pa.list_(pa.string()),
     "count": pa.int32(),
+    "parents": pa.list_(pa.int32()),
     "values_by_element": pa.list_(pa.list_(pa.string())),
     "fragments": pa.list_(
         pa.struct({"xml": pa.string(), "text": pa.string(), "elements": pa.int32(), "attributes": pa.int32()})
@@ -36,6 +39,22 @@ OUTPUT_TYPES = {
     "outline": pa.list_(pa.struct({"path": pa.string(), "occurrences": pa.int64()})),
 }
 
+_FLAT_COPY = pa.struct({"markup": pa.string(), "text": pa.binary()})
+
+# The start of the codes by which Java reports that an expression exceeds one of its limits.
+_JAVA_LIMIT_ERROR = "JAXP0801"
+
+_LANG = "@" + flat_name(XML_NAMESPACE, "lang")
+_TO_LOWER = f"'{ascii_uppercase}','{ascii_lowercase}'"
+# The functions that depend on namespaces, as what to put before and after their argument for a flat copy.
+_RESTATED = {
+    "local-name": ("substring-before(concat(name(", f"),'{NAMESPACE_MARK}'),'{NAMESPACE_MARK}'"),
+    "lang": (
+        f"starts-with(concat(translate(ancestor-or-self::*[{_LANG}][1]/{_LANG},{_TO_LOWER}),'-'),concat(translate(",
+        f",{_TO_LOWER}),'-')",
+    ),
+}
+
 _NAME = r"[^\W\d][\w.\-]*+"
 _QNAME = rf"(?:{_NAME}:)?{_NAME}"
 _LITERAL = r"""(?:'[^']*'|"[^"]*")"""
@@ -47,15 +66,16 @@ _PLAIN_PATH = re.compile(
     )?""",
     re.VERBOSE,
 )
+_STEPS_TO_POSITION = re.compile(rf"""((?:{_LITERAL}|[^'"])+?)(?:\[([0-9]+)\]|$)""")
 # An operand of any expression, with the operator after it, so that "and" or "*" is not taken for a name.
-# The last branch skips the names of functions and axes.
+# The last branches take opening brackets, commas, and the names of functions and axes.
 _NAME_TESTS = re.compile(
     rf"""(?: {_LITERAL}
            | namespace-uri\( (?P<of>\.?) \) \s* (?P<comparison>!?=) \s* (?P<uri>{_LITERAL})
            | (?:(?P<prefix>{_NAME}):)? (?P<local>{_NAME}|\*) (?! \s*(?:\(|::) )
-           | [0-9.]+ | [)\]]
+           | [0-9.]+ | (?P<closing>[)\]])
          ) (?P<operator> \s* (?: (?:and|or|div|mod)(?![\w.\-]) | \* ) )?
-       | {_NAME}""",
+       | (?P<opening> (?:(?P<function>local-name|lang)\s*)? \( | \[ ) | , | {_NAME}""",
     re.VERBOSE,
 )
 
@@ -64,14 +84,18 @@ class InvalidPath(ValueError):
     """The text is no XPath 1.0 expression, uses an unbound prefix, or cannot give the wanted output."""
 
 
+class PathTooLarge(RuntimeError):
+    """A path may be valid, but exceeds Java's limit on the operators or groups of one expression."""
+
+
 @dataclass(frozen=True)
 class Selection:
     """A path, the namespaces of its prefixes, and what to return about its matches.
 
     Any path can give ``values``, the decoded text of each match in document order, or ``count``.
     A plain path can also give ``values_by_element``, which groups attributes by their element,
-    ``fragments``, which cuts out elements as stand-alone XML, and ``outline``, which counts the
-    element and attribute paths from the matches down.
+    ``parents``, which numbers the parent of each element, ``fragments``, which cuts out elements as
+    stand-alone XML, and ``outline``, which counts the element and attribute paths from the matches down.
     """
 
     path: str
@@ -105,7 +129,7 @@ def select_xml(frame: DataFrame, column: str, selections: Mapping[str, Selection
 
 
 def is_valid(spark: SparkSession, selection: Selection) -> bool:
-    """Whether ``select_xml`` accepts the selection."""
+    """Whether ``select_xml`` accepts the selection. One that is merely too large raises ``PathTooLarge``."""
     try:
         if plain_probe(selection) is None:
             _general_matches(spark, selection, "xml_copy")
@@ -115,7 +139,7 @@ def is_valid(spark: SparkSession, selection: Selection) -> bool:
 
 
 def _reader(probes: Mapping[str, Probe], with_copy: bool):
-    fields = dict.fromkeys(["xml_root", "xml_problem", "xml_copy"], pa.string())
+    fields = {"xml_root": pa.string(), "xml_problem": pa.string(), "xml_copy": _FLAT_COPY}
     row_type = pa.struct(fields | {name: OUTPUT_TYPES[probe.output] for name, probe in probes.items()})
     wanted = list(probes.values())
 
@@ -141,48 +165,99 @@ def plain_probe(selection: Selection) -> Probe | None:
         node = f"{{{namespaces[prefix]}}}{local}" if prefix else local
     if node and selection.output in ("fragments", "outline"):
         raise InvalidPath(f"{selection.output} needs a path to elements, not {selection.path!r}")
-    return Probe("." + plain["steps"], namespaces, plain["axis"] == "//", node, selection.output)
+    steps = [(f".{path}", int(position or 0)) for path, position in _STEPS_TO_POSITION.findall(plain["steps"])]
+    return Probe(steps, namespaces, plain["axis"] == "//", node, selection.output)
 
 
-def _general_matches(spark: SparkSession, selection: Selection, prefixed_copy: str) -> Column:
+def _general_matches(spark: SparkSession, selection: Selection, flat_copy: str) -> Column:
     """Evaluate any path with Spark. A number, string or truth value counts as a single match."""
     if selection.output not in ("values", "count"):
         raise InvalidPath(f"{selection.output} needs a plain path, not {selection.path!r}")
-    path = F.lit(_with_fixed_prefixes(selection))
-    if _evaluates(spark, F.xpath(F.lit("<a/>"), path)):
-        matches = F.xpath(prefixed_copy, path)
-    elif _evaluates(spark, F.xpath_string(F.lit("<a/>"), path)):
-        matches = F.when(F.isnotnull(prefixed_copy), F.array(F.xpath_string(prefixed_copy, path)))
-    else:
+    path, markup, sample = _with_flat_names(selection), F.col(flat_copy)["markup"], F.lit("<a/>")
+    # A fault in a condition shows only when it is evaluated, so each is also tried on its own.
+    tried = [path, *(f"/*[{condition}]" for condition in _conditions(path))]
+    if not _evaluates(spark, selection, *[F.xpath_string(sample, F.lit(each)) for each in tried]):
         raise InvalidPath(f"{selection.path!r} is not an XPath 1.0 expression")
+    if not _evaluates(spark, selection, F.xpath(sample, F.lit(path))):
+        matches = F.when(F.isnotnull(markup), F.array(F.xpath_string(markup, F.lit(path))))
+    elif selection.output == "count":
+        matches = F.xpath(markup, F.lit(path))
+    else:
+        spans = F.xpath(markup, F.lit(f"({path})/namespace::{SPAN_PREFIX}"))
+        matches = _with_element_texts(F.xpath(markup, F.lit(path)), spans, F.col(flat_copy)["text"])
     return F.array_size(matches) if selection.output == "count" else matches
 
 
-def _evaluates(spark: SparkSession, constant: Column) -> bool:
+def _with_element_texts(matches: Column, spans: Column, text: Column) -> Column:
+    """The matches, with the nulls that stand for elements replaced by the spans of text that those declare."""
+
+    def text_of(span: Column) -> Column:
+        start, length = (F.split(span, " ")[part].cast("int") for part in (0, 1))
+        return F.substring(text, start, length).cast("string")
+
+    def filled(values: Column) -> Column:
+        placed = F.transform(values, lambda value, at: F.struct(at.alias("at"), value.alias("value")))
+        gaps = F.filter(placed, lambda match: match["value"].isNull())
+        elements = F.zip_with(gaps, spans, lambda gap, span: gap.withField("value", text_of(span)))
+        merged = F.sort_array(F.concat(elements, F.filter(placed, lambda match: match["value"].isNotNull())))
+        return F.when(F.exists(values, F.isnull), merged["value"]).otherwise(values)
+
+    # As the argument of a function, the matches are evaluated only once.
+    return F.transform(F.array(matches), filled)[0]
+
+
+def _evaluates(spark: SparkSession, selection: Selection, *constants: Column) -> bool:
     try:
-        spark.sql("VALUES (0)").select(constant).first()
-    except (PySparkException, Py4JJavaError):
+        spark.sql("VALUES (0)").select(*constants).first()
+    except (PySparkException, Py4JJavaError) as error:
+        if _JAVA_LIMIT_ERROR in str(error):
+            advice = "split it, or raise the Java properties jdk.xml.xpathExprOpLimit and jdk.xml.xpathExprGrpLimit"
+            raise PathTooLarge(f"{selection.path!r} is too large; {advice}") from error
         return False
     return True
 
 
-def _with_fixed_prefixes(selection: Selection) -> str:
-    """The path with every name test spelled as a test of ``name()``, since Spark matches local names."""
+def _conditions(path: str) -> Iterator[str]:
+    """The predicates and arguments of a path, cut at each "and" and "or"."""
+    starts = [0]
+    for token in _NAME_TESTS.finditer(path):
+        if token["closing"] and len(starts) > 1 and (inner := path[starts.pop() : token.start()].strip()):
+            yield inner
+        if token["opening"]:
+            starts.append(token.end())
+        elif token[0] == "," or (token["operator"] or "").strip() in ("and", "or"):
+            yield path[starts[-1] : token.start("operator") if token["operator"] else token.start()]
+            starts[-1] = token.end()
+    if starts[0]:
+        yield path[starts[0] :]
+
+
+def _with_flat_names(selection: Selection) -> str:
+    """The path as it reads for a flat copy. A name test stays one test, so the path stays within Java's limits."""
     if not selection.path.strip() or "$" in re.sub(_LITERAL, "", selection.path):
         raise InvalidPath(f"{selection.path!r} is empty or uses a variable")
+    endings = []
 
     def rewrite(token: re.Match) -> str:
         local = token["local"]
-        if token["uri"]:
-            prefix = token["uri"][1:-1] and fixed_prefix(token["uri"][1:-1])
-            test = f"substring-before(name({token['of']}),':'){token['comparison']}'{prefix}'"
+        if token["opening"]:
+            beginning, ending = _RESTATED.get(token["function"], (token[0], ""))
+            endings.append(ending)
+            return beginning
+        if token["closing"] and endings:
+            test = endings.pop() + token["closing"]
+        elif token["uri"]:
+            test = _in_namespace(token["of"], token["comparison"], token["uri"][1:-1])
+        elif token["prefix"] and local == "*":
+            test = f"*[{_in_namespace('', '=', selection.namespace(token['prefix']))}]"
         elif token["prefix"]:
-            prefix = fixed_prefix(selection.namespace(token["prefix"]))
-            test = f"*[starts-with(name(),'{prefix}:')]" if local == "*" else f"*[name()='{prefix}:{local}']"
-        elif local and local != "*":
-            test = f"{local}[name()='{local}']"
+            test = flat_name(selection.namespace(token["prefix"]), local)
         else:
             return token[0]
         return test + (token["operator"] or "")
 
     return _NAME_TESTS.sub(rewrite, selection.path)
+
+
+def _in_namespace(node: str, comparison: str, namespace: str) -> str:
+    return f"substring-after(name({node}),'{NAMESPACE_MARK}'){comparison}'{namespace_code(namespace)}'"

@@ -27,11 +27,13 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule], **also: Selection) -> Da
     it gives no value. ``entries`` is null if the XML is not well-formed or no rule lists the DTD.
     Further selections are read in the same parse, as by ``select_xml``.
     """
-    selections, columns = _distinct_selections(rules)
-    values: dict[tuple[int, str], Column] = defaultdict(lambda: F.lit(None))
-    for rule in rules:
+    latest = set({(rule.group, rule.key, dtd): rule.rule_id for rule in rules for dtd in rule.dtd_ids}.values())
+    deciding = [rule for rule in rules if rule.rule_id in latest]
+    selections, columns = _distinct_selections(deciding)
+    values: dict[tuple[int, str], Column] = defaultdict(lambda: F.when(F.lit(False), None))
+    for rule in reversed(deciding):
         value = plain_value(columns[rule.rule_id], rule.mode) if rule.selection else None
-        values[rule.group, rule.key] = F.when(rule.covers(), value).otherwise(values[rule.group, rule.key])
+        values[rule.group, rule.key] = values[rule.group, rule.key].when(rule.covers(), value)
     entries = F.array(*[F.struct(F.lit(group), F.lit(key), value) for (group, key), value in values.items()])
     found = F.filter(entries.cast(_ENTRIES), lambda entry: entry["value"].isNotNull())
     covered = F.isnull("xml_problem") & F.col("dtd_id").isin({dtd for rule in rules for dtd in rule.dtd_ids})
@@ -80,7 +82,6 @@ def metadata_values(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def compare_groups(docs: DataFrame, rules: Sequence[Rule], old_group: int, new_group: int) -> DataFrame:
     """The values that would be added, removed or changed if one rule group replaced another."""
-    rules = [rule for rule in rules if rule.group in (old_group, new_group)]
 
     def values_of(group: int) -> Column:
         entries = F.filter("entries", lambda entry: entry["jkey_group"] == group)

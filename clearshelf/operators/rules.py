@@ -1,5 +1,6 @@
 """Extraction rules held as data: checking the received table and choosing rules by document type."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +10,13 @@ from clearshelf.functions.text import to_integer
 from clearshelf.functions.xpath import Selection, is_valid
 from clearshelf.operators.joins import registry
 
+log = logging.getLogger(__name__)
+
 # The group whose values fill the metadata cache, and the group drafted to replace it.
 CACHE_GROUP = 1
 DRAFT_GROUP = 3
 
-# Rules become part of the query plan, so their number is bounded.
+# The rules that a job applies become part of its plan. A job that would need more fails openly.
 MAX_RULES = 5_000
 MAX_KEY_LENGTH = 64
 
@@ -88,6 +91,8 @@ def collect_rules(loaded: DataFrame) -> list[Rule]:
     for row in sorted(rows, key=lambda row: row.line_id):
         selection = Selection(row.xpath_str, dict(map(tuple, row.bindings or [])))
         usable = selection if is_valid(loaded.sparkSession, selection) else None
+        if not usable:
+            log.warning("rule %s selects nothing, because its path %r is invalid", row.line_id, row.xpath_str)
         rules.append(Rule(row.line_id, row.jkey_group, row.jkey, row.transducer, tuple(row.dtd_ids), usable))
     return rules
 

@@ -27,7 +27,8 @@ def all_rules(tables: Tables) -> list[Rule]:
 
 def cache_rules(tables: Tables, keys: Collection[str] | None = None) -> list[Rule]:
     """The rules that fill the metadata cache, or only those for the given keys."""
-    return [rule for rule in all_rules(tables) if rule.group == CACHE_GROUP and (not keys or rule.key in keys)]
+    rules = loaded_rules(tables).where(F.col("jkey_group") == CACHE_GROUP)
+    return collect_rules(rules.where(F.col("jkey").isin(*keys)) if keys else rules)
 
 
 def screened_files(

@@ -10,7 +10,7 @@ from clearshelf.functions.xpath import Selection
 from clearshelf.operators import extraction
 from clearshelf.operators.articles import LICENSE_PATH, LINK_PATH, TITLE_PATH, namespaces
 from clearshelf.operators.extraction import CACHE_KEYS, id_range, with_cached_values
-from clearshelf.operators.rules import CACHE_GROUP, DRAFT_GROUP, dispatch_rules
+from clearshelf.operators.rules import CACHE_GROUP, DRAFT_GROUP, collect_rules, dispatch_rules
 from clearshelf.plans.inputs import all_rules, cache_rules, loaded_rules
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
@@ -51,7 +51,8 @@ def rule_change_impact(
 ) -> DataFrame:
     """Preview which metadata values would change if the draft rules replaced those in use."""
     tables = Tables(spark, data_dir)
-    return extraction.compare_groups(tables.spread("docs"), all_rules(tables), old_group, new_group)
+    rules = collect_rules(loaded_rules(tables).where(F.col("jkey_group").isin(old_group, new_group)))
+    return extraction.compare_groups(tables.spread("docs"), rules, old_group, new_group)
 
 
 def metadata_cache_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:

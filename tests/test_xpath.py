@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from clearshelf.functions import xpath
 from clearshelf.functions.modes import mode_code
 from clearshelf.functions.xml_nodes import read_documents
-from clearshelf.functions.xpath import InvalidPath, Selection, is_valid, select_xml
+from clearshelf.functions.xpath import InvalidPath, PathTooLarge, Selection, is_valid, select_xml
 from clearshelf.jobs import JOBS
 from tests import awkward
 from tests.brute_force import basics
@@ -33,6 +33,14 @@ GENERAL_PATHS = {
     "//*[local-name()='a'][namespace-uri()='urn:two']/text()": ["F"],
     "/*/a[1]/@*[namespace-uri() = '']": ["1"],
     "/r[@xml:lang != 'fr']/@xml:lang": ["en"],
+    "//a[lang('en')]/@id": ["1", "4"],
+    "//a[lang('EN') and not(lang('e'))][2]/@id": ["4"],
+    "//a[2][@id='4']/div[1]": ["E"],
+    "(/r/@lang)": [],
+    "//a[last()]": ["DE"],
+    "//a | //div | //p:a/text() | //a/@id": ["A<1>&B", "1", "C", "DE", "4", "E"],
+    "//*[local-name(*[1]) = 'a' and local-name(.) = 'r']/or": ["6"],
+    " | ".join(["/r/no/such/long/path/text()"] * 4 + ["/r/a/div/text()"]): ["E"],
     "count(//a)": ["2"],
     "normalize-space(/r/a[2])": ["DE"],
 }
@@ -57,20 +65,43 @@ def test_plain_paths_agree_with_sparks_own_xpath(spark, odd):
     assert_same_rows(found.select("xml", *plain), found.select("xml", *general))
 
 
-@pytest.mark.parametrize("path", ["", "//", "//a[", "//z:a", "//a[@z:id]", "//a/@z:id", "nothing(1)", "//a[$x]"])
+@pytest.mark.parametrize(
+    "path",
+    ["", "//", "//a[", "//a)", "//z:a", "//a[@z:id]", "//a/@z:id", "nothing(1)", "//a[$x]"]
+    + ["//div[count('x')>0]/text()", "//div[@id and sum(1) > 0]", "/r and name(2)"],
+)
 def test_invalid_paths_are_refused_before_any_document_is_read(spark, path):
     assert not is_valid(spark, Selection(path, BOUND))
     with pytest.raises(InvalidPath):
         select_xml(column_of(spark, DOCUMENT), "xml", {"found": Selection(path, BOUND)})
 
 
+def test_a_path_beyond_the_limits_of_java_is_not_taken_for_invalid(spark):
+    with pytest.raises(PathTooLarge):
+        is_valid(spark, Selection(" | ".join(["/a/b/c/text()"] * 60)))
+
+
+def test_a_thousand_rules_on_one_key_and_a_faulty_rule(spark, tmp_path):
+    rules = [(at, "1", "k", "0", f"/a/b{at}/text()", f"{{1,{at + 2}}}") for at in range(1_000)]
+    rules.append((1_000, "1", "faulty", "0", "//b999[count('x')>0]/text()"))
+    docs = [(1, "r", 1, "a", "<a><b5>old</b5><b999>new</b999></a>")]
+    data = write_tables(tmp_path, dtds=[(at,) for at in range(1_002)], xpath_rules=rules, docs=docs)
+    assert_same_rows(JOBS["extract_metadata"](spark, data.folder), [(1, 1, "k", "new")])
+
+
+def test_a_position_among_very_many_siblings():
+    text = "<l>" + "".join(f"<ref>{at}</ref>" for at in range(300_000)) + "</l>"
+    assert read_documents([text.encode()], [xpath.plain_probe(Selection("//l/ref[2]"))], False)[0][-1] == ["1"]
+
+
 def element(content):
     names, attributes = st.sampled_from(["a", "b", "k:a"]), st.sampled_from(["", ' c="1"', ' c="2" k:c=""'])
     return st.builds("<{0}{1}>{2}</{0}>".format, names, attributes, st.lists(content, max_size=4).map("".join))
 
 
 TREES = st.recursive(st.sampled_from(["x", "y&lt;", "<![CDATA[z]]>", "<!--c-->", "<?p i?>"]), element, max_leaves=25)
-STEPS = st.sampled_from([axis + test for axis in ("/", "//") for test in ("a", "b", "*", "k:a", "a[2]", "*[@c='1']")])
+TESTS = ["a", "b", "*", "k:a", "a[2]", "b[1]", "*[@c='1']"]
+STEPS = st.sampled_from([axis + test for axis in ("/", "//") for test in TESTS])
 ENDS = st.sampled_from(["", "/text()", "//text()", "/@c", "//@k:c"])
 
 
