@@ -40,8 +40,8 @@ def words(text: Column | str) -> Column:
 
 
 def sentences(text: Column | str) -> Column:
-    """The text cut after each '.', '!' or '?' that is followed by white space and a capital letter."""
-    return F.split(text, r"(?<=[.!?])\s++(?=[\p{Lu}\p{Lo}])")
+    """The text cut after each '.', '!' or '?' that is followed by white space and a capital letter; nothing is lost."""
+    return F.split(text, r"(?<=[.!?])(?=\s++[\p{Lu}\p{Lo}])")
 
 
 def word_runs(wording: Column | str, length: int | Column) -> Column:

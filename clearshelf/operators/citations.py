@@ -108,8 +108,8 @@ def most_binding_themes(citations: DataFrame, themes: DataFrame, limit: int) ->
     )
 
 
-def disputed_themes(citations: DataFrame) -> DataFrame:
-    """Themes that some citations record as open and others as closed, with the latest of those votes."""
+def openness_votes(citations: DataFrame) -> DataFrame:
+    """Per theme, how many citations record it as open and as closed, and the ``latest`` of those votes."""
     return (
         once_each(citations, "theme_id", "vote", "recorded_at")
         .where("theme_id IS NOT NULL AND vote IN ('yes', 'no')")
@@ -119,6 +119,13 @@ def disputed_themes(citations: DataFrame) -> DataFrame:
             F.expr("count_if(vote = 'no') AS no_votes"),
             F.expr("max((recorded_at, citation_id, vote)) AS latest"),
         )
+    )
+
+
+def disputed_themes(citations: DataFrame) -> DataFrame:
+    """Themes that some citations record as open and others as closed, with the latest of those votes."""
+    return (
+        openness_votes(citations)
         .where("yes_votes > 0 AND no_votes > 0")
         .selectExpr(
             "* EXCEPT (latest)",

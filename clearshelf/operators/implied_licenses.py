@@ -1,78 +1,103 @@
 """The licence that a country's own laws imply for its official texts, with the passages that say so."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clearshelf.functions.planning import opaque
 from clearshelf.functions.text import phrase, sentences
 from clearshelf.operators.joins import registry
-from clearshelf.operators.law_texts import read_paragraphs
+from clearshelf.operators.law_texts import TEXT_KEY
 from clearshelf.operators.licensing import repository_defaults
 from clearshelf.operators.registries import keyed_licenses
 from clearshelf.sources.storage import checkpoint
 
-# English wording, over lower-cased words, by which a sentence speaks of official texts.
+# The families that a law can imply, from the strictest to the freest.
+FAMILIES = ["berne", "by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by", "zero"]
+
+# English wording, over lower-cased words. First that by which a sentence speaks of official texts, or leaves them out.
 OFFICIAL_TEXTS = (
-    r"\b(?:official (?:texts?|documents?|acts|enactments|publications?|works)|public sector information"
+    r"\b(?:official (?:texts?|documents?|acts|enactments?|publications?|works)|public sector information"
     r"|texts? of (?:\w+ ){0,4}(?:laws|treaties|statutes|decrees|regulations)|legislative texts?"
-    r"|(?:edicts?|works?) of (?:the )?government|government works|judicial decisions)\b"
+    r"|(?:laws|statutes) (?:and |or )?(?:decrees|regulations|ordinances)"
+    r"|(?:edicts?|works?) of (?:the )?government|government works|judicial decisions|court judge?ments)\b"
 )
+EXCEPTED = rf"\b(?:except(?: for)?|other than|save|excluding|unlike|apart from|not) (?:the )?{OFFICIAL_TEXTS}"
 
-# The wording of the three stances that such a sentence can take on their reuse.
-STANCES = {
-    "unprotected": (
-        r"\b(?:(?:excluded|exempt|free) from (?:\w+ )?(?:copyright|protection)|in the public domain|no copyright"
-        r"|not (?:be )?(?:protected by|subject to|eligible for|enjoy|the object of) (?:copyright|protection))\b"
-    ),
-    "permitted": (
-        r"(?<!\bnot |\bnobody |\bno one |\bno person )\b(?:may|can|allowed to|permitted to|free to)"
-        r" (?:be )?(?:freely )?(?:re ?use|reproduce|cop[yi]|distribute|republish)"
-    ),
-    "reserved": (
-        r"\b(?:all rights (?:\w+ ){0,6}reserved|(?:may|shall|must) not be (?:re ?used|reproduced|copied)"
-        r"|(?:is|are) (?:protected by|subject to) (?:\w+ )?copyright)\b"
-    ),
-}
+# What a clause can say of a work: that it is free, that it is protected, or that it may be reused.
+_REUSE = r"(?:re ?us|reproduc|cop(?:y\b|ying|ie)|(?:re)?distribut|republi)\w*"
+FREE = r"(?:public domain|(?:excluded|exempt|free) (?:from|of) (?:\w+ )?(?:copyright|protection))"
+PROTECTED = (
+    r"(?:(?:protected by|covered by|subject to|eligible for|enjoys?|carry|carries|the object of) (?:\w+ )?"
+    r"(?:copyright|protection)|copyright (?:\w+ ){0,3}(?:subsist|exist|extend|appl[yi]|vest|cover|protect)\w*"
+    r"|no copyright)"
+)
+ALLOWED = rf"(?:may|can|cannot|(?:allowed|permitted|free|entitled) to) (?:\w+ ){{0,4}}{_REUSE}"
+ORDERED = rf"(?:shall|must|(?:is|are) not to) (?:\w+ ){{0,4}}{_REUSE}"
+BANNED = r"\b(?:prohibited|forbidden|unlawful|illegal|an offence|an infringement)\b"
+RESERVED = r"\b(?:rights (?:\w+ ){0,12}reserved|reserves (?:\w+ ){0,2}rights)\b"
+NEGATION = r"\b(?:not|no|never|nor|neither|none|nothing|nobody|cannot|\w+n t|ceased?|ceases)\b"
+
+# The wording that asks for consent, and that which does without.
+CONSENT = r"\b(?:consent\w*|permission|authori[sz](?:ation|ed)|approv(?:al|ed)|licen[cs]e from|leave of|royalt\w+)\b"
+NO_CONSENT_NEEDED = (
+    rf"(?:\bno (?:\w+ )?{CONSENT} (?:\w+ ){{1,2}}(?:needed|required|necessary)"
+    rf"|{CONSENT} (?:is not|shall not be) (?:needed|required|necessary)"
+    rf"|\b(?:not (?:need|require)|(?:needs?|requires?) no) (?:\w+ ){{0,2}}{CONSENT})"
+)
+WITHOUT_CONSENT = rf"\bwithout (?:\w+ ){{0,4}}{CONSENT}"
+
+# Where a clause ends, and how one begins that goes on about the same subject.
+_GOES_ON = r"(?:(?:they|it|these|anyone|nobody) )?(?:may|can|cannot|shall|must|is|are|do|does|remain)\b"
+CLAUSE_END = (
+    rf" (?:but|however|yet|whereas|although|provided|so long as|if|unless|(?:and|so)(?= {_GOES_ON})) "
+    rf"| (?=nor {_GOES_ON})"
+)
+
+# How an item of a list is marked, in the text as it stands.
+LIST_MARK = r"\A\s*(?:\(?\w{1,4}\)|(?:\d+|[A-Za-z]|[IVXL]+)(?:\.|\s*[-–—])\s|[-–—•*]|\p{Ll})"
 
 # The wording of the four usual licence conditions.
 _FORBIDDEN = r"(?:not|no|nor|never|prohibited|forbidden|barred)"
+_CREDIT = r"(?:acknowledg|indicat|cit|nam|credit|stat|mention|giv|quot)(?:e[dns]?|s|ing|ion|e?ment)?"
 CONDITIONS = {
-    "by": r"\b(?:attribut\w+|(?:source|author) (?:\w+ ){0,6}(?:acknowledged|indicated|cited|named|credited))\b",
+    "by": rf"\b(?:attribut\w+|(?:source|author) (?:\w+ ){{0,6}}{_CREDIT}|{_CREDIT} (?:\w+ ){{0,2}}(?:source|author))\b",
     "nc": rf"\b(?:non ?commercial|{_FORBIDDEN} (?:\w+ ){{0,5}}(?:commercial\w*|for profit|sold))\b",
     "nd": rf"\b(?:unaltered|unchanged|(?:{_FORBIDDEN}|without) (?:\w+ ){{0,3}}(?:alter|modif|adapt)\w*)\b",
     "sa": r"\b(?:under the same (?:terms|licen[cs]e|conditions)|share ?alike)\b",
 }
 
 
-def reuse_passages(docs: DataFrame) -> DataFrame:
-    """The paragraphs of laws that rule on the reuse of official texts, each with the family that it implies.
+def reuse_passages(paragraphs: DataFrame) -> DataFrame:
+    """The passages of laws that rule on the reuse of official texts, each with the family that it implies.
 
-    The stance must be taken by a sentence about official texts. Conditions count anywhere in the
-    paragraph, because laws often list them after the permission.
+    A stance counts only in a clause about official texts. Conditions count anywhere in the passage. Whatever
+    reserves a right, or asks for consent, outweighs anything in the passage that grants one.
     """
-    rulings = F.filter(F.transform(sentences("text"), phrase), lambda sentence: sentence.rlike(OFFICIAL_TEXTS))
-    family = """CASE WHEN NOT (unprotected OR permitted) THEN if(reserved, 'berne', NULL)
+    stances = {"granted": _grants, "reserved": _reserves}
+    family = """CASE WHEN reserved OR (granted AND needs_consent) THEN 'berne'
+                     WHEN NOT granted THEN NULL
                      WHEN NOT (by OR nc OR nd OR sa) THEN 'zero'
-                     ELSE 'by' || if(nc, '-nc', '') || if(nd, '-nd', if(sa, '-sa', '')) END AS fam_name"""
+                     ELSE 'by' || if(nc, '-nc', '') || if(nd, '-nd', if(sa, '-sa', '')) END"""
     return (
-        read_paragraphs(docs)
-        .withColumn("wording", phrase("text"))
-        .where(F.col("wording").rlike(OFFICIAL_TEXTS))
-        .withColumn("rulings", F.array_join(rulings, ". "))
-        .withColumns({stance: F.col("rulings").rlike(pattern) for stance, pattern in STANCES.items()})
+        _passages_on_official_texts(paragraphs)
+        .withColumns({name: F.exists("clauses", stance) for name, stance in stances.items()})
+        .withColumn("wording", phrase("passage"))
         .withColumns({condition: F.col("wording").rlike(pattern) for condition, pattern in CONDITIONS.items()})
-        .selectExpr("repo_label", family, "doc_id", "paragraph", "text AS passage")
+        .withColumn("needs_consent", _needs_consent(F.col("wording")))
+        .select("repo_label", opaque(F.expr(family)).alias("fam_name"), *TEXT_KEY, "repos_pid", "paragraph", "passage")
         .where("fam_name IS NOT NULL")
     )
 
 
-def infer_implied_licenses(docs: DataFrame, repositories: DataFrame, feed: DataFrame) -> DataFrame:
+def infer_implied_licenses(paragraphs: DataFrame, repositories: DataFrame, feed: DataFrame) -> DataFrame:
     """For each law repository, the public licence that its country's laws put official texts under.
 
-    The family that most laws imply wins, and each of its passages gives one row. ``agreement`` is its
-    share of the laws that rule on the matter. A country whose laws are silent gets one row without a
-    passage, and ``basis`` tells whether its repository's default or the treaty stands in.
+    The family that most laws imply wins, the stricter in a tie, and each of its passages gives one row. A law
+    counts once however often it was received. ``agreement`` is the family's share of the laws that rule on the
+    matter. A country whose laws are silent gets one row without a passage, and ``basis`` tells whether its
+    repository's default or the treaty stands in.
     """
-    licenses, evidence = keyed_licenses(feed), checkpoint(reuse_passages(docs))
+    licenses, evidence = keyed_licenses(feed), checkpoint(reuse_passages(paragraphs))
     # A family's public licence is the latest version of the licence that bears its name.
     public = (
         licenses.where("substring_index(license_key, '/', 1) = fam_name")
@@ -83,15 +108,80 @@ def infer_implied_licenses(docs: DataFrame, repositories: DataFrame, feed: DataF
     named = checkpoint(verdicts.join(registry(public), "fam_name", "left"))
     supported = evidence.join(named, ["repo_label", "fam_name"])
     rows = supported.unionByName(named.where("basis != 'law_text'"), allowMissingColumns=True)
-    return rows.select(*verdicts.columns, "license_key", "lic_name", "doc_id", "paragraph", "passage")
+    return rows.select(*verdicts.columns, "license_key", "lic_name", *TEXT_KEY, "paragraph", "passage")
+
+
+def _passages_on_official_texts(paragraphs: DataFrame) -> DataFrame:
+    """Each ``passage`` that speaks of official texts, with the ``clauses`` that are about them.
+
+    A paragraph that ends in a colon leads into a list. If it names official texts, the items are its conditions
+    and belong to its passage. If an item names them, what the lead-in says holds for that item.
+    """
+    so_far = Window.partitionBy(*TEXT_KEY).orderBy("paragraph")
+    lead_in = F.when(F.col("text").rlike(r":\s*\z"), F.struct("paragraph", "section", "text"))
+    is_item = F.expr("section = lead.section") | F.col("text").rlike(LIST_MARK)
+    last_other = F.max(F.when(~is_item, F.col("paragraph")).otherwise(0)).over(so_far)
+    listed = (
+        paragraphs.withColumn("lead", F.last(lead_in, ignorenulls=True).over(so_far))
+        .withColumn("lead", F.when(last_other < F.col("lead.paragraph"), F.col("lead")))
+        .withColumn("opening", phrase(F.try_element_at(sentences("lead.text"), F.lit(-1))))
+        .withColumn("is_condition", F.coalesce(_names_official_texts(F.col("opening")), F.lit(False)))
+        .where(F.col("is_condition") | _names_official_texts(phrase("text")))
+    )
+    # An item that is a sentence of its own does not complete the lead-in.
+    completes = ~F.col("is_condition") & ~phrase("text").rlike(f"{OFFICIAL_TEXTS} {_GOES_ON}")
+    first = F.expr("if(is_condition, lead.paragraph, paragraph) AS first")
+    passages = listed.groupBy(*TEXT_KEY, "repo_label", "repos_pid", first).agg(
+        F.expr("listagg(text, ' ') WITHIN GROUP (ORDER BY paragraph) AS text"),
+        F.max(F.when(completes, F.struct("lead.text", "opening"))).alias("lead"),
+    )
+    own = F.flatten(F.transform(sentences("text"), _clauses_on_official_texts))
+    clauses = F.concat(own, F.coalesce(F.split("lead.opening", CLAUSE_END), F.array()))
+    described = passages.withColumn("passage", F.concat_ws(" ", "lead.text", "text"))
+    return described.withColumn("clauses", opaque(clauses)).withColumnRenamed("first", "paragraph")
+
+
+def _names_official_texts(wording: Column) -> Column:
+    return wording.rlike(OFFICIAL_TEXTS) & ~wording.rlike(EXCEPTED)
+
+
+def _clauses_on_official_texts(sentence: Column) -> Column:
+    clauses = F.split(phrase(sentence), CLAUSE_END)
+    own = F.filter(clauses, _names_official_texts)
+    continued = F.filter(clauses, lambda clause: clause.rlike(rf"\A(?:nor )?{_GOES_ON}"))
+    return F.concat(own, F.when(_names_official_texts(clauses[0]), continued).otherwise(F.array()))
+
+
+def _negations(clause: Column, statement: str) -> Column:
+    """How often a clause is negated up to the end of a statement; null if it makes no such statement."""
+    upto = F.regexp_substr(clause, F.lit(rf"\A.*?\b{statement}"))
+    return F.regexp_count(F.regexp_replace(upto, r"\b(?:neither|not)\b(?=.*\bnor\b)", ""), F.lit(NEGATION))
+
+
+def _grants(clause: Column) -> Column:
+    waived = clause.rlike(NO_CONSENT_NEEDED) & clause.rlike(rf"\b{_REUSE}")
+    affirmed = _negations(clause, f"(?:{FREE}|{ALLOWED})").eqNullSafe(0)
+    return waived | affirmed | _negations(clause, PROTECTED).eqNullSafe(1)
+
+
+def _reserves(clause: Column) -> Column:
+    denied = _negations(clause, f"(?:{FREE}|{ALLOWED}|{ORDERED})") > 0
+    protected = _negations(F.regexp_replace(clause, FREE, ""), PROTECTED) != 1
+    hindered = clause.rlike(rf"\b{_REUSE}") & (clause.rlike(BANNED) | _needs_consent(clause))
+    return F.coalesce(denied | protected | hindered | clause.rlike(RESERVED), F.lit(False))
+
+
+def _needs_consent(wording: Column) -> Column:
+    return F.regexp_replace(wording, f"{NO_CONSENT_NEEDED}|{WITHOUT_CONSENT}", "").rlike(CONSENT)
 
 
 def _verdicts(evidence: DataFrame, repositories: DataFrame, licenses: DataFrame) -> DataFrame:
+    precedence = F.struct(-F.col("laws"), F.array_position(F.lit(FAMILIES), F.col("fam_name")))
     inferred = (
         evidence.groupBy("repo_label", "fam_name")
-        .agg(F.expr("count(DISTINCT doc_id) AS laws"))
+        .agg(F.expr("count(DISTINCT repos_pid) AS laws"))
         .groupBy("repo_label")
-        .agg(F.expr("min_by(fam_name, (-laws, fam_name)) AS implied"), F.expr("max(laws) / sum(laws) AS agreement"))
+        .agg(F.min_by("fam_name", precedence).alias("implied"), F.expr("max(laws) / sum(laws) AS agreement"))
     )
     return (
         repository_defaults(repositories.where("startswith(repo_label, 'lex:')"))

@@ -1,72 +1,97 @@
-"""What the full texts of laws say: which themes they name, and what they cite and how."""
+"""What the full texts of laws say: which themes they name, what they cite and how, and whether that binds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearshelf.functions.text import phrase, sentences, word_runs
+from clearshelf.functions.text import phrase, sentences, word_runs, words
 from clearshelf.functions.xpath import Selection, select_xml
 from clearshelf.operators.articles import namespaces
-from clearshelf.operators.citations import MECHANISMS, RULES
+from clearshelf.operators.citations import MECHANISMS, RULES, openness_votes
 from clearshelf.operators.classifiers import passages, predict, train, wording_terms
-from clearshelf.operators.joins import lookup
+from clearshelf.operators.joins import lookup, registry
 from clearshelf.operators.themes import label_candidates, label_phrases
+from clearshelf.session import run_together
 from clearshelf.sources.storage import checkpoint
 
-# Three words are a citing formula if they occur once per so many curated passages, and a few times at least.
+# Texts come from several tables, whose ids have nothing to do with each other.
+TEXT_KEY = ["source", "doc_id"]
+
+# The mechanisms of citations that name no theme.
+UNNAMED = ["vague", "cite-class"]
+
+# A run of words counts by its own uses in curated passages, however many other passages there are. Three words
+# with so many uses are a citing formula. Up to three are a cue if this share of their uses names no theme.
 FORMULA_WORDS = 3
-FORMULA_ONCE_PER = 100
-FORMULA_MIN_USES = 3
+MIN_USES = 3
+CUE_SHARE = 0.7
 
-_PLACE = ["doc_id", "paragraph", "sentence"]
+_PARAGRAPH = [*TEXT_KEY, "paragraph"]
+_SENTENCE = [*_PARAGRAPH, "sentence"]
 
 
-def read_paragraphs(docs: DataFrame) -> DataFrame:
-    """One row per ``p`` element of each stored law text, with its ``text`` and ``paragraph`` number from 1."""
-    bound = namespaces(docs.sparkSession)
-    # Tags cannot be escaped, so no other text needs parsing.
-    candidates = docs.where("contains(xcontent, '<act') OR contains(xcontent, ':act')")
-    return (
-        select_xml(candidates, "xcontent", {"texts": Selection("//law:p", bound)})
-        .where(F.col("xml_root") == f"{{{bound['law']}}}act")
-        .selectExpr("doc_id", "repo_label", "repos_pid", "posexplode(texts) AS (paragraph, text)")
-        .withColumn("paragraph", F.col("paragraph") + 1)
+def read_laws(texts: DataFrame) -> DataFrame:
+    """Each text with its ``paragraphs`` and their ``sections``, or the ``reason`` why it is no readable law."""
+    bound = namespaces(texts.sparkSession)
+    selections = {"paragraphs": Selection("//law:p", bound), "sections": Selection("//law:p", bound, "parents")}
+    reason = (
+        F.when(F.expr("coalesce(xcontent, '') = ''"), "empty")
+        .when(F.isnotnull("xml_problem"), "malformed")
+        .when(F.col("xml_root") != f"{{{bound['law']}}}act", "not_a_law")
     )
+    parsed = select_xml(texts, "xcontent", selections).withColumns({"problem": F.col("xml_problem"), "reason": reason})
+    return parsed.select(*TEXT_KEY, "repo_label", "repos_pid", *selections, "problem", "reason")
+
+
+def stored_laws(docs: DataFrame) -> DataFrame:
+    """The stored documents that may be law texts. Tags cannot be escaped, so no other needs parsing."""
+    candidates = docs.where("contains(xcontent, '<act') OR contains(xcontent, ':act')")
+    return candidates.selectExpr("'docs' AS source", "doc_id", "repo_label", "repos_pid", "xcontent")
 
 
-def read_sentences(docs: DataFrame) -> DataFrame:
-    """One row per sentence of each paragraph: its ``sentence`` number from 1, its ``text`` and its ``wording``."""
-    cut = read_paragraphs(docs).select("*", F.posexplode(sentences("text")).alias("at", "piece"))
-    numbered = cut.selectExpr("* EXCEPT (text, at, piece)", "at + 1 AS sentence", "trim(piece) AS text")
-    return numbered.withColumn("wording", phrase("text"))
+def split_paragraphs(laws: DataFrame) -> DataFrame:
+    """One row per paragraph of each readable law, with its ``text``, its ``section`` and its number from 1."""
+    return (
+        laws.where("reason IS NULL")
+        .selectExpr(*TEXT_KEY, "repo_label", "repos_pid", "posexplode(arrays_zip(paragraphs, sections)) AS (at, p)")
+        .selectExpr("* EXCEPT (at, p)", "at + 1 AS paragraph", "p.sections AS section", "p.paragraphs AS text")
+    )
 
 
-def theme_mentions(docs: DataFrame, themes: DataFrame) -> DataFrame:
+def theme_mentions(paragraphs: DataFrame, themes: DataFrame) -> DataFrame:
     """Per law text and theme, how often the label's words stand in a paragraph, and in which first."""
     labels = label_phrases(themes).select("theme_id", "phrase")
-    paragraphs = read_paragraphs(docs).select("doc_id", "paragraph", phrase("text").alias("wording"))
     return (
-        label_candidates(checkpoint(paragraphs), ["doc_id", "paragraph"], labels)
-        .groupBy("doc_id", "phrase")
+        label_candidates(_wordings(paragraphs), _PARAGRAPH, labels)
+        .groupBy(*TEXT_KEY, "phrase")
         .agg(F.expr("count(*) AS mentions"), F.expr("min(paragraph) AS first_paragraph"))
         .join(labels, "phrase")
-        .select("doc_id", "theme_id", "mentions", "first_paragraph")
+        .select(*TEXT_KEY, "theme_id", "mentions", "first_paragraph")
     )
 
 
-def extract_citations(docs: DataFrame, themes: DataFrame, citations: DataFrame) -> DataFrame:
+def extract_citations(paragraphs: DataFrame, themes: DataFrame, citations: DataFrame) -> DataFrame:
     """Citation records for the sentences of law texts, one per theme that a sentence names.
 
-    A sentence that names no theme is still a citation, a vague one or one of a whole class, if it
-    uses two of the formulas that are common in curated passages. Mechanism and rule are predicted by
-    models trained on those passages, so no wording of any language is built in.
+    A sentence that names no theme is still a citation, a vague one or one of a whole class, if it uses two
+    citing formulas and a cue of such citations. Those, and the models that predict mechanism and rule, are
+    learned from the curated passages, so no wording of any language is built in. The paragraphs are read twice.
     """
+    labels = label_phrases(themes).select("phrase", "theme_id", "theme_label")
     curated = checkpoint(passages(citations, "rule", "mechanism")).withColumn("terms", wording_terms())
-    found = _citing_sentences(checkpoint(read_sentences(docs)), themes, curated).withColumn("terms", wording_terms())
-    for column, codes in {"mechanism": MECHANISMS, "rule": RULES}.items():
-        model = train(curated.where(F.col(column).isin(codes)).select("terms", F.col(column).alias("label")))
-        found = predict(model, found).withColumnsRenamed({"predicted": column, "confidence": f"{column}_confidence"})
-    return found.selectExpr(
-        *_PLACE,
+
+    def model_of(column: str, codes: list[str]) -> DataFrame:
+        return checkpoint(train(curated.where(F.col(column).isin(codes)).select("terms", F.col(column).alias("label"))))
+
+    found, mechanisms, rules = run_together(
+        paragraphs.sparkSession,
+        lambda: checkpoint(_citing(checkpoint(_split_sentences(paragraphs, labels)), curated)),
+        lambda: model_of("mechanism", MECHANISMS),
+        lambda: model_of("rule", RULES),
+    )
+    found = predict(mechanisms, found.withColumn("terms", wording_terms())).drop("confidence")
+    found = predict(rules, checkpoint(found.withColumnRenamed("predicted", "mechanism")))
+    return lookup(found.withColumn("phrase", F.explode_outer("phrases")), labels, "phrase", "left").selectExpr(
+        *_SENTENCE,
         "repo_label",
         "repos_pid",
         "text AS citation_text",
@@ -75,25 +100,94 @@ def extract_citations(docs: DataFrame, themes: DataFrame, citations: DataFrame)
         """CASE WHEN theme_id IS NULL THEN if(mechanism = 'cite-class', mechanism, 'vague')
                 WHEN mechanism IN ('cite-label', 'copy-attach') THEN mechanism
                 ELSE 'cite' END AS citation_mechanism""",
-        "rule AS citation_rule",
-        "rule_confidence",
+        "predicted AS citation_rule",
+        "confidence AS rule_confidence",
+    )
+
+
+def judge_laws(
+    laws: DataFrame, licenses: DataFrame, found: DataFrame, citations: DataFrame, threshold: int
+) -> DataFrame:
+    """A verdict on each law, from its repository's ``license_key`` and ``degree`` and the citations found in it.
+
+    A theme is closed if more curated citations say so than not. An open law is ``incoherent`` if it obliges readers
+    to use a closed theme, and is up for ``review`` if it obliges them to use something that it does not name.
+    """
+    closed = openness_votes(citations).where("no_votes > yes_votes").selectExpr("theme_id", "true AS closed")
+    counts = {
+        "named_themes": "count(theme_id)",
+        "closed_themes": "count_if(closed)",
+        "binding_closed": "count_if(closed AND duties > 0)",
+        "unresolved": "sum(if(theme_id IS NULL, duties, 0))",
+    }
+    cited = found.groupBy(*TEXT_KEY, "theme_id").agg(F.expr("count_if(citation_rule = 'obligation') AS duties"))
+    by_law = lookup(cited, closed, "theme_id", "left").groupBy(*TEXT_KEY)
+    verdict = (
+        F.when(F.isnull("degree"), "unknown")
+        .when(F.col("degree") < threshold, "not_open")
+        .when(F.col("binding_closed") > 0, "incoherent")
+        .when(F.col("unresolved") > 0, "review")
+        .otherwise("coherent")
     )
+    return (
+        laws.join(registry(licenses), "repo_label", "left")
+        .join(by_law.agg(*[F.expr(count).alias(name) for name, count in counts.items()]), TEXT_KEY, "left")
+        .fillna(0, list(counts))
+        .select(*TEXT_KEY, "repo_label", "license_key", "degree", *counts, verdict.alias("verdict"))
+    )
+
+
+def _wordings(paragraphs: DataFrame) -> DataFrame:
+    return checkpoint(paragraphs.select(*_PARAGRAPH, phrase("text").alias("wording")))
 
 
-def _citing_sentences(texts: DataFrame, themes: DataFrame, curated: DataFrame) -> DataFrame:
-    """Sentences that name a theme or use citing formulas. Of themes with one label, the first stands for all."""
-    labels = label_phrases(themes)
-    first_themes = labels.groupBy("phrase").agg(F.expr("min((theme_id, theme_label)) AS theme"))
-    named = lookup(label_candidates(texts, _PLACE, labels), first_themes, "phrase")
-    least_uses = F.greatest(curated.agg(F.count("*") / FORMULA_ONCE_PER).scalar(), F.lit(FORMULA_MIN_USES))
-    formulas = curated.select(_formulas()).groupBy("formula").count().where(F.col("count") >= least_uses)
-    formulaic = lookup(texts.select(*_PLACE, _formulas()), formulas, "formula", "left_semi").groupBy(*_PLACE).count()
+def _split_sentences(paragraphs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per ``sentence``, numbered from 1, with its ``text``, its ``wording`` and the labels in it, ``phrases``.
+
+    Labels are found in whole paragraphs. A full stop inside one, as in "St. Mary Code", ends no sentence.
+    """
+    candidates = label_candidates(_wordings(paragraphs), _PARAGRAPH, labels)
+    mentions = lookup(candidates, labels.select("phrase"), "phrase", "left_semi")
+    in_paragraph = Window.partitionBy(*_PARAGRAPH).rowsBetween(Window.unboundedPreceding, 0)
+    origin = ["repo_label", "repos_pid"]
+    pieces = (
+        paragraphs.select(*_PARAGRAPH, *origin, F.posexplode(sentences("text")).alias("piece", "text"))
+        .withColumn("size", F.size(words("text")))
+        .withColumn("at", F.sum("size").over(in_paragraph.orderBy("piece")) - F.col("size"))
+    )
+    so_far = in_paragraph.orderBy("at", F.asc_nulls_last("piece"))
+    inside_label = F.coalesce(F.max(F.expr("at + length")).over(so_far) > F.col("at"), F.lit(False))
+    text = F.expr(r"btrim(listagg(text, '') WITHIN GROUP (ORDER BY piece), ' \t\r\n') AS text")
     return (
-        texts.join(named.select(*_PLACE, "theme.*").distinct(), _PLACE, "left")
-        .join(formulaic, _PLACE, "left")
-        .where("theme_id IS NOT NULL OR count >= 2")
+        pieces.unionByName(mentions, allowMissingColumns=True)
+        .withColumn("opens", F.isnotnull("piece") & ~inside_label)
+        .withColumn("sentence", F.count_if("opens").over(so_far).cast("int"))
+        .groupBy(*_SENTENCE)
+        .agg(*[F.max(name).alias(name) for name in origin], text, F.expr("collect_set(phrase) AS phrases"))
+        .withColumn("wording", phrase("text"))
+    )
+
+
+def _citing(texts: DataFrame, curated: DataFrame) -> DataFrame:
+    """The sentences that name a theme, or are worded like the curated passages that name none."""
+    unnamed = F.count_if(F.col("mechanism").isin(UNNAMED))
+    known = (
+        curated.select("mechanism", _short_runs())
+        .groupBy("run")
+        .agg(F.expr("count(*) AS uses"), (unnamed >= CUE_SHARE * F.count("mechanism")).alias("is_cue"))
+        .where(F.col("uses") >= MIN_USES)
+    )
+    plain = texts.where("size(phrases) = 0")
+    is_formula = F.size(F.split("run", " ")) == FORMULA_WORDS
+    worded_alike = (
+        lookup(plain.select(*_SENTENCE, _short_runs()), known, "run")
+        .groupBy(*_SENTENCE)
+        .agg(F.count_if(is_formula).alias("formulas"), F.bool_or("is_cue").alias("cued"))
+        .where("formulas >= 2 AND cued")
     )
+    return texts.where("size(phrases) > 0").unionByName(plain.join(worded_alike, _SENTENCE, "left_semi"))
 
 
-def _formulas() -> Column:
-    return F.explode(word_runs("wording", FORMULA_WORDS)).alias("formula")
+def _short_runs() -> Column:
+    runs = F.concat(*[word_runs("wording", length) for length in range(1, FORMULA_WORDS + 1)])
+    return F.explode(F.array_distinct(runs)).alias("run")

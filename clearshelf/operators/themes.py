@@ -21,9 +21,9 @@ def label_phrases(themes: DataFrame) -> DataFrame:
 def label_candidates(texts: DataFrame, keys: list[str], labels: DataFrame) -> DataFrame:
     """The runs of words in each text's ``wording`` that start like some label and are as long as it.
 
-    Gives the texts' ``keys`` with ``phrase`` and its ``length``, so that an equi-join on the phrase
-    finds every mention. Only pairs of words are looked up at every position, so neither the number
-    nor the length of the labels multiplies the work. The texts are read twice.
+    Gives the texts' ``keys`` with ``phrase``, its ``length`` and the word it starts ``at``, so that an
+    equi-join on the phrase finds every mention. Only pairs of words are looked up at every position, so
+    neither the number nor the length of the labels multiplies the work. The texts are read twice.
     """
     openings = labels.selectExpr("substring_index(phrase, ' ', 2) AS opening", "size(split(phrase, ' ')) AS length")
     has_single_words = openings.agg(F.expr("min(length) = 1")).scalar()
@@ -39,7 +39,8 @@ def label_candidates(texts: DataFrame, keys: list[str], labels: DataFrame) -> Da
         texts.join(spans, keys)
         .selectExpr(*keys, "split(wording, ' ') AS words", "spans")
         .selectExpr(*keys, "words", "inline(spans)")
-        .selectExpr(*keys, "length", "array_join(slice(words, at + 1, length), ' ') AS phrase")
+        .where("at + length <= size(words)")
+        .selectExpr(*keys, "at", "length", "array_join(slice(words, at + 1, length), ' ') AS phrase")
     )
 
 

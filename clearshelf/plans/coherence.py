@@ -7,7 +7,9 @@ from clearshelf.operators import citations, law_texts
 from clearshelf.operators.implied_licenses import infer_implied_licenses
 from clearshelf.operators.licensing import with_degree
 from clearshelf.plans.inputs import degrees, licensed_laws
+from clearshelf.sources.storage import checkpoint
 from clearshelf.sources.tables import Folders, Tables
+from clearshelf.sources.versions import publish
 
 
 def citation_coherence(spark: SparkSession, data_dir: Folders, threshold: int = OPEN_DEGREE) -> DataFrame:
@@ -61,16 +63,47 @@ def law_influence_rank(
 def law_theme_mentions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find where the full text of a stored law names a known theme."""
     tables = Tables(spark, data_dir)
-    return law_texts.theme_mentions(tables.spread("docs"), tables["themes"])
+    paragraphs = law_texts.split_paragraphs(law_texts.read_laws(law_texts.stored_laws(tables.spread("docs"))))
+    return law_texts.theme_mentions(paragraphs, tables["themes"]).drop("source")
 
 
 def law_citation_extraction(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Turn law texts into citation records with passage, theme, mechanism and rule, vague ones included."""
     tables = Tables(spark, data_dir)
-    return law_texts.extract_citations(tables.spread("docs"), tables["themes"], tables.spread("citations"))
+    paragraphs = checkpoint(law_texts.split_paragraphs(_laws(tables)))
+    return law_texts.extract_citations(paragraphs, tables["themes"], tables.spread("citations"))
 
 
 def implied_license_inference(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Infer from each country's laws the public licence of its official texts, with the passages for it."""
     tables = Tables(spark, data_dir)
-    return infer_implied_licenses(tables.spread("docs"), tables["repositories"], tables["license_feed"])
+    paragraphs = law_texts.split_paragraphs(_laws(tables))
+    return infer_implied_licenses(paragraphs, tables["repositories"], tables["license_feed"])
+
+
+def law_text_audit(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, threshold: int = OPEN_DEGREE
+) -> DataFrame:
+    """Judge each full law text: is it open, and does it oblige its readers to use something closed?
+
+    Writes the ``verdicts``, the ``license_passages`` and ``extracted_citations`` behind them, the parsed ``laws``,
+    and ``quarantine`` for texts that cannot be read.
+    """
+    tables = Tables(spark, data_dir)
+    with publish(tables, output_dir) as output:
+        laws, _ = output.write_screened("laws", _laws(tables))
+        paragraphs = law_texts.split_paragraphs(laws)
+        passages, found = output.write_all(
+            license_passages=infer_implied_licenses(paragraphs, tables["repositories"], tables["license_feed"]),
+            extracted_citations=law_texts.extract_citations(paragraphs, tables["themes"], tables.spread("citations")),
+        ).values()
+        licenses = checkpoint(with_degree(passages.select("repo_label", "license_key").distinct(), degrees(tables)))
+        return output.write("verdicts", law_texts.judge_laws(laws, licenses, found, tables["citations"], threshold))
+
+
+def _laws(tables: Tables) -> DataFrame:
+    """The law texts among the stored documents, and those of ``law_texts`` if there is such a table."""
+    texts = law_texts.stored_laws(tables.spread("docs"))
+    if "law_texts" in tables:
+        texts = texts.unionByName(tables.spread("law_texts").selectExpr("'law_texts' AS source", "*"))
+    return law_texts.read_laws(texts)

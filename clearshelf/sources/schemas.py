@@ -10,6 +10,7 @@ _COLUMNS = {
         "citation_id jurisdiction doc_type doc_year doc_code theme_id is_open citation_mechanism"
         " citation_rule citation_text url_html local_comments recorded_at"
     ),
+    "law_texts": "doc_id repo_label repos_pid xcontent",
     "themes": "theme_id theme_label theme_kind law_key",
     "package_files": "file_id package_name file_path file_text",
     "repositories": (

@@ -217,6 +217,7 @@ def tables(seed: int = 1) -> dict[str, list]:
         "citations": citations + draw.sample(citations, 40),
         "themes": [(number, label, None, draw.choice(cited_laws)) for number, label in enumerate(LABELS)],
         "package_files": [(number, *file) for number, file in enumerate(_package_files(draw))],
+        "law_texts": [(number, draw.choice(FOLDERS), draw.choice(pids), _document(draw)) for number in range(80)],
     }
 
 

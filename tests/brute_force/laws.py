@@ -52,18 +52,40 @@ def law_influence_rank(data):
     return page_rank(law_edges(data, data.citations))
 
 
+def is_law(doc):
+    return has_root(parse(doc.xcontent), "act", BINDINGS["w"])
+
+
+def mentions(docs, themes):
+    labels = grouped([theme for theme in themes if words(theme.theme_label)], lambda row: tuple(words(row.theme_label)))
+    lengths = set(map(len, labels))
+    for doc in filter(is_law, docs):
+        found = [
+            (theme.theme_id, number)
+            for number, paragraph in enumerate(map(words, texts(parse(doc.xcontent), "//w:p")), 1)
+            for length in lengths
+            for at in range(len(paragraph) - length + 1)
+            for theme in labels.get(tuple(paragraph[at : at + length]), [])
+        ]
+        for theme_id, places in grouped(found, lambda place: place[0]).items():
+            yield doc.doc_id, theme_id, len(places), places[0][1]
+
+
 def law_theme_mentions(data):
-    labels = [(theme.theme_id, words(theme.theme_label)) for theme in data.themes if words(theme.theme_label)]
-    for doc in data.docs:
-        if has_root(parse(doc.xcontent), "act", BINDINGS["w"]):
-            paragraphs = [words(text) for text in texts(parse(doc.xcontent), "//w:p")]
-            for theme_id, label in labels:
-                found = [
-                    number
-                    for number, paragraph in enumerate(paragraphs, 1)
-                    if label[0] in paragraph
-                    for at in range(len(paragraph))
-                    if paragraph[at : at + len(label)] == label
-                ]
-                if found:
-                    yield doc.doc_id, theme_id, len(found), found[0]
+    return mentions(data.docs, data.themes)
+
+
+def verdicts(data, extracted, key_of_repository, degree_of_key):
+    votes = Counter({row.citation_id: (row.theme_id, fold(row.is_open)) for row in data.citations}.values())
+    duties = Counter((row.source, row.doc_id, row.theme_id) for row in extracted if row.citation_rule == "obligation")
+    for source in ("docs", "law_texts"):
+        mentioned = grouped(mentions(getattr(data, source), data.themes), lambda row: row[0])
+        for doc in filter(is_law, getattr(data, source)):
+            named = [row[1] for row in mentioned.get(doc.doc_id, [])]
+            closed = [theme for theme in named if votes[theme, "no"] > votes[theme, "yes"]]
+            binding = sum((source, doc.doc_id, theme) in duties for theme in closed)
+            unresolved, key = duties[source, doc.doc_id, None], key_of_repository.get(doc.repo_label)
+            degree = degree_of_key.get(key)
+            if_open = "incoherent" if binding else "review" if unresolved else "coherent"
+            verdict = "unknown" if degree is None else "not_open" if degree < 4 else if_open
+            yield source, doc.doc_id, doc.repo_label, key, degree, len(named), len(closed), binding, unresolved, verdict
