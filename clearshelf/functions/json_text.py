@@ -9,15 +9,14 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_object(text: Column | str, schema: str) -> Column:
     """Parse text that is exactly one JSON object into a struct or map; anything else gives null.
 
-    ``from_json`` alone returns the readable part of a cut text and ignores whatever follows the
-    object. Inside an envelope both faults keep the parser from reaching the closing field.
+    ``from_json`` alone returns the readable part of a cut text and ignores whatever follows the object.
+    So the text is also read as the first item of an array whose second is its checksum. Both faults keep
+    the parser from reaching that, and no text can supply its own checksum.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"items array<{schema}>, complete boolean", _STANDARD_JSON)
-    return F.transform(
-        F.array(parsed),
-        lambda read: F.when(read["complete"] & (F.size(read["items"]) == 1), read["items"][0]),
-    )[0]
+    seal = F.md5(text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STANDARD_JSON)
+    is_one_object = F.rlike(text, F.lit(r"\A\s*\{")) & (F.get(items, 1) == seal)
+    return F.when(is_one_object, F.from_json(text, schema, _STANDARD_JSON))
 
 
 def json_literal(text: Column) -> Column:
