@@ -23,6 +23,11 @@ def license_key(spelling: Column | str) -> Column:
     return F.regexp_substr(name, F.lit(r"\A[^/]+(?:/[^/]+)?"))
 
 
+def default_spelling(stated: Column, address: Column) -> Column:
+    """A repository's default licence as it states it, or the address it gives if only that names one."""
+    return F.when(license_key(stated).isNull() & license_key(address).isNotNull(), address).otherwise(stated)
+
+
 def mentioned_key(text: Column | str) -> Column:
     """The key of the first '/licenses/label/version' anywhere in the text, or null."""
     return F.lower(F.regexp_substr(text, F.lit(r"(?i)(?<=/licenses/)[a-z0-9-]++/[0-9]+(?:\.[0-9]+)?")))

@@ -42,7 +42,8 @@ def number_rows(frame: DataFrame, order: list[str], name: str) -> DataFrame:
     through = F.sum("rows").over(Window.orderBy("_partition"))
     # One row per partition.
     shifts = F.broadcast(sizes.select("_partition", (through - F.expr("rows + first - 1")).alias("_shift")))
-    return placed.join(shifts, "_partition").select(*frame.columns, F.expr("_place + _shift").alias(name))
+    numbered = placed.join(shifts, "_partition").withColumn(name, F.expr("_place + _shift"))
+    return numbered.drop("_partition", "_place", "_shift")
 
 
 def number_in_groups(frame: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -1,11 +1,16 @@
 """CSV files read with Spark's own reader, by a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clearshelf.functions.text import or_empty
 from clearshelf.operators.ordering import number_rows
-from clearshelf.sources.schemas import HEADER_ALIASES, ORDER_COLUMNS, SCHEMAS
+from clearshelf.sources.schemas import HEADER_ALIASES, ORDER_COLUMNS, REGISTRIES, SCHEMAS
+from clearshelf.sources.storage import checkpoint
 
 # Quotes are doubled, quoted cells may hold line breaks, and outer spaces belong to the cell.
 DIALECT = {
@@ -27,28 +32,44 @@ def text_schema(names: list[str]) -> StructType:
 
 
 def read_feed(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """Read a table from a CSV file, or a folder of files with one header: its whole and its ragged records.
+    """Read a table from a CSV file or a folder of files: its whole records, with all columns, and its ragged ones.
 
-    Header cells name the columns, in any case and with '-' for '_'. Empty cells are empty strings.
-    If the header leaves out the load order, records are numbered by file name and position. A sheet
-    of licence families may give one column per degree in place of ``fam_info``.
+    The files of a registry may each have their own header; those of any other table share one. If the
+    header leaves out the load order, records are numbered by file name and position. A sheet of licence
+    families may give one column per degree in place of ``fam_info``.
     """
-    header = spark.read.options(**DIALECT).csv(path).columns
-    normalised = [name.lower().replace("-", "_") for name in header]
-    names = [HEADER_ALIASES.get(table, {}).get(name, name) for name in normalised]
-    records = (
-        spark.read.options(**DIALECT, enforceSchema="false", columnPruning="false")
-        .csv(path, schema=text_schema([*header, _RAGGED]))
-        .select("*", "_metadata.file_path", F.monotonically_increasing_id())
-        .toDF(*names, "_record", "_file", "_position")
-    )
-    # A file is read by one task from start to end, so positions grow within it.
-    records = number_rows(records, ["_file", "_position"], "_number")
-    whole = records.where("_record IS NULL").fillna("")
+    paths = sorted(map(unquote, spark.read.text(path).inputFiles())) if table in REGISTRIES else []
+    sheets = [read_sheet(spark, each).withColumnsRenamed(HEADER_ALIASES.get(table, {})) for each in paths or [path]]
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sheets)
     order = SCHEMAS[table].names[0]
-    if order in ORDER_COLUMNS and order not in names:
-        whole = whole.withColumn(order, F.col("_number"))
-    if table == "license_families" and "fam_info" not in names:
-        whole = whole.withColumn("fam_info", F.to_json(F.struct(*[name for name in names if name != "fam_name"])))
-    ragged = records.where("_record IS NOT NULL").selectExpr("_file AS file_path", "_record AS record")
+    whole, ragged = split_ragged(records, order if order in ORDER_COLUMNS and order not in records.columns else None)
+    if table == "license_families" and "fam_info" not in whole.columns:
+        whole = whole.withColumn("fam_info", F.expr("to_json(struct(* EXCEPT (fam_name)))"))
     return whole, ragged
+
+
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files with one header, for ``split_ragged``.
+
+    Header cells name the columns, in lower case and with '_' for '-'. Empty cells are empty strings. Where
+    quoted cells may hold line breaks, one task has to read a file from start to end. If there are none, set
+    ``spark.clearshelf.csv.lineBreaks`` to false, and many tasks share each file.
+    """
+    dialect = DIALECT | {"multiLine": spark.conf.get("spark.clearshelf.csv.lineBreaks", "true")}
+    header = spark.read.options(**dialect).csv(path).columns
+    reader = spark.read.options(**dialect, enforceSchema="false", columnPruning="false")
+    cells = [or_empty(column(name)).alias(name.lower().replace("-", "_")) for name in header]
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return reader.csv(path, schema=text_schema([*header, _RAGGED])).select(*cells, _RAGGED, place.alias("_origin"))
+
+
+def split_ragged(records: DataFrame, number: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The whole records, with their place among all as ``number`` if that is given, and the ragged ones."""
+    records = number_rows(records, ["_origin"], number) if number else checkpoint(records)
+    ragged = records.where(F.isnotnull(_RAGGED)).select("_origin.file_path", F.col(_RAGGED).alias("record"))
+    return records.where(F.isnull(_RAGGED)).drop(_RAGGED, "_origin"), ragged
+
+
+def column(name: str) -> Column:
+    """The column that a header cell names, whatever signs are in it."""
+    return F.col(f"`{name.replace('`', '``')}`")

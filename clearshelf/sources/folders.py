@@ -4,6 +4,7 @@ Spark's ``binaryFile`` source does not fit these trees. It skips zero-byte files
 with '_' or '.', fails on the colons in the names of laws, and keeps the whole listing in one process.
 """
 
+import logging
 import os
 import sys
 import uuid
@@ -14,6 +15,7 @@ from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +27,13 @@ from clearshelf.sources.storage import Location, checkpoint, new_folder
 # The task functions travel with the plan, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 XML_PATH_PARTS = ["domain_dir", "repo_label", "file_name"]
 
-_ENTRY = "path string, is_file boolean, modified_micros bigint"
-_ENTRY_TYPES = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "modified_micros": pa.int64()})
+_ENTRY = "path string, is_file boolean, micros bigint, size bigint"
+_ENTRY_TYPES = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "micros": pa.int64(), "size": pa.int64()})
+_IS_XML_FILE = "is_file AND size(split(path, '/')) = 3"
 _BATCH_BYTES = 32 << 20
 _FILES_PER_TASK = 5_000
 
@@ -37,17 +42,27 @@ def read_xml_tree(spark: SparkSession, root: str, numbered: bool = True) -> Data
     """Read ``root/domain/repository/file`` into the columns of ``xml_files``.
 
     ``file_id`` numbers the files in name order. That takes a sort, which ``numbered=False`` saves.
+    Files above that level and folders at it are left out, with a warning.
     """
-    entries = _list(spark, root, levels=3, then_all=False).where("is_file")
+    listed = checkpoint(_list(spark, root, levels=3, then_all=False))
+    strays, example = listed.where(f"NOT ({_IS_XML_FILE})").selectExpr("count(*)", "min(path)").first()
+    if strays:
+        log.warning("%d entries of %s are no domain/repository/file, such as %s", strays, root, example)
+    entries = listed.where(_IS_XML_FILE)
     named = entries.withColumns({name: F.split("path", "/")[level] for level, name in enumerate(XML_PATH_PARTS)})
-    files = _read(root, number_rows(named, XML_PATH_PARTS, "file_id") if numbered else checkpoint(named))
-    columns = [*XML_PATH_PARTS, "file_text", F.timestamp_micros("modified_micros").alias("modified_at")]
+    files = _read(root, number_rows(named, XML_PATH_PARTS, "file_id") if numbered else named)
+    columns = [*XML_PATH_PARTS, "file_text", F.timestamp_micros("micros").alias("modified_at")]
     return files.select("file_id", *columns) if numbered else files.select(*columns)
 
 
+def xml_tree_size(spark: SparkSession, root: str) -> int:
+    """The bytes in the files that ``read_xml_tree`` reads."""
+    return _list(spark, root, levels=3, then_all=False).where(_IS_XML_FILE).agg(F.sum("size")).first()[0] or 0
+
+
 def read_package_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read every file beneath ``root/package`` into the columns of ``package_files``, in name order."""
-    entries = _list(spark, root, levels=2, then_all=True).where("is_file")
+    entries = _list(spark, root, levels=2, then_all=True).where("is_file AND contains(path, '/')")
     parts = F.split("path", "/", 2)
     named = entries.withColumns({"package_name": parts[0], "file_path": parts[1]})
     files = _read(root, number_rows(named, ["package_name", "file_path"], "file_id"))
@@ -93,14 +108,13 @@ def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 
 def _list(spark: SparkSession, root: str, levels: int, then_all: bool) -> DataFrame:
-    """The entries so many levels beneath the root, and with ``then_all`` the deeper ones too."""
+    """The entries so many levels beneath the root, the files above, and with ``then_all`` what lies deeper."""
     uri = Location(spark, root).qualified()
-    entries = spark.sql("SELECT '' AS path, false AS is_file")
+    entries = spark.sql("SELECT '' AS path, false AS is_file, 0L AS micros, 0L AS size")
     for level in range(1, levels + 1):
-        folders = entries.where("NOT is_file")
         if level == levels:
-            folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
-        entries = folders.mapInArrow(partial(_list_folders, uri, then_all and level == levels), _ENTRY)
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = entries.mapInArrow(partial(_list_folders, uri, then_all and level == levels), _ENTRY)
     return entries
 
 
@@ -118,14 +132,21 @@ def _read(root: str, files: DataFrame) -> DataFrame:
 
 
 def _list_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by what it holds."""
     files, root = file_system(uri)
-    folders = (f"{root}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
-    entries = (entry for folder in folders for entry in _entries(files, folder, recursive))
+    for batch in batches:
+        yield batch.filter(batch["is_file"]).cast(_ENTRY_TYPES)
+        for path in batch["path"].filter(pc.invert(batch["is_file"])).to_pylist():
+            yield from _entry_batches(root, _entries(files, f"{root}/{path}".rstrip("/"), recursive))
+
+
+def _entry_batches(root: str, entries: Iterator[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(entries, _FILES_PER_TASK)):
         columns = [
             [entry.path[len(root) + 1 :] for entry in some],
             [entry.is_file for entry in some],
             [entry.mtime_ns and entry.mtime_ns // 1000 for entry in some],
+            [entry.size for entry in some],
         ]
         yield pa.record_batch(columns, schema=_ENTRY_TYPES)
 

@@ -40,6 +40,9 @@ REGISTRIES = {"repositories", "dtds", "journals", "xpath_rules", "license_famili
 # The names under which a catalogue holds the accepted rows of a feed. They can stand in for the feed.
 LOADED_AS = {"xpath_rules": "rules", "license_feed": "licenses"}
 
+# The JSON objects in which registries keep the columns of their sheets that are not declared above.
+INFO_COLUMNS = {"repositories": "repo_info", "license_feed": "lic_info"}
+
 # The file in which a data package declares its resources.
 DESCRIPTOR_PATH = "datapackage.json"
 

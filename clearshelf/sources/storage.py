@@ -116,15 +116,16 @@ def new_folder(spark: SparkSession, path: str | None = None) -> str:
     return folder.qualified()
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
+def checkpoint(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor.
 
     They are kept as Parquet. Unlike ``DataFrame.checkpoint`` that lets later steps prune columns, and
-    tells the planner the real size: an estimate would multiply with every pass of a loop.
+    tells the planner the real size: an estimate would multiply with every pass of a loop. A filter
+    on a column of ``partition_by`` reads only its own part.
     """
     spark = frame.sparkSession
     folder = work_folder(spark)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=list(partition_by) or None)
     Location(spark, folder).discard_at_exit()
     return spark.read.schema(frame.schema).parquet(folder)
 

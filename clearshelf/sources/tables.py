@@ -1,6 +1,6 @@
 """Folders of named tables, to read inputs from or to write results to."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import accumulate
 from math import ceil
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clearshelf.functions.licenses import default_spelling
 from clearshelf.session import run_together
-from clearshelf.sources.csv_files import read_feed
-from clearshelf.sources.folders import read_package_tree, read_xml_tree
-from clearshelf.sources.schemas import COLUMN_DEFAULTS, LOADED_AS, REGISTRIES, SCHEMAS
+from clearshelf.sources.csv_files import column, read_feed, read_sheet, split_ragged
+from clearshelf.sources.folders import read_package_tree, read_xml_tree, xml_tree_size
+from clearshelf.sources.schemas import COLUMN_DEFAULTS, INFO_COLUMNS, LOADED_AS, REGISTRIES, SCHEMAS
 from clearshelf.sources.storage import Location, committed_folders, input_files
 
 # One folder, or several to look through in order.
@@ -58,13 +59,23 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """An input table in its declared layout."""
+        return self.with_info(name).drop(INFO_COLUMNS[name]) if name in INFO_COLUMNS else self.with_info(name)
+
+    def with_info(self, name: str) -> DataFrame:
+        """An input table that, if it is one of ``INFO_COLUMNS``, also has its further columns as a JSON object."""
         if name not in self._frames:
             self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def sheet(self, name: str) -> DataFrame:
+        """A CSV file of any layout, with its whole records numbered from 1 as ``_number``."""
+        return self._whole_records(name, *split_ragged(read_sheet(self.spark, self._source(name).path), "_number"))
+
     def size(self, name: str) -> int:
-        """The stored bytes of a table."""
-        return Location(self.spark, self._source(name).path).size()
+        """The stored bytes of a table. The files of an XML tree are too many for one process to measure."""
+        path = self._source(name).path
+        is_xml_tree = name == "xml_files" and self.is_tree(name)
+        return xml_tree_size(self.spark, path) if is_xml_tree else Location(self.spark, path).size()
 
     def is_tree(self, name: str) -> bool:
         """Whether a table is held as a folder tree."""
@@ -102,6 +113,11 @@ class Tables:
         frame.write.parquet(self.path(name))
         return self._read_back(name, frame.schema)
 
+    def extend(self, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+        """Add rows to a table of an uncommitted version, and return all of it. Columns that they lack are null."""
+        _typed(rows, schema, {}).write.mode("append").parquet(self.path(name))
+        return self._read_back(name, schema)
+
     def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables at the same time and return them as read back."""
         writes = [partial(self.write, name, frame) for name, frame in frames.items()]
@@ -134,6 +150,10 @@ class Tables:
         )
         return accepted.drop("reason"), rejected
 
+    def _whole_records(self, name: str, whole: DataFrame, ragged: DataFrame) -> DataFrame:
+        self._ragged.append(ragged.select(F.lit(name).alias("source"), "*"))
+        return whole
+
     def _read_back(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
@@ -163,10 +183,8 @@ class Tables:
         if source.format == "tree":
             return _TREE_READERS[name](self.spark, source.path)
         if source.format == "csv":
-            whole, ragged = read_feed(self.spark, source.path, name)
-            self._ragged.append(ragged.select(F.lit(name).alias("source"), "*"))
-            return conform(whole, name)
-        if name in COLUMN_DEFAULTS:
+            return conform(self._whole_records(name, *read_feed(self.spark, source.path, name)), name)
+        if name in COLUMN_DEFAULTS or name in INFO_COLUMNS:
             frame = conform(self.spark.read.parquet(source.path), name)
         else:
             frame = self.spark.read.schema(SCHEMAS[name]).parquet(source.path)
@@ -175,14 +193,24 @@ class Tables:
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
-    """Give a feed the declared columns and types. An omitted column gets its default, or null."""
-    if frame.schema == SCHEMAS[table]:
-        return frame
-    present, defaults = set(frame.columns), COLUMN_DEFAULTS.get(table, {})
-    columns = [
-        (F.col(field.name) if field.name in present else F.lit(defaults.get(field.name)))
-        .try_cast(field.dataType.simpleString())
-        .alias(field.name)
-        for field in SCHEMAS[table]
-    ]
-    return frame.select(*columns)
+    """Give a feed the declared columns and types. An omitted column gets its default, or null.
+
+    A registry with an info column keeps all its undeclared columns there.
+    """
+    schema = SCHEMAS[table]
+    if info := INFO_COLUMNS.get(table):
+        extras = [column(name) for name in frame.columns if name not in schema.names]
+        if extras and info not in frame.columns:
+            frame = frame.withColumn(info, F.to_json(F.struct(*extras)))
+        schema = StructType([*schema]).add(info, "string")
+    if table == "repositories" and "url_dft_license" in frame.columns:
+        stated = F.col("dft_license") if "dft_license" in frame.columns else F.lit(None)
+        frame = frame.withColumn("dft_license", default_spelling(stated, F.col("url_dft_license")))
+    return _typed(frame, schema, COLUMN_DEFAULTS.get(table, {}))
+
+
+def _typed(frame: DataFrame, schema: StructType, defaults: Mapping[str, str]) -> DataFrame:
+    if omitted := set(schema.names) - set(frame.columns):
+        frame = frame.withColumns({name: F.lit(defaults.get(name)) for name in omitted})
+    casts = [f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return frame.selectExpr(*casts)
