@@ -157,14 +157,13 @@ def files_before_stops(files: DataFrame, stops: DataFrame) -> DataFrame:
     return placed.where(before).select(*files.columns)
 
 
-def contested_public_ids(files: DataFrame, docs: DataFrame) -> DataFrame:
-    """Public ids that deliveries and stored documents place in several repositories.
+def contested_public_ids(screened: DataFrame, docs: DataFrame) -> DataFrame:
+    """Public ids that accepted files and stored documents place in several repositories.
 
-    ``texts`` counts the different texts delivered under the id: one means a mirror or a plain move.
+    ``texts`` counts the different bodies delivered under the id: one means a mirror or a plain move.
     """
-    delivered = files.select(
-        file_public_id().alias("repos_pid"), "repo_label", "file_id", F.expr("unhex(md5(file_text)) AS checksum")
-    )
+    accepted = screened.where("reason IS NULL")
+    delivered = accepted.selectExpr("repos_pid", "repo_label", "file_id", "unhex(md5(xcontent)) AS checksum")
     return (
         delivered.unionByName(docs.select("repos_pid", "repo_label"), allowMissingColumns=True)
         .groupBy("repos_pid")

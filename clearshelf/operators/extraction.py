@@ -47,6 +47,11 @@ def with_metadata(docs: DataFrame, rules: Sequence[Rule], **also: Selection) ->
     return apply_rules(docs, rules, **also).withColumn("metadata", metadata).drop("entries")
 
 
+def with_stored_metadata(docs: DataFrame) -> DataFrame:
+    """Add ``metadata`` as the cache ``kx`` has it, however stale; null if that is no JSON object."""
+    return docs.withColumn("metadata", parse_object("kx", "map<string, string>"))
+
+
 def with_cached_values(docs: DataFrame, keys: Sequence[str] = tuple(CACHE_KEYS)) -> DataFrame:
     """Add one column per key, read from the stored cache ``kx`` without touching the XML."""
     return docs.select("*", F.json_tuple("kx", *keys).alias(*keys))

@@ -1,6 +1,6 @@
 """Joins that hold up at scale: size-checked broadcasts, and keys that are hot on one or both sides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearshelf.functions.planning import opaque
@@ -9,6 +9,19 @@ from clearshelf.sources.storage import input_files
 BROADCAST_BYTES = 4 << 20
 TILE_ROWS = 512
 
+# At most so many 64-bit words of a bitmap are broadcast, 16 MB with their numbers.
+BITMAP_WORDS = 1 << 20
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame is drawn from files, and those are small enough to broadcast."""
+    size = 0
+    for file in input_files(frame):
+        size += file.size()
+        if size > BROADCAST_BYTES:
+            return False
+    return size > 0
+
 
 def registry(frame: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if the files it is drawn from are small.
@@ -16,12 +29,27 @@ def registry(frame: DataFrame) -> DataFrame:
     The frame must not have many more rows than those files. If they are large, or it comes from no
     files, the join is left to Spark, which shuffles it and splits hot keys.
     """
-    size = 0
-    for file in input_files(frame):
-        size += file.size()
-        if size > BROADCAST_BYTES:
-            return frame
-    return F.broadcast(frame) if size else frame
+    return F.broadcast(frame) if is_small(frame) else frame
+
+
+def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without shuffling them, into those whose key is surely not among ``keys`` and the rest.
+
+    Each key sets one bit of a bitmap of fixed size, which is broadcast. However many keys there are, the only
+    cost is that more rows end up in the rest. Each part reads the rows.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(value), F.lit(64 * BITMAP_WORDS)).cast("int")
+        return F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+
+    word, mask = place(F.col(keys.columns[0]))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    word, mask = place(key)
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    # Hidden from the optimizer, the test leaves both parts the same join, and so one broadcast.
+    tested = marked.select(*rows.columns, opaque(F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) != 0).alias("_listed"))
+    return tested.where("NOT _listed").drop("_listed"), tested.where("_listed").drop("_listed")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -9,7 +9,7 @@ from clearshelf.functions.keys import law_key, law_repository
 from clearshelf.functions.licenses import BERNE_KEY, license_key, mentioned_key
 from clearshelf.functions.text import folded
 from clearshelf.operators.articles import read_articles, read_delivered_articles
-from clearshelf.operators.joins import lookup, registry
+from clearshelf.operators.joins import is_small, lookup, registry
 from clearshelf.operators.ordering import first_per_key, runs
 from clearshelf.sources.storage import checkpoint
 
@@ -25,11 +25,17 @@ def with_journal(articles: DataFrame, journals: DataFrame) -> DataFrame:
     """Replace ``issns`` with ``jou_id``, the first of them that is listed, and that journal's ``journal_key``."""
     journal = F.struct("jou_id", license_key("jou_dft_license").alias("journal_key"))
     listed = journals.select(F.col("jou_id").alias("issn"), journal.alias("journal"))
+    if is_small(journals):
+        # With the listed ISSNs in the plan, as a set, each article stays one row and needs no shuffle.
+        literals = ", ".join(f"X'{issn}'" for issn, in journals.select(F.hex("jou_id")).dropna().collect())
+        first = F.expr(f"get(filter(issns, issn -> binary(issn) IN ({literals or 'NULL'})), 0)")
+        found = articles.withColumn("issn", first).join(F.broadcast(listed), "issn", "left")
+        return found.selectExpr("* EXCEPT (issn, issns, journal)", "journal.*")
     return (
         articles.selectExpr("*", "posexplode_outer(issns) AS (place, issn)")
         # Only an article's first row carries its other columns, however many ISSNs it has.
         .selectExpr("doc_id", "place", "issn", "if(place > 0, NULL, struct(* EXCEPT (issns, place, issn))) AS article")
-        .join(registry(listed), "issn", "left")
+        .join(listed, "issn", "left")
         .groupBy("doc_id")
         .agg(
             F.expr("any_value(article, true) AS article"),
@@ -65,10 +71,11 @@ def law_licenses(law_docs: DataFrame, repositories: DataFrame) -> DataFrame:
     return _first_license(laws, repositories, {"own_key": origin})
 
 
-def repository_defaults(repositories: DataFrame) -> DataFrame:
+def repository_defaults(repositories: DataFrame, *carried: str) -> DataFrame:
     """Each repository's ``repository_key``, and ``berne_key`` if its country has signed the treaty."""
     return repositories.select(
         "repo_label",
+        *carried,
         license_key("dft_license").alias("repository_key"),
         F.when(folded("berne_conv") == "yes", BERNE_KEY).alias("berne_key"),
     )

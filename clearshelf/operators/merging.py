@@ -1,8 +1,13 @@
 """Upserts by natural key: the latest accepted row wins, and stored rows keep their ids."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearshelf.operators.joins import is_small, sift
+from clearshelf.operators.ordering import number_rows
+
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: Column | str) -> DataFrame:
     """The last row of each key, with ``versions`` counting all its rows.
@@ -22,6 +27,30 @@ def drop_replaced(screened: DataFrame, key: str, order: str) -> DataFrame:
     return latest_per_key(apart, [key, "_rejected"], order).drop("_rejected")
 
 
+def repeated_keys(keys: DataFrame) -> DataFrame:
+    """The values that a table of one column holds more than once."""
+    return keys.toDF("key").groupBy("key").count().where("count > 1").select("key")
+
+
+def latest_documents(
+    rows: DataFrame,
+    public_id: Column,
+    order: str,
+    screen: Callable[[DataFrame], DataFrame] = lambda screened: screened,
+    rivals: DataFrame | None = None,
+) -> DataFrame:
+    """What ``drop_replaced`` gives by ``repos_pid`` for rows with large bodies, once ``screen`` has been applied.
+
+    Repeated ids are found from the ids alone. Only their rows are sorted and shuffled, together with the screened
+    ``rivals`` from another feed. All others pass straight through, and each row is screened once.
+    """
+    ids = rows.select(public_id) if rivals is None else rows.select(public_id).union(rivals.select("repos_pid"))
+    alone, contested = sift(rows, public_id, repeated_keys(ids))
+    competing = screen(contested) if rivals is None else screen(contested).unionByName(rivals, allowMissingColumns=True)
+    settled = drop_replaced(competing, "repos_pid", order)
+    return settled.unionByName(screen(alone), allowMissingColumns=True).fillna({"versions": 1})
+
+
 def ids_above(floor: Column, feed: DataFrame, order: str) -> Column:
     """Distinct ids above ``floor``, in the load order of a feed.
 
@@ -34,22 +63,24 @@ def ids_above(floor: Column, feed: DataFrame, order: str) -> Column:
 def match_stored(
     incoming: DataFrame, stored: DataFrame, key: str, id_column: str, order: str, **remembered: Column
 ) -> DataFrame:
-    """Give incoming rows, one per key, their id: the stored one, or a new one above all stored ids.
+    """Give narrow incoming rows, one per key, their id: the stored one, or the next above all stored ids.
 
     Adds ``old_id`` and ``action`` (``inserted`` or ``updated``), and the ``remembered`` values of the
-    stored row. Only the stored keys and ids are read.
+    stored row. Only the stored keys and ids are read, and the match is worked out once.
     """
     before = [value.alias(name) for name, value in remembered.items()]
-    known = stored.select(key, F.col(id_column).alias("old_id"), *before)
-    new_id = ids_above(stored.agg(F.max(id_column)).scalar(), incoming, order)
+    matched = incoming.join(stored.select(key, F.col(id_column).alias("old_id"), *before), key, "left")
+    # Nulls sort first, so the inserts are numbered from 1.
+    numbered = number_rows(matched, ["old_id", order], "_number")
+    new_id = F.greatest(stored.agg(F.max(id_column)).scalar(), F.lit(0)) + F.col("_number")
     action = F.expr("if(old_id IS NULL, 'inserted', 'updated')")
-    return incoming.join(known, key, "left").withColumns({id_column: F.coalesce("old_id", new_id), "action": action})
+    return numbered.withColumns({id_column: F.coalesce("old_id", new_id), "action": action}).drop("_number")
 
 
-def replace_rows(stored: DataFrame, incoming: DataFrame, matched: DataFrame, key: str) -> DataFrame:
-    """The stored table with the rows of ``match_stored`` in place of those with an incoming key.
-
-    The stored rows meet only the incoming keys. While those fit a broadcast, they are not shuffled.
-    """
-    kept = stored.join(incoming.select(key), key, "left_anti")
-    return matched.select(*stored.columns).unionByName(kept)
+def without_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows whose key is not in a table of that one column. Only those that may be in it are shuffled."""
+    [key] = keys.columns
+    if is_small(keys):
+        return stored.join(F.broadcast(keys), key, "left_anti")
+    untouched, doubtful = sift(stored, F.col(key), keys)
+    return untouched.unionByName(doubtful.join(keys.hint("shuffle_hash"), key, "left_anti"))

@@ -1,5 +1,6 @@
 """The registries of licence families, licences and repositories."""
 
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -7,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearshelf.functions.json_text import parse_object
+from clearshelf.functions.licenses import default_spelling
 from clearshelf.functions.text import to_integer
 from clearshelf.operators.graphs import follow_links
 from clearshelf.operators.joins import registry
-from clearshelf.operators.merging import drop_replaced, match_stored, replace_rows
+from clearshelf.operators.merging import drop_replaced, match_stored, without_keys
+from clearshelf.sources.schemas import HEADER_ALIASES, SCHEMAS
 
 # The longest text, in characters, that each registry column may hold.
 LICENSE_LIMITS = {"id_label": 32, "id_version": 32, "lic_name": 64}
 REPOSITORY_LIMITS = {"repo_label": 32, "repo_ref_id": 16, "repo_url": 255}
 
-LICENSE_COLUMNS = ["lic_name", "line_id", "id_label", "id_version", "fam_name", "name_of_equiv", "lic_url"]
+LICENSE_COLUMNS = ["lic_name", "line_id", "id_label", "id_version", "fam_name", "name_of_equiv", "lic_url", "lic_info"]
 
 
 def screen_families(families: DataFrame) -> DataFrame:
@@ -38,6 +41,12 @@ def screen_families(families: DataFrame) -> DataFrame:
     )
 
 
+def upsert_families(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The families after inserting or replacing them by name. Null info keeps what is stored, and so its degrees."""
+    both = accepted.select("fam_name", "fam_info").join(stored.toDF("fam_name", "stored_info"), "fam_name", "full")
+    return screen_families(both.selectExpr("fam_name", "coalesce(fam_info, stored_info) AS fam_info")).drop("reason")
+
+
 def with_family(feed: DataFrame, families: DataFrame) -> DataFrame:
     """Add ``family_status``: ``none`` for a blank name, ``resolved`` for an accepted family, or ``unknown``."""
     accepted = screen_families(families).where("reason IS NULL").selectExpr("fam_name", "true AS accepted")
@@ -60,14 +69,17 @@ def screen_licenses(feed: DataFrame, families: DataFrame) -> DataFrame:
     return drop_replaced(screened.select(*LICENSE_COLUMNS, "reason"), "lic_name", "line_id")
 
 
-def upsert_licenses(accepted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The registry after inserting or replacing licences by name. A stored name keeps its ``lic_id``."""
-    incoming = accepted.select(*LICENSE_COLUMNS)
+def upsert_licenses(accepted: DataFrame, run_time: datetime, stored: DataFrame | None = None) -> DataFrame:
+    """The registry after inserting or replacing licences by name. A stored name keeps its ``lic_id``.
+
+    ``lic_modified`` is the time of the last run that wrote a licence, whether or not anything differed.
+    """
+    incoming = accepted.select(*LICENSE_COLUMNS, F.lit(run_time).alias("lic_modified"))
     if stored is None:
         return with_equivalents(incoming.selectExpr("line_id AS lic_id", "*"))
-    stored = stored.select("lic_id", *LICENSE_COLUMNS)
     matched = match_stored(incoming, stored, "lic_name", "lic_id", "line_id")
-    return with_equivalents(replace_rows(stored, incoming, matched, "lic_name"))
+    merged = matched.unionByName(without_keys(stored, incoming.select("lic_name")), allowMissingColumns=True)
+    return with_equivalents(merged.select("lic_id", *incoming.columns))
 
 
 def with_equivalents(licenses: DataFrame) -> DataFrame:
@@ -158,5 +170,18 @@ def screen_repositories(records: DataFrame) -> DataFrame:
     return sized.join(won, position, "left").selectExpr(*records.columns, reason)
 
 
+def with_registry_columns(records: DataFrame) -> DataFrame:
+    """Repository records as audits read them: ``info`` becomes ``repo_info`` and fills the other declared columns."""
+
+    def cell(name: str) -> Column:
+        headers = [header for header, meant in HEADER_ALIASES["repositories"].items() if meant == name]
+        return F.coalesce(*[F.col("_cells")[header] for header in (*headers, name)])
+
+    columns = {name: cell(name) for name in SCHEMAS["repositories"].names if name not in records.columns}
+    columns["dft_license"] = default_spelling(cell("dft_license"), cell("url_dft_license"))
+    filled = records.withColumn("_cells", F.from_json("info", "map<string, string>")).withColumns(columns)
+    return filled.drop("_cells").withColumnRenamed("info", "repo_info")
+
+
 def _too_long(limits: dict[str, int]) -> Column:
     return reduce(or_, [F.length(name) > limit for name, limit in limits.items()])

@@ -1,39 +1,91 @@
-"""Everyday questions about the corpus. They apply the current rules, because the stored cache may be stale."""
+"""Everyday questions about the corpus.
+
+They apply the current rules, because the stored cache may be stale. Where it is known to be fresh, ``cached``
+answers from it instead, and parses only the documents whose elements are returned.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearshelf.functions.xpath import Selection
+from clearshelf.functions.times import DEFAULT_RUN_TIME
+from clearshelf.functions.xpath import Selection, select_xml
 from clearshelf.operators.articles import suspected_letters
-from clearshelf.operators.extraction import covered_documents, with_cached_values, with_metadata
+from clearshelf.operators.extraction import covered_documents, with_cached_values, with_metadata, with_stored_metadata
 from clearshelf.operators.merging import drop_replaced
 from clearshelf.plans.inputs import cache_rules, screened_files
+from clearshelf.plans.loading import merge_files
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
 _IDENTITY = ["doc_id", "repo_label", "repos_pid"]
+_ABSTRACT = Selection("//front//abstract[1]", output="fragments")
+_LICENSE = Selection("//front//permissions[1]/license[1]", output="fragments")
 
 
-def doc_listing(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def doc_listing(spark: SparkSession, data_dir: Folders, cached: bool = False) -> DataFrame:
     """List the id, public id, type and title of every stored document that has XML."""
-    tables = Tables(spark, data_dir)
-    rules = cache_rules(tables, ["article_type", "article_title"])
-    docs = with_metadata(tables.spread("docs").where("xcontent IS NOT NULL"), rules)
-    return docs.select("doc_id", "repos_pid", "metadata.article_type", "metadata.article_title")
+    tables, keys = Tables(spark, data_dir), ["article_type", "article_title"]
+    if cached:
+        docs = with_stored_metadata(tables["docs"].where("xcontent IS NOT NULL"))
+    else:
+        docs = with_metadata(tables.spread("docs").where("xcontent IS NOT NULL"), cache_rules(tables, keys))
+    return docs.select("doc_id", "repos_pid", *[f"metadata.{key}" for key in keys])
 
 
-def research_abstracts(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def research_abstracts(spark: SparkSession, data_dir: Folders, cached: bool = False) -> DataFrame:
     """Return the first abstract of every research article, with its markup and as text."""
-    found = _first_element(Tables(spark, data_dir), "article_type", "research-article", "//front//abstract[1]")
+    found = _first_element(Tables(spark, data_dir), "article_type", "research-article", _ABSTRACT, cached)
     return found.selectExpr(*_IDENTITY, "first.xml AS abstract_xml", "first.text AS abstract_text", "first.elements")
 
 
-def missing_license_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def missing_license_audit(spark: SparkSession, data_dir: Folders, cached: bool = False) -> DataFrame:
     """Find stored articles without a machine-readable licence, with their licence element for a curator."""
-    found = _first_element(Tables(spark, data_dir), "license_url", "", "//front//permissions[1]/license[1]")
+    found = _first_element(Tables(spark, data_dir), "license_url", "", _LICENSE, cached)
     return found.selectExpr(*_IDENTITY, "xcontent", "first.xml AS license_xml", "first.text AS license_text")
 
 
+def stored_cache_audit(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    merge: bool = True,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Merge deliveries into the catalogue, then answer the three everyday audits from its cache as stored.
+
+    Writes the tables of ``doc_upsert``, unless ``merge`` is false and ``docs`` is audited as it stands. Then writes
+    the ``listing`` with all findings, and apart the ``abstracts`` and the licence elements of the ``review_list``.
+    """
+    tables, keys = Tables(spark, data_dir), ["article_type", "article_title", "license_url"]
+    with publish(tables, output_dir) as output:
+        if merge:
+            merge_files(tables, output, run_time)
+        docs = with_stored_metadata((output if merge else tables).spread("docs").where("xcontent IS NOT NULL"))
+        wanted = docs.select("*", *[f"metadata.{key}" for key in keys]).selectExpr(
+            *_IDENTITY,
+            *keys,
+            "article_type <=> 'research-article' AS is_research",
+            "license_url <=> '' AS needs_review",
+            "if(is_research OR needs_review, xcontent, NULL) AS xml",
+        )
+        found = select_xml(wanted, "xml", {"abstract": _ABSTRACT, "license": _LICENSE}).selectExpr(
+            *_IDENTITY,
+            *keys,
+            "needs_review",
+            "if(is_research, get(abstract, 0), NULL) AS abstract",
+            "if(needs_review, get(license, 0), NULL) AS license",
+        )
+        listing = output.write("listing", found)
+        output.write_all(
+            abstracts=listing.where("article_type = 'research-article'").select(*_IDENTITY, "abstract.*"),
+            review_list=listing.where("needs_review").select(*_IDENTITY, "license.*"),
+        )
+    texts = ["abstract.text AS abstract_text", "needs_review", "license.text AS license_text"]
+    return listing.selectExpr("repos_pid", "repo_label", *keys, *texts)
+
+
 def harvest_license_audit(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Go from raw deliveries to each repository's share of articles without a machine-readable licence.
 
@@ -61,9 +113,13 @@ def article_type_suspects(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return suspected_letters(Tables(spark, data_dir).spread("docs"))
 
 
-def _first_element(tables: Tables, key: str, value: str, path: str) -> DataFrame:
-    """The documents whose metadata has the value under the key, with the path's ``first`` element."""
-    rules = cache_rules(tables, [key])
-    covered = covered_documents(tables.spread("docs"), rules)
-    docs = with_metadata(covered, rules, found=Selection(path, output="fragments"))
-    return docs.where(F.col("metadata")[key] == value).withColumn("first", F.get("found", 0))
+def _first_element(tables: Tables, key: str, value: str, elements: Selection, cached: bool) -> DataFrame:
+    """The documents whose metadata has the value under the key, with the ``first`` of the elements."""
+    has_value = F.col("metadata")[key] == value
+    if cached:
+        chosen = with_stored_metadata(tables.spread("docs").where("xcontent IS NOT NULL")).where(has_value)
+        docs = select_xml(chosen, "xcontent", {"found": elements})
+    else:
+        rules = cache_rules(tables, [key])
+        docs = with_metadata(covered_documents(tables.spread("docs"), rules), rules, found=elements).where(has_value)
+    return docs.withColumn("first", F.get("found", 0))

@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearshelf.functions.keys import file_public_id
 from clearshelf.functions.times import DEFAULT_RUN_TIME
 from clearshelf.operators import registries
 from clearshelf.operators.deliveries import screen_files, screen_laws
-from clearshelf.operators.merging import drop_replaced, ids_above
+from clearshelf.operators.merging import ids_above, latest_documents
 from clearshelf.operators.rules import CACHE_GROUP, Rule, check_rules, collect_rules
 from clearshelf.plans.inputs import stacked
 from clearshelf.session import run_together
@@ -61,14 +62,15 @@ def catalog_reload(
     """Rebuild the whole catalogue as a new version, and account for every input row.
 
     Writes ``license_families``, ``licenses``, ``rules``, ``repositories``, ``dtds`` and ``docs``, with
-    rejected documents in ``quarantine`` and rejected registry rows in ``registry_quarantine``. Nothing
-    is taken over from the previous version but its DTDs, and those only if the inputs have none.
+    rejected documents in ``quarantine`` and rejected registry rows in ``registry_quarantine``. The
+    ``license_feed`` is kept too, since documents may still name a licence that a later row has replaced.
+    Nothing is taken over from the previous version but its DTDs, and those only if the inputs have none.
     """
     tables = Tables(spark, data_dir)
     dtds = _kept_dtds(tables, output_dir)
     screened = {
         "license_families": registries.screen_families(tables["license_families"]),
-        "license_feed": registries.screen_licenses(tables["license_feed"], tables["license_families"]),
+        "license_feed": registries.screen_licenses(tables.with_info("license_feed"), tables["license_families"]),
         "xpath_rules": check_rules(tables["xpath_rules"], dtds),
     }
     families, licenses, rules = (rows.where("reason IS NULL").drop("reason") for rows in screened.values())
@@ -79,9 +81,10 @@ def catalog_reload(
     documents = _documents(tables, dtds, [rule for rule in collect_rules(rules) if rule.group == CACHE_GROUP], run_time)
     small_tables = {
         "license_families": families,
-        "licenses": registries.upsert_licenses(licenses),
+        "licenses": registries.upsert_licenses(licenses, run_time),
+        "license_feed": tables.with_info("license_feed"),
         "rules": rules,
-        "repositories": tables["repositories"],
+        "repositories": tables.with_info("repositories"),
         "dtds": dtds,
         "registry_quarantine": stacked("source", refused),
     }
@@ -107,10 +110,12 @@ def _documents(tables: Tables, dtds: DataFrame, rules: list[Rule], run_time: dat
         {"source": F.lit("law_docs"), "doc_id": ids_above(F.lit(0), law_docs, "line_id")}
     )
     last_law_id = law_docs.selectExpr("max(line_id) - min(line_id) + 1").scalar()
-    files = screen_files(tables.spread("xml_files"), repositories, dtds, rules, run_time).withColumns(
-        {"source": F.lit("xml_files"), "doc_id": ids_above(last_law_id, tables["xml_files"], "file_id")}
-    )
-    return drop_replaced(files.unionByName(laws, allowMissingColumns=True), "repos_pid", "doc_id")
+    origin = {"source": F.lit("xml_files"), "doc_id": ids_above(last_law_id, tables["xml_files"], "file_id")}
+
+    def screen(files: DataFrame) -> DataFrame:
+        return screen_files(files, repositories, dtds, rules, run_time).withColumns(origin)
+
+    return latest_documents(tables.spread("xml_files"), file_public_id(), "doc_id", screen, laws)
 
 
 def _account(tables: Tables, rejected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Publishing parts of the catalogue for others."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from clearshelf.sources.data_packages import read_resource, write_package
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
+log = logging.getLogger(__name__)
+
 
 def open_corpus_export(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None, threshold: int = OPEN_DEGREE
@@ -19,7 +23,9 @@ def open_corpus_export(
     """Publish the articles whose own licence link is open; a journal's default is not certain enough.
 
     Writes ``articles``, with one folder per repository, and a ``manifest`` of the sizes and checksums
-    of what was really written. Each export replaces the one before as the current version.
+    of what was really written. Each export replaces the one before as the current version, and lists as
+    ``withdrawn`` what that one had and this one has not. Earlier versions are never deleted, so hand out
+    the folder of the current version, which is logged, and not ``output_dir`` as a whole.
     """
     tables = Tables(spark, data_dir)
     articles = read_articles(tables.spread("docs"), "link_key").withColumnRenamed("link_key", "license_key")
@@ -28,7 +34,12 @@ def open_corpus_export(
     with publish(tables, output_dir) as output:
         exported = output.write_in_folders("articles", certain, "repo_label", "repository")
         checksums = ["bigint(octet_length(xcontent)) AS size_bytes", "sha2(xcontent, 256) AS sha256"]
-        return output.write("manifest", exported.selectExpr(*listed, *checksums))
+        manifest = output.write("manifest", exported.selectExpr(*listed, *checksums))
+        if output_dir and "manifest" in (earlier := Tables(spark, output_dir)):
+            gone = earlier.written("manifest").join(manifest, ["repos_pid", "sha256"], "left_anti")
+            if count := output.write("withdrawn", gone).count():
+                log.warning("%d withdrawn articles are still in %s; remove that folder", count, earlier.folder)
+    return manifest
 
 
 def package_export(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:

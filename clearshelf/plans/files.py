@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clearshelf.functions.keys import law_repository
 from clearshelf.operators import deliveries, packages
 from clearshelf.operators.ordering import first_per_key, number_in_groups, top_per_group
-from clearshelf.plans.inputs import screened_files, stacked
+from clearshelf.plans.inputs import package_records, screened_files, stacked
 from clearshelf.sources.folders import XML_PATH_PARTS, read_xml_tree, write_xml_tree
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
@@ -59,13 +59,12 @@ def resolve_repository_and_dtd(spark: SparkSession, data_dir: Folders) -> DataFr
 
 
 def xml_corpus_scan(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, unpack: bool = True
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, unpack: bool = False
 ) -> DataFrame:
     """Inventory a ``domain/repository/file`` tree: each file's public id, size and checksum.
 
-    Deliveries that come as a table are unpacked into the tree they describe, ``xml_files`` in the
-    output, and the inventory vouches for those files. ``unpack=False`` gives the same rows from the
-    table alone, which is the choice for more files than a file system should hold.
+    Deliveries that come as a table give the rows of the tree that they describe, and only checksums are
+    shuffled. With ``unpack`` that tree is really written, as ``xml_files`` in the output, and read back.
     """
     tables = Tables(spark, data_dir)
     files = deliveries.listable_files(tables["xml_files"])
@@ -84,7 +83,7 @@ def xml_corpus_scan(
 def load_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count what each CSV resource and each XML folder offers, how much is blank and how much is usable."""
     tables = Tables(spark, data_dir)
-    records = packages.count_records(packages.read_records(packages.check_headers(tables["package_files"])))
+    records = packages.count_records(package_records(tables))
     files = (
         screened_files(tables, rules=[])
         .groupBy(*deliveries.FOLDER)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clearshelf.functions.times import DEFAULT_RUN_TIME
 from clearshelf.operators.deliveries import screen_files
 from clearshelf.operators.licensing import article_licenses, law_licenses
+from clearshelf.operators.packages import check_headers, declared_resources, read_records
 from clearshelf.operators.registries import license_degrees
 from clearshelf.operators.rules import CACHE_GROUP, Rule, check_rules, collect_rules
 from clearshelf.sources.tables import Tables
@@ -39,6 +40,13 @@ def screened_files(
     return screen_files(files, tables["repositories"], tables["dtds"], rules, run_time)
 
 
+def package_records(tables: Tables, paths: Collection[str] | None = None) -> DataFrame:
+    """The records of all declared CSV files of the data packages, or of those at the given paths."""
+    files = tables["package_files"]
+    chosen = files if paths is None else files.where(F.col("file_path").isin(*paths))
+    return read_records(check_headers(chosen, declared_resources(files)))
+
+
 def degrees(tables: Tables, position: int = 1) -> DataFrame:
     """The family and openness degree of each licence key."""
     return license_degrees(tables["license_feed"], tables["license_families"], position)

@@ -11,7 +11,7 @@ from clearshelf.operators.constraints import integer, max_length, not_null
 from clearshelf.operators.deliveries import MAX_PUBLIC_ID_LENGTH, contested_public_ids, with_law_keys
 from clearshelf.operators.registries import LICENSE_LIMITS, REPOSITORY_LIMITS
 from clearshelf.operators.rules import MAX_KEY_LENGTH
-from clearshelf.plans.inputs import stacked
+from clearshelf.plans.inputs import screened_files, stacked
 from clearshelf.sources.tables import Folders, Tables
 
 
@@ -94,7 +94,7 @@ def fill_blanks(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def public_id_collisions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find public ids that several repositories claim, where a merge would silently move the document."""
     tables = Tables(spark, data_dir)
-    return contested_public_ids(tables["xml_files"], tables["docs"])
+    return contested_public_ids(screened_files(tables, rules=[]), tables["docs"])
 
 
 def law_id_collisions(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -5,14 +5,17 @@ tables it has written.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearshelf.functions.keys import file_public_id, law_public_id
 from clearshelf.functions.times import DEFAULT_RUN_TIME
 from clearshelf.operators import deliveries
 from clearshelf.operators.extraction import CACHE_KEYS, with_cached_values
-from clearshelf.operators.merging import drop_replaced, latest_per_key, match_stored, replace_rows
+from clearshelf.operators.joins import is_small
+from clearshelf.operators.merging import drop_replaced, latest_documents, match_stored, without_keys
 from clearshelf.plans.inputs import cache_rules, screened_files
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
@@ -51,10 +54,11 @@ def doc_upsert(
 ) -> DataFrame:
     """Merge delivered XML files into the stored documents by public id, keeping document ids.
 
-    Writes the merged ``docs``, the ``incoming`` documents, the ``changes`` they made and ``quarantine``.
+    Writes the merged ``docs``, the ``changes`` that the files made, and ``quarantine``.
     """
     tables = Tables(spark, data_dir)
-    merged = _merge(tables, output_dir, _latest_files(tables, run_time), "file_id")
+    with publish(tables, output_dir) as output:
+        merged = merge_files(tables, output, run_time)
     license_url = "CASE WHEN action != 'kept' THEN get_json_object(kx, '$.license_url') END AS license_url"
     columns = ["repos_pid", "doc_id", "old_doc_id", "action", "repo_label", "dtd_id"]
     return merged.selectExpr(*columns, _BODY_CHARS, "info", license_url, "info_modified")
@@ -68,7 +72,9 @@ def law_docs_upsert(
     Writes the same tables as ``doc_upsert``.
     """
     tables = Tables(spark, data_dir)
-    merged = _merge(tables, output_dir, _latest_laws(tables, run_time), "line_id", lost_xml=F.isnotnull("xcontent"))
+    claims = tables["law_docs"].select(law_public_id().alias("repos_pid"), "line_id")
+    with publish(tables, output_dir) as output:
+        merged = _merge(tables, output, claims, _latest_laws(tables, run_time), lost_xml=F.isnotnull("xcontent"))
     return merged.select(
         "repos_pid", "old_doc_id", "line_id", "action", "repo_label", "dtd_id", "info_modified", "moved", "lost_xml"
     )
@@ -82,16 +88,23 @@ def strict_corpus_load(
     with publish(tables, output_dir) as output:
         stops = output.write("stops", deliveries.first_bad_files(screened_files(tables, rules=[])))
         loaded = deliveries.files_before_stops(tables.spread("xml_files"), stops)
-        docs = screened_files(tables, cache_rules(tables), run_time, loaded).drop("problem", "reason")
-        output.write("docs", latest_per_key(docs, ["repos_pid"], "file_id").selectExpr("file_id AS doc_id", "*"))
+        docs = _latest_files(tables, run_time, loaded).drop("problem", "reason")
+        output.write("docs", docs.selectExpr("file_id AS doc_id", "*"))
     counts = deliveries.files_before_stops(tables["xml_files"], stops).groupBy(*deliveries.FOLDER).count()
     return stops.join(counts, deliveries.FOLDER, "left").selectExpr(
         *deliveries.FOLDER, "files", "coalesce(count, 0) AS files_loaded", "stop_file_id", "stop_file_name", "reason"
     )
 
 
-def _latest_files(tables: Tables, run_time: datetime) -> DataFrame:
-    return drop_replaced(screened_files(tables, cache_rules(tables), run_time), "repos_pid", "file_id")
+def merge_files(tables: Tables, output: Tables, run_time: datetime) -> DataFrame:
+    """Write ``docs`` with the delivered files merged in; return its rows with what happened to each."""
+    claims = tables["xml_files"].select(file_public_id().alias("repos_pid"), "file_id")
+    return _merge(tables, output, claims, _latest_files(tables, run_time))
+
+
+def _latest_files(tables: Tables, run_time: datetime, files: DataFrame | None = None) -> DataFrame:
+    screen = partial(screened_files, tables, cache_rules(tables), run_time)
+    return latest_documents(tables.spread("xml_files") if files is None else files, file_public_id(), "file_id", screen)
 
 
 def _latest_laws(tables: Tables, run_time: datetime) -> DataFrame:
@@ -99,16 +112,22 @@ def _latest_laws(tables: Tables, run_time: datetime) -> DataFrame:
     return drop_replaced(screened, "repos_pid", "line_id")
 
 
-def _merge(tables: Tables, output_dir: str | None, screened: DataFrame, order: str, **flags: Column) -> DataFrame:
+def _merge(tables: Tables, output: Tables, claims: DataFrame, screened: DataFrame, **flags: Column) -> DataFrame:
     """Upsert screened rows into ``docs``; return the written documents with what happened to each.
 
-    ``flags`` are conditions on a stored document, recorded among the changes if it is overwritten.
+    ``claims`` are the public id and load order of every row of the feed. Document ids are settled on those alone,
+    so that each body is written once. ``flags`` are conditions on a stored document, recorded among the changes
+    if it is overwritten.
     """
-    stored = tables["docs"]
-    with publish(tables, output_dir) as output:
-        incoming, _ = output.write_screened("incoming", screened)
-        matched = match_stored(incoming, stored, "repos_pid", "doc_id", order, old_label=F.col("repo_label"), **flags)
-        changes = matched.selectExpr("repos_pid", order, "action", "old_label != repo_label AS moved", *flags)
-        written = output.write_all(docs=replace_rows(stored, incoming, matched, "repos_pid"), changes=changes)
-    merged = written["docs"].join(written["changes"], "repos_pid", "left").fillna({"action": "kept"}).fillna(False)
+    stored, (key, order) = tables["docs"], claims.columns
+    claimed = claims.groupBy(key).agg(F.min(order).alias("first_claim"))
+    matched = match_stored(claimed, stored, key, "doc_id", "first_claim", old_label=F.col("repo_label"), **flags)
+    ids = matched.select(key, "doc_id")
+    ids = F.broadcast(ids) if is_small(ids) else ids.hint("shuffle_hash")
+    numbered = screened.join(ids, key, "left").withColumn("doc_id", F.expr("if(reason IS NULL, doc_id, NULL)"))
+    incoming, _ = output.write_screened("docs", numbered)
+    effects = incoming.join(matched, key).selectExpr(key, order, "action", "old_label != repo_label AS moved", *flags)
+    changes = output.write("changes", effects)
+    docs = output.extend("docs", without_keys(stored, changes.select(key)), numbered.schema).select(*stored.columns)
+    merged = docs.join(changes, key, "left").fillna({"action": "kept"}).fillna(False)
     return merged.withColumn("old_doc_id", F.expr("CASE WHEN action != 'inserted' THEN doc_id END"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearshelf.functions.times import DEFAULT_RUN_TIME
-from clearshelf.operators.merging import latest_per_key
+from clearshelf.operators.merging import latest_documents
 from clearshelf.plans.inputs import cache_rules, screened_files, stacked
 from clearshelf.sources.storage import Location, work_folder
 from clearshelf.sources.tables import Folders, Tables
@@ -50,7 +50,7 @@ class BatchedLoad:
         batches = [batch for number, batch in self.batches.newest_first() if number]
         reader = self.tables.spark.read.schema(self._screened.schema)
         accepted, rejected = (reader.parquet(*[b.path(name) for b in batches]) for name in ("docs", "quarantine"))
-        latest = latest_per_key(accepted.drop("problem", "reason"), ["repos_pid"], "file_id")
+        latest = latest_documents(accepted, F.col("repos_pid"), "file_id").drop("problem", "reason")
         with publish(self.tables, self.output_dir) as output:
             docs = output.write("docs", latest.selectExpr("file_id AS doc_id", "*"))
         parts = {"accepted": accepted, "rejected": rejected, "stored": docs}

@@ -150,17 +150,21 @@ def extract_metadata(data):
 
 def public_id_collisions(data):
     stored = {doc.repos_pid: doc.repo_label for doc in data.docs}
-    for pid, files in grouped(screened(data), public_id).items():
+    for pid, files in grouped([file for file in screened(data) if not file.reason], public_id).items():
         labels = sorted({stored.get(pid), *[file.repo_label for file in files]} - {None})
         if len(labels) > 1:
-            delivered = {file.file_text for file in files} - {None}
+            delivered = {file.body for file in files}
             yield pid, labels, stored.get(pid), files[-1].repo_label, len(files), len(delivered)
 
 
+def stored_cache(doc):
+    return loads(doc.kx) if doc.kx and doc.kx.endswith("}") else {}
+
+
 def metadata_cache_drift(data):
     states = defaultdict(Counter)
     for doc in data.docs:
-        stored = loads(doc.kx) if doc.kx and doc.kx.endswith("}") else {}
+        stored = stored_cache(doc)
         fresh = extracted(data, doc.xcontent, doc.dtd_id)
         for key in {*stored, *fresh}:
             compared = "current" if stored.get(key) == fresh.get(key) else "stale"
@@ -210,6 +214,17 @@ def missing_license_audit(data):
             yield doc.doc_id, doc.repo_label, doc.repos_pid, doc.xcontent, notice
 
 
+def stored_cache_audit(data):
+    merged = {doc.repos_pid: (doc.repo_label, doc.xcontent, stored_cache(doc)) for doc in data.docs}
+    merged |= {pid: (file.repo_label, file.body, file.values) for pid, file in winners(data).items()}
+    for pid, (label, xml, values) in merged.items():
+        kind, title, link = map(values.get, ["article_type", "article_title", "license_url"])
+        paths = {"//front//abstract[1]": kind == "research-article", "//front//permissions[1]/license[1]": link == ""}
+        abstract, notice = (first(texts(parse(xml), path)) if paths[path] and parse(xml) else None for path in paths)
+        if xml is not None:
+            yield pid, label, kind, title, link, abstract, link == "", notice
+
+
 def xpath_modes(data):
     def quoted(text):
         return None if text is None else dumps(text, ensure_ascii=False)

@@ -6,7 +6,8 @@ import json
 from functools import cache
 from types import SimpleNamespace
 
-from tests.brute_force.basics import first, grouped
+from tests.brute_force.basics import first, fold, grouped
+from tests.brute_force.licensing import family_and_degree, key_of
 from tests.brute_force.metadata import screened
 
 REQUESTED = ["data/laws.csv", "data/sci_repos.csv", "data/law_repos.csv"]
@@ -109,6 +110,17 @@ def repository_load(data):
         yield file_id, number, label, name, ref_id, url, extras.get("country"), extras.get("url_dft_license"), status
 
 
+def repository_default_licenses(data):
+    for record, (*_, status) in zip(union_resources(data), repository_load(data)):
+        cells = json.loads(record[-1])
+        own = key_of(cells.get("dft_license")) or key_of(cells.get("url_dft_license"))
+        treaty = "berne/1971" if fold(cells.get("berneconv")) == "yes" else None
+        origin, key = "repository" if own else "berne" if treaty else "unknown", own or treaty
+        if status == "loaded":
+            info = sorted(f"{name}={value}" for name, value in cells.items())
+            yield record[4], "sci" if "sci" in record[2] else "law", info, origin, key, *family_and_degree(data, key)
+
+
 def resource_reconcile(data):
     present = {(file.package_name, file.file_path) for file in data.package_files}
     requested = {(package, path) for package, _ in present for path in REQUESTED}

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark import TaskContext
 
 from clearshelf import Tables, Versions
 from clearshelf.jobs import JOBS
+from clearshelf.operators import joins
 from clearshelf.plans import loading_sql, registries_sql
+from clearshelf.plans.inputs import degrees
 from clearshelf.plans.resumable import BatchedLoad
 from tests import awkward
 from tests.brute_force import metadata, packages
@@ -89,6 +92,19 @@ def test_a_merge_keeps_ids_and_changes_nothing_the_second_time(spark, odd, tmp_p
     assert_same_rows(Tables(spark, f"{tmp_path}/out")["docs"], merged)
 
 
+def test_new_ids_are_dense_however_sparse_the_load_order(spark, tmp_path):
+    files = [(file_id, "sci", "shelf", f"{file_id}.xml", "<a/>") for file_id in (-(2**62), 0, 2**62)]
+    data = write_tables(tmp_path, **awkward.registries(), docs=[(2**62, "shelf", 1, "old")], xml_files=files)
+    assert_same_rows(JOBS["doc_upsert"](spark, data.folder).select("doc_id"), [(2**62 + step,) for step in range(4)])
+
+
+def test_a_merge_without_broadcast_keys_writes_each_body_once(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 2)
+    assert_same_rows(JOBS["doc_upsert"](spark, odd.folder, str(tmp_path)).drop("doc_id"), metadata.doc_upsert(odd))
+    assert {folder.name for folder in tmp_path.glob("*/table=*")} == {"table=docs", "table=changes", "table=quarantine"}
+
+
 def test_a_catalogue_serves_merges_and_audits_without_its_inputs(spark, odd, tmp_path):
     catalog = f"{tmp_path}/catalog"
     JOBS["catalog_reload"](spark, odd.folder, catalog)
@@ -98,6 +114,17 @@ def test_a_catalogue_serves_merges_and_audits_without_its_inputs(spark, odd, tmp
     missing = JOBS["missing_license_audit"](spark, catalog).where("repos_pid = 'today'")
     assert_same_rows(missing.select("license_text"), [("Ask first.",)])
     assert_same_rows(JOBS["resolve_equivalent"](spark, catalog), JOBS["resolve_equivalent"](spark, odd.folder))
+    assert_same_rows(*[degrees(Tables(spark, folder)).where("degree IS NOT NULL") for folder in (catalog, odd.folder)])
+
+
+def test_a_fresh_cache_answers_the_audits_as_the_rules_do(spark, odd, tmp_path):
+    JOBS["metadata_refresh"](spark, odd.folder, str(tmp_path))
+    for job in ("doc_listing", "research_abstracts", "missing_license_audit"):
+        assert_same_rows(JOBS[job](spark, str(tmp_path), cached=True), JOBS[job](spark, odd.folder))
+    audited = published(spark, "stored_cache_audit", tmp_path, tmp_path / "audit", merge=False)
+    assert "docs" not in audited
+    expected = JOBS["missing_license_audit"](spark, odd.folder).select("doc_id", "license_xml")
+    assert_same_rows(audited.written("review_list").select("doc_id", "xml"), expected)
 
 
 def test_a_stopped_merge_leaves_the_earlier_version_and_nothing_else(spark, odd, tmp_path, monkeypatch):
@@ -107,7 +134,7 @@ def test_a_stopped_merge_leaves_the_earlier_version_and_nothing_else(spark, odd,
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Tables, "write_all", stop)
+        patch.setattr(Tables, "extend", stop)
         JOBS["law_docs_upsert"](spark, odd.folder, str(tmp_path))
     assert list(tmp_path.iterdir()) == [Path(earlier.folder)]
     assert_same_rows(published(spark, "law_docs_upsert", odd.folder, tmp_path)["docs"], earlier["docs"])
@@ -189,6 +216,37 @@ def test_licences_keep_their_ids_when_feeds_are_applied_again(spark, odd, tmp_pa
     assert (after["Zero"].id_label, after["Zero"].fam_name, after["Treaty"].equiv_name) == ("z", None, "Nowhere")
 
 
+def test_a_later_sheet_updates_the_registry_and_null_info_keeps_a_family(spark, tmp_path):
+    feed = [
+        (5, "explicit", "by", "4", "BY", "open", None, "u"),
+        (6, None, "x", "1", "X", "open", "Later"),
+        (1, "alias", "by", "5", "BY", "", "x-1"),
+        (2, "alias", "l", "1", "Later", "shut"),
+        (3, "alias", "x", "2", "X", "no such family"),
+    ]
+    data = write_tables(tmp_path / "in", license_feed=feed, license_families=[("open", '{"a":5}'), ("shut", '{"a":1}')])
+    april, may = datetime(2024, 4, 1, tzinfo=UTC), datetime(2024, 5, 1, tzinfo=UTC)
+    assert_same_rows(
+        JOBS["license_registry_update"](spark, data.folder, f"{tmp_path}/out"),
+        [
+            ("BY", 5, 5, "updated", 1, None, "open", "X", None, may),
+            ("X", 6, 6, "kept", 6, "open", "open", "Later", None, april),
+            ("Later", 7, None, "inserted", 2, "shut", None, None, None, may),
+        ],
+    )
+    later = write_tables(tmp_path / "later", license_families=[("open", None), ("shut", '{"a":2}'), ("bad", "[")])
+    output = published(spark, "license_upsert", later.folder, tmp_path / "out")
+    assert_same_rows(output.written("license_families").select("fam_name", "degrees"), [("open", [5]), ("shut", [2])])
+    assert_same_rows(output.written("family_quarantine").select("fam_name", "reason"), [("bad", "invalid")])
+
+
+def test_text_that_only_starts_as_json_is_invalid(spark, tmp_path):
+    # Made up to slip past a parser that stops early.
+    forged = ['{"a":1}],"complete":true} junk', '{"a":1}] junk', '{"a":1},"x"', '{"a":1} {}', '[{"a":1}]', '{"a":1']
+    data = write_tables(tmp_path, license_families=[(text, text) for text in forged])
+    assert_same_rows(JOBS["family_degrees"](spark, data.folder), [(text, "invalid", None) for text in forged])
+
+
 def test_package_load_writes_resources_rejects_and_warnings(spark, odd, tmp_path, caplog):
     output = published(spark, "package_load", odd.folder, tmp_path)
     repositories = output.written("sci_repos").union(output.written("law_repos")).drop("further_masters")
@@ -205,12 +263,13 @@ def test_package_load_writes_resources_rejects_and_warnings(spark, odd, tmp_path
 
 
 def test_an_export_has_a_folder_per_repository_and_replaces_the_one_before(spark, odd, tmp_path):
-    JOBS["open_corpus_export"](spark, odd.folder, str(tmp_path), threshold=0)
+    before = {row.doc_id for row in JOBS["open_corpus_export"](spark, odd.folder, str(tmp_path), threshold=0).collect()}
     manifest = JOBS["open_corpus_export"](spark, odd.folder, str(tmp_path)).collect()
     current, listed = Tables(spark, str(tmp_path)), {row.doc_id for row in manifest}
     expected = [(doc.doc_id, doc.xcontent) for doc in odd.docs if doc.doc_id in listed]
     assert_same_rows(current.written("articles").select("doc_id", "xcontent"), expected)
     assert len(list(Path(current.path("articles")).glob("repository=*"))) == len({row.repo_label for row in manifest})
+    assert {row.doc_id for row in current.written("withdrawn").collect()} == before - listed != set()
 
 
 def test_any_text_survives_a_package_export(spark, tmp_path):

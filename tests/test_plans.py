@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide whether a job holds up on a large corpus."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from clearshelf import Tables
 from clearshelf.jobs import JOBS
 from clearshelf.operators import joins
+from clearshelf.operators.merging import drop_replaced, latest_documents, repeated_keys
 from clearshelf.plans.inputs import cache_rules, screened_files
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 MAP_ONLY = ["extract_metadata", "missing_license_audit", "rule_change_impact", "xpath_modes", "prose_license_recovery"]
 WITH_REGISTRIES = ["effective_license", "license_normalize", "openness_trend", "journal_license_switches"]
@@ -31,6 +34,42 @@ def test_registry_lookups_are_broadcast_hash_joins(spark, odd, name):
     assert set(re.findall(r"\w+Join|CartesianProduct", plan)) == {"BroadcastHashJoin"}
 
 
+@pytest.mark.parametrize("name", ["effective_license", "license_coherence"])
+def test_looking_up_the_journal_shuffles_no_article(spark, odd, name, monkeypatch):
+    with_small_registry = JOBS[name](spark, odd.folder)
+    assert "Exchange hashpartitioning(doc_id" not in physical_plan(with_small_registry)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(JOBS[name](spark, odd.folder), with_small_registry)
+
+
+def test_cached_audits_parse_only_the_rows_that_they_return(spark, odd):
+    assert "Python" not in physical_plan(JOBS["doc_listing"](spark, odd.folder, cached=True))
+    for name in ("research_abstracts", "missing_license_audit"):
+        above, below = physical_plan(JOBS[name](spark, odd.folder, cached=True)).split("ArrowEvalPython")
+        assert "Filter" not in above and re.search("Filter.*from_json", below)
+
+
+def test_only_bodies_with_a_repeated_public_id_are_sorted_or_shuffled(spark, odd):
+    files = Tables(spark, odd.folder)["xml_files"].selectExpr("*", "file_name AS repos_pid", "string(NULL) AS reason")
+    latest = latest_documents(files, F.col("repos_pid"), "file_id")
+    assert_same_rows(latest, drop_replaced(files, "repos_pid", "file_id"))
+    # The second branch of the union, down to its scan of the bodies.
+    straight = re.search(r"(?s)\n   \+- Project.*?FileScan", physical_plan(latest))[0]
+    assert not re.search("Sort|Exchange", straight)
+    names = Counter(file.file_name for file in odd.xml_files)
+    alone, _ = joins.sift(files, F.col("file_name"), repeated_keys(files.select("file_name")))
+    assert_same_rows(alone.select("file_name"), [(name,) for name, count in names.items() if count == 1])
+
+
+def test_an_inventory_of_a_table_shuffles_no_text(spark, odd):
+    plan = physical_plan(JOBS["xml_corpus_scan"](spark, odd.folder))
+    assert "Arrow" not in plan and "file_text" not in plan.partition("Exchange")[0]
+
+
+def test_package_records_are_shuffled_in_bundles(spark, odd):
+    assert "posexplode(bundle" in physical_plan(JOBS["package_scan"](spark, odd.folder)).partition("Exchange")[0]
+
+
 def test_screening_files_shuffles_no_text(spark, odd):
     tables = Tables(spark, odd.folder)
     plan = physical_plan(screened_files(tables, cache_rules(tables)).where("file_id > 5"))

@@ -1,6 +1,7 @@
 """Inputs as CSV files and folder trees, and the folders that jobs write to."""
 
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from clearshelf import Tables, Versions
 from clearshelf.jobs import JOBS
 from clearshelf.plans.catalog import register_views
 from clearshelf.plans.files_sql import XML_CORPUS_SCAN_SQL
+from clearshelf.sources.csv_files import read_sheet
 from clearshelf.sources.folders import read_xml_tree, write_xml_tree
 from clearshelf.sources.standard_dtds import STANDARD_DTDS
 from clearshelf.sources.storage import shared_folder
@@ -36,7 +38,7 @@ def put(path: Path, content: str | bytes | None) -> None:
     path.write_bytes(content if isinstance(content, bytes) else (content or "").encode())
 
 
-def test_a_folder_tree_gives_the_same_rows_as_the_table(spark, tmp_path):
+def test_a_folder_tree_gives_the_same_rows_as_the_table(spark, tmp_path, caplog):
     table = write_tables(tmp_path / "table", **awkward.registries(), xml_files=FILES)
     tree = write_tables(tmp_path / "a tree", **awkward.registries(), xml_files=None)
     for _, *names, text in FILES:
@@ -46,10 +48,12 @@ def test_a_folder_tree_gives_the_same_rows_as_the_table(spark, tmp_path):
     for data in (table, tree):
         assert_same_rows(JOBS["xml_corpus_scan"](spark, data.folder), rows_of(table.sql(XML_CORPUS_SCAN_SQL)))
     assert_same_rows(JOBS["xml_corpus_load"](spark, tree.folder), JOBS["xml_corpus_load"](spark, table.folder))
+    assert "3 entries" in caplog.text
+    assert Tables(spark, tree.folder).size("xml_files") == sum(len(file[-1].encode()) for file in FILES)
 
 
-def test_a_table_can_be_inventoried_without_unpacking_it(spark, odd):
-    assert_same_rows(JOBS["xml_corpus_scan"](spark, odd.folder, unpack=False), rows_of(odd.sql(XML_CORPUS_SCAN_SQL)))
+def test_a_table_can_be_unpacked_and_inventoried(spark, odd):
+    assert_same_rows(JOBS["xml_corpus_scan"](spark, odd.folder, unpack=True), rows_of(odd.sql(XML_CORPUS_SCAN_SQL)))
 
 
 def test_a_file_that_is_not_utf8_is_rejected_rather_than_garbled(spark, tmp_path):
@@ -86,6 +90,40 @@ def test_csv_records_load_in_file_order_and_ragged_ones_are_set_aside(spark, tmp
     assert sorted(row.record.strip() for row in ragged.collect()) == ["xa,act", "xa,act,1,2,3,4,5"]
 
 
+def test_a_csv_file_without_line_breaks_is_shared_among_tasks_and_keeps_its_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.clearshelf.csv.lineBreaks", "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    put(tmp_path / "law_docs.csv", "country,doc-code\n" + "".join(f'xa,"{line}"\n' for line in range(1, 3_000)))
+    assert read_sheet(session, f"{tmp_path}/law_docs.csv").rdd.getNumPartitions() > 4
+    lines = Tables(session, str(tmp_path))["law_docs"].select("line_id", "doc_code")
+    assert_same_rows(lines, [(line, str(line)) for line in range(1, 3_000)])
+
+
+@pytest.mark.parametrize("folder", ["", "repositories.csv/"], ids=["loaded first", "read directly"])
+def test_sheets_with_different_headers_keep_their_defaults_and_extra_columns(spark, tmp_path, folder):
+    laws = [(1, "xa", "act", "2020", "1"), (2, "xb", "act", "2020", "2")]
+    write_tables(tmp_path, **awkward.registries() | {"repositories": None, "license_feed": None}, law_docs=laws)
+    sheets = tmp_path / folder
+    put(sheets / "sci_repos.csv", "label,name,url,url-dft-license\nshelf,S,s,http://a.example/licenses/by/4.0\n")
+    put(sheets / "law_repos.csv", "label,name,url,BerneConv,dft-license,no.\nlex:xa,A,a,no,PGL,7\nlex:xb,B,b,yes,,\n")
+    put(tmp_path / "license_feed.csv", "id_label,id_version,name,family,maintainer\nby,4.0,BY,by,someone\n")
+    inputs = [f"{tmp_path}/registry", str(tmp_path)]
+    if not folder:
+        defaults = JOBS["repository_default_licenses"](spark, str(tmp_path), inputs[0])
+        expected = [("sci", "repository", "by/4.0"), ("law", "repository", "pgl"), ("law", "berne", "berne/1971")]
+        assert_same_rows(defaults.select("area", "origin", "license_key"), expected)
+    JOBS["catalog_reload"](spark, inputs, f"{tmp_path}/catalog")
+    for data_dir in (inputs, [f"{tmp_path}/catalog", str(tmp_path)]):
+        applied = JOBS["law_effective_license"](spark, data_dir).select("license_key", "origin")
+        assert_same_rows(applied, [("pgl", "repository"), ("berne/1971", "berne")])
+    catalog = Tables(spark, f"{tmp_path}/catalog")
+    info = {row.repo_label: json.loads(row.repo_info) for row in catalog.written("repositories").collect()}
+    assert (info["lex:xa"]["no."], info["shelf"]) == ("7", {"url_dft_license": "http://a.example/licenses/by/4.0"})
+    assert catalog["repositories"].where("contains(dft_license, 'by/4.0')").count() == 1
+    assert_same_rows(catalog.written("licenses").select("lic_info"), [('{"maintainer":"someone"}',)])
+
+
 def test_the_catalogue_reloads_from_csv_files_and_folders(spark, tmp_path):
     sheets = {
         "dtds": [["dtd_id", "dtd_label"], [1, "article-v1"], [4, "act-v1"]],
