@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clearshelf.functions.keys import law_key
 from clearshelf.operators.citations import interpret
+from clearshelf.operators.joins import tiled_join
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.streaming.landing import Backfill
 from clearshelf.streaming.sinks import MatchedTable, UpdatedTable
@@ -66,24 +67,22 @@ def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _new_matches(new: DataFrame, earlier: DataFrame, reach: int) -> DataFrame:
-    return _close_in_time(new, new.union(earlier), reach).union(_close_in_time(earlier, new, reach))
+    """Join on the law and a time slot two windows wide, in tiles, so that no task gets all matches of a hot law."""
 
-
-def _close_in_time(citations: DataFrame, records: DataFrame, reach: int) -> DataFrame:
-    """Join on the law and a time slot two windows wide, so that a row meets only its neighbours in time."""
-
-    def slot(shift: int) -> Column:
+    def place(shift: int, citation_is_new: Column) -> Column:
         time = F.col("micros") + shift
-        return time - F.pmod(time, F.lit(2 * reach))
+        return F.struct("law_key", (time - F.pmod(time, F.lit(2 * reach))).alias("slot"), citation_is_new.alias("new"))
 
-    cited = citations.where("citation_id IS NOT NULL").select(
-        "citation_id", "law_key", slot(0).alias("slot"), F.expr("micros AS cited")
-    )
-    received = records.where("line_id IS NOT NULL").select(
-        "line_id", "law_key", F.explode(F.array(slot(-reach), slot(reach))).alias("slot"), "license", "micros"
+    rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    cited = rows.where("citation_id IS NOT NULL").select(
+        "citation_id", "law_key", place(0, F.col("is_new")).alias("place"), F.expr("micros AS cited")
     )
+    # Every record meets the new citations, but only a new record meets the earlier ones.
+    meets = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new"))))
+    places = F.explode(F.array(place(-reach, F.col("meets")), place(reach, F.col("meets")))).alias("place")
+    received = rows.where("line_id IS NOT NULL").withColumn("meets", meets)
     return (
-        cited.join(received, ["law_key", "slot"])
+        tiled_join(cited, received.select("line_id", places, "license", "micros"), "place")
         .where(F.expr("abs(cited - micros)") <= reach)
         .selectExpr(
             "citation_id",

@@ -1,6 +1,6 @@
 """Landing folders, where Parquet files arrive for the streams, and backfills through them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clearshelf.sources.schemas import SCHEMAS
@@ -9,6 +9,10 @@ from clearshelf.sources.tables import Tables
 from clearshelf.sources.versions import Versions
 from clearshelf.streaming.sinks import StreamTable
 
+# The same for the same rows, in any order and in any files.
+_ROW_HASH = "xxhash64(*) AS _hash"
+_CHECKSUM = "concat_ws(' ', count(*), sum(cast(_hash AS decimal(20, 0)))) AS checksum"
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int = 10_000) -> DataFrame:
     """The Parquet files that arrive in or beneath a folder, as a stream in the table's declared layout."""
@@ -21,8 +25,8 @@ class Backfill:
 
     The rows land unchanged in a few waves. After each wave the stream runs until it has caught up,
     stops, and is started from its saved progress for the next. A backfill that was interrupted goes
-    on where it was. An output folder is backfilled only once: drop later files into
-    ``output_dir/landing/<table>``.
+    on where it was. An output folder is backfilled only once, and refuses other rows: drop later files
+    into ``output_dir/landing/<table>``.
     """
 
     def __init__(self, tables: Tables, output_dir: str | None, waves: int = 3):
@@ -38,19 +42,15 @@ class Backfill:
         Location(self.spark, self._landing(name)).make_folder()
         return read_arrivals(self.spark, self._landing(name), name)
 
-    def run(self, table: StreamTable, more_to_come: bool = False) -> DataFrame:
-        """Take all waves through the stream of a table, and return that table.
-
-        Its state is laid out for the stored input alone, unless there is much ``more_to_come``.
-        """
+    def run(self, table: StreamTable) -> DataFrame:
+        """Take all waves through the stream of a table, and return that table."""
         staged = self._stage()
-        input_bytes = None if more_to_come else sum(map(self.tables.size, self.names))
         for wave in range(self.waves):
             for name in self.names:
                 files = Location(self.spark, f"{staged.path(name)}/wave={wave}")
                 if files.exists():
                     files.move_to(Location(self.spark, f"{self._landing(name)}/backfill-{wave}"))
-            table.start(input_bytes=input_bytes).awaitTermination()
+            table.start().awaitTermination()
         return table.read()
 
     def _landing(self, name: str) -> str:
@@ -60,9 +60,15 @@ class Backfill:
         """Split the tables into waves of even size in one pass each, unless that was done before."""
         staging = Versions(self.spark, f"{self.output_dir}/staging")
         if staged := staging.latest():
+            for name in self.names:
+                recorded = Location(self.spark, f"{staged.folder}/{name}.checksum").read_text()
+                if self.tables[name].selectExpr(_ROW_HASH).selectExpr(_CHECKSUM).first().checksum != recorded:
+                    raise ValueError(f"other {name} have been backfilled; put new files into {self._landing(name)}")
             return staged
         with staging.commit() as staged:
             for name in self.names:
-                wave = F.pmod(F.xxhash64(SCHEMAS[name].names[0]), F.lit(self.waves))
-                self.tables.spread(name).withColumn("wave", wave).write.partitionBy("wave").parquet(staged.path(name))
+                wave, seen = F.pmod(F.xxhash64(SCHEMAS[name].names[0]), F.lit(self.waves)), Observation()
+                rows = self.tables.spread(name).selectExpr("*", _ROW_HASH).observe(seen, F.expr(_CHECKSUM))
+                rows.drop("_hash").withColumn("wave", wave).write.partitionBy("wave").parquet(staged.path(name))
+                Location(self.spark, f"{staged.folder}/{name}.checksum").create(seen.get["checksum"])
         return staged

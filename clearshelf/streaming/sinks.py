@@ -1,6 +1,7 @@
 """Tables that a stream writes exactly once, and that can be read while it runs."""
 
-from collections.abc import Callable, Iterator, Mapping
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from clearshelf.operators.ordering import first_per_key
 from clearshelf.sources.storage import Location
 from clearshelf.sources.versions import Versions
 
-# State is never dropped, so unless it is known to stay small it belongs on disk rather than in the heap.
+# State is never dropped, so it belongs on disk rather than in the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,9 +22,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-SMALL_INPUT_BYTES = 128 << 20
-_BYTES_PER_SMALL_PARTITION = 512 << 10
 
+Step = Callable[[DataFrame], DataFrame]
 Comparison = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -35,15 +35,14 @@ class StreamTable:
         self.spark = rows.sparkSession
         self.output_dir = output_dir
 
-    def start(self, every: str | None = None, input_bytes: int | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval such as '1 minute', or until all input is read.
 
-        ``input_bytes`` is the stored size of all input that will ever arrive, if that is known. The
-        first start lays out the state for it, and the layout then stays.
+        The first start gives the state as many partitions as ``spark.sql.shuffle.partitions``, for good.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress")
-        with _settings(self.spark, _state_layout(self.spark, input_bytes)):
+        with _settings(self.spark, STATE_ON_DISK):
             return writer.start()
 
     def read(self) -> DataFrame:
@@ -64,16 +63,18 @@ class MergedTable(StreamTable):
     ``changes``. It also writes the ``whole`` merged table if the changes since the last such write
     have reached a share of its size, or come from many batches. So a small batch does not rewrite a
     large table, and reading merges only what is pending. If the rows have a ``reason``, those that
-    give one go to the batch's ``quarantine`` instead.
+    give one go to the batch's ``quarantine`` instead. A ``merge`` that reads its rows more than once
+    should come with ``prepare``, which is then all that is applied to a batch before it is written.
     """
 
     output_mode = "append"
     rewrite_share = 0.25
     max_pending_batches = 200
 
-    def __init__(self, rows: DataFrame, output_dir: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, rows: DataFrame, output_dir: str, merge: Step, prepare: Step | None = None):
         super().__init__(rows, output_dir)
         self.merge = merge
+        self.prepare = prepare or merge
         self.batches = Versions(self.spark, f"{output_dir}/batches")
 
     def read(self) -> DataFrame:
@@ -101,7 +102,7 @@ class MergedTable(StreamTable):
         return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.commit_batch)
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.merge(batch)
+        return self.prepare(batch)
 
     def _parts(self) -> list[str]:
         """The paths that make up the table: the pending changes, newest first, and last what they build on."""
@@ -114,7 +115,7 @@ class MergedTable(StreamTable):
 
     def _merged(self, paths: list[str]) -> DataFrame:
         rows = self.spark.read.schema(self._schema).parquet(*paths)
-        return self.merge(rows) if len(paths) > 1 else rows
+        return rows if all(path.endswith("=whole") for path in paths) else self.merge(rows).select(*rows.columns)
 
     @cached_property
     def _schema(self) -> StructType:
@@ -140,43 +141,58 @@ class MatchedTable(StreamTable):
     """Rows that arise from holding each batch against the earlier rows that are near it in time.
 
     A join of two streams that may lose no late row would keep every row in the executors' state for
-    good. Here earlier rows rest in Parquet, and a batch reads back only those whose ``micros`` are
-    within ``reach`` of its own. ``unseen`` picks the rows of a batch that are new, given the earlier
-    ones, and ``match`` gives what those add to the table.
+    good. Here earlier rows rest in Parquet, in slots of their ``micros`` that are ``reach`` wide, and a
+    batch reads back only its own slots and their neighbours. ``unseen`` picks the rows of a batch that
+    are new, given the earlier ones, and ``match`` gives what those add to the table.
+
+    Every commit lists the folders of each slot, and gathers a slot that has too many into one. So the
+    work for a batch does not grow with the number of batches before it.
     """
 
+    max_slot_folders = 16
+
     def __init__(self, rows: DataFrame, output_dir: str, reach: int, unseen: Comparison, match: Comparison):
         super().__init__(rows, output_dir)
-        self.reach = reach
         self.unseen = unseen
         self.match = match
         self.batches = Versions(self.spark, f"{output_dir}/batches")
+        self._slot = F.expr(f"(micros - pmod(micros, {reach})) DIV {reach} AS slot")
 
     def read(self) -> DataFrame:
         return self.batches.read_all("matches", self.match(self._no_rows(), self._no_rows()).schema)
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add the rows and matches of one batch, unless they are there already."""
-        first, last = batch.agg(F.min("micros"), F.max("micros")).first()
-        if first is None or batch_id < self.batches.next_number():
+        slots = {slot for slot, in batch.select(self._slot).distinct().collect()}
+        if not slots or batch_id < self.batches.next_number():
             return
-        nearby = F.col("micros").between(first - self.reach, last + self.reach)
-        earlier = self.batches.read_all("seen", self.rows.schema).where(nearby)
+        folders = self.slot_folders()
+        earlier = self._seen(folders, {slot + step for slot in slots for step in (-1, 0, 1)})
+        crowded = {slot for slot in slots if len(folders.get(slot, [])) >= self.max_slot_folders}
         with self.batches.commit(batch_id) as output:
-            output.write("matches", self.match(output.write("seen", self.unseen(batch, earlier)), earlier))
+            new = output.write("new", self.unseen(batch, earlier))
+            output.write("matches", self.match(new, earlier))
+            kept = new.unionByName(self._seen(folders, crowded)).select("*", self._slot)
+            kept.hint("rebalance", "slot").write.partitionBy("slot").parquet(output.path("seen"))
+            for name in Location(self.spark, output.path("seen")).names("slot=*"):
+                slot, folder = int(name.removeprefix("slot=")), f"{output.path('seen')}/{name}"
+                others = [] if slot in crowded else folders.get(slot, [])
+                folders[slot] = [*others, folder.removeprefix(f"{self.batches.root}/")]
+            Location(self.spark, f"{output.folder}/slots.json").create(json.dumps(list(folders.items())))
+
+    def slot_folders(self) -> dict[int, list[str]]:
+        """For each slot, the folders among the batches that hold its rows."""
+        latest = self.batches.latest()
+        return dict(json.loads(Location(self.spark, f"{latest.folder}/slots.json").read_text())) if latest else {}
+
+    def _seen(self, folders: Mapping[int, list[str]], slots: Iterable[int]) -> DataFrame:
+        paths = [f"{self.batches.root}/{folder}" for slot in slots for folder in folders.get(slot, [])]
+        return self.spark.read.schema(self.rows.schema).parquet(*paths)
 
     def _writer(self) -> DataStreamWriter:
         return self.rows.writeStream.foreachBatch(self.commit_batch)
 
 
-def _state_layout(spark: SparkSession, input_bytes: int | None) -> dict[str, str]:
-    if input_bytes is None or input_bytes > SMALL_INPUT_BYTES:
-        return STATE_ON_DISK
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(min(most, cores, 2 + input_bytes // _BYTES_PER_SMALL_PARTITION))}
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for a moment. A starting query copies those of its session and keeps them."""

@@ -13,7 +13,7 @@ from clearshelf.streaming import citations, deliveries
 from clearshelf.streaming.landing import read_arrivals
 from tests.awkward import START, article, permissions
 from tests.brute_force import metadata
-from tests.support import assert_same_rows, write_table
+from tests.support import assert_same_rows, write_table, write_tables
 
 
 class Inbox:
@@ -28,12 +28,12 @@ class Inbox:
         write_table(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.name, rows)
 
 
-def catch_up(table, input_bytes=0):
-    table.start(input_bytes=input_bytes).awaitTermination()
+def catch_up(table):
+    table.start().awaitTermination()
     return table.read()
 
 
-def stop_just_after_a_commit(table, monkeypatch, input_bytes=0) -> None:
+def stop_just_after_a_commit(table, monkeypatch) -> None:
     """Fail between the table's commit and Spark's, so that the next start repeats the batch."""
     commit = table.commit_batch
 
@@ -43,7 +43,7 @@ def stop_just_after_a_commit(table, monkeypatch, input_bytes=0) -> None:
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(table, "commit_batch", commit_and_fail)
-        catch_up(table, input_bytes)
+        catch_up(table)
 
 
 def delivery(file_id, link=None, name="a.xml", title="T"):
@@ -112,10 +112,10 @@ def test_a_citation_counts_once_with_state_on_disk_and_a_repeated_batch(spark, t
     table = citations.keep_blocked_laws(inbox.stream, f"{tmp_path}/out")
     settings = spark.conf.getAll
     inbox.receive(citation(1, 400), citation(2, None), citation(3, 0, "yes"))
-    stop_just_after_a_commit(table, monkeypatch, input_bytes=None)
+    stop_just_after_a_commit(table, monkeypatch)
     inbox.receive(citation(1, 400), citation(4, -400))
     expected = [("xa:act:2020:1", 4, 3, True, START - timedelta(days=400))]
-    assert_same_rows(catch_up(table, input_bytes=None), expected)
+    assert_same_rows(catch_up(table), expected)
     assert spark.conf.getAll == settings
 
 
@@ -131,7 +131,26 @@ def test_either_side_of_a_match_may_come_first_however_late(spark, tmp_path, mon
     assert_same_rows(catch_up(table).select("citation_id", "line_id"), [(1, 11), (1, 12), (1, 13), (3, 10)])
 
 
-def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, odd, tmp_path):
+def test_a_hot_law_over_many_batches_reads_only_a_few_folders_near_in_time(spark, tmp_path):
+    cited, laws = Inbox(spark, tmp_path, "citations"), Inbox(spark, tmp_path, "law_docs")
+    table = citations.keep_law_matches(cited.stream, laws.stream, f"{tmp_path}/out")
+    table.max_slot_folders = 2
+    laws.receive(law(-1, -20_000), *[law(line_id, 1) for line_id in range(600)])
+    catch_up(table)
+    [far_away] = table.slot_folders()[min(table.slot_folders())]
+    for file in Path(table.batches.root, far_away).glob("*.parquet"):
+        file.write_text("spoiled by the test, so that reading it would fail")
+    for first in (0, 600):
+        cited.receive(*[citation(citation_id, 1) for citation_id in range(first, first + 700)])
+        matches = catch_up(table)
+    assert matches.count() == matches.distinct().count() == 600 * 1_300
+    assert [len(folders) for folders in table.slot_folders().values()] == [1, 1]
+
+
+def test_a_backfill_runs_in_several_batches_and_can_be_repeated_with_the_same_rows_only(spark, odd, tmp_path):
     for _ in range(2):
         assert_same_rows(JOBS["stream_load_counts"](spark, odd.folder, str(tmp_path)), metadata.stream_load_counts(odd))
         assert len(list(tmp_path.glob("batches/v*"))) == 3
+    other = write_tables(tmp_path / "other", xml_files=[*map(vars, odd.xml_files), delivery(7)])
+    with pytest.raises(ValueError, match="put new files into"):
+        JOBS["stream_load_counts"](spark, other.folder, str(tmp_path))
