@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from inspect import getdoc, signature
 
-from clearshelf.jobs import JOBS
+from clearshelf.jobs import JOBS, Jobs
 from clearshelf.session import build_session
 
 
@@ -20,11 +20,11 @@ def _moment(text: str) -> datetime:
 _READERS = {str: str, str | None: str, int: int, int | None: int, float: float, datetime: _moment}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="clearshelf", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=getdoc(job).partition("\n")[0], description=getdoc(job))
         command.add_argument("data_dir", nargs="+", help="folders of input tables or of earlier output, in order")
         command.add_argument("--result", help="new folder for the whole result as Parquet, instead of a preview")
@@ -38,10 +38,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, and write or preview its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_dir = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("clearshelf").setLevel(logging.INFO)
     result = job(build_session(), **options)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction, signature
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,9 +27,17 @@ from clearshelf.streaming import citations, deliveries
 _LOADING = [catalog, loading, resumable, files, packages, registries]
 _REPORTING = [metadata, audits, integrity, licensing, coherence, estimates, learning, exports]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in [*_LOADING, *_REPORTING, deliveries, citations]
-    for name, function in getmembers(module, isfunction)
-    if list(signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The functions of the modules that take a session and the input folders."""
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if list(signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_LOADING, *_REPORTING, deliveries, citations)
