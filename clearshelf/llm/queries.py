@@ -15,14 +15,15 @@ from clearshelf.llm.quality import score_quality, train_quality_model
 from clearshelf.llm.suffix_dedup import remove_repeats
 from clearshelf.llm.warc import read_archives, resolve_revisits, write_archives
 from clearshelf.sources.storage import checkpoint
+from clearshelf.sources.tables import Folders, Tables
 
 # Dealt to the sources in the order of their names, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def read_table(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Parquet table of this name in a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(name: str, spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """The Parquet table of this name, with all its columns."""
+    return Tables(spark, data_dir).written(name)
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -39,13 +40,13 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", *checks)
 
 
-def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_id(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Predict the language of every document, having learned from two thirds of them."""
     docs, fold = read_table("documents", spark, data_dir), held_out(3, 1)
     return identify_language(docs, train_language_model(docs.where(~fold))).select("doc_id", fold, "lang_pred", "score")
 
 
-def suffix_dedup(spark: SparkSession, data_dir: str, min_length: int = 50) -> DataFrame:
+def suffix_dedup(spark: SparkSession, data_dir: Folders, min_length: int = 50) -> DataFrame:
     """Report for every document the bytes that repeat an earlier one, and a digest of what is left."""
     return remove_repeats(read_table("documents", spark, data_dir), min_length).selectExpr(
         "doc_id",
@@ -56,43 +57,43 @@ def suffix_dedup(spark: SparkSession, data_dir: str, min_length: int = 50) -> Da
     )
 
 
-def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_classifier(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Score the quality of every document, having learned from the labels of four fifths of them."""
     docs, fold = read_table("documents", spark, data_dir), held_out(5, 0)
     model = train_quality_model(docs, read_table("labels", spark, data_dir).where(~fold))
     return score_quality(docs, model).select("doc_id", fold, "score", "predicted")
 
 
-def warc_revisits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warc_revisits(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Archive all pages without repeated payloads, and report each page as the archives give it back."""
     folder = write_archives(read_table("pages", spark, data_dir), output_dir)
     records = resolve_revisits(checkpoint(read_archives(spark, folder, payloads=False)))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def sentencepiece_tokens(spark: SparkSession, data_dir: Folders, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
     return tokenized(read_table("documents", spark, data_dir), load_vocabulary(model_path))
 
 
-def source_mix(spark: SparkSession, data_dir: str, weights: Weights = SOURCE_WEIGHTS, seed: int = 0) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: Folders, weights: Weights = SOURCE_WEIGHTS, seed: int = 0) -> DataFrame:
     """Plan a mix as large as the corpus in which sources have their weights and none repeats over three times."""
     plan = plan_mix(read_table("documents", spark, data_dir), weights, seed=seed)
     rows = plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def exact_dedup(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+def exact_dedup(spark: SparkSession, data_dir: Folders, index_dir: str | None = None) -> DataFrame:
     """Tell for every document which of its exact copies stays."""
     return exact_duplicates(read_table("documents", spark, data_dir), index_dir).drop("row_key")
 
 
-def minhash_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 2, similarity: float = 0.8) -> DataFrame:
+def minhash_dedup(spark: SparkSession, data_dir: Folders, shingle_words: int = 2, similarity: float = 0.8) -> DataFrame:
     """Tell for every document which group of near copies it belongs to, and whether it stays."""
     return near_duplicates(read_table("documents", spark, data_dir), shingle_words, similarity).drop("row_key")
 
 
-def lm_scoring(spark: SparkSession, data_dir: str, order: int = 3, model_dir: str | None = None) -> DataFrame:
+def lm_scoring(spark: SparkSession, data_dir: Folders, order: int = 3, model_dir: str | None = None) -> DataFrame:
     """Score every document under a Kneser-Ney model of nine tenths of them."""
     docs, fold = read_table("documents", spark, data_dir), held_out(10, 0)
     model = train_ngram_model(docs.where(~fold), order, model_dir)

@@ -45,7 +45,8 @@ def test_edited_texts_are_alike_and_others_are_not(spark):
 def test_the_end_of_a_very_long_text_weighs_as_much_as_its_start(spark):
     generator = random.Random(3)
     first, second, other = (prose(generator, 100_000) for _ in range(3))
-    same, new_end, new_start = compare(spark, [(first + second, each) for each in (first + second, first + other, other + second)])
+    versions = [first + second, first + other, other + second]
+    same, new_end, new_start = compare(spark, [(versions[0], version) for version in versions])
     assert same == 1
     assert 0.25 < new_end < 0.75 and 0.25 < new_start < 0.75
 

@@ -27,7 +27,8 @@ def brute_force(rows, width):
 def corpus():
     generator = random.Random(2)
     original, long_text = prose(generator, 120), prose(generator, 6_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(generator, long_text, 50), original.upper(), "one two", "two one"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(generator, long_text, 50)]
+    texts += [original.upper(), "one two", "two one"]
     texts += [edited(generator, original, generator.randrange(14)) for _ in range(120)]
     texts += [prose(generator, 100)]
     for _ in range(25):

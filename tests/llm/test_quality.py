@@ -22,7 +22,8 @@ def examples(seed, count):
 def train(spark, partitions):
     rows = list(examples(1, 300))
     docs = documents(spark, [row[:2] for row in rows + rows[:5]] + [(None, "no id"), (400, None), (401, "no label")])
-    labels = [(doc_id, quality) for doc_id, _, quality in rows + rows[:9]] + [(None, 1), (400, 0), (401, None), (999, 1)]
+    labels = [(doc_id, quality) for doc_id, _, quality in rows + rows[:9]]
+    labels += [(None, 1), (400, 0), (401, None), (999, 1)]
     labels = with_clashes(spark.createDataFrame(labels, LABELS))
     return train_quality_model(with_clashes(docs).repartition(partitions), labels, sample_rows=250)
 

@@ -49,7 +49,8 @@ def test_repeats_equal_brute_force(spark, options):
     generator = random.Random(1)
     passage, long_text = prose(generator, 60, "cc"), prose(generator, 25_000)
     texts = [*ODD_TEXTS, long_text, long_text[70_000:] + "!", "a" * 49, "a" * 50, "a" * 9_000, "ab" * 70, "\0" * 60]
-    texts += [f"{prose(generator, 9)} {passage[: generator.randrange(30, 300)]}{prose(generator, 9)}" for _ in range(60)]
+    for _ in range(60):
+        texts.append(f"{prose(generator, 9)} {passage[: generator.randrange(30, 300)]}{prose(generator, 9)}")
     texts += [edited(generator, passage, generator.randrange(4)) for _ in range(40)]
     # These two would match the passage only if a string could run from one into the next.
     texts += [passage[:25], passage[25:55]]
