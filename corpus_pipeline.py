@@ -1,6 +1,7 @@
 """From raw documents to a tokenized training mix: filter by quality, remove copies, mix sources, encode.
 
 Every stage takes the session, the documents that the stage before it has kept, and the folder of input tables.
+All but the last return those rows with their columns untouched, whatever their names, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from clearshelf.sources.tables import Tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on their ``labels``, rejects. Without labels all stay."""
+    """Drop the documents that a classifier trained on their ``labels`` rejects. If none has a label, all stay."""
     return drop_low_quality(docs, train_quality_model(docs, read_table("labels", spark, sf_dir)))
 
 
