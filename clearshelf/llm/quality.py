@@ -58,10 +58,7 @@ def train_quality_model(
     collected. Null ids and labels are left out, repeated rows count once, and null text is empty. Without any
     labelled document, every score is 0.5.
     """
-    marks = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality IN (0, 1)")
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = texts.join(registry(checkpoint(marks.distinct())), "doc_id").drop("doc_id")
-    sample = bounded_sample(examples, F.lit(0), sample_rows, sample_bytes)
+    sample = bounded_sample(_labelled_texts(docs, labels, sample_rows), F.lit(0), sample_rows, sample_bytes)
     sample = checkpoint(sample.repartition(_SAMPLE_TASKS)).coalesce(_SAMPLE_TASKS)
 
     schema = "shard int, sums array<int>"
@@ -89,6 +86,15 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MI
     return docs.where(_score(model) >= min_score)
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """About so many texts with their ``quality``. They are drawn by id, so that no text is shuffled for the join."""
+    marks = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality IN (0, 1)")
+    marks = checkpoint(marks.join(docs.select("doc_id"), "doc_id", "left_semi").distinct())
+    drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(marks.count(), 1))) < rows)
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    return checkpoint(texts.join(registry(checkpoint(drawn.hint("rebalance"))), "doc_id").drop("doc_id"))
+
+
 def _score(model: QualityModel) -> Column:
     score = sliced_udf(lambda texts: pa.array(model.network.probabilities(_pool(model.vectors, texts))), "double")
     return score(text_or_empty())
