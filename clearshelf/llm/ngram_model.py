@@ -72,13 +72,6 @@ class NgramModel(NamedTuple):
     levels: list[Level]
     tokens: int
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
-        """The model that ``train_ngram_model`` has written to a folder."""
-        root = Location(spark, folder).qualified()
-        levels, tokens = json.loads(Location(spark, f"{root}/{_MANIFEST}").read_text())
-        return cls([Level(HashArrays(f"{root}/{name}", *shape), *rest) for (name, *shape), *rest in levels], tokens)
-
 
 class _Tokens(NamedTuple):
     """Some texts as one sequence: the hashes of the 1-grams, 2-grams, ... that end at each position."""
@@ -130,7 +123,14 @@ def train_ngram_model(
         table.share(spark)
         longer = table
     Location(spark, f"{root}/{_MANIFEST}").create(json.dumps([levels, tokens]))
-    return NgramModel.load(spark, root)
+    return load_ngram_model(spark, root)
+
+
+def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that ``train_ngram_model`` has written to a folder."""
+    root = Location(spark, folder).qualified()
+    levels, tokens = json.loads(Location(spark, f"{root}/{_MANIFEST}").read_text())
+    return NgramModel([Level(HashArrays(f"{root}/{name}", *shape), *rest) for (name, *shape), *rest in levels], tokens)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, smoothing: float = 0.1) -> DataFrame:

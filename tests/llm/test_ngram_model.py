@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clearshelf.llm.hash_arrays import HashArrays
-from clearshelf.llm.ngram_model import NgramModel, score_texts, train_ngram_model
+from clearshelf.llm.ngram_model import load_ngram_model, score_texts, train_ngram_model
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
 
 START, END = 0, 1
@@ -82,7 +82,7 @@ def test_the_definition_gives_a_distribution():
 def test_a_stored_model_scores_a_very_long_text(spark, tmp_path):
     text = prose(random.Random(6), 2_000) + " "
     trained = train_ngram_model(documents(spark, [(1, text)]), 2, str(tmp_path / "model"), waves=1)
-    loaded = NgramModel.load(spark, str(tmp_path / "model"))
+    loaded = load_ngram_model(spark, str(tmp_path / "model"))
     assert loaded == trained
     row = score_texts(documents(spark, [(1, text * 250)]), loaded).select("n_known", "score").first()
     assert (row.n_known, row.score) == (500_001, pytest.approx(BruteForce([text], 2).score(text * 250)))
