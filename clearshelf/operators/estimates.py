@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clearshelf.functions.times import utc_day
 from clearshelf.operators.articles import read_articles, with_facts
 from clearshelf.operators.citations import interpret
-from clearshelf.operators.joins import tiled_join
+from clearshelf.operators.joins import registry, tiled_join
 from clearshelf.operators.ordering import top_per_group
 from clearshelf.sources.storage import checkpoint
 
@@ -89,14 +89,8 @@ def draw_documents(docs: DataFrame, size: int, seed: int) -> DataFrame:
 
 def linked_shares(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """Per repository, the share of sampled documents with a licence link. Only the sample is parsed."""
-    marked = docs.where("xcontent IS NOT NULL").join(sample.selectExpr("doc_id", "true AS drawn"), "doc_id", "left")
-    texts = marked.selectExpr("repo_label", "drawn", "CASE WHEN drawn THEN xcontent END AS xcontent")
-    return (
-        with_facts(texts, "link")
-        .groupBy("repo_label")
-        .agg(
-            F.expr("count(*) AS documents"),
-            F.expr("count(drawn) AS sampled"),
-            F.expr("count(link) / count(drawn) AS linked_share"),
-        )
-    )
+    with_xml = docs.where("xcontent IS NOT NULL")
+    drawn = with_facts(with_xml.join(registry(sample.select("doc_id")), "doc_id", "left_semi"), "link")
+    shares = drawn.groupBy("repo_label").agg(F.expr("count(*) AS sampled"), F.expr("count(link) AS linked"))
+    sizes = with_xml.groupBy("repo_label").agg(F.expr("count(*) AS documents"))
+    return sizes.join(shares, "repo_label").selectExpr("* EXCEPT (linked)", "linked / sampled AS linked_share")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clearshelf.functions.planning import opaque
 from clearshelf.operators.joins import lookup
-from clearshelf.sources.storage import checkpoint, quick_checkpoint
+from clearshelf.sources.storage import Passes, checkpoint, quick_checkpoint
 
 # A node takes over its successors' edges only while that leaves it with at most so many.
 _SHORTCUT_DEGREE = 16
@@ -28,11 +28,11 @@ def follow_links(links: DataFrame) -> DataFrame:
     state = links.toDF("node", "target").selectExpr(
         "node", "coalesce(target, node) AS reached", "bigint(target IS NOT NULL) AS hops", "target IS NULL AS ended"
     )
-    pending = None
+    passes, pending = Passes(), None
     while True:
         onward = state.toDF("reached", "next", "next_hops", "next_ended")
         jumped = state.where("NOT ended").join(onward, "reached")
-        state = checkpoint(
+        state = passes.checkpoint(
             state.where("ended").union(jumped.selectExpr("node", "next", "hops + next_hops", "next_ended"))
         )
         before, pending = pending, state.where("NOT ended").count()
@@ -47,11 +47,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The edges never grow in number, and long chains fold up quickly.
     """
     edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    passes = Passes()
     while True:
         lifted = lookup(edges, _smallest_neighbours(edges).toDF("low", "parent"), "low", "left")
         edges = lifted.selectExpr("high", "coalesce(parent, low) AS low").distinct()
         gathered = lookup(edges, _smallest_neighbours(edges), "high")
-        edges = checkpoint(gathered.selectExpr("if(low = parent, high, low) AS high", "parent AS low").distinct())
+        folded = gathered.selectExpr("if(low = parent, high, low) AS high", "parent AS low")
+        edges = passes.checkpoint(folded.distinct())
         roles = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)").groupBy("node")
         if roles.agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty():
             return edges
@@ -67,9 +69,9 @@ def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     # A row without a target holds the best distance known so far.
     state = edges.toDF("node", "target").join(goals, "node", "left_anti").selectExpr("*", "1L AS steps")
     state = checkpoint(state.union(goals.selectExpr("node", "NULL", "0L")))
-    progress = None
+    passes, progress = Passes(), None
     while True:
-        state = checkpoint(_relax(state))
+        state = passes.checkpoint(_relax(state))
         before, progress = progress, state.where("target IS NULL").selectExpr("count(*)", "sum(steps)").first()
         if progress == before:
             return state.where("target IS NULL").drop("target")

@@ -123,14 +123,31 @@ def checkpoint(frame: DataFrame, *partition_by: str) -> DataFrame:
     tells the planner the real size: an estimate would multiply with every pass of a loop. A filter
     on a column of ``partition_by`` reads only its own part.
     """
-    spark = frame.sparkSession
-    folder = work_folder(spark)
-    frame.write.parquet(folder, partitionBy=list(partition_by) or None)
-    Location(spark, folder).discard_at_exit()
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _keep(frame, work_folder(frame.sparkSession), *partition_by)
+
+
+class Passes:
+    """The checkpoints of a loop in which each pass needs only the one before. Only the latest stays on disk."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def checkpoint(self, frame: DataFrame) -> DataFrame:
+        """Keep the rows of this pass, and then remove those of the last."""
+        outdated, self._folder = self._folder, work_folder(frame.sparkSession)
+        kept = _keep(frame, self._folder)
+        if outdated:
+            Location(frame.sparkSession, outdated).discard()
+        return kept
 
 
 def quick_checkpoint(frame: DataFrame) -> DataFrame:
     """Spark's own checkpoint in the shared folder, which is cheaper to start scanning many times over."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _keep(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    frame.write.parquet(folder, partitionBy=list(partition_by) or None)
+    Location(frame.sparkSession, folder).discard_at_exit()
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

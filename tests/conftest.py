@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 from functools import cache, partial
 from pathlib import Path
 
@@ -21,8 +22,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    # As on a cluster, a task that fails is tried again.
-    session = build_session("local[*, 2]", settings)
+    # As on a cluster, a task that fails is tried again, and workers do not start beside the package.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from clearshelf.operators import graphs
+from clearshelf.sources.storage import Passes, input_files
 from tests.brute_force import laws
 from tests.support import assert_same_rows
 
@@ -18,12 +19,19 @@ def random_edges(seed, nodes, count):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """Grows by one with every checkpoint that a graph algorithm takes."""
-    taken, checkpoint = [], graphs.checkpoint
-    monkeypatch.setattr(graphs, "checkpoint", lambda rows: taken.append(rows) or checkpoint(rows))
+    """Grows by one with every pass that a graph algorithm takes."""
+    taken, checkpoint = [], Passes.checkpoint
+    monkeypatch.setattr(Passes, "checkpoint", lambda self, rows: taken.append(rows) or checkpoint(self, rows))
     return taken
 
 
+def test_only_the_latest_pass_stays_on_disk(spark):
+    loop = Passes()
+    first = loop.checkpoint(spark.range(3))
+    assert loop.checkpoint(first.union(first)).count() == 6
+    assert not any(file.exists() for file in input_files(first))
+
+
 def test_links_are_followed_to_any_depth_and_cycles_left_out(spark, passes):
     chain = [(0, None), *[(node, node - 1) for node in range(1, 600)]]
     ring = [(1000 + node, 1000 + (node + 1) % 8) for node in range(8)] + [(2000, 1003), (3000, 3000)]

@@ -2,6 +2,7 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from clearshelf.jobs import JOBS
 from clearshelf.operators import ordering
@@ -22,6 +23,13 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
     assert_same_rows(numbered, [(-value, 5_000 - value) for value in range(5_000)])
 
 
+def test_running_sums_span_partitions_and_null_is_a_key(spark, many_partitions):
+    rows = spark.range(3_000).selectExpr("if(id < 2990, NULL, 'rare') AS key", "id")
+    expected = [(None, at, sum(range(at))) for at in range(2_990)]
+    expected += [("rare", at, sum(range(2_990, at))) for at in range(2_990, 3_000)]
+    assert_same_rows(ordering.sum_before(rows, ["key"], ["id"], before=F.col("id")), expected)
+
+
 def test_a_large_limit_keeps_the_first_rows_of_a_hot_group(spark):
     rows = spark.range(9_000).selectExpr("id < 8990 AS hot", "id")
     expected = [(True, at, at + 1) for at in range(1_500)] + [(False, 8_990 + at, at + 1) for at in range(10)]

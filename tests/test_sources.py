@@ -15,7 +15,7 @@ from clearshelf.jobs import JOBS
 from clearshelf.plans.catalog import register_views
 from clearshelf.plans.files_sql import XML_CORPUS_SCAN_SQL
 from clearshelf.sources.csv_files import read_sheet
-from clearshelf.sources.folders import read_xml_tree, write_xml_tree
+from clearshelf.sources.folders import read_xml_tree, whole_file, write_xml_tree
 from clearshelf.sources.standard_dtds import STANDARD_DTDS
 from clearshelf.sources.storage import shared_folder
 from tests import awkward
@@ -72,6 +72,17 @@ def test_a_tree_is_written_only_into_a_new_folder(spark, tmp_path):
     assert not (tmp_path / "outside").exists()
 
 
+def test_a_file_of_a_task_appears_only_when_it_is_complete(tmp_path):
+    with pytest.raises(OSError), whole_file(f"file:{tmp_path}", "a") as stream:
+        stream.write(b"half")
+        raise OSError("stopped by the test")
+    assert not (tmp_path / "a").exists()
+    for _ in range(2):
+        with whole_file(f"file:{tmp_path}", "a") as stream:
+            stream.write(b"whole")
+    assert (tmp_path / "a").read_text() == "whole"
+
+
 def test_package_folders_give_the_same_records_as_the_table(spark, odd, tmp_path):
     for file in odd.package_files:
         put(tmp_path / "package_files" / file.package_name / file.file_path, file.file_text)
