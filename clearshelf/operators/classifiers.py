@@ -1,6 +1,6 @@
 """Classifiers that fill in what curators left out: licences, article types and citation rules.
 
-All are naive Bayes models. A model is a table of counts that keeps every label and every term, and rows
+All are weighted naive Bayes models. A model is a table that keeps every label and every term, and rows
 are scored by a join with it, so nothing is collected and the result does not depend on partitioning.
 """
 
@@ -19,7 +19,7 @@ HOLD_OUT_EVERY = 5
 
 # Every term is taken to have occurred in so many further rows, labelled like the average row. That mutes the
 # names and numbers which a few rows happen to share, and leaves wording with many examples its full weight.
-DOUBT = 20
+DOUBT = 1
 
 # Sums are taken in whole billionths, because those of floating-point numbers depend on the order of the rows.
 _UNITS = 1e9
@@ -81,13 +81,19 @@ def rule_examples(citations: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> DataFrame:
     """The model of rows of distinct ``terms`` and a ``label``: the ``weight`` of each term for each label it has.
 
+    A term weighs as much as it tells about the label: the divergence of its rows' labels from those of all rows.
     No text has the empty term. It points to the commonest label, which wins where no other term is known.
     """
     labels = examples.groupBy("label").agg(F.expr("count(*) AS rows"))
     priors = labels.select("label", (F.col("rows") / labels.agg(F.sum("rows")).scalar()).alias("prior"))
     uses = examples.selectExpr("label", "explode_outer(terms) AS term").groupBy("label", "term").count().dropna()
     commonest = labels.selectExpr("min_by(label, (-rows, label))", "''", "0L")
-    weight = F.round(F.log1p(F.col("count") / (DOUBT * F.col("prior"))) * _UNITS).cast("bigint")
+    in_order = Window.partitionBy("term").orderBy("label")
+    of_term = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    assumed, seen = DOUBT * F.col("prior"), F.sum("count").over(of_term)
+    lift = F.log1p(F.col("count") / assumed)
+    information = F.sum((F.col("count") + assumed) * lift).over(of_term) / (seen + DOUBT) - F.log1p(seen / DOUBT)
+    weight = F.round(lift * information * _UNITS).cast("bigint")
     return lookup(uses.union(commonest), priors, "label").select("term", "label", "prior", weight.alias("weight"))
 
 
