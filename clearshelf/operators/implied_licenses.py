@@ -34,8 +34,20 @@ PROTECTED = (
 ALLOWED = rf"(?:may|can|cannot|(?:allowed|permitted|free|entitled) to) (?:\w+ ){{0,4}}{_REUSE}"
 ORDERED = rf"(?:shall|must|(?:is|are) not to) (?:\w+ ){{0,4}}{_REUSE}"
 BANNED = r"\b(?:prohibited|forbidden|unlawful|illegal|an offence|an infringement)\b"
-RESERVED = r"\b(?:rights (?:\w+ ){0,12}reserved|reserves (?:\w+ ){0,2}rights)\b"
+RESERVED = (
+    r"\b(?:rights (?:\w+ ){0,12}reserved|reserves (?:\w+ ){0,2}rights|(?:exclusive|sole) rights?"
+    r"|(?:outside|from|out of) the public domain)\b"
+)
+# What takes back a grant in the same clause.
+QUALIFIED = (
+    r"\Aonly\b|\b(?:(?:only|solely|exclusively) (?:by|upon|after)|(?:in|under|by) no|by nobody|years? after"
+    r"|(?:on|upon|against) payment|for a fee)\b"
+)
 NEGATION = r"\b(?:not|no|never|nor|neither|none|nothing|nobody|cannot|\w+n t|ceased?|ceases)\b"
+UNPROTECTED = (
+    rf"(?:\A(?:no|neither) (?:\w+ ){{0,12}}|{NEGATION} (?:be |being |to be |longer )?){PROTECTED}"
+    rf"|\bno copyright|\bcopyright (?:\w+ )?{NEGATION} (?:longer )?(?:subsist|exist|extend|appl|vest|cover|protect)"
+)
 
 # The wording that asks for consent, and that which does without.
 CONSENT = r"\b(?:consent\w*|permission|authori[sz](?:ation|ed)|approv(?:al|ed)|licen[cs]e from|leave of|royalt\w+)\b"
@@ -161,14 +173,17 @@ def _negations(clause: Column, statement: str) -> Column:
 def _grants(clause: Column) -> Column:
     waived = clause.rlike(NO_CONSENT_NEEDED) & clause.rlike(rf"\b{_REUSE}")
     affirmed = _negations(clause, f"(?:{FREE}|{ALLOWED})").eqNullSafe(0)
-    return waived | affirmed | _negations(clause, PROTECTED).eqNullSafe(1)
+    return waived | affirmed | clause.rlike(UNPROTECTED)
 
 
 def _reserves(clause: Column) -> Column:
     denied = _negations(clause, f"(?:{FREE}|{ALLOWED}|{ORDERED})") > 0
-    protected = _negations(F.regexp_replace(clause, FREE, ""), PROTECTED) != 1
+    # Protection is lifted only by a single negation that plainly belongs to it.
+    negations = _negations(F.regexp_replace(clause, FREE, ""), PROTECTED)
+    protected = negations.isNotNull() & ~((negations == 1) & clause.rlike(UNPROTECTED))
     hindered = clause.rlike(rf"\b{_REUSE}") & (clause.rlike(BANNED) | _needs_consent(clause))
-    return F.coalesce(denied | protected | hindered | clause.rlike(RESERVED), F.lit(False))
+    taken_back = clause.rlike(QUALIFIED) & _grants(clause)
+    return F.coalesce(denied | protected | hindered | taken_back | clause.rlike(RESERVED), F.lit(False))
 
 
 def _needs_consent(wording: Column) -> Column:
