@@ -42,7 +42,8 @@ def exact_duplicates(
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the largest id of its group), ``group_size``, ``kept``
     (whether that id is its own), ``text_sha256`` of the lowered text, and its ``row_key``. Repeated rows each count
-    and get the same answer. A null id stays only if its group has no other. Other columns are ignored.
+    and get the same answer. A null id stays only if its group has no other. Texts of any length are compared in
+    full, other columns are ignored, and no rows give no rows.
 
     The tables ``directory`` and ``buckets`` go to a new folder, by default a work folder. A bucket holds at most
     ``bucket_keys`` keys of ``key_bits`` bits. Neither number changes the result.

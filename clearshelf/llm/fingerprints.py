@@ -28,7 +28,10 @@ _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text of any length. Equal texts have equal ones, and null is empty: ``3::``."""
+    """The fingerprint of a whole text of any length. Equal texts have equal ones, and null is empty: ``3::``.
+
+    As a column function it sees no other row or column, so repeated rows and empty tables need no care.
+    """
     return sliced_udf(_fingerprints, "string")(F.coalesce(text, F.lit("")))
 
 

@@ -50,7 +50,7 @@ def train_language_model(
     so repeated rows count once. Every language is in it, and every word and n-gram of it is kept. The size of
     the sample thus bounds that of the model, which is sent to every executor.
     """
-    examples = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
+    examples = docs.select(F.col("lang").cast("string").alias("lang"), F.make_valid_utf8(text_or_empty()).alias("text"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = bounded_sample(examples, F.col("lang"), sample_rows, sample_bytes)
     spelled = sample.select("lang", F.explode(F.split(sliced_udf(_letters, "string")("text"), " ")).alias("word"))
@@ -71,11 +71,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` for the whole ``text``, and a ``score`` from 0 to 1 that grows with its lead over the others.
 
     Text that is null or has no letter is ``und`` with score 0, and so is all text if no language was learned.
-    Ties, as for an unknown script, go to the first language of the model. Rows are judged one by one, and input
-    columns of the two names are replaced.
+    Ties, as for an unknown script, go to the first language of the model. Rows are judged one by one, however long
+    or often repeated, and no rows give no rows. Input columns of the two names are replaced, and all others kept.
     """
     identify = sliced_udf(partial(_identify, model), "lang_pred string, score double")
-    return with_fields(docs, identify(text_or_empty()), "lang_pred", "score")
+    return with_fields(docs, identify(F.make_valid_utf8(text_or_empty())), "lang_pred", "score")
 
 
 def _build_model(counts: pa.Table, longest_ngram: int) -> LanguageModel:

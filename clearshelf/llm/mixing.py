@@ -35,12 +35,13 @@ def plan_mix(
     ``weights`` names the weight of each ``source``, and gives the others none. A sequence is dealt to the sources
     in code point order, null last, over and over. No target exceeds ``max_epochs`` times its source; the excess
     goes to the others by weight. ``quality`` is a positive rate, by default the share of distinct words. A
-    document whose rate is null or not positive is drawn last. Documents stay whole, so a source misses its target
-    by at most half of the one at the boundary. The same input and seed give the same plan.
+    document whose rate is null or not positive is drawn last. Documents stay whole, however long, so a source misses
+    its target by at most half of the one at the boundary. The same input and seed give the same plan.
 
     Returns ``doc_id``, ``source``, ``size`` (words parted by ASCII white space; null text has none), ``source_size``,
     ``target``, ``copies`` and ``taken`` words. Rows equal in id, source and text are drawn together, and are one
-    row here that counts them as ``repeats``. Null is an id and a source like any other; other columns are ignored.
+    row here that counts them as ``repeats``. Null is an id and a source like any other, equal keys go by id, other
+    columns are ignored, and no rows give no rows.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(*given, share, max_epochs) < 0:

@@ -62,7 +62,8 @@ def near_duplicates(
 
     Words are parted by ASCII white space, with A-Z lowered. Fewer than ``shingle_words`` make one shingle. Null
     text, or text without words, is linked with nothing. Rows are judged by their own text, so repeated rows get
-    the same answer. A null id names a component only if it has no other. Other columns are ignored.
+    the same answer. A null id names a component only if it has no other. Texts of any length count in full, other
+    columns are ignored, and no rows give no rows.
     """
     if not 0 < similarity <= 1 or min(shingle_words, coordinates, cell_size) < 1:
         raise ValueError("similarity must be in (0, 1], and the sizes at least 1")

@@ -60,7 +60,7 @@ def write_archives(
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response, and those with
     larger ids revisit it. Rows that tie for the smallest id, such as repeated rows, and rows with a null id are
     responses. Null ``html`` is empty, a missing ``url`` is ``about:blank``, and other columns are ignored. ``html``
-    may be binary, so what ``resolve_revisits`` returns can be written anew. No rows give no archives.
+    may be binary, and of any length. No rows give no archives.
 
     The folder is by default a work folder, and the time that of the call. A file ends after ``archive_bytes``.
     The folder is complete once it holds ``_COMMITTED``; a task that is tried again replaces its own files.
@@ -115,6 +115,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(resolved)
 
 
+def rewrite_archives(spark: SparkSession, source: str, folder: str | None = None) -> str:
+    """Deduplicate the archives beneath ``source`` across all their files, into a new folder whose path is returned.
+
+    Pages keep their ids, addresses and payloads; all headers are fresh. A record without a page id gets a hash of
+    its record id. A revisit whose response is missing fails the job, since its payload would be lost unseen.
+    """
+    missing = F.raise_error(F.concat_ws(" ", F.lit("no response for the revisit"), "record_id", "url"))
+    pages = resolve_revisits(read_archives(spark, source)).select(
+        F.coalesce("page_id", F.xxhash64("record_id")), "url", F.coalesce("payload", missing)
+    )
+    return write_archives(checkpoint(pages.toDF("page_id", "url", "html")), folder)
+
+
 def _write(root: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for first in range(0, len(batch), 256) for row in batch[first:][:256].to_pylist())
     members = (gzip.compress(_serialise(row, date), _GZIP_LEVEL, mtime=0) for row in rows)

@@ -56,6 +56,12 @@ def test_texts_without_evidence(spark, model):
     assert predictions(spark, model, []) == []
 
 
+def test_bytes_that_are_not_utf8_part_words(spark, model):
+    # Corrupted on purpose.
+    docs = spark.sql("SELECT 'ungkeit' || string(X'FF') || 'verlich' AS text")
+    assert identify_language(docs, model).select("lang_pred").first().lang_pred == "bb"
+
+
 def test_nothing_to_learn_from(spark):
     model = train_language_model(documents(spark, [], "lang string"))
     assert predictions(spark, model, ["some words"]) == [("und", 0.0)]

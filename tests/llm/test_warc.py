@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from clearshelf.llm.warc import read_archives, resolve_revisits, write_archives
+from clearshelf.llm.warc import read_archives, resolve_revisits, rewrite_archives, write_archives
 from clearshelf.llm.warc_records import read_records
 from tests.llm.corpora import ODD_TEXTS, in_order, prose, tuples, with_clashes
 
@@ -71,6 +71,13 @@ def test_revisits_hold_no_payload_and_name_their_response(folder):
         assert fields["warc-refers-to-date"] == original.fields["warc-date"] == "2024-05-01T12:00:00Z"
 
 
+def test_rewriting_deduplicates_across_crawls(spark, tmp_path):
+    for name, ids in {"monday": [4, 5], "tuesday": [2, 3]}.items():
+        write_archives(spark.createDataFrame([(at, "u", "z" * 100) for at in ids], PAGES), str(tmp_path / name))
+    resolved = resolve_revisits(read_archives(spark, rewrite_archives(spark, str(tmp_path))))
+    assert tuples(resolved, "page_id", "refers_to") == [(2, None), (3, 2), (4, 2), (5, 2)]
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     (tmp_path / "crawl.warc").write_bytes(FOREIGN)
     resolved = resolve_revisits(read_archives(spark, str(tmp_path)))
