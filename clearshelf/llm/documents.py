@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearshelf.llm.arrays import slices
@@ -18,6 +18,8 @@ from clearshelf.sources.storage import checkpoint
 # A task works on so much text at a time, or on one longer text.
 SLICE_BYTES = 1 << 20
 
+_BATCH_ROWS_SETTING, _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_024
+
 
 def text_or_empty() -> Column:
     """The text of a document, with null as empty."""
@@ -72,10 +74,17 @@ def sizes_of(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the rows sent to Python at once. Spark's default suits numbers, not documents."""
+    if not 0 < int(spark.conf.get(_BATCH_ROWS_SETTING)) <= _BATCH_ROWS:
+        spark.conf.set(_BATCH_ROWS_SETTING, _BATCH_ROWS)
+
+
 def sliced_udf(
     function: Callable[[pa.Array], pa.Array], returns: str, slice_size: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that hands whole values to ``function``, few enough at a time to bound its memory."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

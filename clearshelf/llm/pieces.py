@@ -74,7 +74,8 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of the highest-scoring pieces that spell a whole text. Null gives null, and empty text no ids.
 
-    Of sequences that tie, the one whose last piece is longer wins.
+    Of sequences that tie, the one whose last piece is longer wins. No text is cut short. As a column function
+    it sees no other row or column, so repeated rows and empty tables need no care.
     """
     return sliced_udf(partial(_encode, vocabulary), "array<int>")(text)
 
@@ -88,6 +89,16 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(spelled.cast("string"))
 
 
+def encode_and_decode(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of what ``encode`` gives, ``ids``, and the ``decoded`` bytes of those, from one Python worker."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode(vocabulary, texts)
+        return pa.StructArray.from_arrays([ids, _decode(vocabulary.surfaces, ids)], ["ids", "decoded"])
+
+    return sliced_udf(there_and_back, "ids array<int>, decoded binary")(text)
+
+
 def _surface(model: SentencePieceProcessor, number: int) -> bytes:
     piece = model.id_to_piece(number)
     if model.is_byte(number):

@@ -75,7 +75,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is good, and ``predicted``, 1 from ``min_score`` on.
 
-    Null text scores as empty text does. Rows are judged one by one, and input columns of the two names are replaced.
+    Null text scores as empty text does. Rows are judged one by one, however long or often repeated, and no rows
+    give no rows. Input columns of the two names are replaced, and all others kept.
     """
     scored = docs.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
@@ -136,10 +137,12 @@ def _add_sums(received: pa.Table) -> pa.Table:
 
 def _word_vectors(contexts: np.ndarray) -> np.ndarray:
     """Unit vectors of the contexts. A share of each word's own index vector keeps apart words of like company."""
-    vectors = contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+    vectors = contexts.astype(np.float32)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     dimensions, signs = _index_vectors()
     np.add.at(vectors, (np.arange(_SLOTS)[:, None], dimensions), signs / _NONZEROS)
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return vectors
 
 
 def _pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:

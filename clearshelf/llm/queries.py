@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearshelf.functions.planning import opaque
 from clearshelf.llm.documents import text_or_empty
 from clearshelf.llm.exact_dedup import exact_duplicates
 from clearshelf.llm.language import identify_language, train_language_model
 from clearshelf.llm.mixing import Weights, plan_mix
 from clearshelf.llm.near_dedup import near_duplicates
 from clearshelf.llm.ngram_model import score_texts, train_ngram_model
-from clearshelf.llm.pieces import Vocabulary, decode, encode, load_vocabulary
+from clearshelf.llm.pieces import Vocabulary, encode_and_decode, load_vocabulary
 from clearshelf.llm.quality import score_quality, train_quality_model
 from clearshelf.llm.suffix_dedup import remove_repeats
 from clearshelf.llm.warc import read_archives, resolve_revisits, write_archives
@@ -34,10 +33,9 @@ def held_out(folds: int, fold: int) -> Column:
 def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each row ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to its text; null is empty."""
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    encoded = texts.select("*", opaque(encode("text", vocabulary)).alias("token_ids"))
-    decoded = encoded.withColumn("decoded", decode("token_ids", vocabulary))
-    checks = ["sha2(decoded, 256) AS decoded_sha256", "decoded = text AS lossless"]
-    return decoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", *checks)
+    coded = texts.withColumn("coded", encode_and_decode("text", vocabulary)).select("doc_id", "text", "coded.*")
+    checks = ["sha2(decoded, 256) AS decoded_sha256", "decoded = binary(text) AS lossless"]
+    return coded.selectExpr("doc_id", "ids AS token_ids", "bigint(size(ids)) AS n_tokens", *checks)
 
 
 def language_id(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -78,7 +78,7 @@ def test_held_out_quality(spark, sample):
 
 def test_tokenizing_encodes_each_text_once_and_shuffles_nothing(spark, sample):
     plan = physical_plan(queries.sentencepiece_tokens(spark, sample.folder))
-    assert plan.count("in_slices(") == 2 and "Exchange" not in plan
+    assert plan.count("in_slices(") == 1 and "Exchange" not in plan
 
 
 def test_the_command_line_plans_a_mix(spark, sample, tmp_path, monkeypatch):
