@@ -4,6 +4,7 @@ A bad row never stops a load: it goes to ``quarantine`` with its reason. Every j
 tables it has written.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -17,6 +18,7 @@ from clearshelf.operators.extraction import CACHE_KEYS, with_cached_values
 from clearshelf.operators.joins import is_small
 from clearshelf.operators.merging import drop_replaced, latest_documents, match_stored, without_keys
 from clearshelf.plans.inputs import cache_rules, screened_files
+from clearshelf.session import run_together
 from clearshelf.sources.tables import Folders, Tables
 from clearshelf.sources.versions import publish
 
@@ -73,8 +75,9 @@ def law_docs_upsert(
     """
     tables = Tables(spark, data_dir)
     claims = tables["law_docs"].select(law_public_id().alias("repos_pid"), "line_id")
+    screen = partial(_latest_laws, tables, run_time)
     with publish(tables, output_dir) as output:
-        merged = _merge(tables, output, claims, _latest_laws(tables, run_time), lost_xml=F.isnotnull("xcontent"))
+        merged = _merge(tables, output, claims, screen, lost_xml=F.isnotnull("xcontent"))
     return merged.select(
         "repos_pid", "old_doc_id", "line_id", "action", "repo_label", "dtd_id", "info_modified", "moved", "lost_xml"
     )
@@ -99,7 +102,7 @@ def strict_corpus_load(
 def merge_files(tables: Tables, output: Tables, run_time: datetime) -> DataFrame:
     """Write ``docs`` with the delivered files merged in; return its rows with what happened to each."""
     claims = tables["xml_files"].select(file_public_id().alias("repos_pid"), "file_id")
-    return _merge(tables, output, claims, _latest_files(tables, run_time))
+    return _merge(tables, output, claims, partial(_latest_files, tables, run_time))
 
 
 def _latest_files(tables: Tables, run_time: datetime, files: DataFrame | None = None) -> DataFrame:
@@ -112,8 +115,10 @@ def _latest_laws(tables: Tables, run_time: datetime) -> DataFrame:
     return drop_replaced(screened, "repos_pid", "line_id")
 
 
-def _merge(tables: Tables, output: Tables, claims: DataFrame, screened: DataFrame, **flags: Column) -> DataFrame:
-    """Upsert screened rows into ``docs``; return the written documents with what happened to each.
+def _merge(
+    tables: Tables, output: Tables, claims: DataFrame, screen: Callable[[], DataFrame], **flags: Column
+) -> DataFrame:
+    """Upsert the rows that ``screen`` gives into ``docs``; return the written documents with what happened to each.
 
     ``claims`` are the public id and load order of every row of the feed. Document ids are settled on those alone,
     so that each body is written once. ``flags`` are conditions on a stored document, recorded among the changes
@@ -121,7 +126,8 @@ def _merge(tables: Tables, output: Tables, claims: DataFrame, screened: DataFram
     """
     stored, (key, order) = tables["docs"], claims.columns
     claimed = claims.groupBy(key).agg(F.min(order).alias("first_claim"))
-    matched = match_stored(claimed, stored, key, "doc_id", "first_claim", old_label=F.col("repo_label"), **flags)
+    match = partial(match_stored, claimed, stored, key, "doc_id", "first_claim", old_label=F.col("repo_label"), **flags)
+    matched, screened = run_together(tables.spark, match, screen)
     ids = matched.select(key, "doc_id")
     ids = F.broadcast(ids) if is_small(ids) else ids.hint("shuffle_hash")
     numbered = screened.join(ids, key, "left").withColumn("doc_id", F.expr("if(reason IS NULL, doc_id, NULL)"))
