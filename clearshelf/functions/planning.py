@@ -1,9 +1,17 @@
-"""Keeping the optimizer from looking through a column."""
+"""Working columns: naming them, and keeping the optimizer from looking through them."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def spare_name(frame: DataFrame, name: str) -> str:
+    """The name with as many underscores before it as it takes to differ from all columns of the frame."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def opaque(value: Column | str) -> Column:
     """The same value, handed on by a generator of one row. One ``select`` can hold one such column.
 

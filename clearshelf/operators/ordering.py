@@ -1,10 +1,9 @@
 """Order within groups, in ways that hold when one group has a large share of all rows."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clearshelf.functions.planning import spare_name
 from clearshelf.sources.storage import checkpoint
 
 # Spark cuts each group down before the shuffle only for limits up to this one.
@@ -29,7 +28,7 @@ def top_per_group(frame: DataFrame, keys: list[str], order: list[Column | str],
 
 def first_per_key(frame: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order. Each task sends on only its own first row of a key."""
-    number = f"_{uuid.uuid4().hex}"
+    number = spare_name(frame, "position")
     numbered = frame.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(number) == 1).drop(number)
 
