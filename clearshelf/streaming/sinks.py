@@ -1,6 +1,7 @@
 """Tables that a stream writes exactly once, and that can be read while it runs."""
 
 import json
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from clearshelf.operators.ordering import first_per_key
 from clearshelf.sources.storage import Location
+from clearshelf.sources.tables import Tables
 from clearshelf.sources.versions import Versions
 
 # State is never dropped, so it belongs on disk rather than in the heap.
@@ -27,6 +29,26 @@ Step = Callable[[DataFrame], DataFrame]
 Comparison = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class Batches(Versions):
+    """The versions of a running stream. It knows its latest ones, so a batch does not list all before it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.recent: deque[tuple[int, str]] = deque(maxlen=1_000)
+
+    def newest_first(self) -> Iterator[tuple[int, Tables]]:
+        recent = dict(self.recent.copy())
+        yield from ((number, Tables(self.spark, folder)) for number, folder in recent.items())
+        yield from (older for older in super().newest_first() if older[0] not in recent)
+
+    @contextmanager
+    def commit(self, number: int | None = None) -> Iterator[Tables]:
+        number = self.next_number() if number is None else number
+        with super().commit(number) as output:
+            yield output
+        self.recent.appendleft((number, output.folder))
+
+
 class StreamTable:
     """A stream of rows appended to Parquet files in ``output_dir``, which also holds its progress."""
 
@@ -34,12 +56,15 @@ class StreamTable:
         self.rows = rows
         self.spark = rows.sparkSession
         self.output_dir = output_dir
+        self.batches = Batches(self.spark, f"{output_dir}/batches")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval such as '1 minute', or until all input is read.
 
         The first start gives the state as many partitions as ``spark.sql.shuffle.partitions``, for good.
         """
+        # Another process may have carried the stream on in the meantime.
+        self.batches.recent.clear()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress")
         with _settings(self.spark, STATE_ON_DISK):
@@ -75,10 +100,9 @@ class MergedTable(StreamTable):
         super().__init__(rows, output_dir)
         self.merge = merge
         self.prepare = prepare or merge
-        self.batches = Versions(self.spark, f"{output_dir}/batches")
 
     def read(self) -> DataFrame:
-        return self._merged(self._parts())
+        return self._merged(self._parts(Versions(self.spark, self.batches.root)))
 
     def quarantine(self) -> DataFrame:
         """The rows that all committed batches have set aside."""
@@ -93,7 +117,7 @@ class MergedTable(StreamTable):
         with self.batches.commit(batch_id) as output:
             write = output.write_screened if "reason" in batch.columns else output.write
             write("changes", self._changes(batch, batch_id))
-            parts = [output.path("changes"), *self._parts()]
+            parts = [output.path("changes"), *self._parts(self.batches)]
             *pending, base = [Location(self.spark, path).size() for path in parts]
             if len(pending) >= self.max_pending_batches or sum(pending) > self.rewrite_share * base:
                 output.write("whole", self._merged(parts))
@@ -104,10 +128,10 @@ class MergedTable(StreamTable):
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self.prepare(batch)
 
-    def _parts(self) -> list[str]:
+    def _parts(self, batches: Versions) -> list[str]:
         """The paths that make up the table: the pending changes, newest first, and last what they build on."""
         paths = []
-        for _, batch in self.batches.newest_first():
+        for _, batch in batches.newest_first():
             if "whole" in batch:
                 return [*paths, batch.path("whole")]
             paths.append(batch.path("changes"))
@@ -155,7 +179,6 @@ class MatchedTable(StreamTable):
         super().__init__(rows, output_dir)
         self.unseen = unseen
         self.match = match
-        self.batches = Versions(self.spark, f"{output_dir}/batches")
         self._slot = F.expr(f"(micros - pmod(micros, {reach})) DIV {reach} AS slot")
 
     def read(self) -> DataFrame:
