@@ -51,7 +51,7 @@ def near_duplicates(
     similarity: float = 0.8,
     coordinates: int = 128,
     miss_rate: float = 1e-6,
-    cell_size: int = 512,
+    cell_size: int = 256,
 ) -> DataFrame:
     """Link documents whose sets of word shingles have at least this Jaccard similarity, and follow the links.
 
