@@ -9,13 +9,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+# Its fractional part in 64 bits, the usual odd multiplier of hashes.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 # For each count of bytes up to eight, the mask that keeps so many of a little-endian word.
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 # Spans up to this many bytes are hashed together, eight bytes at a time. Longer ones are hashed one by one.
 _SHORT_SPAN = 64
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD_BYTE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
 
@@ -31,7 +33,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def extend_hashes(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more item each."""
-    return mix(hashes * _GOLDEN_RATIO + items)
+    return mix(hashes * GOLDEN_RATIO + items)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -110,11 +112,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the window of ``width`` bytes at each position where one fits."""
     count = max(len(data) - width + 1, 0)
-    loads = mix((_eight_bytes_from(data) & _BYTE_MASKS[min(width, 8)]) + _GOLDEN_RATIO)
+    loads = mix((_eight_bytes_from(data) & _BYTE_MASKS[min(width, 8)]) + GOLDEN_RATIO)
     hashes = loads[:count]
     for done in range(8, width, 8):
         start = min(done, width - 8)
-        hashes = hashes * _GOLDEN_RATIO + loads[start : start + count]
+        hashes = hashes * GOLDEN_RATIO + loads[start : start + count]
     return hashes
 
 

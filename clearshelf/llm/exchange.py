@@ -8,6 +8,7 @@ row of arrays, a parcel. However hot a key is, its shard gets it only once from
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from clearshelf.llm.arrays import offsets_of, run_offsets
 from clearshelf.llm.documents import sizes_of
@@ -68,6 +70,18 @@ def contents(received: pa.Table, name: str) -> pa.Array:
     return pc.list_flatten(received[name]).combine_chunks()
 
 
+def compressed(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A column with each parcel's share of an array, far smaller than Spark's own compression would make it."""
+    compress = ZstdCompressor(level=1).compress
+    return pa.array([compress(data[start:stop]) for start, stop in pairwise(offsets)], pa.binary())
+
+
+def decompressed(received: pa.Table, name: str) -> np.ndarray:
+    """The bytes of a ``compressed`` column of all parcels."""
+    frames = received[name].drop_null().to_pylist()
+    return np.frombuffer(b"".join(map(ZstdDecompressor().decompress, frames)), np.uint8)
+
+
 def answer(received: pa.Table, offsets: np.ndarray, name: str, values: np.ndarray) -> pa.Table:
     """For each parcel, a row that takes its share of the values back to its block."""
     return received.select(["block", "shard"]).append_column(name, pa.ListArray.from_arrays(offsets, values))

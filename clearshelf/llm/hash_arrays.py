@@ -1,8 +1,9 @@
 """A table from 64-bit hashes to rows of counts, stored as sorted arrays that workers map into memory.
 
-Each shard of the hash range is one file of 64-bit numbers: the number of distinct rows, those rows, and
-one sorted entry per hash. Few rows are distinct, so an entry holds the number of its row in its low bits.
-It gives up as many high bits of the hash, which for the most part only repeat the shard.
+Each shard of the hash range is one file with its distinct rows, one sorted entry per hash, and a guide to the
+entries. Few rows are distinct, so an entry holds the number of its row in its low bits. It gives up as many
+high bits of the hash, which for the most part only repeat the shard. The guide brings a search so near that
+it touches about one page of the entries.
 """
 
 import os
@@ -16,12 +17,62 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from clearshelf.llm.arrays import distinct, pack, run_offsets, unpack
+from clearshelf.llm.arrays import GOLDEN_RATIO, distinct, offsets_of, pack, run_offsets, unpack
 from clearshelf.llm.exchange import shard_of
 from clearshelf.sources.folders import file_system, whole_file
 
 # Operating systems limit the mappings of a process.
-_MAPPED_AT_ONCE = 8_192
+_MAPPED_AT_ONCE = 16_384
+
+_ENTRIES_PER_PART = 20
+_SEARCH_STEPS = (16, 8, 4, 2, 1)
+
+
+class Shard(NamedTuple):
+    """The rows, each as one value; the sorted entries; and the first entry in each equal part of their range."""
+
+    palette: np.ndarray
+    entries: np.ndarray
+    guide: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, rows: np.ndarray) -> "Shard":
+        """Lay out distinct hashes with their rows."""
+        cells, row_bytes = np.ascontiguousarray(rows, "<f8").ravel(), 8 * rows.shape[1]
+        palette, codes = distinct(pack(cells.view(np.uint8), np.arange(len(keys) + 1) * row_bytes))
+        entries = np.sort(_without_code(keys, len(palette)) | codes.astype(np.uint64))
+        parts = len(entries) // _ENTRIES_PER_PART + 1
+        guide = offsets_of(np.bincount(shard_of(entries, parts), minlength=parts)).astype("<i4")
+        return cls(unpack(palette)[0].view(f"V{row_bytes}"), entries, guide)
+
+    @classmethod
+    def view(cls, buffer: pa.Buffer, width: int) -> "Shard":
+        """The shard in a buffer, without a copy."""
+        lengths, start, arrays = np.frombuffer(buffer, "<i8", 3), 24, []
+        for kind, length in zip((f"V{8 * width}", "<u8", "<i4"), lengths):
+            arrays.append(np.frombuffer(buffer, kind, length, start))
+            start += arrays[-1].nbytes
+        return cls(*arrays)
+
+    def serialised(self) -> list[bytes]:
+        """The parts of its file: the lengths of the three arrays, and then the arrays."""
+        return [array.tobytes() for array in (np.array(list(map(len, self)), "<i8"), *self)]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are stored, and the rows of those."""
+        if not len(self.entries):
+            return np.zeros(0, np.intp), self.palette
+        sought = _without_code(keys, len(self.palette))
+        places = self.guide.take(shard_of(sought, len(self.guide) - 1)).astype(np.intp)
+        for step in _SEARCH_STEPS:
+            places += step * (self.entries.take(places + (step - 1), mode="clip") < sought)
+        nearest = self.entries.take(places, mode="clip")
+        # A part with more entries than the steps can cross is rare, and is searched the slow way.
+        beyond = np.flatnonzero(nearest < sought)
+        nearest[beyond] = self.entries.take(np.searchsorted(self.entries, sought[beyond]), mode="clip")
+        codes = nearest ^ sought
+        found = np.flatnonzero(codes < len(self.palette))
+        return found, self.palette.take(codes[found].view(np.int64))
 
 
 class HashArrays(NamedTuple):
@@ -33,12 +84,9 @@ class HashArrays(NamedTuple):
 
     def write_shard(self, shard: int, keys: np.ndarray, rows: np.ndarray) -> None:
         """Store the distinct hashes of one shard with their rows. Writing it again gives the same file."""
-        cells = np.ascontiguousarray(rows, "<u8").ravel()
-        palette, codes = distinct(pack(cells.view(np.uint8), np.arange(len(keys) + 1) * 8 * self.width))
-        entries = np.sort(keys << np.uint64(len(palette).bit_length()) | codes.astype(np.uint64))
         with whole_file(self.folder, _file_name(shard)) as stream:
-            for part in (np.array([len(palette)], "<u8"), unpack(palette)[0], entries):
-                stream.write(part.tobytes())
+            for part in Shard.of(keys, rows).serialised():
+                stream.write(part)
 
     def share(self, spark: SparkSession) -> None:
         """Make the files mappable on every executor. A mounted folder is mapped where it lies."""
@@ -52,24 +100,24 @@ class HashArrays(NamedTuple):
     def _is_mounted(self) -> bool:
         return self.folder.startswith("file:")
 
-    def _map(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+    def _map(self, shard: int) -> Shard:
         folder = file_system(self.folder)[1] if self._is_mounted() else SparkFiles.get(os.path.basename(self.folder))
         with pa.memory_map(f"{folder}/{_file_name(shard)}") as file:
-            numbers = np.frombuffer(file.read_buffer(), "<u8")
-        end = 1 + int(numbers[0]) * self.width
-        return numbers[1:end].reshape(-1, self.width), numbers[end:]
+            return Shard.view(file.read_buffer(), self.width)
 
-    def _find(self, mapped: Callable[[int], tuple[np.ndarray, np.ndarray]], hashes: np.ndarray) -> np.ndarray:
-        keys, places = np.unique(hashes, return_inverse=True)
-        shards, rows = shard_of(keys, self.shards), np.zeros((len(keys), self.width))
+    def _find(self, mapped: Callable[[int], Shard], hashes: np.ndarray) -> np.ndarray:
+        shards = shard_of(hashes, self.shards).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(shards, kind="stable")
+        keys, shards, rows = hashes[order], shards[order], np.zeros(len(hashes), f"V{8 * self.width}")
         for start, stop in pairwise(run_offsets(shards)):
-            palette, entries = mapped(int(shards[start]))
-            if len(entries):
-                sought = keys[start:stop] << np.uint64(len(palette).bit_length())
-                codes = entries.take(np.searchsorted(entries, sought), mode="clip") ^ sought
-                found = np.flatnonzero(codes < len(palette))
-                rows[start + found] = palette[codes[found]]
-        return rows.take(places, axis=0)
+            found, values = mapped(int(shards[start])).find(keys[start:stop])
+            rows.put(order[start + found], values)
+        return rows.view("<f8").reshape(-1, self.width)
+
+
+def _without_code(keys: np.ndarray, codes: int) -> np.ndarray:
+    """The entries of hashes with room for so many codes. The odd factor spreads them evenly, and loses nothing."""
+    return keys * GOLDEN_RATIO << np.uint64(codes.bit_length())
 
 
 def _file_name(shard: int) -> str:

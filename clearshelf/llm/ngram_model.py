@@ -20,13 +20,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearshelf.llm.arrays import extend_hashes, offsets_of, pack, ranges, run_offsets, slices, unpack, word_hashes
-from clearshelf.llm.documents import sizes_of, text_or_empty, with_fields
-from clearshelf.llm.exchange import contents, count_parts, parcels, per_group, releasing_shuffles, shard_of
+from clearshelf.llm.arrays import extend_hashes, mix, offsets_of, ranges, run_offsets, slices, word_hashes
+from clearshelf.llm.documents import sizes_of, text_or_empty, use_small_batches, with_fields
+from clearshelf.llm.exchange import (
+    compressed,
+    contents,
+    count_parts,
+    decompressed,
+    parcels,
+    per_group,
+    releasing_shuffles,
+    shard_of,
+)
 from clearshelf.llm.hash_arrays import HashArrays
 from clearshelf.sources.storage import Location, new_folder
 
-_START, _END = 1, 2
+# What stands for the hashes of the start and end tokens.
+_START, _END = mix(np.array([1, 2], np.uint64)).tolist()
+
 _SLICE_BYTES = 2 << 20
 _MANIFEST = "model.json"
 
@@ -89,14 +100,14 @@ class _Tokens(NamedTuple):
         tokens = np.full(len(words) + order * len(texts), _START, np.uint64)
         tokens[ranges(firsts, lengths)] = words
         tokens[firsts + lengths] = _END
-        ngrams = [extend_hashes(np.zeros_like(tokens), tokens)]
+        ngrams = [tokens]
         while len(ngrams) < order:
             ngrams.append(extend_hashes(np.roll(ngrams[-1], 1), tokens))
         return cls(ngrams, ranges(firsts, lengths + 1), offsets_of(lengths + 1))
 
 
 def train_ngram_model(
-    docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = 4 << 20, waves: int = 2
+    docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = 8 << 20, waves: int = 2
 ) -> NgramModel:
     """Count every n-gram of every ``text``, and write the model to a new folder, by default a work folder.
 
@@ -110,6 +121,7 @@ def train_ngram_model(
         raise ValueError("order and waves must be at least 1")
     spark, texts = docs.sparkSession, docs.select(text_or_empty().alias("text"))
     root = new_folder(spark, folder)
+    use_small_batches(spark)
     shards = count_parts(texts, F.octet_length("text") + 1, shard_bytes)
     levels, longer = [], None
     for length in range(order, 0, -1):
@@ -140,6 +152,7 @@ def score_texts(docs: DataFrame, model: NgramModel, smoothing: float = 0.1) -> D
     probability of the text, and ``perplexity`` that per token. For comparison, ``base_score`` is the log10
     probability under unigram counts with ``smoothing`` added to each. Null text is empty.
     """
+    use_small_batches(docs.sparkSession)
     for level in model.levels:
         level.table.share(docs.sparkSession)
 
@@ -173,7 +186,7 @@ def _count_slices(
     find_longer = longer and longer.open()
     for batch in batches:
         for part in slices(sizes_of(batch["text"]), _SLICE_BYTES):
-            tokens = _Tokens.of(batch["text"][part], length + 1)
+            tokens = _Tokens.of(batch["text"][part], length + bool(longer))
             ngrams = tokens.ngrams[length - 1]
             in_wave = shard_of(ngrams, table.shards) % wave.step == wave.start
             if find_longer:
@@ -181,9 +194,8 @@ def _count_slices(
             else:
                 keys, counts = np.unique(ngrams[tokens.predicted[in_wave[tokens.predicted]]], return_counts=True)
             shards = shard_of(keys, table.shards)
-            rows = pack(counts.astype(np.float32).ravel().view(np.uint8), run_offsets(shards) * 4 * table.width)
-            sent = parcels(shards, keys=keys.view(np.int64)).append_column("counts", rows.cast(pa.binary()))
-            yield from sent.to_batches()
+            rows = compressed(np.asarray(counts, np.float32).ravel(), run_offsets(shards) * table.width)
+            yield from parcels(shards, keys=keys.view(np.int64)).append_column("counts", rows).to_batches()
 
 
 def _count_lower_order(tokens: _Tokens, in_wave: np.ndarray, find_longer: _Finder) -> tuple[np.ndarray, np.ndarray]:
@@ -193,20 +205,19 @@ def _count_lower_order(tokens: _Tokens, in_wave: np.ndarray, find_longer: _Finde
     longer = find_longer(longer_ngrams[at])
     if not longer[:, _OCCURRENCES].all():
         raise RuntimeError("the texts changed while they were counted; checkpoint them first")
-    share, adjusted = 1 / longer[:, _OCCURRENCES], _adjusted(longer)
-    ends, begins = np.flatnonzero(in_wave[at]), np.flatnonzero(in_wave[at - 1])
-    keys, places = np.unique(np.concatenate([ngrams[at[ends]], ngrams[at[begins] - 1]]), return_inverse=True)
-    as_end = partial(np.bincount, places[: len(ends)], minlength=len(keys))
-    as_context = partial(np.bincount, places[len(ends) :], minlength=len(keys))
-    count, weight = adjusted[begins], share[begins]
-    extensions = [as_context(weight * amount) for amount in (count, count == 1, count == 2, count > 2)]
-    return keys, np.column_stack([as_end(), as_end(share[ends]), *extensions])
+    share, adjusted = np.zeros((2, len(ngrams) + 1))
+    share[at], adjusted[at] = 1 / longer[:, _OCCURRENCES], _adjusted(longer)
+    own = np.flatnonzero(in_wave & (share[:-1] + share[1:] > 0))
+    keys, places = np.unique(ngrams[own], return_inverse=True)
+    as_end, as_start, count = share[own], share[own + 1], adjusted[own + 1]
+    amounts = [as_end > 0, as_end, *(as_start * part for part in (count, count == 1, count == 2, count > 2))]
+    return keys, np.stack([np.bincount(places, amount) for amount in amounts], axis=1, dtype=np.float32)
 
 
 def _write_shard(table: HashArrays, received: pa.Table) -> pa.Table:
     keys, places = np.unique(contents(received, "keys").to_numpy().view(np.uint64), return_inverse=True)
-    parts = unpack(received["counts"])[0].view(np.float32).reshape(-1, table.width)
-    rows = np.column_stack([np.rint(np.bincount(places, column)).astype(np.uint64) for column in parts.T])
+    parts = decompressed(received, "counts").view(np.float32).reshape(-1, table.width)
+    rows = np.column_stack([np.rint(np.bincount(places, column)) for column in parts.T])
     table.write_shard(received["shard"][0].as_py(), keys, rows)
     adjusted = _adjusted(rows)
     figures = [rows[:, _OCCURRENCES], adjusted > 0, adjusted, *(adjusted == count for count in (1, 2, 3, 4))]

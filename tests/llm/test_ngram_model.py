@@ -4,8 +4,10 @@ from math import log10
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from clearshelf.llm.hash_arrays import HashArrays
+from clearshelf.llm.hash_arrays import HashArrays, Shard
 from clearshelf.llm.ngram_model import load_ngram_model, score_texts, train_ngram_model
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -96,6 +98,14 @@ def test_no_rows(spark):
     assert score_texts(documents(spark, [(1, "a b")]), model).first()[2:] == (3, 0, 0.0, 0.0, 1.0)
 
 
+@given(st.sets(st.integers(0, 2**56 - 1), max_size=200), st.lists(st.integers(0, 2**56 - 1)))
+def test_a_shard_finds_its_hashes_however_unevenly_they_lie(stored, others):
+    keys, asked = np.array(list(stored), np.uint64), np.array([*stored, *others], np.uint64)
+    found, rows = Shard.of(keys, keys[:, None] % 100).find(asked)
+    assert asked[found].tolist() == [key for key in asked.tolist() if key in stored]
+    assert np.array_equal(rows.view(float), asked[found] % 100)
+
+
 def test_a_missing_shard_is_an_error(tmp_path):
     table, keys = HashArrays(f"file:{tmp_path}", 2, 1), np.array([5, 9], np.uint64)
     table.write_shard(0, keys, np.array([[7], [2**40]]))
