@@ -1,6 +1,5 @@
 """What the operators share about a table of documents: identity, samples, and functions of whole texts."""
 
-import uuid
 from collections.abc import Callable, Iterator
 from math import ceil
 
@@ -10,9 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearshelf.functions.planning import spare_name
 from clearshelf.llm.arrays import slices
 from clearshelf.operators.joins import registry
 from clearshelf.operators.ordering import first_per_key, sum_before
+from clearshelf.sources.csv_files import column
 from clearshelf.sources.storage import checkpoint
 
 # A task works on so much text at a time, or on one longer text.
@@ -28,26 +29,23 @@ def text_or_empty() -> Column:
 
 def row_key() -> Column:
     """What tells rows apart even where ids are null or repeated. It is never null, so it can be joined on."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
-
-
-def spare_name() -> str:
-    """A name for a working column that no input has."""
-    return f"_{uuid.uuid4().hex}"
+    # This is the type that it has when read back from a file. A join of two types would shuffle once more.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def with_fields(docs: DataFrame, fields: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns. Input columns of the same names are replaced."""
-    spare = spare_name()
+    spare = spare_name(docs, "fields")
     return docs.withColumn(spare, fields).withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is ``kept`` in the verdicts, with all their columns and each only once."""
-    key = spare_name()
+    key = spare_name(docs, "row_key")
     kept = verdicts.where("kept").select(F.col("row_key").alias(key)).distinct()
+    tie_break = F.hash(F.to_json(F.struct(*[column(name) for name in docs.columns if name != "text"])))
     # Both steps need the same partitioning, so texts are shuffled once.
-    once = first_per_key(docs.withColumn(key, row_key()), [key], F.hash(F.to_json(F.struct(*_other_columns(docs)))))
+    once = first_per_key(docs.withColumn(key, row_key()), [key], tie_break)
     return once.join(kept.hint("merge"), key, "left_semi").drop(key)
 
 
@@ -93,7 +91,3 @@ def sliced_udf(
                 yield function(values[part])
 
     return in_slices
-
-
-def _other_columns(docs: DataFrame) -> list[Column]:
-    return [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name.lower() != "text"]

@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearshelf.functions.planning import opaque
-from clearshelf.llm.documents import row_key, spare_name, text_or_empty
+from clearshelf.functions.planning import opaque, spare_name
+from clearshelf.llm.documents import row_key, text_or_empty
 from clearshelf.operators.joins import registry
 from clearshelf.operators.ordering import number_rows, sum_before
 from clearshelf.sources.storage import checkpoint
@@ -61,7 +61,7 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of the planned documents as often as the plan says, with its columns as they are."""
-    key, copies = spare_name(), spare_name()
+    key, copies = spare_name(docs, "row_key"), spare_name(docs, "copies")
     planned = plan.where("copies > 0").select(F.struct("row_key", "source").alias(key), F.col("copies").alias(copies))
     keyed = docs.withColumn(key, F.struct(row_key().alias("row_key"), _source().alias("source")))
     repeated = keyed.join(planned.hint("merge"), key).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))

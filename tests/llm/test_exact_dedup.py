@@ -7,6 +7,7 @@ import pytest
 
 from clearshelf.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, lowered, prose, tuples, with_clashes
+from tests.support import physical_plan
 
 COLUMNS = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
 
@@ -55,6 +56,7 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text", "kept") == [(3, "", "mine"), (7, "sAME", "mine"), (None, "alone", "mine")]
+    assert physical_plan(kept).partition("ExistingRDD")[0].count("Exchange") == 1
 
 
 def test_no_rows(spark):
