@@ -35,10 +35,12 @@ from clearshelf.llm.documents import sizes_of, text_or_empty
 from clearshelf.llm.exchange import (
     answer,
     answers,
+    compressed,
     contents,
     corpus_counts,
     count_parts,
     counts_of,
+    decompressed,
     parcels,
     per_group,
     sent_by,
@@ -51,7 +53,7 @@ _PIECE_WINDOWS = 32
 _HASHED_AT_ONCE = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
 
-_PIECES = "shard int, pieces array<binary>, holders array<bigint>, block int"
+_PIECES = "shard int, lengths array<int>, holders array<bigint>, texts binary, block int"
 _VERDICTS = "block int, shard int, repeated array<boolean>"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -115,9 +117,9 @@ def remove_repeats(
     Strings are judged on the input and never cross documents. The result is exact: hashes only route.
 
     Null text is empty. Rows with one id, such as repeated rows, remove nothing from each other, and a null
-    id counts as the largest. Other columns are ignored. A task holds ``block_bytes`` of text, or one longer
-    text. The windows of an anchor that occurs more than ``crowded`` times are spread over all shards by
-    their own hashes. Neither number changes the result.
+    id counts as the largest. Other columns are ignored, and no rows give no rows. A task holds ``block_bytes``
+    of text, or one longer text. The windows of an anchor that occurs more than ``crowded`` times are spread
+    over all shards by their own hashes. Neither number changes the result.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
@@ -135,14 +137,15 @@ def remove_repeats(
 def _send_pieces(layout: _Layout, rows: pa.Table, replies: pa.Table) -> pa.Table:
     block = _Block.of(rows)
     sent, _ = _choose_pieces(block, replies, layout)
-    texts = _piece_texts(block, sent, layout.min_length)
-    return sent_by(rows, parcels(shard_of(sent.keys, layout.shards), pieces=texts, holders=block.holders(sent.starts)))
+    (data, offsets), shards = unpack(_piece_texts(block, sent, layout.min_length)), shard_of(sent.keys, layout.shards)
+    described = parcels(shards, lengths=np.diff(offsets).astype(np.int32), holders=block.holders(sent.starts))
+    return sent_by(rows, described.append_column("texts", compressed(data, offsets[run_offsets(shards)])))
 
 
 def _judge_windows(min_length: int, received: pa.Table) -> pa.Table:
     """Build the suffix array of one shard, and tell for each window whether a smaller id holds it."""
     holders = contents(received, "holders").to_numpy()
-    texts, which = distinct(contents(received, "pieces"))
+    texts, which = distinct(pack(decompressed(received, "texts"), offsets_of(contents(received, "lengths").to_numpy())))
     data, offsets = unpack(texts)
     windows = np.diff(offsets) - min_length + 1
     first_holders = np.full(len(texts), _LAST_ID)
@@ -160,7 +163,7 @@ def _judge_windows(min_length: int, received: pa.Table) -> pa.Table:
 
     asked = windows[which]
     repeated = earliest[ranges(offsets_of(windows)[which], asked)] < np.repeat(holders, asked)
-    return answer(received, offsets_of(asked)[offsets_of(sizes_of(received["pieces"]))], "repeated", repeated)
+    return answer(received, offsets_of(asked)[offsets_of(sizes_of(received["lengths"]))], "repeated", repeated)
 
 
 def _cut(layout: _Layout, rows: pa.Table, replies: pa.Table) -> pa.Table:
