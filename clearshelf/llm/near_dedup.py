@@ -78,8 +78,8 @@ def near_duplicates(
         others = checkpoint(rows.where("NOT row <=> node").select("row").hint("rebalance"))
         nodes = sketches.join(registry(others), "row", "left_anti").withColumnRenamed("row", "node")
         roots = _components(_members(nodes, rule), partial(_link_cells, sketches, texts, rule), cell_size)
+        placed = checkpoint(_with_component(rows.withColumn("node", F.coalesce("node", "row")), roots))
 
-    placed = _with_component(rows.withColumn("node", F.coalesce("node", "row")), roots)
     names = placed.groupBy("component").agg(F.min("row_key.doc_id").alias("component_id"))
     return lookup(placed, names, "component", "left").selectExpr(
         "row_key.doc_id AS doc_id", "n_shingles", "component_id", "row_key.doc_id <=> component_id AS kept", "row_key"
