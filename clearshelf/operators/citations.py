@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clearshelf.functions.keys import jurisdiction_country, law_key
 from clearshelf.functions.text import folded, is_blank
 from clearshelf.operators.graphs import distances_to, page_rank
-from clearshelf.operators.joins import lookup
+from clearshelf.operators.joins import lookup, salted_join
 from clearshelf.operators.ordering import top_per_group
 from clearshelf.operators.similarity import frequent_pairs
 from clearshelf.sources.storage import checkpoint
@@ -157,7 +157,7 @@ def inherited_blocks(citations: DataFrame, themes: DataFrame) -> DataFrame:
         laws.where("blocked").join(needed, "law_key", "left_semi").select("law_key"),
     )
     nearest = (
-        needs.join(distances.toDF("cited_law", "steps"), "cited_law")
+        salted_join(needs, distances.toDF("cited_law", "steps"), "cited_law")
         .groupBy("law_key")
         .agg(F.expr("min((steps, cited_law)) AS via"))
     )
@@ -178,4 +178,5 @@ def influence(citations: DataFrame, themes: DataFrame, iterations: int, damping:
 def _law_links(cited: DataFrame, themes: DataFrame) -> DataFrame:
     """The distinct pairs of a law and another law that it cites as a theme."""
     laws = themes.selectExpr("theme_id", "law_key AS cited_law")
-    return cited.join(laws, "theme_id").where("law_key != cited_law").select("law_key", "cited_law").distinct()
+    links = salted_join(cited.select("citation_id", "law_key", "theme_id"), laws.dropna(), "theme_id")
+    return links.where("law_key != cited_law").select("law_key", "cited_law").distinct()

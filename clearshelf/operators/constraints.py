@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearshelf.functions.text import to_integer
+from clearshelf.operators.joins import salted_join
 
 
 class ColumnCheck(NamedTuple):
@@ -80,7 +81,7 @@ def check_id_lists(elements: DataFrame, owner: str, id_column: str, parents: Dat
     """
     counted = elements.groupBy(owner, id_column).agg(F.expr("count(*) AS uses"))
     return (
-        counted.join(parents.select(id_column, F.lit(True).alias("known")), id_column, "left")
+        salted_join(counted, parents.select(id_column, F.lit(True).alias("known")), id_column, "left")
         .withColumn("is_null", F.isnull(id_column))
         .groupBy(owner)
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearshelf.functions.planning import opaque
-from clearshelf.sources.storage import input_files
+from clearshelf.sources.storage import checkpoint, input_files
 
 BROADCAST_BYTES = 4 << 20
 TILE_ROWS = 512
@@ -12,6 +12,11 @@ TILE_ROWS = 512
 # At most so many 64-bit words of a bitmap are broadcast, 16 MB with their numbers.
 BITMAP_WORDS = 1 << 20
 
+# A key gets a salt for every so many rows. The hottest keys are broadcast, and any other has under 0.01% of the rows.
+SALT_ROWS = 10_000
+_MAX_SALTS = 10_000
+_HOT_KEYS = 10_000
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether a frame is drawn from files, and those are small enough to broadcast."""
@@ -67,6 +72,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return joined.withColumn("_found", opaque("_found")).where("_found").drop("_found")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of rows, a large share of which may have one key or none, to a table with few per key.
+
+    A small table is broadcast. Otherwise the keys are counted first, the rows of each hot one are dealt over many
+    tasks, and only its rows of the table are repeated. Unlike ``lookup`` this needs no adaptive execution, which
+    by default leaves a hot key whole if the next step groups by it.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    salts = F.least(F.ceil(F.count("*") / SALT_ROWS), F.lit(_MAX_SALTS))
+    loads = rows.groupBy(F.col(key).alias("_hot")).agg(salts.alias("_salts")).where("_salts > 1")
+    hot = F.broadcast(checkpoint(loads.sort(F.desc("_salts")).limit(_HOT_KEYS)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").fillna({"_salts": 1})
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
+    repeated = salted(table, F.explode(F.expr("sequence(0, _salts - 1)")))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join on ``key`` whose tasks stay even when a key has many rows on both sides.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clearshelf.functions.text import phrase, word_runs
 from clearshelf.operators.classifiers import passages, split, wording_terms
-from clearshelf.operators.joins import lookup
+from clearshelf.operators.joins import lookup, salted_join
 from clearshelf.sources.storage import checkpoint
 
 # A word in a theme's label counts like so many passages, and so many are added for the unseen.
@@ -53,8 +53,7 @@ def suggest_themes(citations: DataFrame, themes: DataFrame) -> DataFrame:
     """
     known = themes.select("theme_id", F.expr("theme_id AS true_theme_id"), phrase("theme_label").alias("label"))
     rows = checkpoint(
-        passages(citations, "theme_id")
-        .join(known, "theme_id", "left")
+        salted_join(passages(citations, "theme_id"), known, "theme_id", "left")
         .withColumn("spells_label", F.expr("coalesce(contains(wording, nullif(label, '')), false)"))
         .select("citation_id", split("citation_id", "true_theme_id"), "true_theme_id", "spells_label", "wording")
     )
