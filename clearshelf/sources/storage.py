@@ -5,13 +5,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
+# The applications and folders that have passed ``require_shared``.
+_known_shared: set[tuple[str, str]] = set()
+
 
 class Location:
     """A file or folder on any file system that Hadoop can reach."""
@@ -63,7 +66,7 @@ class Location:
             raise OSError(f"cannot move {self.qualified()} to {target.qualified()}")
 
     def discard(self) -> None:
-        """Remove a folder that the running job has made itself."""
+        """Remove a file or folder that the running job has made itself."""
         self._files.delete(self._path, True)
 
     def discard_at_exit(self) -> None:
@@ -89,14 +92,35 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if _on_cluster(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="clearshelf-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    require_shared(spark, folder)
     return folder.rstrip("/")
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """On a cluster, refuse a ``file:`` folder unless a task for every core finds a new file in it.
+
+    If it is not mounted everywhere, executors write to their own disks, and those rows are missing without an error.
+    """
+    if not _on_cluster(spark) or urlparse(folder).scheme not in ("", "file"):
+        return
+    context, probe = spark.sparkContext, Location(spark, f"{folder}/clearshelf-probe-{uuid.uuid4().hex}")
+    if (context.applicationId, folder) in _known_shared or not probe.qualified().startswith("file:"):
+        return
+    probe.create("shared")
+    try:
+        paths = [probe.qualified()] * context.defaultParallelism
+        if spark.read.option("ignoreMissingFiles", True).text(paths).count() < len(paths):
+            raise RuntimeError(f"{folder} is not mounted on every executor")
+    finally:
+        probe.discard()
+    _known_shared.add((context.applicationId, folder))
+
+
 def work_folder(spark: SparkSession) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/clearshelf-{uuid.uuid4().hex}"
@@ -111,7 +135,9 @@ def new_folder(spark: SparkSession, path: str | None = None) -> str:
     if folder.exists():
         raise FileExistsError(path)
     folder.make_folder()
-    if not path:
+    if path:
+        require_shared(spark, path)
+    else:
         folder.discard_at_exit()
     return folder.qualified()
 
@@ -147,6 +173,10 @@ def quick_checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _on_cluster(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] != "local"
+
+
 def _keep(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     frame.write.parquet(folder, partitionBy=list(partition_by) or None)
     Location(frame.sparkSession, folder).discard_at_exit()

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clearshelf.sources.storage import COMMIT_MARKER, Location, committed_folders, work_folder
+from clearshelf.sources.storage import COMMIT_MARKER, Location, committed_folders, require_shared, work_folder
 from clearshelf.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ class Versions:
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Tables]:
         """Give a new folder to write to, and commit it if the block ends without an error."""
+        require_shared(self.spark, self.root)
         number = self.next_number() if number is None else number
         folder = f"{self.root}/v{number:06d}-{uuid.uuid4().hex}"
         try:

@@ -14,6 +14,7 @@ from clearshelf import Tables, Versions
 from clearshelf.jobs import JOBS
 from clearshelf.plans.catalog import register_views
 from clearshelf.plans.files_sql import XML_CORPUS_SCAN_SQL
+from clearshelf.sources import storage
 from clearshelf.sources.csv_files import read_sheet
 from clearshelf.sources.folders import read_xml_tree, whole_file, write_xml_tree
 from clearshelf.sources.standard_dtds import STANDARD_DTDS
@@ -205,3 +206,25 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_accepts_a_mounted_folder_and_leaves_nothing_in_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    storage.require_shared(spark, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_a_cluster_refuses_a_folder_that_its_tasks_do_not_see(spark, tmp_path, monkeypatch):
+    read_text = type(spark.read).text
+
+    def listed_and_then_gone(reader, paths):
+        frame = read_text(reader, paths)
+        storage.Location(spark, paths[0]).discard()
+        return frame
+
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(type(spark.read), "text", listed_and_then_gone)
+    with pytest.raises(RuntimeError, match="not mounted"):
+        storage.new_folder(spark, f"file:{tmp_path}/tree")
+    with pytest.raises(RuntimeError, match="not mounted"), Versions(spark, f"{tmp_path}/catalogue").commit():
+        pass
