@@ -48,6 +48,9 @@ from clearshelf.llm.exchange import (
     with_replies,
 )
 from clearshelf.llm.suffix_array import common_prefixes, suffix_array
+from clearshelf.operators.joins import sift
+from clearshelf.operators.merging import repeated_keys
+from clearshelf.sources.storage import checkpoint
 
 _PIECE_WINDOWS = 32
 _HASHED_AT_ONCE = 1 << 15
@@ -125,7 +128,7 @@ def remove_repeats(
         raise ValueError("min_length must be at least 2")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().cast("binary").alias("content"))
     count = count_parts(rows, F.octet_length("content") + 8, block_bytes)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "content"), F.lit(count)).cast("int"))
+    blocks = deal_into_blocks(rows, count)
     layout = _Layout(min_length, 2 * count, crowded)
     counts = corpus_counts(blocks, lambda block: _anchored(_Block.of(block), min_length).keys, count)
     pieces = with_replies(blocks, counts, partial(_send_pieces, layout), _PIECES)
@@ -134,6 +137,23 @@ def remove_repeats(
     return with_replies(blocks, replies, partial(_cut, layout), _RESULT)
 
 
+def deal_into_blocks(rows: DataFrame, count: int) -> DataFrame:
+    """Add a ``block`` below ``count``, evenly even if many rows are the same, and alike when a task is tried again.
+
+    Rows go by their ids. Those that share one go by a serial number, which is first written down with them.
+    """
+
+    def dealt(some: DataFrame, by: str) -> DataFrame:
+        return some.select(*rows.columns, F.pmod(F.xxhash64(by), F.lit(count)).cast("int").alias("block"))
+
+    shared_ids = checkpoint(repeated_keys(rows.select("doc_id")))
+    if shared_ids.isEmpty():
+        return dealt(rows, "doc_id")
+    alone, sharing = sift(rows, F.col("doc_id"), shared_ids)
+    numbered = checkpoint(sharing.withColumn("serial", F.monotonically_increasing_id()))
+    return dealt(alone, "doc_id").union(dealt(numbered, "serial"))
+
+
 def _send_pieces(layout: _Layout, rows: pa.Table, replies: pa.Table) -> pa.Table:
     block = _Block.of(rows)
     sent, _ = _choose_pieces(block, replies, layout)

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from clearshelf.llm.suffix_array import common_prefixes, suffix_array
-from clearshelf.llm.suffix_dedup import remove_repeats
+from clearshelf.llm.suffix_dedup import deal_into_blocks, remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, with_clashes
 
 
@@ -71,3 +71,10 @@ def test_other_lengths_on_a_tiny_alphabet(spark, length):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_nothing_to_compare(spark, rows):
     assert found(remove_repeats(documents(spark, rows))) == in_order(brute_force(rows, 50))
+
+
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_third_of_all_rows_may_be_the_same_row(spark, hot_id):
+    rows = spark.range(6_000).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "binary('same') AS content")
+    sizes = [size for _, size in deal_into_blocks(rows, 20).groupBy("block").count().collect()]
+    assert sum(sizes) == 6_000 and max(sizes) < 400
