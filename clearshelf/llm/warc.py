@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from clearshelf.llm.exchange import count_parts
 from clearshelf.llm.warc_records import Capture, Record, read_records, response_record, revisit_record
-from clearshelf.operators.joins import lookup, registry
+from clearshelf.operators.joins import salted_join
+from clearshelf.operators.merging import without_keys
 from clearshelf.sources.folders import file_system, whole_file
 from clearshelf.sources.storage import COMMIT_MARKER, Location, checkpoint, new_folder
 
@@ -70,13 +71,11 @@ def write_archives(
     columns = [F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload, F.length(payload)]
     records = pages.select(*columns, F.sha2(payload, 256)).toDF("page_id", "url", "payload", "size", "digest")
 
-    headers = records.where((F.col("size") >= min_revisit_bytes) & F.col("page_id").isNotNull()).groupBy("digest")
-    originals = headers.agg(F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last"))
-    revisited = checkpoint(originals.where("original.page_id < last").drop("last"))
-    # The join may split a hot digest, and the payloads of revisits go no further than it.
-    original = F.when(F.expr("original.page_id < page_id"), F.col("original"))
-    resolved = records.join(registry(revisited), "digest", "left").withColumn("original", original)
-    resolved = resolved.withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
+    eligible = records.where((F.col("size") >= min_revisit_bytes) & F.col("page_id").isNotNull())
+    revisits = _revisits(checkpoint(eligible.drop("payload")))
+    capture = F.struct("page_id", "digest").alias("capture")
+    responses = without_keys(records.select("*", capture), revisits.select(capture)).drop("capture")
+    resolved = responses.unionByName(revisits, allowMissingColumns=True)
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     ordered = resolved.sortWithinPartitions("page_id", "url", "digest")
@@ -103,7 +102,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """The responses and revisits of ``read_archives``, each revisit with the payload columns of its response.
 
     They are joined by stated digest, and ``refers_to`` is the page of the response, the smallest if there are
-    several. A revisit whose response is missing keeps its row, with nulls. The records are read twice.
+    several. A revisit whose response is missing keeps its row, with nulls. The records are read several times.
     """
     carried = [name for name in ("payload_bytes", "payload_digest", "payload") if name in records.columns]
     responses = records.where("record_type = 'response'")
@@ -111,7 +110,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.min("page_id").alias("refers_to"), *[F.min(name).alias(name) for name in carried]
     )
     revisits = records.where("record_type = 'revisit'").drop("refers_to", *carried)
-    resolved = lookup(revisits, originals, "stated_digest", "left")
+    resolved = salted_join(revisits, originals, "stated_digest", "left")
     return responses.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(resolved)
 
 
@@ -128,6 +127,13 @@ def rewrite_archives(spark: SparkSession, source: str, folder: str | None = None
     return write_archives(checkpoint(pages.toDF("page_id", "url", "html")), folder)
 
 
+def _revisits(headers: DataFrame) -> DataFrame:
+    """The headers whose digest a smaller id has too, each with that ``original``."""
+    first, last = F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last")
+    originals = checkpoint(headers.groupBy("digest").agg(first, last).where("original.page_id < last").drop("last"))
+    return checkpoint(salted_join(headers, originals, "digest").where("original.page_id < page_id"))
+
+
 def _write(root: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for first in range(0, len(batch), 256) for row in batch[first:][:256].to_pylist())
     members = (gzip.compress(_serialise(row, date), _GZIP_LEVEL, mtime=0) for row in rows)

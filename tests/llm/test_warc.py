@@ -8,6 +8,7 @@ import pytest
 
 from clearshelf.llm.warc import read_archives, resolve_revisits, rewrite_archives, write_archives
 from clearshelf.llm.warc_records import read_records
+from clearshelf.operators import joins
 from tests.llm.corpora import ODD_TEXTS, in_order, prose, tuples, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -55,6 +56,14 @@ def test_archives_give_back_every_payload(spark, folder):
     assert tuples(resolved, *columns) == in_order(expected(pages()))
 
 
+def test_revisits_too_many_to_broadcast_give_the_same_archives(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SALT_ROWS", 5)
+    resolved = resolve_revisits(read_archives(spark, write_archives(spark.createDataFrame(pages(), PAGES))))
+    columns = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
+    assert tuples(resolved, *columns) == in_order(expected(pages()))
+
+
 def test_revisits_hold_no_payload_and_name_their_response(folder):
     files = list(folder.glob("*.warc.gz"))
     assert any(file.name.endswith("-0001.warc.gz") for file in files)
