@@ -27,6 +27,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # How far a fallback byte scores below the least likely piece.
 _FALLBACK_PENALTY = 10.0
 _SLICE_TOKENS = 1 << 18
+_LATTICE_WINDOW = 1 << 14
 
 
 class Vocabulary(NamedTuple):
@@ -124,30 +125,44 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
 
 
 def _viterbi(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best pieces of many words, and the offsets of each word's. All words advance together, byte by byte."""
-    lengths, positions = np.diff(offsets), np.arange(len(data), dtype=np.int32)
-    matched = vocabulary.trie.matches(data, np.repeat(offsets[1:], lengths))
-    fallback = (positions, positions + 1, vocabulary.byte_ids[data])
-    starts, ends, ids = map(np.concatenate, zip(matched, fallback))
-    depths = (positions - np.repeat(offsets[:-1], lengths)).astype(np.min_scalar_type(lengths.max(initial=0)))
-    order = np.argsort(depths[ends - 1], kind="stable")
-    starts, ends, ids = starts[order], ends[order], ids[order]
+    """The best pieces of many words, and the offsets of each word's. All words advance together, byte by byte.
+
+    Only a window of the lattice exists at a time, so memory does not depend on how many pieces match.
+    """
+    lengths, offsets = np.diff(offsets), offsets.astype(np.int32)
+    depths = np.arange(len(data), dtype=np.int32) - np.repeat(offsets[:-1], lengths)
+    depths, limits = depths.astype(np.min_scalar_type(lengths.max(initial=0))), np.repeat(offsets[1:], lengths)
+    by_depth = np.argsort(depths, kind="stable").astype(np.int32)
 
     # best[i] is the best score of a word up to position i. Every word starts from best[0], which stays 0.
     best = np.concatenate([[0], np.full(len(data), -np.inf)])
-    sources, scores = np.where(depths[starts] > 0, starts, 0), vocabulary.scores[ids]
-    for first, stop in pairwise(run_offsets(depths[ends - 1])):
-        np.maximum.at(best, ends[first:stop], best[sources[first:stop]] + scores[first:stop])
+    last_ids, previous = np.zeros((2, len(best)), np.int32)
+    for done in range(0, len(data), _LATTICE_WINDOW):
+        starts, ends, ids = _edges(vocabulary, data, by_depth[done : done + _LATTICE_WINDOW], limits, depths)
+        sources, scores, before = np.where(depths[starts] > 0, starts, 0), vocabulary.scores[ids], best[ends]
+        for first, stop in pairwise(run_offsets(depths[ends - 1]).tolist()):
+            np.maximum.at(best, ends[first:stop], best[sources[first:stop]] + scores[first:stop])
+        # Of the edges that tie, the longest is in the earliest window, and within a window it is the last.
+        winners = np.flatnonzero((best[sources] + scores == best[ends]) & (best[ends] > before))[::-1]
+        reached, firsts = np.unique(ends[winners], return_index=True)
+        last_ids[reached], previous[reached] = ids[winners[firsts]], sources[winners[firsts]]
 
-    # Among the edges into one position, pieces stand in the order of their lengths, so the last tie is the longest.
-    winners, chosen = np.flatnonzero(best[sources] + scores == best[ends]), np.zeros(len(best), np.int64)
-    np.maximum.at(chosen, ends[winners], winners)
     on_path, reached = np.zeros(len(best), bool), offsets[1:]
     while len(reached):
         on_path[reached] = True
-        reached = sources[chosen[reached]]
+        reached = previous[reached]
         reached = reached[reached > 0]
-    return ids[chosen[on_path]], np.cumsum(on_path)[offsets]
+    return last_ids[on_path], np.cumsum(on_path, dtype=np.int32)[offsets]
+
+
+def _edges(
+    vocabulary: Vocabulary, data: np.ndarray, positions: np.ndarray, limits: np.ndarray, depths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and id of each byte and piece at these positions, by the depth of their end and then by length."""
+    fallback = (positions, positions + 1, vocabulary.byte_ids[data[positions]])
+    starts, ends, ids = map(np.concatenate, zip(fallback, vocabulary.trie.matches(data, positions, limits)))
+    order = np.argsort(depths[ends - 1], kind="stable")
+    return starts[order].astype(np.intp), ends[order].astype(np.intp), ids[order]
 
 
 def _decode(surfaces: pa.Array, encoded: pa.Array) -> pa.Array:

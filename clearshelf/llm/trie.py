@@ -1,4 +1,4 @@
-"""A double-array trie of byte strings (Aoe, 1989), searched from all positions of a text at once."""
+"""A double-array trie of byte strings (Aoe, 1989), searched from many positions of a text at once."""
 
 from collections import deque
 from itertools import groupby
@@ -39,10 +39,9 @@ class Trie(NamedTuple):
             array[list(filled)] = list(filled.values())
         return cls(*arrays)
 
-    def matches(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, end and value of every key in the data. One that starts at ``i`` must end by ``limits[i]``."""
-        starts = np.arange(len(data), dtype=np.int32)
-        ends, nodes, found = starts, np.full(len(data), _ROOT, np.int32), [(starts[:0],) * 3]
+    def matches(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start, end and value of every key at these starts, shortest first. One at ``i`` ends by ``limits[i]``."""
+        ends, nodes, found = starts, np.full(len(starts), _ROOT, np.int32), [(starts[:0],) * 3]
         while len(starts):
             children = self.base[nodes] + data[ends]
             alive = np.flatnonzero(self.check[children] == nodes)

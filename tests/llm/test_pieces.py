@@ -1,13 +1,16 @@
 import os
 import random
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from clearshelf.llm import pieces as tokenizer
 from clearshelf.llm.pieces import DEFAULT_MODEL, SPACE_MARKER, Vocabulary, decode, encode, load_vocabulary
 from clearshelf.llm.queries import tokenized
 from clearshelf.llm.trie import Trie
@@ -41,7 +44,7 @@ def unigram_model_file(scores: dict[str, float]) -> bytes:
 @given(st.sets(st.text("ab\0ÿ", min_size=1, max_size=4)), st.text("ab\0ÿ", max_size=30))
 def test_the_trie_finds_every_occurrence(keys, text):
     entries, data = {key.encode(): number for number, key in enumerate(keys)}, text.encode()
-    found = Trie.of(entries).matches(np.frombuffer(data, np.uint8), np.full(len(data), len(data)))
+    found = Trie.of(entries).matches(np.frombuffer(data, np.uint8), np.arange(len(data)), np.full(len(data), len(data)))
     spans = [(start, end) for start in range(len(data)) for end in range(start + 1, len(data) + 1)]
     assert sorted(zip(*found)) == [(a, b, entries[data[a:b]]) for a, b in spans if data[a:b] in entries]
 
@@ -81,6 +84,24 @@ def test_sentencepiece_decodes_the_ids_and_finds_no_better_path(spark, vocabular
         assert vocabulary.scores[ids].sum() >= vocabulary.scores[library.encode(text)].sum() - 1e-9
 
 
+@pytest.mark.parametrize("window", [1, 7])
+def test_the_window_of_the_lattice_changes_no_id(vocabulary, monkeypatch, window):
+    texts = pa.array([*ODD_TEXTS, "=" * 101, "a" * 50, " " * 77, prose(random.Random(4), 80, "dd")])
+    in_one_window = tokenizer._encode(vocabulary, texts)
+    monkeypatch.setattr(tokenizer, "_LATTICE_WINDOW", window)
+    assert tokenizer._encode(vocabulary, texts) == in_one_window
+
+
+def test_a_long_run_that_many_pieces_match_needs_little_memory(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokenizer, "_LATTICE_WINDOW", 512)
+    tracemalloc.start()
+    try:
+        tokenizer._encode(vocabulary, pa.array([" " * 50_000]))
+        assert tracemalloc.get_traced_memory()[1] < 100 * 50_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_decoding_odd_ids(spark, vocabulary):
     letter, stray = int(vocabulary.byte_ids[ord("A")]), int(vocabulary.byte_ids[0xFF])
     rows = enumerate([None, [], [1, letter, 2], [None, -4, letter, 10**6], [stray, letter]])
