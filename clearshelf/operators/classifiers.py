@@ -11,8 +11,9 @@ from clearshelf.functions.licenses import license_key
 from clearshelf.functions.text import empty_to_null, folded, is_blank, phrase, word_runs, words
 from clearshelf.operators.articles import read_articles
 from clearshelf.operators.citations import RULES, once_each
-from clearshelf.operators.joins import lookup
+from clearshelf.operators.joins import lookup, vocabulary_lookup
 from clearshelf.operators.notices import read_notices
+from clearshelf.sources.storage import checkpoint
 
 # One labelled row in so many is held out, by its id, to measure accuracy.
 HOLD_OUT_EVERY = 5
@@ -104,10 +105,10 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     evidence is therefore divided by the square root of the number of terms. Equal terms are scored only once.
     """
     keyed = rows.withColumn("_key", F.unhex(F.md5(F.to_json("terms"))))
-    asked = keyed.select("_key", "terms").distinct()
+    asked = checkpoint(keyed.select("_key", "terms").distinct())
     terms = asked.selectExpr("_key", "greatest(size(terms), 1) AS size", "explode(array_append(terms, '')) AS term")
     scores = (
-        lookup(terms, model, "term")
+        vocabulary_lookup(terms, model, "term", rows_per_key=model.select("label").distinct().count())
         .groupBy("_key", "size", "label", "prior")
         .agg((F.log("prior") + F.sum("weight") / _UNITS / F.sqrt("size")).alias("score"))
         .withColumn("best", F.max("score").over(Window.partitionBy("_key")))

@@ -8,7 +8,7 @@ from clearshelf.functions.xpath import Selection, select_xml
 from clearshelf.operators.articles import namespaces
 from clearshelf.operators.citations import MECHANISMS, RULES, openness_votes
 from clearshelf.operators.classifiers import passages, predict, train, wording_terms
-from clearshelf.operators.joins import lookup, registry
+from clearshelf.operators.joins import lookup, registry, sparse_lookup
 from clearshelf.operators.themes import label_candidates, label_phrases
 from clearshelf.session import run_together
 from clearshelf.sources.storage import checkpoint
@@ -88,8 +88,8 @@ def extract_citations(paragraphs: DataFrame, themes: DataFrame, citations: DataF
         lambda: model_of("mechanism", MECHANISMS),
         lambda: model_of("rule", RULES),
     )
-    found = predict(mechanisms, found.withColumn("terms", wording_terms())).drop("confidence")
-    found = predict(rules, checkpoint(found.withColumnRenamed("predicted", "mechanism")))
+    found = _classify(mechanisms, found).drop("confidence")
+    found = _classify(rules, checkpoint(found.withColumnRenamed("predicted", "mechanism")))
     return lookup(found.withColumn("phrase", F.explode_outer("phrases")), labels, "phrase", "left").selectExpr(
         *_SENTENCE,
         "repo_label",
@@ -142,7 +142,7 @@ def _wordings(paragraphs: DataFrame) -> DataFrame:
 
 
 def _split_sentences(paragraphs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per ``sentence``, numbered from 1, with its ``text``, its ``wording`` and the labels in it, ``phrases``.
+    """One row per ``sentence``, numbered from 1, with its ``text`` and the labels in it, ``phrases``.
 
     Labels are found in whole paragraphs. A full stop inside one, as in "St. Mary Code", ends no sentence.
     """
@@ -150,42 +150,49 @@ def _split_sentences(paragraphs: DataFrame, labels: DataFrame) -> DataFrame:
     mentions = lookup(candidates, labels.select("phrase"), "phrase", "left_semi")
     in_paragraph = Window.partitionBy(*_PARAGRAPH).rowsBetween(Window.unboundedPreceding, 0)
     origin = ["repo_label", "repos_pid"]
-    pieces = (
-        paragraphs.select(*_PARAGRAPH, *origin, F.posexplode(sentences("text")).alias("piece", "text"))
-        .withColumn("size", F.size(words("text")))
-        .withColumn("at", F.sum("size").over(in_paragraph.orderBy("piece")) - F.col("size"))
-    )
+    pieces = paragraphs.select(*_PARAGRAPH, *origin, F.posexplode(sentences("text")).alias("piece", "text"))
+    words_before = F.sum("size").over(in_paragraph.orderBy("piece")) - F.col("size")
     so_far = in_paragraph.orderBy("at", F.asc_nulls_last("piece"))
     inside_label = F.coalesce(F.max(F.expr("at + length")).over(so_far) > F.col("at"), F.lit(False))
     text = F.expr(r"btrim(listagg(text, '') WITHIN GROUP (ORDER BY piece), ' \t\r\n') AS text")
     return (
-        pieces.unionByName(mentions, allowMissingColumns=True)
+        pieces.withColumn("size", F.size(words("text")))
+        .unionByName(mentions, allowMissingColumns=True)
+        .withColumn("at", F.coalesce("at", words_before))
         .withColumn("opens", F.isnotnull("piece") & ~inside_label)
         .withColumn("sentence", F.count_if("opens").over(so_far).cast("int"))
         .groupBy(*_SENTENCE)
         .agg(*[F.max(name).alias(name) for name in origin], text, F.expr("collect_set(phrase) AS phrases"))
-        .withColumn("wording", phrase("text"))
     )
 
 
 def _citing(texts: DataFrame, curated: DataFrame) -> DataFrame:
     """The sentences that name a theme, or are worded like the curated passages that name none."""
     unnamed = F.count_if(F.col("mechanism").isin(UNNAMED))
-    known = (
+    is_formula = F.size(F.split("run", " ")) == FORMULA_WORDS
+    known = checkpoint(
         curated.select("mechanism", _short_runs())
         .groupBy("run")
         .agg(F.expr("count(*) AS uses"), (unnamed >= CUE_SHARE * F.count("mechanism")).alias("is_cue"))
-        .where(F.col("uses") >= MIN_USES)
-    )
-    plain = texts.where("size(phrases) = 0")
-    is_formula = F.size(F.split("run", " ")) == FORMULA_WORDS
-    worded_alike = (
-        lookup(plain.select(*_SENTENCE, _short_runs()), known, "run")
-        .groupBy(*_SENTENCE)
-        .agg(F.count_if(is_formula).alias("formulas"), F.bool_or("is_cue").alias("cued"))
-        .where("formulas >= 2 AND cued")
+        .where((F.col("uses") >= MIN_USES) & (F.col("is_cue") | is_formula))
+        .drop("uses")
     )
-    return texts.where("size(phrases) > 0").unionByName(plain.join(worded_alike, _SENTENCE, "left_semi"))
+    # Cues are rarer than formulas, so they are looked for first.
+    cued = checkpoint(_using(texts.where("size(phrases) = 0"), known.where("is_cue"), at_least=1))
+    return texts.where("size(phrases) > 0").unionByName(_using(cued, known.where(is_formula), at_least=2))
+
+
+def _using(texts: DataFrame, runs: DataFrame, at_least: int) -> DataFrame:
+    """The sentences in which so many different ones of the runs stand."""
+    used = texts.withColumn("wording", phrase("text")).select(*_SENTENCE, _short_runs())
+    counts = sparse_lookup(used, runs.select("run"), ["run"]).groupBy(*_SENTENCE).count()
+    return sparse_lookup(texts, checkpoint(counts.where(F.col("count") >= at_least).drop("count")), _SENTENCE)
+
+
+def _classify(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sentences with the model's prediction. Their terms are as large as their text, and are not kept."""
+    with_terms = texts.withColumn("wording", phrase("text")).withColumn("terms", wording_terms())
+    return predict(model, with_terms).drop("wording", "terms")
 
 
 def _short_runs() -> Column:

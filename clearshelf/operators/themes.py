@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clearshelf.functions.text import phrase, word_runs
 from clearshelf.operators.classifiers import passages, split, wording_terms
-from clearshelf.operators.joins import lookup, salted_join
+from clearshelf.operators.joins import lookup, salted_join, sparse_lookup
 from clearshelf.sources.storage import checkpoint
 
 # A word in a theme's label counts like so many passages, and so many are added for the unseen.
@@ -23,7 +23,8 @@ def label_candidates(texts: DataFrame, keys: list[str], labels: DataFrame) -> Da
 
     Gives the texts' ``keys`` with ``phrase``, its ``length`` and the word it starts ``at``, so that an
     equi-join on the phrase finds every mention. Only pairs of words are looked up at every position, so
-    neither the number nor the length of the labels multiplies the work. The texts are read twice.
+    neither the number nor the length of the labels multiplies the work, and those that open no label are sifted
+    out where they are read. The texts are read twice.
     """
     openings = labels.selectExpr("substring_index(phrase, ' ', 2) AS opening", "size(split(phrase, ' ')) AS length")
     has_single_words = openings.agg(F.expr("min(length) = 1")).scalar()
@@ -31,7 +32,7 @@ def label_candidates(texts: DataFrame, keys: list[str], labels: DataFrame) -> Da
     runs = F.when(has_single_words, F.array(pairs, F.split("wording", " "))).otherwise(F.array(pairs))
     places = texts.select(*keys, runs.alias("runs")).selectExpr(*keys, "explode_outer(runs) AS run")
     spans = (
-        lookup(places.selectExpr(*keys, "posexplode(run) AS (at, opening)"), openings.distinct(), "opening")
+        sparse_lookup(places.selectExpr(*keys, "posexplode(run) AS (at, opening)"), openings.distinct(), ["opening"])
         .groupBy(*keys)
         .agg(F.expr("collect_list((at, length)) AS spans"))
     )

@@ -80,6 +80,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the frame, and count the rows that all its shuffles write."""
+
+    def written(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def _order(row: tuple) -> list[str]:
     return [f"{cell:.5e}" if isinstance(cell, float) else repr(cell) for cell in row]
 
