@@ -50,6 +50,15 @@ def test_the_audit_shuffles_far_fewer_rows_than_words(session, wordy_laws, shuff
     assert 0 < sum(shuffled) < TEXTS * WORDS / 2
 
 
+def test_extraction_shuffles_far_fewer_rows_than_words(session, wordy_laws, shuffled):
+    found = storage.checkpoint(JOBS["law_citation_extraction"](session, wordy_laws))
+    assert_same_rows(
+        found.select("doc_id", "sentence", "theme_id", "citation_rule"),
+        [(at, *cells) for at in range(TEXTS) for cells in [(1, 1, "obligation"), (2, None, "voluntary")]],
+    )
+    assert 0 < sum(shuffled) < TEXTS * WORDS / 2
+
+
 def test_common_terms_are_scored_without_a_shuffle(session, shuffled):
     examples = [(label, [label, f"own{at}", *FILLER.split()]) for at, label in enumerate("ab" * TEXTS)]
     rows = session.createDataFrame(examples, "label string, terms array<string>")
