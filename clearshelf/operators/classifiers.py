@@ -4,6 +4,8 @@ All are weighted naive Bayes models. A model is a table that keeps every label a
 are scored by a join with it, so nothing is collected and the result does not depend on partitioning.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from clearshelf.functions.licenses import license_key
 from clearshelf.functions.text import empty_to_null, folded, is_blank, phrase, word_runs, words
 from clearshelf.operators.articles import read_articles
 from clearshelf.operators.citations import RULES, once_each
-from clearshelf.operators.joins import lookup, vocabulary_lookup
+from clearshelf.operators.joins import lookup, registry, vocabulary_lookup
 from clearshelf.operators.notices import read_notices
 from clearshelf.sources.storage import checkpoint
 
@@ -25,6 +27,9 @@ DOUBT = 1
 # Sums are taken in whole billionths, because those of floating-point numbers depend on the order of the rows.
 _UNITS = 1e9
 
+# The sums of so many labels share a row while they are shuffled.
+BLOCK_LABELS = 8
+
 
 def split(id_column: str, label: str = "label") -> Column:
     """``predict`` for a row without a label, otherwise ``test`` or ``train``."""
@@ -98,29 +103,40 @@ def train(examples: DataFrame) -> DataFrame:
     return lookup(uses.union(commonest), priors, "label").select("term", "label", "prior", weight.alias("weight"))
 
 
-def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
+def predict(model: DataFrame, rows: DataFrame, **further: DataFrame) -> DataFrame:
     """Add the ``predicted`` label and its ``confidence``, both null if the model is empty. The rows are read twice.
 
     Naive Bayes counts terms that always come together as separate evidence and is far too sure of itself. The
     evidence is therefore divided by the square root of the number of terms. Equal terms are scored only once.
+    Any ``further`` models are applied in the same pass, and each adds its label as a column of its name.
     """
+    models = {"predicted": model, **further}
+    weights = reduce(DataFrame.unionByName, [each.withColumn("model", F.lit(name)) for name, each in models.items()])
     keyed = rows.withColumn("_key", F.unhex(F.md5(F.to_json("terms"))))
     asked = checkpoint(keyed.select("_key", "terms").distinct())
-    terms = asked.selectExpr("_key", "greatest(size(terms), 1) AS size", "explode(array_append(terms, '')) AS term")
     scores = (
-        vocabulary_lookup(terms, model, "term", rows_per_key=model.select("label").distinct().count())
-        .groupBy("_key", "size", "label", "prior")
-        .agg((F.log("prior") + F.sum("weight") / _UNITS / F.sqrt("size")).alias("score"))
-        .withColumn("best", F.max("score").over(Window.partitionBy("_key")))
+        _evidence(asked, weights)
+        .withColumn("score", F.log("prior") + F.col("weight") / _UNITS / F.sqrt("size"))
+        .withColumn("best", F.max("score").over(Window.partitionBy("_key", "model")))
     )
 
     def total(value: Column) -> Column:
         return F.sum(F.round(value * _UNITS).cast("bigint")) / _UNITS
 
+    def of_model(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("model") == name, F.col(column)))
+
     # The labels that have none of the terms keep their priors.
     odds = total(F.expr("exp(score - best)")) + F.greatest(1 - total(F.col("prior")), F.lit(0)) * F.exp(-F.max("best"))
-    winner = F.expr("min_by(label, (-score, label)) AS predicted")
-    verdicts = scores.groupBy("_key").agg(winner, (1 / odds).alias("confidence"))
+    verdicts = (
+        scores.groupBy("_key", "model")
+        .agg(F.expr("min_by(label, (-score, label)) AS winner"), (1 / odds).alias("share"))
+        .groupBy("_key")
+        .agg(
+            *[of_model(name, "winner").alias(name) for name in models],
+            of_model("predicted", "share").alias("confidence"),
+        )
+    )
     return lookup(keyed, verdicts, "_key", "left").drop("_key")
 
 
@@ -137,3 +153,25 @@ def accuracy(predictions: DataFrame) -> DataFrame:
         "try_divide(sum(right), sum(tested)) AS accuracy",
         "try_divide(min_by(tested, (-trained, label)), sum(tested)) AS baseline_accuracy",
     )
+
+
+def _evidence(asked: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per set of terms, the summed ``weight`` for each model's labels that have any of them, in one partition.
+
+    Labels get a slot in a block, so that a row is shuffled per block and not per label, however many there are.
+    """
+    numbered = weights.select("model", "label", "prior").distinct().withColumn("at", F.monotonically_increasing_id())
+    places = [f"at DIV {BLOCK_LABELS} AS block", f"int(at % {BLOCK_LABELS}) AS slot"]
+    labels = checkpoint(numbered.selectExpr("* EXCEPT (at)", *places))
+    placed = weights.join(registry(labels), ["model", "label"]).select("term", "block", "slot", "weight")
+    terms = asked.selectExpr("_key", "greatest(size(terms), 1) AS size", "explode(array_append(terms, '')) AS term")
+    sums = [F.sum(F.when(F.col("slot") == slot, F.col("weight"))) for slot in range(BLOCK_LABELS)]
+    return (
+        vocabulary_lookup(terms, placed, "term", rows_per_key=labels.count())
+        .groupBy("_key", "size", "block")
+        .agg(F.array(*sums).alias("sums"))
+        .repartition("_key")
+        .selectExpr("_key", "size", "block", "posexplode(sums) AS (slot, weight)")
+        .where("weight IS NOT NULL")
+        .join(registry(labels), ["block", "slot"])
+    )

@@ -8,7 +8,7 @@ from clearshelf.functions.xpath import Selection, select_xml
 from clearshelf.operators.articles import namespaces
 from clearshelf.operators.citations import MECHANISMS, RULES, openness_votes
 from clearshelf.operators.classifiers import passages, predict, train, wording_terms
-from clearshelf.operators.joins import lookup, registry, sparse_lookup
+from clearshelf.operators.joins import lookup, registry, sift, sparse_lookup
 from clearshelf.operators.themes import label_candidates, label_phrases
 from clearshelf.session import run_together
 from clearshelf.sources.storage import checkpoint
@@ -27,6 +27,7 @@ CUE_SHARE = 0.7
 
 _PARAGRAPH = [*TEXT_KEY, "paragraph"]
 _SENTENCE = [*_PARAGRAPH, "sentence"]
+_ORIGIN = ["repo_label", "repos_pid"]
 
 
 def read_laws(texts: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def theme_mentions(paragraphs: DataFrame, themes: DataFrame) -> DataFrame:
     """Per law text and theme, how often the label's words stand in a paragraph, and in which first."""
     labels = label_phrases(themes).select("theme_id", "phrase")
     return (
-        label_candidates(_wordings(paragraphs), _PARAGRAPH, labels)
+        label_candidates(checkpoint(_wordings(paragraphs)), _PARAGRAPH, labels)
         .groupBy(*TEXT_KEY, "phrase")
         .agg(F.expr("count(*) AS mentions"), F.expr("min(paragraph) AS first_paragraph"))
         .join(labels, "phrase")
@@ -74,7 +75,8 @@ def extract_citations(paragraphs: DataFrame, themes: DataFrame, citations: DataF
 
     A sentence that names no theme is still a citation, a vague one or one of a whole class, if it uses two
     citing formulas and a cue of such citations. Those, and the models that predict mechanism and rule, are
-    learned from the curated passages, so no wording of any language is built in. The paragraphs are read twice.
+    learned from the curated passages, so no wording of any language is built in. The paragraphs are read
+    several times, so they should be stored ones.
     """
     labels = label_phrases(themes).select("phrase", "theme_id", "theme_label")
     curated = checkpoint(passages(citations, "rule", "mechanism")).withColumn("terms", wording_terms())
@@ -88,8 +90,7 @@ def extract_citations(paragraphs: DataFrame, themes: DataFrame, citations: DataF
         lambda: model_of("mechanism", MECHANISMS),
         lambda: model_of("rule", RULES),
     )
-    found = _classify(mechanisms, found).drop("confidence")
-    found = _classify(rules, checkpoint(found.withColumnRenamed("predicted", "mechanism")))
+    found = _classify(rules, found, mechanism=mechanisms)
     return lookup(found.withColumn("phrase", F.explode_outer("phrases")), labels, "phrase", "left").selectExpr(
         *_SENTENCE,
         "repo_label",
@@ -138,23 +139,36 @@ def judge_laws(
 
 
 def _wordings(paragraphs: DataFrame) -> DataFrame:
-    return checkpoint(paragraphs.select(*_PARAGRAPH, phrase("text").alias("wording")))
+    return paragraphs.select(*_PARAGRAPH, phrase("text").alias("wording"))
 
 
 def _split_sentences(paragraphs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per ``sentence``, numbered from 1, with its ``text`` and the labels in it, ``phrases``.
 
     Labels are found in whole paragraphs. A full stop inside one, as in "St. Mary Code", ends no sentence.
+    A paragraph without a label is cut where it is read, unless another has its key and is numbered along with it.
     """
     candidates = label_candidates(_wordings(paragraphs), _PARAGRAPH, labels)
-    mentions = lookup(candidates, labels.select("phrase"), "phrase", "left_semi")
+    mentions = checkpoint(lookup(candidates, labels.select("phrase"), "phrase", "left_semi"))
+    repeated = paragraphs.groupBy(*_PARAGRAPH).count().where("count > 1")
+    key = F.struct(*_PARAGRAPH)
+    plain, others = sift(paragraphs, key, mentions.select(key.alias("key")).union(repeated.select(key)))
+    numbered = _pieces(plain).selectExpr("* EXCEPT (piece)", "piece + 1 AS sentence", "array() AS phrases")
+    texts = _join_pieces(_pieces(others), mentions).unionByName(numbered)
+    return texts.withColumn("text", F.btrim("text", F.lit(" \t\r\n")))
+
+
+def _pieces(paragraphs: DataFrame) -> DataFrame:
+    return paragraphs.select(*_PARAGRAPH, *_ORIGIN, F.posexplode(sentences("text")).alias("piece", "text"))
+
+
+def _join_pieces(pieces: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The sentences that the pieces make, with their ``phrases``. A piece that starts inside a label opens none."""
     in_paragraph = Window.partitionBy(*_PARAGRAPH).rowsBetween(Window.unboundedPreceding, 0)
-    origin = ["repo_label", "repos_pid"]
-    pieces = paragraphs.select(*_PARAGRAPH, *origin, F.posexplode(sentences("text")).alias("piece", "text"))
     words_before = F.sum("size").over(in_paragraph.orderBy("piece")) - F.col("size")
     so_far = in_paragraph.orderBy("at", F.asc_nulls_last("piece"))
     inside_label = F.coalesce(F.max(F.expr("at + length")).over(so_far) > F.col("at"), F.lit(False))
-    text = F.expr(r"btrim(listagg(text, '') WITHIN GROUP (ORDER BY piece), ' \t\r\n') AS text")
+    text = F.expr("listagg(text, '') WITHIN GROUP (ORDER BY piece) AS text")
     return (
         pieces.withColumn("size", F.size(words("text")))
         .unionByName(mentions, allowMissingColumns=True)
@@ -162,7 +176,7 @@ def _split_sentences(paragraphs: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("opens", F.isnotnull("piece") & ~inside_label)
         .withColumn("sentence", F.count_if("opens").over(so_far).cast("int"))
         .groupBy(*_SENTENCE)
-        .agg(*[F.max(name).alias(name) for name in origin], text, F.expr("collect_set(phrase) AS phrases"))
+        .agg(*[F.max(name).alias(name) for name in _ORIGIN], text, F.expr("collect_set(phrase) AS phrases"))
     )
 
 
@@ -189,10 +203,10 @@ def _using(texts: DataFrame, runs: DataFrame, at_least: int) -> DataFrame:
     return sparse_lookup(texts, checkpoint(counts.where(F.col("count") >= at_least).drop("count")), _SENTENCE)
 
 
-def _classify(model: DataFrame, texts: DataFrame) -> DataFrame:
-    """The sentences with the model's prediction. Their terms are as large as their text, and are not kept."""
+def _classify(model: DataFrame, texts: DataFrame, **further: DataFrame) -> DataFrame:
+    """The sentences with the models' predictions. Their terms are as large as their text, and are not kept."""
     with_terms = texts.withColumn("wording", phrase("text")).withColumn("terms", wording_terms())
-    return predict(model, with_terms).drop("wording", "terms")
+    return predict(model, with_terms, **further).drop("wording", "terms")
 
 
 def _short_runs() -> Column:

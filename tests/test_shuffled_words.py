@@ -59,6 +59,44 @@ def test_extraction_shuffles_far_fewer_rows_than_words(session, wordy_laws, shuf
     assert 0 < sum(shuffled) < TEXTS * WORDS / 2
 
 
+def test_extraction_does_not_shuffle_the_sentences_of_paragraphs_without_a_label(session, shuffled, tmp_path):
+    plain = "Nothing is cited here. " * WORDS + "It may consult good practice."
+    text = awkward.law_text(plain, "Scope. It must follow St. Mary Code.")
+    docs = [(at, "lex:xa", 4, f"act:2020:{at}", text) for at in range(TEXTS)]
+    curated = [(at, *[None] * 6, "vague", "voluntary", "It may consult good practice") for at in range(3)]
+    data = write_tables(tmp_path, docs=docs, themes=[(1, "St. Mary Code")], citations=curated)
+    found = storage.checkpoint(JOBS["law_citation_extraction"](session, data.folder))
+    citing = [(1, WORDS + 1, None, "It may consult good practice."), (2, 2, 1, "It must follow St. Mary Code.")]
+    assert_same_rows(
+        found.select("doc_id", "paragraph", "sentence", "theme_id", "citation_text"),
+        [(at, *cells) for at in range(TEXTS) for cells in citing],
+    )
+    assert 0 < sum(shuffled) < TEXTS * WORDS / 4
+
+
+def test_scoring_shuffles_fewer_rows_than_one_per_text_and_label(session, shuffled):
+    texts, labels = 1_000, 20
+    label = f"string(id % {labels})"
+    rows = session.range(texts).selectExpr(f"{label} AS label", f"array('all', {label}, 'own' || id) AS terms")
+    model = storage.checkpoint(classifiers.train(rows))
+    shuffled.clear()
+    predictions = storage.checkpoint(classifiers.predict(model, rows))
+    assert predictions.where("predicted = label").count() == texts
+    assert 0 < sum(shuffled) < texts * labels
+
+
+def test_models_applied_in_one_pass_predict_as_each_does_alone(session):
+    rows = session.range(60).selectExpr("id", "array('a' || id % 3, 'b' || id % 10) AS terms")
+    first, second = (
+        storage.checkpoint(classifiers.train(rows.selectExpr("terms", f"string(id % {labels}) AS label")))
+        for labels in (3, 10)
+    )
+    alone = classifiers.predict(second, rows).selectExpr("id", "predicted AS second", "string(NULL) AS empty")
+    together = classifiers.predict(first, rows, second=second, empty=first.limit(0))
+    columns = ["id", "predicted", "confidence", "second", "empty"]
+    assert_same_rows(together.select(columns), classifiers.predict(first, rows).join(alone, "id").select(columns))
+
+
 def test_common_terms_are_scored_without_a_shuffle(session, shuffled):
     examples = [(label, [label, f"own{at}", *FILLER.split()]) for at, label in enumerate("ab" * TEXTS)]
     rows = session.createDataFrame(examples, "label string, terms array<string>")
